@@ -1,0 +1,30 @@
+"""The cafe chain's jobs."""
+
+import pytest
+
+from tallyhall.plans.cafe import queries, sql
+from tests.support import assert_matches_sql
+
+RESULTS = {
+    queries.cafe_chain_load: (sql.RESTAURANT_OVERVIEW, {"keys": ["restaurant_uuid"]}),
+    queries.cafe_load_managers: (sql.MANAGERS, {"keys": ["manager_uuid"]}),
+    queries.cafe_load_work_periods: (sql.WORK_PERIODS, {}),
+    queries.cafe_load_sales: (sql.DAILY_CHECKS, {}),
+    queries.cafe_constraint_check: (sql.VIOLATION_COUNTS, {}),
+    queries.cafe_top_avg_check_by_type: (sql.TOP_AVG_CHECK_BY_TYPE, {}),
+    queries.cafe_year_over_year: (sql.YEAR_OVER_YEAR, {}),
+    queries.cafe_manager_turnover: (sql.MANAGER_TURNOVER, {}),
+    queries.cafe_manager_performance: (sql.MANAGER_PERFORMANCE, {}),
+    queries.cafe_menu_entries: (sql.MENU_ENTRIES, {}),
+    queries.cafe_most_pizzas: (sql.MOST_PIZZAS, {}),
+    queries.cafe_priciest_pizza: (sql.PRICIEST_PIZZA, {}),
+    queries.cafe_district_assignment: (sql.DISTRICT_ASSIGNMENT, {}),
+    queries.cafe_district_extremes: (sql.DISTRICT_EXTREMES, {"ordered": True}),
+    queries.cafe_district_yearly_checks: (sql.DISTRICT_YEARLY_CHECKS, {}),
+}
+
+
+@pytest.mark.parametrize("query", RESULTS)
+def test_result_matches_sql(spark, input_dir, query):
+    statement, options = RESULTS[query]
+    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)

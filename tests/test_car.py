@@ -1,0 +1,27 @@
+"""The car-sales jobs."""
+
+import pytest
+
+from tallyhall.plans.car import queries, sql
+from tests.support import assert_matches_sql
+
+RESULTS = {
+    queries.car_shop_load: (sql.RESOLVED_SALES, {}),
+    queries.car_csv_ingest: (sql.STAGED_LINES, {}),
+    queries.car_load_lookups: (sql.LOOKUP_LABELS, {"keys": ["lookup_id"]}),
+    queries.car_load_models: (sql.MODELS, {"keys": ["model_id", "brand_id"]}),
+    queries.car_clients_incremental: (sql.CLIENTS_BY_LOAD, {"keys": ["client_id"]}),
+    queries.car_load_rejects: (sql.VIOLATIONS, {}),
+    queries.car_null_consumption_pct: (sql.NULL_CONSUMPTION_PCT, {}),
+    queries.car_brand_year_avg_price: (sql.BRAND_YEAR_AVG_PRICE, {"ordered": True}),
+    queries.car_monthly_avg_price: (sql.MONTHLY_AVG_PRICE, {}),
+    queries.car_client_purchases: (sql.CLIENT_PURCHASES, {}),
+    queries.car_origin_price_range: (sql.ORIGIN_PRICE_RANGE, {}),
+    queries.car_us_client_count: (sql.US_CLIENT_COUNT, {}),
+}
+
+
+@pytest.mark.parametrize("query", RESULTS)
+def test_result_matches_sql(spark, input_dir, query):
+    statement, options = RESULTS[query]
+    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
