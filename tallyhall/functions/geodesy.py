@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks carry their own copy of the code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The WGS84 ellipsoid.
 EQUATORIAL_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -27,7 +34,7 @@ def is_position(longitude: Column, latitude: Column) -> Column:
 
 def earth_centred(longitude: Column, latitude: Column) -> Column:
     """A position as a struct of x, y and z, in which poles and the 180th meridian are ordinary."""
-    reduced, turn = _reduced_latitude(latitude), F.radians(longitude)
+    reduced, turn = F.atan(F.tan(F.radians(latitude)) * (1 - FLATTENING)), F.radians(longitude)
     from_axis = F.cos(reduced) * EQUATORIAL_RADIUS
     return F.struct(
         (from_axis * F.cos(turn)).alias("x"),
@@ -62,93 +69,64 @@ def rival_chord(known_chord: Column) -> Column:
 
 
 def geodesic_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """The shortest distance on the ellipsoid, by Vincenty's (1975) inverse formula.
+    """The shortest distance on the ellipsoid; the same in both directions, and null for null.
 
-    The formula needs the longitude difference on an auxiliary sphere. Its usual fixed-point
-    iteration fails near antipodes, so far-apart meridians are bisected instead. The result is
-    right to a millimetre, or a few centimetres at antipodes, and the same in both directions.
+    It is right to a millimetre, or a centimetre at antipodes. The formula iterates, which Spark
+    could only interpret row by row, so it runs in NumPy on Arrow batches instead.
     """
-    apart = F.abs(lon1 - lon2)
-    south, north = _reduced_latitude(F.least(lat1, lat2)), _reduced_latitude(F.greatest(lat1, lat2))
-    distance = _let(
-        lambda ends: _on_arc(ends, _sphere_turn(ends), _arc_length),
-        turn=F.radians(F.least(apart, 360 - apart)),
-        sin1=F.sin(south),
-        cos1=F.cos(south),
-        sin2=F.sin(north),
-        cos2=F.cos(north),
-    )
-    return F.when((apart + lat1 + lat2).isNotNull(), distance)
-
-
-def _reduced_latitude(latitude: Column) -> Column:
-    return F.atan(F.tan(F.radians(latitude)) * (1 - FLATTENING))
+    return F.arrow_udf(_distances, "double")(lon1, lat1, lon2, lat2)
 
 
-def _let(body: Callable[[Column], Column], **values: Column) -> Column:
-    """Evaluate `values` once and hand them to `body` as a struct; lambdas share no results."""
-    bound = F.struct(*(value.alias(name) for name, value in values.items()))
-    return F.transform(F.array(bound), body)[0]
+def _distances(lon1: pa.Array, lat1: pa.Array, lon2: pa.Array, lat2: pa.Array) -> pa.Array:
+    """Vincenty's (1975) inverse formula, which needs the longitude difference on a sphere.
 
-
-def _sphere_turn(ends: Column) -> Column:
-    """The longitude difference on the auxiliary sphere, found by narrowing a bracket."""
-    turn = ends["turn"]
-    bisect = turn > math.radians(160)
-
-    def narrow(bracket: Column, _: Column) -> Column:
-        low, high = bracket[0], bracket[1]
+    Its usual fixed-point iteration fails near antipodes, so far-apart meridians are bisected.
+    """
+    apart = np.abs(np.asarray(lon1) - np.asarray(lon2))
+    turn = np.radians(np.minimum(apart, 360 - apart))
+    latitudes = np.sort([np.asarray(lat1), np.asarray(lat2)], axis=0)
+    reduced = np.arctan(np.tan(np.radians(latitudes)) * (1 - FLATTENING))
+    ends = np.concatenate([np.sin(reduced), np.cos(reduced)])
+
+    on_sphere = turn
+    for _ in range(8):
+        on_sphere = turn + _Arc(ends, on_sphere).extra_turn()
+    far = turn > math.radians(160)
+    low, high = turn[far], math.pi
+    for _ in range(52):
         guess = (low + high) / 2
-
-        def choose(step: Column) -> Column:
-            better = step["better"]
-            half = F.when(better > guess, F.array(guess, high)).otherwise(F.array(low, guess))
-            return F.when(bisect, half).otherwise(F.array(better, better))
-
-        return _let(choose, better=turn + _on_arc(ends, guess, _turn_excess))
-
-    steps = F.sequence(F.lit(1), F.when(bisect, 52).otherwise(8))
-    widest = F.array(turn, F.when(bisect, math.pi).otherwise(turn))
-    return F.aggregate(steps, widest, narrow)[0]
-
-
-def _on_arc(ends: Column, turn: Column, measure: Callable[..., Column]) -> Column:
-    """Apply `measure` to the great-circle arc whose ends lie `turn` apart in longitude."""
-    sin1, cos1, sin2, cos2 = (ends[name] for name in ("sin1", "cos1", "sin2", "cos2"))
-    cosine = sin1 * sin2 + cos1 * cos2 * F.cos(turn)
-    east = cos2 * F.sin(turn)
-    # Every heading leads to the antipode, so it is moved by 6 mm to single out the shortest.
-    nudge = F.when(cosine < 0, 1e-9)
-    north = F.greatest(F.abs(cos1 * sin2 - sin1 * cos2 * F.cos(turn)), nudge)
-
-    def apply(arc: Column) -> Column:
-        sine, cosine = arc["sine"], arc["cosine"]
-        sin_heading = F.coalesce(F.try_divide(cos1 * arc["east"], sine), F.lit(0.0))
-        cos2_heading = 1 - F.pow(sin_heading, 2)
-        cos_middle = F.when(cos2_heading > 0, cosine - sin1 * sin2 * 2 / cos2_heading).otherwise(0)
-        return measure(sine, cosine, sin_heading, cos2_heading, cos_middle)
-
-    return _let(apply, sine=F.hypot(east, north), cosine=cosine, east=east)
-
-
-def _turn_excess(
-    sine: Column, cosine: Column, sin_heading: Column, cos2_heading: Column, cos_middle: Column
-) -> Column:
-    """How much further an arc turns in longitude on the sphere than on the ellipsoid."""
-    f = FLATTENING
-    c = cos2_heading * (f / 16) * (4 + 4 * f - cos2_heading * (3 * f))
-    series = cos_middle + c * cosine * (F.pow(cos_middle, 2) * 2 - 1)
-    return (1 - c) * f * sin_heading * (F.atan2(sine, cosine) + c * sine * series)
-
-
-def _arc_length(
-    sine: Column, cosine: Column, _: Column, cos2_heading: Column, cos_middle: Column
-) -> Column:
-    """The length on the ellipsoid of an arc on the sphere."""
-    root = F.sqrt(cos2_heading * _SECOND_ECCENTRICITY_SQUARED + 1)
-    k = (root - 1) / (root + 1)
-    a, b = (F.pow(k, 2) / 4 + 1) / (1 - k), k - F.pow(k, 3) * (3 / 8)
-    middle2 = F.pow(cos_middle, 2)
-    third = b / 6 * cos_middle * (F.pow(sine, 2) * 4 - 3) * (middle2 * 4 - 3)
-    shortfall = b * sine * (cos_middle + b / 4 * (cosine * (middle2 * 2 - 1) - third))
-    return a * (F.atan2(sine, cosine) - shortfall) * POLAR_RADIUS
+        too_small = guess < turn[far] + _Arc(ends[:, far], guess).extra_turn()
+        low, high = np.where(too_small, guess, low), np.where(too_small, high, guess)
+    on_sphere[far] = low
+    return pa.array(_Arc(ends, on_sphere).length(), from_pandas=True)
+
+
+class _Arc:
+    """Great-circle arcs on the auxiliary sphere whose ends lie `turn` apart in longitude."""
+
+    def __init__(self, ends: np.ndarray, turn: np.ndarray):
+        sin1, sin2, cos1, cos2 = ends
+        east, north = cos2 * np.sin(turn), cos1 * sin2 - sin1 * cos2 * np.cos(turn)
+        self.cos = sin1 * sin2 + cos1 * cos2 * np.cos(turn)
+        # Every heading leads to the antipode, so it is moved by 6 mm to single out the shortest.
+        self.sin = np.hypot(east, np.maximum(np.abs(north), 1e-9 * (self.cos < 0)))
+        self.angle = np.arctan2(self.sin, self.cos)
+        self.sin_heading = cos1 * east / np.where(self.sin > 0, self.sin, 1)
+        self.cos2_heading = 1 - self.sin_heading**2
+        off_equator = np.where(self.cos2_heading > 0, self.cos2_heading, 1)
+        self.cos_middle = self.cos - 2 * sin1 * sin2 / off_equator
+
+    def extra_turn(self) -> np.ndarray:
+        """How much further the arcs turn in longitude on the sphere than on the ellipsoid."""
+        c = FLATTENING / 16 * self.cos2_heading * (4 + FLATTENING * (4 - 3 * self.cos2_heading))
+        series = self.cos_middle + c * self.cos * (2 * self.cos_middle**2 - 1)
+        return (1 - c) * FLATTENING * self.sin_heading * (self.angle + c * self.sin * series)
+
+    def length(self) -> np.ndarray:
+        """The arcs' lengths on the ellipsoid."""
+        root = np.sqrt(1 + self.cos2_heading * _SECOND_ECCENTRICITY_SQUARED)
+        k, middle = (root - 1) / (root + 1), self.cos_middle
+        a, b = (1 + k**2 / 4) / (1 - k), k * (1 - 3 / 8 * k**2)
+        third = b / 6 * middle * (4 * self.sin**2 - 3) * (4 * middle**2 - 3)
+        shortfall = b * self.sin * (middle + b / 4 * (self.cos * (2 * middle**2 - 1) - third))
+        return POLAR_RADIUS * a * (self.angle - shortfall)

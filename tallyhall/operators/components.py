@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.skew import join_summary
 from tallyhall.sources.scratch import materialize
 
+# Tasks carry their own copy of the code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of a two-column bigint edge list and its `component`, the smallest node in it.
@@ -22,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
     ordered = ordered.repartitionByRange("low", "high").sortWithinPartitions("low", "high")
-    local = materialize(_label_batches(ordered), "components")
+    local = materialize(ordered.mapInArrow(_label_batches, "node long, label long"), "components")
     labels = local.groupBy("node").agg(F.min("label").alias("component"))
     bridges = join_summary(local, labels, "node").where("label != component")
     if bridges.isEmpty():
@@ -33,18 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _label_batches(edges: DataFrame) -> DataFrame:
-    """The nodes of each batch, with the smallest node that the batch connects them to."""
-
-    # Nested so that it is sent by value: executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch([nodes, nodes[root]], names=["node", "label"])
-
-    return edges.mapInArrow(label, "node bigint, label bigint")
+def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each batch of edges, with the smallest node that the batch connects them to."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes[root]], names=["node", "label"])

@@ -35,7 +35,8 @@ def read_csv(
     """
     fields = StructType.fromDDL(schema).fields
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    reader = spark.read.schema(as_text).options(**_DIALECT)
+    # Unless it is given another, the parser takes the NUL character for an escape and drops it.
+    reader = spark.read.schema(as_text).options(**_DIALECT, charToEscapeQuoteEscaping='"')
     lines = reader.csv(path, multiLine=True, lineSep=line_end, mode="FAILFAST")
     return lines.select(*(_typed(field, null_token).alias(field.name) for field in fields))
 

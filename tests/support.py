@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(_arrow_table(schema, rows), _struct(schema))
 
 
+def evaluate(spark: SparkSession, function: Callable, types: str, inputs: Sequence) -> list:
+    """A column function's value for each input, which is a tuple if there are several `types`."""
+    names = [f"arg{index}" for index in range(types.count(";") + 1)]
+    schema = ", ".join(["no int", *map(" ".join, zip(names, types.split(";")))])
+    rows = [(no, *(value if len(names) > 1 else [value])) for no, value in enumerate(inputs)]
+    values = frame(spark, schema, rows).select("no", function(*map(F.col, names)))
+    return [value for _, value in rows_of(values)]
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """An input folder that holds the given rows, and no rows in all other tables."""
     folder.mkdir(parents=True, exist_ok=True)
