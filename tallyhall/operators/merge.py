@@ -31,6 +31,18 @@ def conform(
     )
 
 
+def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't stored. `stored` is None for a table that doesn't exist yet.
+
+    An anti join can broadcast only its stored side. Finding the matches first lets Spark
+    broadcast a small batch of rows instead, so that a large table is scanned but not shuffled.
+    """
+    if stored is None:
+        return rows
+    matches = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(matches, list(keys), "left_anti").select(*rows.columns)
+
+
 def rows_to_insert(
     rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Order
 ) -> DataFrame:
@@ -40,9 +52,7 @@ def rows_to_insert(
     key, because such a key conflicts with nothing.
     """
     first = first_per_group(rows.where(~any_null(*keys)), keys, order)
-    if stored is not None:
-        first = first.join(stored, list(keys), "left_anti")
-    return rows.where(any_null(*keys)).unionByName(first)
+    return rows.where(any_null(*keys)).unionByName(not_stored(first, stored, keys))
 
 
 def update_where(rows: DataFrame, condition: Column, **assignments: Column) -> DataFrame:

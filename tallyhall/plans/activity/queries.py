@@ -53,6 +53,13 @@ def delivery_logs_from_today(
     return recent.withColumn("after_today", F.to_date("event_dt") > today)
 
 
+def delivery_logs_after_today(
+    spark: SparkSession, input_dir: str, *, today: date = TODAY
+) -> DataFrame:
+    """The actions dated tomorrow or later, which betray wrong clocks."""
+    return reports.actions_from(_logs(spark, input_dir), today + timedelta(days=1))
+
+
 def current_quarter_activity(
     spark: SparkSession, input_dir: str, *, today: date = TODAY
 ) -> DataFrame:

@@ -34,6 +34,8 @@ SELECT DISTINCT *, event_dt >= DATE '2022-01-01' AS after_today FROM user_logs
 WHERE event_dt >= DATE '2021-12-31'
 """
 
+ACTIONS_AFTER_TODAY = "SELECT DISTINCT * FROM user_logs WHERE event_dt::DATE > DATE '2021-12-31'"
+
 QUARTER_ACTIVITY = """
 SELECT event_dt::DATE AS log_day, event_name, count(DISTINCT log_id) AS actions,
     count(DISTINCT visitor_uuid) AS visitors

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.operators.merge import not_stored
 from tallyhall.settings import SHUFFLE_PARTITIONS
-from tallyhall.sources.warehouse import Change, Snapshot
+from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
 BY_QUARTER = "activity.logs_by_quarter"
 BY_VISITOR = "activity.logs_by_visitor"
@@ -21,13 +22,24 @@ _VISITOR_BUCKETS = f"{BY_VISITOR} buckets"
 _MAX_VISITOR_BUCKETS = 1024
 
 
+def store_logs(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
+    """Add the input's actions to the quarter store, and rebuild the other two forms from it."""
+    warehouse = Warehouse(spark, output_dir, input_dir)
+    with warehouse.change() as change:
+        append_by_quarter(change, change.read("user_logs"))
+        write_by_visitor(change, change.read(BY_QUARTER).drop(*QUARTER))
+        change.replace(DAILY_SKETCHES, daily_sketches(change.read(BY_QUARTER)))
+    return warehouse
+
+
 def append_by_quarter(change: Change, logs: DataFrame) -> None:
     """Store the actions that aren't stored yet, under the year and quarter of their time."""
     quarter = {"log_year": F.year("event_dt"), "log_quarter": F.quarter("event_dt")}
     stored = change.read_if_present(BY_QUARTER)
     if stored is not None:
-        logs = logs.join(_possible_copies(stored, logs.withColumns(quarter)), "log_id", "left_anti")
-    change.append(BY_QUARTER, logs.distinct().withColumns(quarter), QUARTER)
+        stored = _possible_copies(stored, logs.withColumns(quarter))
+    new = not_stored(logs.distinct(), stored, ["log_id"])
+    change.append(BY_QUARTER, new.withColumns(quarter), QUARTER)
 
 
 def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:

@@ -19,6 +19,11 @@ def cafe_chain_load(spark: SparkSession, input_dir: str) -> DataFrame:
     return chain.restaurant_overview(_load(spark, input_dir, *chain.RULES))
 
 
+def cafe_load_restaurants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build the restaurant table, keyed by UUID, with each name's current menu."""
+    return _load(spark, input_dir, chain.RESTAURANTS).read(chain.RESTAURANTS)
+
+
 def cafe_load_managers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the manager table, keyed by UUID."""
     return _load(spark, input_dir, chain.MANAGERS).read(chain.MANAGERS)

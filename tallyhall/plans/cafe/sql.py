@@ -73,6 +73,8 @@ SELECT r.*, menu,
 FROM restaurants r JOIN menus USING (cafe_name)
 """
 
+RESTAURANTS = f"{_ENTITIES} SELECT * FROM restaurants JOIN menus USING (cafe_name)"
+
 MANAGERS = f"{_ENTITIES} SELECT * FROM managers"
 
 WORK_PERIODS = f"{_ENTITIES} SELECT * FROM periods"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.ids import hash_key
 from tallyhall.functions.money import two_places
 from tallyhall.operators.constraints import Rules, validate
-from tallyhall.operators.merge import rows_to_insert
+from tallyhall.operators.merge import not_stored, rows_to_insert
 from tallyhall.operators.ordering import greatest_id, number_rows
 from tallyhall.plans.car.sales import first_sale_value, once_per_sale, rejected_lines, sale_lines
 from tallyhall.session import in_parallel
@@ -149,8 +149,7 @@ def new_clients(lines: DataFrame, stored: DataFrame | None, load_no: int) -> Dat
     """
     buyers = lines.select("person_name", "phone", F.col("id").alias("first_sale_id"))
     added = rows_to_insert(buyers, stored, ["person_name", "phone"], ["first_sale_id"]).distinct()
-    if stored is not None:
-        added = added.join(stored, "first_sale_id", "left_anti")
+    added = not_stored(added, stored, ["first_sale_id"])
     numbered = number_rows(added, ["first_sale_id"], "client_id", greatest_id(stored, "client_id"))
     return numbered.select("client_id", *buyers.columns, F.lit(load_no).alias("load_no"))
 

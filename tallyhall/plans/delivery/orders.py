@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label
 from tallyhall.functions.dates import midnight
-from tallyhall.functions.money import MONEY_TOTAL, money_total
+from tallyhall.functions.money import MONEY, MONEY_TOTAL, money_total
 from tallyhall.operators.ordering import number_rows
 from tallyhall.operators.ranking import latest_per_key
 from tallyhall.plans.delivery.statuses import (
@@ -24,8 +24,8 @@ from tallyhall.plans.delivery.statuses import (
     with_unpaid_flag,
 )
 
-# An estimated quantile is off by at most 1 / this share of the rows.
-_QUANTILE_ACCURACY = 2_000
+# The size of a KLL quantile sketch: about 50 KB, with ranks right to about 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 2_048
 
 
 def order_time(orders: DataFrame, order_id: int) -> DataFrame:
@@ -78,14 +78,29 @@ def city_payment_range(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 def city_payment_quantiles(
     orders: DataFrame, statuses: DataFrame, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Each city's number of payments and the named quantiles of their size, from a sketch."""
-    sized = payments(statuses).where("payment_sum IS NOT NULL").join(orders, "order_id")
-    estimates = F.percentile_approx("payment_sum", list(quantiles.values()), _QUANTILE_ACCURACY)
-    return sized.groupBy("city_id").agg(
-        F.count("*").alias("payment_count"),
-        *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+    """Each city's number of payments and estimates of the named quantiles of their size.
+
+    The sketch holds whole cents, so every estimate is the exact size of some payment.
+    """
+    cents = (F.col("payment_sum") * 100).cast("bigint")
+    sketches = (
+        payments(statuses)
+        .where("payment_sum IS NOT NULL")
+        .join(orders, "order_id")
+        .groupBy("city_id")
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
 
+    def estimate(quantile: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile))
+        return (found.cast("decimal(18,0)") / 100).cast(MONEY)
+
+    estimates = {name: estimate(quantile) for name, quantile in quantiles.items()}
+    return sketches.withColumns(estimates).drop("sketch")
+
 
 def city_sales_rank(orders: DataFrame, cities: DataFrame, start: Column, end: Column) -> DataFrame:
     """City names ranked by the value of their orders from `start` up to but excluding `end`."""

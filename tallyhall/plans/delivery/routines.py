@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label
 from tallyhall.operators.constraints import Rules, validate
+from tallyhall.operators.merge import rows_to_insert
 from tallyhall.operators.ordering import greatest_id, number_rows
-from tallyhall.operators.ranking import first_per_group
 from tallyhall.plans.delivery.statuses import PAYMENT, paid_statuses
 from tallyhall.plans.journal import (
     ARGUMENTS,
@@ -101,10 +101,8 @@ def backfill_merged_sales(change: Change) -> None:
     rows = change.read(STATUSES).where("payment_id IS NOT NULL").select(*PAYMENT, "status_dt")
     rows = with_buyers(rows.distinct(), change.read(ORDERS)).withColumn("outcome", _merged_outcome())
     earliest = [F.asc_nulls_last(name) for name in ("status_dt", "order_id", "payment_sum")]
-    due = first_per_group(rows.where("outcome = 'sold'"), ["payment_id"], earliest)
     stored = change.read_if_present(MERGED_SALES)
-    if stored is not None:
-        due = due.join(stored, "payment_id", "left_anti")
+    due = rows_to_insert(rows.where("outcome = 'sold'"), stored, ["payment_id"], earliest)
     order = [F.asc_nulls_last("status_dt"), "payment_id"]
     sold = number_rows(due, order, "sale_id", greatest_id(stored, "sale_id"))
     change.append(MERGED_SALES, _merged_sales(sold, "status_dt"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.operators.merge import not_stored
 from tallyhall.sources.warehouse import Snapshot
 
 JOURNAL = "procedure_calls"
@@ -39,8 +40,8 @@ def distinct_calls(journal: DataFrame, routine: str) -> DataFrame:
 
 def pending_calls(tables: Snapshot, journal: DataFrame, routine: str) -> DataFrame:
     """The distinct calls to a routine that have no receipt yet."""
-    calls, receipts = distinct_calls(journal, routine), tables.read_if_present(receipts_of(routine))
-    return calls if receipts is None else calls.join(receipts, "call_id", "left_anti")
+    receipts = tables.read_if_present(receipts_of(routine))
+    return not_stored(distinct_calls(journal, routine), receipts, ["call_id"])
 
 
 def receipts_of(routine: str) -> str:

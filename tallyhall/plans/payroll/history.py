@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.dates import midnight
 from tallyhall.operators.ordering import greatest_id, number_rows, previous_within
 from tallyhall.plans.journal import CALL_ORDER
 from tallyhall.plans.payroll.rates import STEP_ORDER
@@ -47,6 +48,22 @@ def moves_of_saves(employees: DataFrame, saves: DataFrame) -> DataFrame:
     )
 
 
+def moves_between(before: DataFrame, after: DataFrame, day: date) -> DataFrame:
+    """The rate moves from one state of the employee table to another, dated `day`.
+
+    This captures edits that no call describes. Removing an employee is no move.
+    """
+    old = before.selectExpr("employee_id", "rate AS old_rate")
+    return after.join(old, "employee_id", "left").select(
+        "employee_id",
+        midnight(day).alias("called_at"),
+        F.lit(None).cast("bigint").alias("call_id"),
+        F.lit(0).alias("position"),
+        "old_rate",
+        F.col("rate").alias("new_rate"),
+    )
+
+
 def seed_history(employees: DataFrame) -> DataFrame:
     """The first rows of the history table."""
     entries = seed_entries(employees.withColumn("rate", F.col("rate").cast("bigint")))

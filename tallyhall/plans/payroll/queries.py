@@ -14,10 +14,12 @@ from tallyhall.plans.journal import JOURNAL, receipts_of
 from tallyhall.plans.payroll import reports, routines, runs
 from tallyhall.plans.payroll.routines import BONUSES, EMPLOYEES, PROJECTS, RATE_HISTORY, WORK_LOGS
 from tallyhall.sources.scratch import scratch_path
-from tallyhall.sources.tables import read_tables
+from tallyhall.sources.tables import read_table, read_tables
 from tallyhall.sources.warehouse import Warehouse
 
+# The month that is paid and the day on which that happens, unless a job is given others.
 PAY_MONTH = date(2023, 10, 1)
+PAY_DAY = date(2023, 11, 5)
 
 
 def payroll_month_end(spark: SparkSession, input_dir: str, *, month: date = PAY_MONTH) -> DataFrame:
@@ -55,10 +57,22 @@ def indexing_salary(spark: SparkSession, input_dir: str, *, pct: int = 22) -> Da
     """Raise all rates by a percentage, and a little more for those below the mean."""
     with Warehouse.temporary(spark, input_dir).change() as change:
         before = change.read(EMPLOYEES)
-        routines.index_rates(change, pct, decision="yearly raise")
+        routines.index_rates(change, pct, PAY_DAY, keep_history=False)
     return _old_and_new_rates(before, change.read(EMPLOYEES))
 
 
+def indexation_shortfall(spark: SparkSession, input_dir: str, *, pct: int = 22) -> DataFrame:
+    """What each employee loses because an indexation applies only to whole hundreds."""
+    return reports.indexation_shortfall(read_table(spark, input_dir, EMPLOYEES), pct)
+
+
+def capture_rate_changes(spark: SparkSession, input_dir: str, *, pct: int = 22) -> DataFrame:
+    """Raise all rates outside the journal; the history gains an entry for each that changed."""
+    with Warehouse.temporary(spark, input_dir).change() as change:
+        routines.index_rates(change, pct, PAY_DAY)
+    return change.read(RATE_HISTORY).drop("call_id")
+
+
 def employees_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge hires and edits into the employee table, and say how each employee changed."""
     with Warehouse.temporary(spark, input_dir).change() as change:
@@ -124,6 +138,11 @@ def project_budget_burn(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.budget_burn(*read_tables(spark, input_dir, PROJECTS, WORK_LOGS))
 
 
+def overlong_work_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The days on which an employee's entries together exceed the limit for a single entry."""
+    return reports.overlong_days(read_table(spark, input_dir, WORK_LOGS))
+
+
 def _old_and_new_rates(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr("employee_id", "rate AS old_rate")
     return old.join(after.selectExpr("employee_id", "rate AS new_rate"), "employee_id")

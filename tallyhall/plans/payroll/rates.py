@@ -83,14 +83,19 @@ def saved_employees(employees: DataFrame, saves: DataFrame) -> DataFrame:
     return upsert(employees, last.select(*employees.columns), ["employee_id"])
 
 
-def indexed_rate(employees: DataFrame, pct: int | None) -> Column:
-    """The `rate` of each of `employees` after a company-wide raise by `pct` percent."""
+def indexed_rate(employees: DataFrame, pct: int | None, *, exact: bool = False) -> Column:
+    """The `rate` of each of `employees` after a company-wide raise by `pct` percent.
+
+    `exact` raises the whole rate, to the nearest unit, and not just its whole hundreds.
+    """
     # A whole number is below the exact mean just if it is below that mean's ceiling.
     total, count = F.sum(F.col("rate").cast("decimal(28,0)")), F.count("rate")
     mean_ceiling = F.call_function("div", total + F.pmod(-total, count), count)
     is_below_mean = F.col("rate") < employees.agg(mean_ceiling).scalar()
-    extra = F.when(is_below_mean, BELOW_MEAN_EXTRA_PCT).otherwise(0)
-    return _changed_by(F.col("rate"), F.lit(pct).cast("bigint") + extra)
+    own_pct = F.lit(pct).cast("bigint") + F.when(is_below_mean, BELOW_MEAN_EXTRA_PCT).otherwise(0)
+    if exact:
+        return F.round((F.col("rate") * (own_pct + 100)).cast("decimal(20,0)") / 100).cast("bigint")
+    return _changed_by(F.col("rate"), own_pct)
 
 
 def replay(

@@ -8,9 +8,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.functions.conditions import any_null
 from tallyhall.functions.money import MONEY
 from tallyhall.operators.ranking import first_per_group, top_per_group
 from tallyhall.plans.journal import CALL_ORDER
+from tallyhall.plans.payroll.rates import indexed_rate
+from tallyhall.plans.payroll.timesheets import REVIEW_ABOVE_HOURS
 
 # Overtime: the hours of a pay period that earn the plain rate, and the factor for the rest.
 REGULAR_HOURS = 160
@@ -106,6 +109,32 @@ def budget_burn(projects: DataFrame, logs: DataFrame) -> DataFrame:
     return staffed.select("project_id", "spent_hours", "workers", "hours_left", "overrun_date")
 
 
+def overlong_days(logs: DataFrame) -> DataFrame:
+    """Each employee and day with more hours than one entry may have without review.
+
+    Entries are flagged one by one, so a long day that is split over several escapes review.
+    """
+    return (
+        logs.where(~any_null("employee_id", "work_date"))
+        .groupBy("employee_id", "work_date")
+        .agg(
+            F.sum("work_hours").alias("work_hours"),
+            F.count("*").alias("entries"),
+            F.count_if("required_review").alias("flagged_entries"),
+        )
+        .where(F.col("work_hours") > REVIEW_ABOVE_HOURS)
+    )
+
+
+def indexation_shortfall(employees: DataFrame, pct: int) -> DataFrame:
+    """Each employee's indexed rate beside the one that the plain percentage would give."""
+    return employees.select(
+        "employee_id",
+        indexed_rate(employees, pct).alias("new_rate"),
+        indexed_rate(employees, pct, exact=True).alias("exact_rate"),
+    ).withColumn("shortfall", F.col("exact_rate") - F.col("new_rate"))
+
+
 def _payable(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     in_period = logs.where(F.col("work_date").between(first_day, last_day))
     return in_period.where("is_paid = false AND required_review = false")

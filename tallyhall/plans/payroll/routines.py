@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,15 +85,24 @@ def update_rates(change: Change, journal: DataFrame, *, keep_history: bool = Tru
     return replay.moves
 
 
-def index_rates(change: Change, pct: int, decision: str) -> None:
-    """Raise all rates outside the journal. The name of the `decision` keeps that from repeating."""
-    mark = f"indexation {decision}"
+def index_rates(change: Change, pct: int, day: date, *, keep_history: bool = True) -> None:
+    """Raise all rates outside the journal. Asking again for the same day does nothing."""
+    mark = f"indexation of {day}"
     if mark not in change.marks:
         before = change.read(EMPLOYEES)
-        change.replace(EMPLOYEES, before.withColumn("rate", rates.indexed_rate(before, pct)))
+        after = before.withColumn("rate", rates.indexed_rate(before, pct))
+        replace_employees(change, after, day, keep_history=keep_history)
         change.marks[mark] = pct
 
 
+def replace_employees(
+    change: Change, employees: DataFrame, day: date, *, keep_history: bool = True
+) -> None:
+    """Take over a whole new employee table, and record the rates that differ in the history."""
+    moves = history.moves_between(change.read(EMPLOYEES), employees, day)
+    _store_employees(change, employees, moves if keep_history else None)
+
+
 def replay_rates(change: Change, journal: DataFrame) -> None:
     """Apply saves, percentage changes and indexations in call order, keeping the history."""
     changes, saves, indexations = in_parallel(

@@ -89,6 +89,29 @@ SELECT employee_id, rate AS old_rate,
 FROM employees
 """
 
+INDEXATION_SHORTFALL = f"""
+SELECT employee_id, new_rate,
+    round(old_rate * CASE WHEN old_rate < avg(old_rate) OVER () THEN 1.24 ELSE 1.22 END)::BIGINT
+        AS exact_rate,
+    exact_rate - new_rate AS shortfall
+FROM ({INDEXED_RATES})
+"""
+
+HISTORY_AFTER_INDEXATION = f"""
+SELECT row_number() OVER (ORDER BY from_date, employee_id) AS history_id, * FROM (
+    SELECT employee_id, rate, DATE '2020-12-26' AS from_date FROM employees
+    UNION ALL
+    SELECT employee_id, new_rate, DATE '2023-11-05' FROM ({INDEXED_RATES})
+    WHERE new_rate != old_rate)
+"""
+
+OVERLONG_DAYS = """
+SELECT employee_id, work_date, sum(l.work_hours)::BIGINT AS work_hours, count(*) AS entries,
+    count(*) FILTER (required_review) AS flagged_entries
+FROM work_logs l WHERE employee_id IS NOT NULL AND work_date IS NOT NULL
+GROUP BY ALL HAVING sum(l.work_hours) > 16
+"""
+
 MERGED_EMPLOYEES = f"""
 WITH last_saves AS (
     FROM {calls("save_employee")} WHERE employee_id IS NOT NULL

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a micro-batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

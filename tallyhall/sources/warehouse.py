@@ -68,6 +68,14 @@ class Snapshot:
         table = self._find(name)
         return table and self._scan(name, table)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no table lists, left by replaced tables and stopped jobs.
+
+        They may be deleted while no job runs and nobody reads an older snapshot.
+        """
+        used = {_write_of(folder) for table in self._tables.values() for folder in table.folders}
+        return [f"{self._root.uri}/{f}" for f in self._root.find("*/write_id=*") if f not in used]
+
     def _find(self, name: str) -> _Table | None:
         if name in self._tables or self._input_dir is None or name not in SCHEMAS:
             return self._tables.get(name)
@@ -130,6 +138,11 @@ class Change(Snapshot):
         """Append to several independent tables at once."""
         in_parallel(self.spark, *(partial(self.append, *table) for table in tables.items()))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        layout = self._tables[name].partition_by
+        self.replace(name, self.read(name).hint("rebalance", *layout), layout)
+
     def drop_namespace(self, namespace: str) -> None:
         """Stop listing every table named `<namespace>.<table>`."""
         for name in self.names:
@@ -193,6 +206,11 @@ class Warehouse:
             self._root.create_text(f"_manifests/{version:012d}.json", manifest)
 
 
+def _write_of(folder: str) -> str:
+    """The table name and the write id with which a table folder starts."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _partition(folder: str) -> str:
     """The part of a table folder that follows the table name and the write id."""
     return folder.split("/", 2)[2]

@@ -15,6 +15,9 @@ from tallyhall.sources.warehouse import Change, Warehouse
 
 BatchJob = Callable[[Change, DataFrame], object]
 
+# By default Spark ignores a file that arrives bearing a time a week before that of the newest.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -22,15 +25,17 @@ class Feed:
 
     table: str
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int
 
-    def start(self, warehouse: Warehouse, job: BatchJob, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, name: str, job: BatchJob, every: str = ""
+    ) -> StreamingQuery:
         """Apply `job` to each batch of unread files, publishing one change per batch.
 
         The stream ends with the files that are there, unless it is to look for more at an
-        interval such as `every="1 minute"`. Its progress is kept in the warehouse, so starting
-        it again resumes it. A batch that was under way then comes again, and the job must make
-        that harmless, as it must for rows that the feed delivers twice.
+        interval such as `every="1 minute"`. Its progress is kept in the warehouse under its
+        name, so starting it again resumes it. A batch that was under way then comes again, and
+        the job must make that harmless, as it must for rows that the feed delivers twice.
         """
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -38,11 +43,12 @@ class Feed:
                 job(change, batch)
 
         reader = warehouse.spark.readStream.schema(SCHEMAS[self.table])
-        rows = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{warehouse.location}/_streams/{job.__name__}")
+            reader.parquet(self.folder)
+            .writeStream.foreachBatch(apply)
+            .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
             .trigger(**trigger)
             .start()
         )

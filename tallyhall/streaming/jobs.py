@@ -7,16 +7,19 @@ whatever the order of rows and the batch borders, and applying a batch again cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions.money import money_total
 from tallyhall.operators.merge import upsert
+from tallyhall.plans.activity.stores import append_by_quarter
 from tallyhall.plans.delivery.routines import ORDERS, STATUSES, with_buyers
 from tallyhall.plans.delivery.statuses import is_paid_status, paid_statuses
-from tallyhall.plans.journal import distinct_calls, pending_calls, receipts_of
+from tallyhall.plans.journal import JOURNAL, distinct_calls, pending_calls, receipts_of
 from tallyhall.plans.payroll import history, routines
 from tallyhall.sources.scratch import materialize
-from tallyhall.sources.warehouse import Change, Snapshot
+from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
+from tallyhall.streaming.feeds import Feed
 
 CURRENT_STATUSES = "delivery.current_statuses"
 STREAMED_SALES = "delivery.streamed_sales"
@@ -68,6 +71,15 @@ def record_payments(change: Change, journal: DataFrame) -> None:
     change.append_all({STATUSES: paid_statuses(receipts), STREAMED_SALES: sales})
 
 
+def sales_per_user(tables: Snapshot) -> DataFrame:
+    """The number, the total and the latest time of each user's sales from `record_payments`."""
+    return tables.read(STREAMED_SALES).groupBy("user_id").agg(
+        F.count("*").alias("sale_count"),
+        money_total("amount").alias("amount_total"),
+        F.max("sale_dt").alias("last_sale_dt"),
+    )
+
+
 def record_work(change: Change, journal: DataFrame) -> None:
     """Log or reject new timesheet entries, and add them to their projects' counts."""
     is_logged = F.col("outcome") == "logged"
@@ -113,6 +125,36 @@ def rate_history(tables: Snapshot) -> DataFrame:
     return tables.read(RATE_LOG).where("is_entry").select(*history.ENTRY)
 
 
+# Each stream, with the table whose rows it reads and what it does with a batch of them.
+STREAMS = {
+    "user-logs": ("user_logs", append_by_quarter),
+    "order-statuses": (STATUSES, track_order_statuses),
+    "payments": (JOURNAL, record_payments),
+    "timesheets": (JOURNAL, record_work),
+    "rate-history": (JOURNAL, track_rates),
+}
+
+
+def run_stream(
+    spark: SparkSession,
+    name: str,
+    feed_dir: str,
+    input_dir: str,
+    output_dir: str,
+    files_per_batch: int = 1000,
+    every: str = "",
+) -> Warehouse:
+    """Run a stream on a folder of arriving files, resuming where it last stopped.
+
+    The name is user-logs, order-statuses, payments, timesheets or rate-history. The stream ends
+    once it has caught up, unless it is to look for new files at an interval such as "1 minute".
+    """
+    table, job = STREAMS[name]
+    warehouse = Warehouse(spark, output_dir, input_dir)
+    Feed(table, feed_dir, files_per_batch).start(warehouse, name, job, every).awaitTermination()
+    return warehouse
+
+
 def _touched(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
     """The stored rows of the partitions in which `rows` fall. Other partitions aren't read."""
     values = [row[partition] for row in rows.select(partition).distinct().collect()]

@@ -3,52 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhall.functions.money import money_total
 from tallyhall.plans.activity import stores
-from tallyhall.plans.journal import JOURNAL
 from tallyhall.sources.warehouse import Snapshot, Warehouse
 from tallyhall.streaming import jobs
-from tallyhall.streaming.feeds import BatchJob, table_as_feed
+from tallyhall.streaming.feeds import table_as_feed
 
 CATCH_UP_BATCHES = 3
 
 
 def stream_user_logs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Append site actions to the quarter-partitioned store, each exactly once."""
-    tables = _catch_up(spark, input_dir, "user_logs", stores.append_by_quarter)
-    return tables.read(stores.BY_QUARTER)
+    return _catch_up(spark, input_dir, "user-logs").read(stores.BY_QUARTER)
 
 
 def stream_rate_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the rate history current from employee saves, recording only real changes."""
-    return jobs.rate_history(_catch_up(spark, input_dir, JOURNAL, jobs.track_rates))
+    return jobs.rate_history(_catch_up(spark, input_dir, "rate-history"))
 
 
 def stream_order_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep each order's current status and paid flag from status events."""
-    tables = _catch_up(spark, input_dir, "order_statuses", jobs.track_order_statuses)
-    return jobs.current_statuses(tables)
+    return jobs.current_statuses(_catch_up(spark, input_dir, "order-statuses"))
 
 
 def stream_add_payment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn payment requests into sales, each exactly once, and total them per user."""
-    sales = _catch_up(spark, input_dir, JOURNAL, jobs.record_payments).read(jobs.STREAMED_SALES)
-    return sales.groupBy("user_id").agg(
-        F.count("*").alias("sale_count"),
-        money_total("amount").alias("amount_total"),
-        F.max("sale_dt").alias("last_sale_dt"),
-    )
+    return jobs.sales_per_user(_catch_up(spark, input_dir, "payments"))
 
 
 def stream_log_work(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate timesheet entries as they arrive, and count them per project."""
-    return jobs.project_counts(_catch_up(spark, input_dir, JOURNAL, jobs.record_work))
+    return jobs.project_counts(_catch_up(spark, input_dir, "timesheets"))
 
 
-def _catch_up(spark: SparkSession, input_dir: str, table: str, job: BatchJob) -> Snapshot:
+def _catch_up(spark: SparkSession, input_dir: str, name: str) -> Snapshot:
+    table, job = jobs.STREAMS[name]
     warehouse = Warehouse.temporary(spark, input_dir)
     feed = table_as_feed(spark, input_dir, table, CATCH_UP_BATCHES)
-    feed.start(warehouse, job).awaitTermination()
+    feed.start(warehouse, name, job).awaitTermination()
     return warehouse.snapshot()

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import hypothesis
 import pytest
 
 from tallyhall.session import build_session
+from tallyhall.sources.files import Folder
 from tests.support import write_damaged_copy
 
 hypothesis.settings.register_profile(
@@ -30,6 +34,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -67,6 +72,31 @@ def input_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@contextmanager
+def _stopping(*, published: bool):
+    publish = Folder.create_text
+
+    def stop(*arguments):
+        if published:
+            publish(*arguments)
+        raise InterruptedError("job stopped")
+
+    with patch.object(Folder, "create_text", stop), pytest.raises(Exception, match="job stopped"):
+        yield
+
+
+@pytest.fixture
+def stop_before_publishing():
+    """A context in which a job writes all its files and is then stopped at its last step."""
+    return partial(_stopping, published=False)
+
+
+@pytest.fixture
+def stop_after_publishing():
+    """A context in which a job is stopped as soon as it has published once."""
+    return partial(_stopping, published=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

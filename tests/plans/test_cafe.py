@@ -1,12 +1,26 @@
 """The cafe chain's jobs."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
-from tallyhall.plans.cafe import queries, sql
-from tests.support import assert_matches_sql
+from tallyhall.plans.cafe import chain, queries, reports, sql
+from tallyhall.sources.warehouse import Warehouse
+from tests import brute_force
+from tests.support import (
+    assert_close,
+    assert_matches_sql,
+    contents,
+    frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 RESULTS = {
     queries.cafe_chain_load: (sql.RESTAURANT_OVERVIEW, {"keys": ["restaurant_uuid"]}),
+    queries.cafe_load_restaurants: (sql.RESTAURANTS, {"keys": ["restaurant_uuid"]}),
     queries.cafe_load_managers: (sql.MANAGERS, {"keys": ["manager_uuid"]}),
     queries.cafe_load_work_periods: (sql.WORK_PERIODS, {}),
     queries.cafe_load_sales: (sql.DAILY_CHECKS, {}),
@@ -24,7 +38,86 @@ RESULTS = {
 }
 
 
+def report(name="A", day=date(2022, 1, 1), check="100", **others):
+    usual = {"cafe_type": "bar", "manager": "Ann", "longitude": 1.0, "latitude": 2.0, "menu": "{}"}
+    check = check and Decimal(check)
+    return {"cafe_name": name, "report_date": day, "avg_check": check, **usual, **others}
+
+
 @pytest.mark.parametrize("query", RESULTS)
 def test_result_matches_sql(spark, input_dir, query):
     statement, options = RESULTS[query]
     assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+
+
+def test_distance_reports_match_all_pairs(spark, sample_dir):
+    places = [row[:4] for row in rows_of(run_sql(sql.RESTAURANTS, sample_dir))]
+    nearest = queries.cafe_nearest_same_type(spark, sample_dir)
+    assert_close(rows_of(nearest), brute_force.nearest(spark, places))
+    distance, cafe_type, *names = brute_force.closest_pair(spark, places)
+    pair = queries.cafe_closest_pair(spark, sample_dir)
+    assert_close(rows_of(pair), [(*names, cafe_type, distance)])
+    strips = queries.cafe_proximity_clusters(spark, sample_dir)
+    assert rows_of(strips) == brute_force.strips(spark, places, 100)
+
+
+def test_the_load_sets_reports_aside_and_survives_a_stop(spark, tmp_path, stop_before_publishing):
+    raw = [
+        report(),
+        report(),
+        report(day=date(2022, 1, 31), check="1"),
+        report(day=date(2022, 1, 31), check=None),
+        report(day=None, latitude=float("nan")),
+        report(day=date(2022, 1, 9), cafe_type="Bar", manager=None),
+        report("no menu", menu=None),
+    ]
+    folders = write_tables(tmp_path / "in", cafe_raw=raw), str(tmp_path / "out")
+    warehouse = chain.load_chain(spark, *folders)
+    tables = contents(warehouse)
+    reasons = {name: sorted(row[-1] for row in tables[f"{name}_rejected"]) for name in chain.RULES}
+    assert reasons == {
+        chain.RESTAURANTS: ["bad_position", "bad_type", "no_menu"],
+        chain.MANAGERS: ["null_manager"],
+        chain.WORK_PERIODS: ["no_restaurant", "null_date", "null_manager"],
+        chain.DAILY_CHECKS: [*["conflicting_checks"] * 2, "no_restaurant", "null_date"],
+    }
+    assert [row[2:] for row in tables[chain.WORK_PERIODS]] == [(date(2022, 1, 1), date(2022, 2, 1))]
+    assert [row[0].day for row in tables[chain.DAILY_CHECKS]] == [1, 9]
+
+    with stop_before_publishing():
+        chain.load_chain(spark, *folders, [chain.MANAGERS])
+    # Compared as text, because the rejected NaN equals nothing.
+    assert repr(contents(Warehouse(spark, folders[1]))) == repr(tables)
+    assert repr(contents(chain.load_chain(spark, *folders))) == repr(tables)
+
+
+def test_unknown_means_rank_first_and_exact_means_decide(spark, tmp_path):
+    checks = {"none": [None], "a": ["10"], "b": ["10", "10", "10.01"], "c": ["10"]}
+    raw = [report(n, date(2022, 1, 1 + i), c) for n in checks for i, c in enumerate(checks[n])]
+    queries.cafe_top_avg_check_by_type(spark, write_tables(tmp_path, cafe_raw=raw))
+    view = spark.table(queries.TOP_CHECKS_VIEW).drop("cafe_type")
+    assert rows_of(view) == [(1, "none", None), (2, "b", 10), (3, "a", 10)]
+
+
+def test_the_skipped_year_is_no_previous_year(spark):
+    checks = {2021: "0", 2022: "100", 2023: "500", 2024: "110"}
+    raw = frame(spark, "cafe_raw", [report("A", date(y, 1, 1), c) for y, c in checks.items()])
+    found = [row[4:] for row in rows_of(reports.year_over_year(raw, 2023))]
+    assert found == [(2021, 0, None, None), (2022, 100, 0, None), (2024, 110, 100, 10)]
+
+
+def test_awkward_menus(spark, tmp_path):
+    # The repeated keys and the cut-off menu are made up for the test.
+    menu = """{"Пицца": {"lost": 9000}, "Часы": "{\\"x\\": 1}", "Суп": {"x": 1}, "Суп": [],
+        "\\u041fицца": {"b": 9000, "b": 12.5, "a": 13.494, "text": "99", "huge": 3e9, "": null}}"""
+    raw = [report(menu=menu), report(day=None, menu='{"Пицца": {"old": 1}}', longitude=3.0)]
+    folder = write_tables(tmp_path, cafe_raw=[*raw, report("cut off", menu=menu[:-1])])
+    assert [row[2:] for row in rows_of(queries.cafe_menu_entries(spark, folder))] == [
+        ("", None, None),
+        ("a", Decimal("13.49"), None),
+        ("b", Decimal("12.50"), None),
+        ("huge", 3_000_000_000, None),
+        ("text", None, "99"),
+    ]
+    assert rows_of(queries.cafe_most_pizzas(spark, folder)) == [("A", 10)]
+    assert rows_of(queries.cafe_priciest_pizza(spark, folder)) == [("A", "a", 13)]

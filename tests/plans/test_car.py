@@ -1,9 +1,19 @@
-"""The car-sales jobs."""
+"""The car-sales jobs. All buyers and phone numbers here are made up."""
+
+import math
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhall.plans.car import queries, sql
-from tests.support import assert_matches_sql
+from tallyhall.operators.constraints import ConstraintViolation
+from tallyhall.plans.car import pricing, queries, shop, sql
+from tallyhall.plans.car.sales import sale_lines
+from tallyhall.sources.csv_files import write_csv
+from tallyhall.sources.tables import read_table
+from tallyhall.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, contents, frame, rows_of, write_tables
 
 RESULTS = {
     queries.car_shop_load: (sql.RESOLVED_SALES, {}),
@@ -20,8 +30,96 @@ RESULTS = {
     queries.car_us_client_count: (sql.US_CLIENT_COUNT, {}),
 }
 
+NEW_YEAR = date(2023, 1, 1)
+
+
+def sale(sale_id, auto="Abc Def, red", **others):
+    usual = {"price": 900.0, "sale_date": "2022-03-01", "person_name": "Ann", "phone": "+1 000"}
+    return {"id": sale_id, "auto": auto, "discount": 10, **usual, **others}
+
 
 @pytest.mark.parametrize("query", RESULTS)
 def test_result_matches_sql(spark, input_dir, query):
     statement, options = RESULTS[query]
     assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+
+
+def test_car_names_are_taken_apart(spark):
+    parts = {
+        "Abc Def 3, red": ("Abc", "Def 3", "red"),
+        "Abc  Def ,dark, Blue\t ": ("Abc", "Def", "Blue\t"),
+        "Abc, red": ("Abc,", "Abc", "red"),
+        " Abc": ("", "Abc", "Abc"),
+        "": ("", "", ""),
+    }
+    lines = sale_lines(frame(spark, "car_raw", [sale(1, auto) for auto in parts]))
+    found = rows_of(lines.select("auto", "brand", "model", "color"))
+    assert {auto: tuple(rest) for auto, *rest in found} == parts
+
+
+def test_prices_that_give_no_number_are_skipped(spark, tmp_path):
+    prices = [{}, {"price": 900.005}, {"price": math.nan}, {"price": 900.0, "discount": 100}]
+    folder = write_tables(tmp_path, car_raw=[sale(no, **row) for no, row in enumerate(prices)])
+    assert rows_of(queries.car_origin_price_range(spark, folder)) == [(None, 90001 / 90, 1000)]
+    assert rows_of(queries.car_monthly_avg_price(spark, folder)) == [(3, 2022, Decimal("900.00"))]
+
+
+def test_a_stopped_load_shows_nothing_and_reruns_give_the_same_tables(
+    spark, tmp_path, stop_before_publishing
+):
+    lines = [sale(1), sale(1), sale(2, "Abc Def, Blue"), sale(3, phone=None), sale(4, phone=None)]
+    lines.append(sale(5, sale_date="2022-02-30"))
+    export, output = str(tmp_path / "export"), str(tmp_path / "out")
+    write_csv(frame(spark, "car_raw", lines), export)
+    with stop_before_publishing():
+        shop.load_shop(spark, export, output)
+    assert contents(Warehouse(spark, output)) == {}
+
+    tables = contents(shop.load_shop(spark, export, output))
+    assert [(row[0], row[-1]) for row in tables[shop.REJECTED]] == [(5, "bad_date")]
+    assert sorted(color for _, color in tables[shop.COLORS]) == ["blue", "red"]
+    assert [row[3] for row in tables[shop.CLIENTS]] == [1, 3, 4]
+    sales = Warehouse(spark, output).read(shop.SALES).select("id", F.isnull("color_id"), "client_id")
+    assert rows_of(sales) == [(1, False, 1), (2, True, 1), (3, False, None), (4, False, None)]
+    assert contents(shop.load_shop(spark, export, output)) == tables
+
+
+def test_two_different_sales_with_one_id_fail_the_load(spark, tmp_path):
+    write_csv(frame(spark, "car_raw", [sale(1), sale(1, price=5.0)]), str(tmp_path / "export"))
+    with pytest.raises(ConstraintViolation, match=r"sales unique \(id\)"):
+        shop.load_shop(spark, str(tmp_path / "export"), str(tmp_path / "out"))
+    assert contents(Warehouse(spark, str(tmp_path / "out"))) == {}
+
+
+def test_later_and_repeated_loads_keep_client_ids(spark):
+    warehouse = Warehouse.temporary(spark)
+    loads = {1: [sale(7), sale(8, phone=None)], 2: [sale(1), sale(2, phone=None), sale(3, phone="")]}
+    for load_no in (1, 2, 2, 1):
+        shop.merge_clients(warehouse, sale_lines(frame(spark, "car_raw", loads[load_no])), load_no)
+    clients = warehouse.read(shop.CLIENTS).select("client_id", "first_sale_id", "load_no")
+    assert rows_of(clients) == [(1, 7, 1), (2, 8, 1), (3, 2, 2), (4, 3, 2)]
+
+
+def test_predictions_beat_the_mean_on_held_out_sales(spark, input_dir):
+    past = pricing.price_features(read_table(spark, input_dir, "car_raw")).where("sale_date < '2023'")
+    mean = past.agg(F.avg("price")).first()[0]
+    rows = rows_of(queries.car_price_model(spark, input_dir))
+    assert all(0 <= predicted < math.inf for *_, predicted in rows)
+    priced = [(price, predicted) for _, price, predicted in rows if price is not None]
+    error = sum(abs(price - predicted) for price, predicted in priced)
+    assert error < 0.25 * sum(abs(price - mean) for price, _ in priced)
+
+
+def test_predictions_ignore_later_prices_and_partitioning(spark, sample_dir):
+    raw = read_table(spark, sample_dir, "car_raw")
+    hidden = raw.withColumn("price", F.when(raw.sale_date < "2023", raw.price)).repartition(7)
+    first, second = (pricing.predict_prices_from(r, NEW_YEAR).drop("price") for r in (raw, hidden))
+    assert rows_of(first) == rows_of(second)
+
+
+def test_unseen_cars_fall_back_to_their_brand_and_then_to_all_cars(spark):
+    past = [sale(1, "A x", price=90.0), sale(2, "B y", price=9000.0), sale(3, price=math.inf)]
+    later = [(4, "a  X, red", 0), (5, "B new", 50), (6, "New z", 0), (7, "A x", 150)]
+    later = [sale(no, auto, discount=off, sale_date="2023-05-01") for no, auto, off in later]
+    found = pricing.predict_prices_from(frame(spark, "car_raw", past + later), NEW_YEAR)
+    assert [row[2] for row in rows_of(found)] == pytest.approx([100, 5000, 1000, 0], rel=1e-5)

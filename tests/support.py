@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhall.sources.tables import SCHEMAS, table_path
+from tallyhall.sources.warehouse import Warehouse
 
 # Columns that the input promises to fill, and `index_pct`, a null in which blanks every rate.
 _NEVER_NULL = {
@@ -125,6 +127,17 @@ def assert_matches_sql(
     assert_close(rows_of(actual, ordered), rows_of(expected, ordered))
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """The rows of every published table."""
+    tables = warehouse.snapshot()
+    return {name: rows_of(tables.read(name)) for name in tables.names}
+
+
+def call(call_id: int, routine: str, at: datetime = datetime(2023, 10, 10, 12), **arguments) -> dict:
+    """A row of the journal of calls."""
+    return {"call_id": call_id, "called_at": at, "proc_name": routine, **arguments}
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark starts out with, as text."""
     return result._jdf.queryExecution().executedPlan().toString()
