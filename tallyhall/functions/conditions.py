@@ -15,6 +15,11 @@ def any_null(*columns: Column | str) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
 
+def none_met(conditions: Mapping[str, Column]) -> Column:
+    """Whether no condition holds. Never null."""
+    return ~reduce(operator.or_, conditions.values()).eqNullSafe(True)
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     return F.coalesce(*_labels(conditions), F.lit(otherwise))

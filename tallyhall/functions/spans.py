@@ -1,4 +1,8 @@
-"""Lists of day spans, held in one array value."""
+"""Lists of day spans, held in one array value.
+
+A span is a struct with a `first_day` and an inclusive `last_day` that is null if it is open. A
+list must be sorted by `first_day`, and be a plain column so that it isn't computed repeatedly.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def covers(span: Column, day: Column) -> Column:
+    """Whether a day lies in a span."""
+    return day.between(span["first_day"], F.coalesce(span["last_day"], day))
+
+
 def overlapping_pairs(spans: Column) -> Column:
     """The pairs of spans that share a day, as an array of (`earlier`, `later`) structs.
 
-    `spans` must be a plain column of structs sorted by `first_day`, in which `last_day` is
-    inclusive and null if open. A span's partners directly follow it, so a binary search finds
-    them all without looking at any pair that doesn't overlap.
+    A span's partners directly follow it, so a binary search finds them all without looking at
+    the pairs that don't overlap.
     """
     halvings = F.sequence(F.floor(F.log2(F.size(spans))), F.lit(0))
 
     def partners(span: Column, index: Column) -> Column:
         def leap(reached: Column, halving: Column) -> Column:
             further = reached + F.pow(2, halving).cast("int")
-            begins = F.get(spans, further)["first_day"]
-            overlaps = begins <= F.coalesce(span["last_day"], begins)
+            overlaps = covers(span, F.get(spans, further)["first_day"])
             return F.when(overlaps, further).otherwise(reached)
 
         following = F.slice(spans, index + 2, F.aggregate(halvings, index, leap) - index)
         return F.transform(following, lambda s: F.struct(span.alias("earlier"), s.alias("later")))
 
     return F.flatten(F.transform(spans, partners))
+
+
+def prevailing(spans: Column) -> Column:
+    """The covered days, cut wherever a span begins or ends, each piece with its last `span`."""
+    after_ends = F.transform(spans, lambda span: F.date_add(span["last_day"], 1))
+    cuts = F.sort_array(F.array_compact(F.array_union(spans["first_day"], after_ends)))
+
+    def piece(first_day: Column, next_cut: Column) -> Column:
+        covering = F.filter(spans, lambda span: covers(span, first_day))
+        return F.struct(
+            first_day.alias("first_day"),
+            F.date_sub(next_cut, 1).alias("last_day"),
+            F.try_element_at(covering, F.lit(-1)).alias("span"),
+        )
+
+    pieces = F.zip_with(cuts, F.slice(cuts, 2, F.size(spans) * 2), piece)
+    return F.filter(pieces, lambda found: found["span"].isNotNull())

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhall.functions.conditions import all_labels, any_null, first_label
+from tallyhall.functions.conditions import all_labels, any_null, none_met
 from tallyhall.operators.merge import union_all
+from tallyhall.session import in_parallel
 
 
 class ConstraintViolation(Exception):
@@ -60,18 +62,24 @@ def orphan_keys(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> Data
 
 def labelled_violations(rows: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
     """One copy of a row for each condition that it meets, with that condition's label."""
-    violating = rows.where(first_label(conditions).isNotNull())
+    violating = rows.where(~none_met(conditions))
     return violating.withColumn(name, F.explode(all_labels(conditions)))
 
 
 def validate(read: Callable[[str], DataFrame], rules: Mapping[str, Rules]) -> None:
-    """Check the rules of several tables in one Spark action; raise if any is broken."""
-    violations = union_all(
-        rows.select(F.lit(f"{table} {rule}").alias("rule"))
-        for table, table_rules in rules.items()
-        for rule, rows in _violations(read, read(table), table_rules)
-    )
-    if counts := dict(violations.groupBy("rule").count().collect()):
+    """Check the rules of several tables side by side, and raise if any is broken."""
+    tables = {name: read(name) for name in rules}
+
+    def count_violations(name: str) -> list[Row]:
+        violations = union_all(
+            rows.select(F.lit(f"{name} {rule}").alias("rule"))
+            for rule, rows in _violations(read, tables[name], rules[name])
+        )
+        return violations.groupBy("rule").count().collect()
+
+    spark = next(iter(tables.values())).sparkSession
+    found = in_parallel(spark, *(partial(count_violations, name) for name in tables))
+    if counts := {rule: count for rows in found for rule, count in rows}:
         raise ConstraintViolation(counts)
 
 

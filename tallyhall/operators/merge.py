@@ -39,10 +39,17 @@ def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -
     """
     if stored is None:
         return rows
-    matches = stored.select(*keys).join(rows, list(keys), "left_semi")
+    matches = stored.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
     return rows.join(matches, list(keys), "left_anti").select(*rows.columns)
 
 
+def same_partitions(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The stored rows of the partitions in which `rows` fall. Other partitions aren't read."""
+    partition = F.struct(*partition_by).cast("string")
+    touched = rows.select(*partition_by).distinct().select(partition).collect()
+    return stored.where(partition.isin([name for (name,) in touched]))
+
+
 def rows_to_insert(
     rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Order
 ) -> DataFrame:

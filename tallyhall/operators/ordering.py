@@ -1,15 +1,16 @@
 """Numbering rows and looking back along an order, however long the order is.
 
 A window sends a whole group through one task. Here a long order is instead cut by range into
-slices that are handled side by side, and each slice is then told what came before it. The order
-must have no ties, so that a retried task gives the same answer.
+slices that are handled side by side, and each slice is then told what came before it. Only
+identical rows may tie in the order, so that a retried task gives the same answer.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhall.operators.ranking import Order
@@ -46,23 +47,19 @@ def greatest_id(stored: DataFrame | None, column: str) -> int:
     return 0 if stored is None else stored.agg(F.max(column)).first()[0] or 0
 
 
-def number_within(
-    rows: DataFrame, key: str, order: Order, name: str, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Number the rows of each key from 1.
-
-    `sized_by` is a cheaper frame with much the same key counts, in which to look for hot keys.
-    """
+def number_within(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """Number the distinct rows of each key from 1."""
 
     def number(frame: DataFrame, *groups: str) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return frame.withColumn(name, F.row_number().over(window).cast("bigint"))
+        along = Window.partitionBy(*groups).orderBy(*order)
+        numbered = frame.withColumn(name, F.dense_rank().over(along).cast("bigint"))
+        return _without_copies(numbered, along)
 
-    whole, sliced = _split_hot_keys(rows, key, order, sized_by)
+    whole, sliced = _split_hot_keys(rows, key, order)
     if sliced is None:
         return number(whole, key)
-    sizes = sliced.groupBy(key, SLICE).count()
     rows_so_far = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE))
+    sizes = sliced.groupBy(key, SLICE).count()
     carried = sizes.withColumn("_carried", rows_so_far - F.col("count"))
     hot = _with_carried(number(sliced, key, SLICE), carried, key)
     hot = hot.withColumn(name, F.col(name) + F.col("_carried"))
@@ -70,35 +67,36 @@ def number_within(
 
 
 def previous_within(
-    rows: DataFrame, key: str, order: list[str], column: str, name: str
+    rows: DataFrame, key: str, order: Sequence[str], column: str, name: str
 ) -> DataFrame:
-    """Add the `column` of the key's preceding row in ascending order; null for its first row."""
-
-    def along(*groups: str) -> Window:
-        return Window.partitionBy(*groups).orderBy(*order)
-
-    whole, sliced = _split_hot_keys(rows, key, order, None)
-    whole = whole.withColumn(name, F.lag(column).over(along(key)))
+    """Give each distinct row the `column` of its key's preceding row; null for the first."""
+    whole, sliced = _split_hot_keys(rows, key, order)
+    along_key = Window.partitionBy(key).orderBy(*order)
+    whole = _without_copies(whole, along_key).withColumn(name, F.lag(column).over(along_key))
     if sliced is None:
         return whole
     ends = sliced.groupBy(key, SLICE).agg(F.max_by(column, F.struct(*order)).alias("last"))
-    carried = ends.withColumn("_carried", F.lag("last").over(Window.partitionBy(key).orderBy(SLICE)))
-    opens_slice = F.row_number().over(along(key, SLICE)) == 1
-    previous = F.when(opens_slice, F.col("_carried")).otherwise(
-        F.lag(column).over(along(key, SLICE))
-    )
-    hot = _with_carried(sliced, carried, key).withColumn(name, previous)
-    return whole.unionByName(hot.drop(SLICE, "_carried"))
-
-
-def _split_hot_keys(
-    rows: DataFrame, key: str, order: Order, sized_by: DataFrame | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys in slices if there are any."""
-    is_hot = hot_key_filter(rows if sized_by is None else sized_by, key)
+    last_before = F.lag("last").over(Window.partitionBy(key).orderBy(SLICE))
+    along_slice = Window.partitionBy(key, SLICE).orderBy(*order)
+    opens_slice = F.row_number().over(along_slice) == 1
+    previous = F.when(opens_slice, F.col("_carried")).otherwise(F.lag(column).over(along_slice))
+    hot = _with_carried(sliced, ends.withColumn("_carried", last_before), key)
+    return whole.unionByName(hot.withColumn(name, previous).drop(SLICE, "_carried"))
+
+
+def _split_hot_keys(rows: DataFrame, key: str, order: Order) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and the distinct rows of hot keys in slices if there are any."""
+    is_hot = hot_key_filter(rows, key)
     if is_hot is None:
         return rows, None
-    return rows.where(~is_hot), materialize(in_slices(rows.where(is_hot), [key, *order]), "slices")
+    sliced = in_slices(rows.where(is_hot).distinct(), [key, *order])
+    return rows.where(~is_hot), materialize(sliced, "slices")
+
+
+def _without_copies(rows: DataFrame, along: WindowSpec) -> DataFrame:
+    """Keep one of the rows that tie in a window, which saves `distinct` its own shuffle."""
+    is_first = F.row_number().over(along) == F.rank().over(along)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, key: str) -> DataFrame:

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.settings import HOT_GROUP_MIN_ROWS, SHUFFLE_PARTITIONS
+from tallyhall.settings import HOT_GROUP_MIN_ROWS, shuffle_partitions
+
+# Keys are counted in a draw just large enough that the smallest hot key shows up this often.
+_SIGHTINGS = 100
 
 
 def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
     """A test for keys with more rows than a shuffle partition's share; None if there are none.
 
-    There are fewer such keys than shuffle partitions, so they can be listed in the filter.
+    The counts are estimates. They decide only which of two exact ways a key's rows take. There
+    are fewer hot keys than shuffle partitions, so the test can list them.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(key).count()
-    share = counts.agg(F.sum("count") / SHUFFLE_PARTITIONS.of(spark)).scalar()
-    hot = counts.where(F.col("count") > F.greatest(share, F.lit(HOT_GROUP_MIN_ROWS.of(spark))))
+    min_rows = HOT_GROUP_MIN_ROWS.of(spark)
+    fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    hot = counts.where(F.col("count") > F.greatest(share, F.lit(min_rows * fraction)))
     values = [row[key] for row in hot.collect()]
     if not values:
         return None
@@ -26,6 +32,18 @@ def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
     return F.when(F.isnull(key), None in values).otherwise(listed)
 
 
+def per_key(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of groupings and windows that all include `key`, in few shuffles.
+
+    Ordinary keys are shuffled once, by the key, and need no further shuffle. Hot keys take the
+    chain as written, in which every grouping spreads and shrinks them before the next.
+    """
+    is_hot = hot_key_filter(rows, key)
+    if is_hot is None:
+        return reduce(rows.repartition(key))
+    return reduce(rows.where(~is_hot).repartition(key)).unionByName(reduce(rows.where(is_hot)))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

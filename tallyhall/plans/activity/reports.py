@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import midnight, quarter_bounds
 from tallyhall.operators.ordering import number_within
 from tallyhall.operators.sessions import sessions
+from tallyhall.operators.skew import per_key
 from tallyhall.plans.activity.stores import QUARTER
 
 
@@ -20,16 +21,18 @@ def actions_from(logs: DataFrame, day: date) -> DataFrame:
 
 def timelines(logs: DataFrame) -> DataFrame:
     """Every visitor's actions, numbered in time order; undated ones come last."""
-    visits = logs.where("visitor_uuid IS NOT NULL")
     order = [F.asc_nulls_last("event_dt"), "log_id"]
-    steps = number_within(visits.distinct(), "visitor_uuid", order, "step_no", sized_by=visits)
+    steps = number_within(logs.where("visitor_uuid IS NOT NULL"), "visitor_uuid", order, "step_no")
     return steps.select("visitor_uuid", "step_no", "log_id", "event_name", "event_dt")
 
 
 def visits(logs: DataFrame, max_gap: timedelta) -> DataFrame:
     """Every visitor's runs of actions without a pause longer than `max_gap`."""
-    actions = logs.select("log_id", "visitor_uuid", "event_dt").distinct()
-    found = sessions(actions, "visitor_uuid", "event_dt", max_gap)
+    found = per_key(
+        logs.select("log_id", "visitor_uuid", "event_dt").dropna(),
+        "visitor_uuid",
+        lambda actions: sessions(actions.distinct(), "visitor_uuid", "event_dt", max_gap),
+    )
     return found.withColumnRenamed("events", "actions")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators.merge import not_stored
-from tallyhall.settings import SHUFFLE_PARTITIONS
+from tallyhall.operators.merge import not_stored, same_partitions
+from tallyhall.settings import shuffle_partitions
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
 BY_QUARTER = "activity.logs_by_quarter"
@@ -33,18 +33,22 @@ def store_logs(spark: SparkSession, input_dir: str, output_dir: str) -> Warehous
 
 
 def append_by_quarter(change: Change, logs: DataFrame) -> None:
-    """Store the actions that aren't stored yet, under the year and quarter of their time."""
+    """Store the actions that aren't stored yet, under the year and quarter of their time.
+
+    Copies of an action share its quarter, so only the ids of the arriving quarters are read.
+    """
     quarter = {"log_year": F.year("event_dt"), "log_quarter": F.quarter("event_dt")}
     stored = change.read_if_present(BY_QUARTER)
     if stored is not None:
-        stored = _possible_copies(stored, logs.withColumns(quarter))
+        stored = same_partitions(stored, logs.withColumns(quarter), QUARTER)
     new = not_stored(logs.distinct(), stored, ["log_id"])
     change.append(BY_QUARTER, new.withColumns(quarter), QUARTER)
 
 
 def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:
     """The stored actions of one quarter. No other quarter's files are opened."""
-    return tables.read(BY_QUARTER).where(_in_quarter(year, quarter))
+    in_quarter = (F.col("log_year") == year) & (F.col("log_quarter") == quarter)
+    return tables.read(BY_QUARTER).where(in_quarter)
 
 
 def write_by_visitor(change: Change, logs: DataFrame) -> None:
@@ -53,7 +57,7 @@ def write_by_visitor(change: Change, logs: DataFrame) -> None:
     A lookup opens one folder and skips most of it by Parquet statistics. Files are cut by range
     of visitor and time, so a hot visitor spreads over as many tasks as it needs.
     """
-    buckets = min(SHUFFLE_PARTITIONS.of(change.spark), _MAX_VISITOR_BUCKETS)
+    buckets = min(shuffle_partitions(change.spark), _MAX_VISITOR_BUCKETS)
     order = ["bucket", "visitor_uuid", "event_dt", "log_id"]
     rows = logs.distinct().withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
     laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -81,18 +85,5 @@ def daily_sketches(logs: DataFrame) -> DataFrame:
     )
 
 
-def _possible_copies(stored: DataFrame, logs: DataFrame) -> DataFrame:
-    """The stored rows within each arriving quarter's range of ids, where any copy must lie."""
-    ranges = logs.groupBy(*QUARTER).agg(F.min("log_id"), F.max("log_id")).collect()
-    in_range = F.lit(False)
-    for year, quarter, low, high in ranges:
-        in_range |= _in_quarter(year, quarter) & F.col("log_id").between(low, high)
-    return stored.where(in_range)
-
-
-def _in_quarter(year: int | None, quarter: int | None) -> Column:
-    return F.col("log_year").eqNullSafe(year) & F.col("log_quarter").eqNullSafe(quarter)
-
-
 def _bucket(visitor: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(visitor), F.lit(buckets)).cast("int")

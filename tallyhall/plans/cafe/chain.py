@@ -1,11 +1,8 @@
-"""Loading raw daily reports into the chain's four tables.
-
-Beside each table stands `<table>_rejected`, with the reports that it has no place for.
-"""
+"""Loading raw daily reports into the chain's four tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +10,18 @@ from pyspark.sql import functions as F
 from tallyhall.functions.ids import uuid_key
 from tallyhall.operators.constraints import Rules, validate
 from tallyhall.operators.skew import join_summary
-from tallyhall.plans.cafe import entities, violations
+from tallyhall.plans.cafe import entities
 from tallyhall.plans.cafe.entities import CAFE_TYPES, MANAGER, RESTAURANT
+from tallyhall.plans.cafe.violations import rejected_reports
 from tallyhall.sources.tables import read_table
-from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
+from tallyhall.sources.warehouse import Snapshot, Warehouse
 
 RESTAURANTS = "cafe.restaurants"
 MANAGERS = "cafe.managers"
 WORK_PERIODS = "cafe.work_periods"
 DAILY_CHECKS = "cafe.daily_checks"
+REPORTED_DAYS = "cafe.staged_days"
+REJECTED = "cafe.rejected_reports"
 
 RULES = {
     RESTAURANTS: Rules(["restaurant_uuid"], not_null=RESTAURANT, labels={"cafe_type": CAFE_TYPES}),
@@ -36,52 +36,60 @@ RULES = {
     ),
 }
 
+# Why a table may have no place for a report.
+REASONS = {
+    RESTAURANTS: ["null_name", "bad_type", "bad_position", "no_menu"],
+    MANAGERS: ["null_manager"],
+    WORK_PERIODS: ["null_name", "null_date", "null_manager", "no_menu", "no_valid_place"],
+    DAILY_CHECKS: ["null_name", "null_date", "conflicting_checks", "no_menu", "no_valid_place"],
+}
+
 
 def load_chain(
-    spark: SparkSession, input_dir: str, output_dir: str, tables: Iterable[str] = tuple(RULES)
+    spark: SparkSession, input_dir: str, output_dir: str, tables: Sequence[str] = tuple(RULES)
 ) -> Warehouse:
-    """Rebuild the cafe namespace with the named tables and those that they point to."""
+    """Rebuild the cafe tables from raw reports, setting aside the reports that don't fit.
+
+    The namespace then holds just the named tables and those that their foreign keys point to.
+    """
     raw, warehouse = read_table(spark, input_dir, "cafe_raw"), Warehouse(spark, output_dir)
-    wanted = {name for table in tables for name in (table, *RULES[table].foreign_keys.values())}
-    children = {name for name in wanted if RULES[name].foreign_keys}
+    needed = {name for table in tables for name in (table, *RULES[table].foreign_keys.values())}
     with warehouse.change() as change:
         change.drop_namespace("cafe")
-        for names in (wanted - children, children):
-            frames = {}
-            for name in names:
-                frames[name], frames[f"{name}_rejected"] = _BUILDERS[name](raw, change)
-            change.replace_all(frames)
-        validate(change.read, {name: RULES[name] for name in wanted})
+        first = {RESTAURANTS: keyed_restaurants, MANAGERS: keyed_managers}
+        first = {name: build(raw) for name, build in first.items() if name in needed}
+        if DAILY_CHECKS in needed:
+            first[REPORTED_DAYS] = entities.reported_days(raw)
+        change.replace_all(first)
+
+        days = change.read_if_present(REPORTED_DAYS)
+        rest = {REJECTED: rejected_reports(raw, days, {name: REASONS[name] for name in needed})}
+        if WORK_PERIODS in needed:
+            rest[WORK_PERIODS] = work_periods(raw, change.read(RESTAURANTS), change.read(MANAGERS))
+        if DAILY_CHECKS in needed:
+            rest[DAILY_CHECKS] = daily_checks(days, change.read(RESTAURANTS))
+        change.replace_all(rest)
+        validate(change.read, {name: RULES[name] for name in needed})
     return warehouse
 
 
-def restaurant_overview(chain: Snapshot) -> DataFrame:
-    """Each stored restaurant with its numbers of stored checks and managers."""
-    overview = chain.read(RESTAURANTS)
-    for table, name in ((DAILY_CHECKS, "check_days"), (WORK_PERIODS, "manager_count")):
-        counts = chain.read(table).groupBy("restaurant_uuid").agg(F.count("*").alias(name))
-        overview = overview.join(counts, "restaurant_uuid", "left").fillna(0, name)
-    return overview
+def keyed_restaurants(raw: DataFrame) -> DataFrame:
+    """The rows of the restaurant table."""
+    rows = join_summary(entities.places(raw), entities.current_menus(raw), "cafe_name")
+    return rows.select(uuid_key(*RESTAURANT).alias("restaurant_uuid"), *RESTAURANT, "menu")
 
 
-def _restaurants(raw: DataFrame, _: Change) -> tuple[DataFrame, DataFrame]:
-    rows = join_summary(entities.restaurants(raw), entities.current_menus(raw), "cafe_name")
-    keyed = rows.select(uuid_key(*RESTAURANT).alias("restaurant_uuid"), *RESTAURANT, "menu")
-    return keyed, violations.rejected_for_restaurants(raw)
+def keyed_managers(raw: DataFrame) -> DataFrame:
+    """The rows of the manager table."""
+    return entities.managers(raw).select(uuid_key(*MANAGER).alias("manager_uuid"), *MANAGER)
 
 
-def _managers(raw: DataFrame, _: Change) -> tuple[DataFrame, DataFrame]:
-    keyed = entities.managers(raw).select(uuid_key(*MANAGER).alias("manager_uuid"), *MANAGER)
-    return keyed, violations.rejected_for_managers(raw)
-
-
-def _work_periods(raw: DataFrame, change: Change) -> tuple[DataFrame, DataFrame]:
-    """Periods are half-open, and a manager's separate stints at one restaurant merge."""
-    restaurants = change.read(RESTAURANTS)
-    periods = (
+def work_periods(raw: DataFrame, restaurants: DataFrame, managers: DataFrame) -> DataFrame:
+    """The half-open period in which each manager ran each restaurant; separate stints merge."""
+    return (
         entities.tenures(raw)
         .join(restaurants, "cafe_name")
-        .join(change.read(MANAGERS), "manager")
+        .join(managers, "manager")
         .select(
             "restaurant_uuid",
             "manager_uuid",
@@ -89,19 +97,18 @@ def _work_periods(raw: DataFrame, change: Change) -> tuple[DataFrame, DataFrame]
             F.date_add("last_day", 1).alias("period_end"),
         )
     )
-    return periods, violations.rejected_for_work_periods(raw, restaurants)
 
 
-def _daily_checks(raw: DataFrame, change: Change) -> tuple[DataFrame, DataFrame]:
-    restaurants = change.read(RESTAURANTS)
-    checks = entities.checks(raw).join(restaurants, "cafe_name")
-    rows = checks.select("report_date", "restaurant_uuid", "avg_check")
-    return rows, violations.rejected_for_checks(raw, restaurants)
+def daily_checks(days: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each restaurant's check on every day on which its name's reports agree."""
+    checks = days.where("NOT conflict").join(restaurants, "cafe_name")
+    return checks.select("report_date", "restaurant_uuid", "avg_check")
 
 
-_BUILDERS = {
-    RESTAURANTS: _restaurants,
-    MANAGERS: _managers,
-    WORK_PERIODS: _work_periods,
-    DAILY_CHECKS: _daily_checks,
-}
+def restaurant_overview(chain: Snapshot) -> DataFrame:
+    """Each stored restaurant with its numbers of stored checks and managers."""
+    overview = chain.read(RESTAURANTS)
+    for table, name in ((DAILY_CHECKS, "check_days"), (WORK_PERIODS, "manager_count")):
+        counts = chain.read(table).groupBy("restaurant_uuid").agg(F.count("*").alias(name))
+        overview = overview.join(counts, "restaurant_uuid", "left").fillna(0, name)
+    return overview

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.conditions import any_null, first_label
+from tallyhall.functions.conditions import any_null, none_met
 from tallyhall.functions.geodesy import is_position
+from tallyhall.operators.skew import join_summary
 
 # The kinds of restaurant that the chain runs.
 CAFE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
@@ -20,8 +21,8 @@ MANAGER = ["manager", "manager_phone"]
 CAFE_DAY = ["cafe_name", "report_date"]
 
 
-def restaurant_defects() -> dict[str, Column]:
-    """What keeps a report from describing a restaurant, apart from a missing menu."""
+def place_defects() -> dict[str, Column]:
+    """What keeps a report's name, type and position from describing a place."""
     return {
         "null_name": F.isnull("cafe_name"),
         "bad_type": F.isnull("cafe_type") | ~F.col("cafe_type").isin(*CAFE_TYPES),
@@ -29,20 +30,32 @@ def restaurant_defects() -> dict[str, Column]:
     }
 
 
-def names_with_menu(raw: DataFrame) -> DataFrame:
-    """The cafe names under which a menu was ever filed."""
-    return raw.where(~any_null("cafe_name", "menu")).select("cafe_name").distinct()
+def places(raw: DataFrame) -> DataFrame:
+    """Every distinct, valid name, type and position."""
+    return raw.where(none_met(place_defects())).select(*RESTAURANT).distinct()
 
 
 def restaurants(raw: DataFrame) -> DataFrame:
-    """Every distinct, valid name, type and position whose name has a menu."""
-    valid = raw.where(first_label(restaurant_defects()).isNull()).select(*RESTAURANT).distinct()
-    return valid.join(names_with_menu(raw), "cafe_name")
+    """The places under whose name a menu was ever filed."""
+    with_menu = raw.where("menu IS NOT NULL").select("cafe_name").distinct()
+    return join_summary(places(raw), with_menu, "cafe_name")
+
+
+def name_facts(raw: DataFrame) -> DataFrame:
+    """Each cafe name, and whether it `has_menu` and `has_place` in any of its reports."""
+    return (
+        raw.where("cafe_name IS NOT NULL")
+        .groupBy("cafe_name")
+        .agg(
+            F.bool_or(F.isnotnull("menu")).alias("has_menu"),
+            F.bool_or(none_met(place_defects())).alias("has_place"),
+        )
+    )
 
 
 def restaurant_names(raw: DataFrame) -> DataFrame:
     """The names that at least one restaurant has."""
-    return restaurants(raw).select("cafe_name").distinct()
+    return name_facts(raw).where("has_menu AND has_place").select("cafe_name")
 
 
 def current_menus(raw: DataFrame) -> DataFrame:

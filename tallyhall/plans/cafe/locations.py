@@ -12,10 +12,12 @@ from tallyhall.operators.containment import containing_shapes
 from tallyhall.operators.ranking import at_extremes
 from tallyhall.operators.skew import join_summary
 from tallyhall.plans.cafe.entities import RESTAURANT
+from tallyhall.sources.scratch import materialize
 
 
 def district_assignment(restaurants: DataFrame, districts: DataFrame) -> DataFrame:
     """Each restaurant with every district that contains it, or with a null district if none."""
+    restaurants = materialize(restaurants, "restaurants")
     assigned = restaurants.join(_in_districts(restaurants, districts), RESTAURANT, "left")
     return assigned.select(*RESTAURANT, "district_id", "district_name")
 
@@ -53,6 +55,7 @@ def district_yearly_checks(
 
 def nearest_competitors(restaurants: DataFrame) -> DataFrame:
     """Each restaurant with the name of and the distance to the nearest other one of its type."""
+    restaurants = materialize(restaurants, "restaurants")
     found = nearest.nearest_neighbours(restaurants, "cafe_type", "cafe_name")
     return found.withColumnRenamed("nearest_label", "nearest_name")
 

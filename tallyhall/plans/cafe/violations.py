@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label
@@ -14,56 +16,48 @@ from tallyhall.plans.cafe.entities import CAFE_DAY
 
 def violating_reports(raw: DataFrame) -> DataFrame:
     """Every report, repeats included, once for each `violation` that it shows."""
-    marked = _mark(raw, entities.names_with_menu(raw), "has_menu")
-    marked = _mark(marked, repeated_keys(raw, CAFE_DAY).select(*CAFE_DAY), "is_repeated")
-    conditions = entities.restaurant_defects() | {
-        "null_date": F.isnull("report_date"),
-        "null_manager": F.isnull("manager"),
-        "no_menu": F.isnotnull("cafe_name") & F.isnull("has_menu"),
-        "repeated_key": F.col("is_repeated"),
+    marked = join_summary(_with_name_facts(raw), repeated_keys(raw, CAFE_DAY), CAFE_DAY, "left")
+    conditions = _row_defects() | {
+        "no_menu": _name_defects()["no_menu"],
+        "repeated_key": F.isnotnull("row_count"),
     }
     return labelled_violations(marked, conditions, "violation").select(*raw.columns, "violation")
 
 
-def rejected_for_restaurants(raw: DataFrame) -> DataFrame:
-    """The reports that describe no restaurant, with a `reason`."""
-    marked = _mark(raw, entities.names_with_menu(raw), "has_menu")
-    return _rejected(raw, marked, entities.restaurant_defects() | {"no_menu": F.isnull("has_menu")})
-
-
-def rejected_for_managers(raw: DataFrame) -> DataFrame:
-    """The reports that name no manager, with a `reason`."""
-    return _rejected(raw, raw, {"null_manager": F.isnull("manager")})
+def rejected_reports(
+    raw: DataFrame, days: DataFrame | None, reasons: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each report once for every table that it is `rejected_by`, with the first `reason`.
 
-
-def rejected_for_work_periods(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The reports that link no restaurant to a manager, with a `reason`."""
-    marked = _mark(raw, restaurants.select("cafe_name").distinct(), "is_known")
-    reasons = {
-        "null_date": F.isnull("report_date"),
-        "null_manager": F.isnull("manager"),
-        "no_restaurant": F.isnull("is_known"),
-    }
-    return _rejected(raw, marked, reasons)
+    `reasons` lists what each table rejects. `days`, from `reported_days`, is needed only to find
+    conflicting checks. One pass over the reports serves all tables.
+    """
+    marked, defects = raw, _row_defects() | _name_defects()
+    if any(reason in _name_defects() for listed in reasons.values() for reason in listed):
+        marked = _with_name_facts(marked)
+    if days is not None:
+        marked = marked.join(days.where("conflict").drop("avg_check"), CAFE_DAY, "left")
+        defects["conflicting_checks"] = F.col("conflict")
+    verdicts = (
+        F.struct(
+            F.lit(table).alias("rejected_by"),
+            first_label({reason: defects[reason] for reason in listed}).alias("reason"),
+        )
+        for table, listed in reasons.items()
+    )
+    return marked.select(*raw.columns, F.inline(F.array(*verdicts))).where("reason IS NOT NULL")
 
 
-def rejected_for_checks(raw: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The reports that give no restaurant a daily check, with a `reason`."""
-    marked = _mark(raw, restaurants.select("cafe_name").distinct(), "is_known")
-    conflicts = entities.reported_days(raw).where("conflict").select(*CAFE_DAY)
-    reasons = {
-        "null_date": F.isnull("report_date"),
-        "conflicting_checks": F.col("conflict"),
-        "no_restaurant": F.isnull("is_known"),
-    }
-    return _rejected(raw, _mark(marked, conflicts, "conflict"), reasons)
+def _row_defects() -> dict[str, Column]:
+    missing = {"null_date": F.isnull("report_date"), "null_manager": F.isnull("manager")}
+    return entities.place_defects() | missing
 
 
-def _mark(reports: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a column that is true where a report has one of the distinct `keys`, otherwise null."""
-    return join_summary(reports, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+def _name_defects() -> dict[str, Column]:
+    return {"no_menu": F.expr("NOT has_menu"), "no_valid_place": F.expr("NOT has_place")}
 
 
-def _rejected(raw: DataFrame, marked: DataFrame, reasons: dict) -> DataFrame:
-    labelled = marked.select(*raw.columns, first_label(reasons).alias("reason"))
-    return labelled.where("reason IS NOT NULL")
+def _with_name_facts(raw: DataFrame) -> DataFrame:
+    """Add `has_menu` and `has_place` where the report's name has no restaurant."""
+    unlisted = entities.name_facts(raw).where("NOT (has_menu AND has_place)")
+    return join_summary(raw, unlisted, "cafe_name", "left")

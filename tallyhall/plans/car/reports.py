@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import any_null
 from tallyhall.functions.money import rounded_mean
+from tallyhall.operators.skew import per_key
 from tallyhall.plans.car.sales import first_sale_value, once_per_sale
 
 
@@ -47,13 +48,17 @@ def client_purchases(lines: DataFrame) -> DataFrame:
     Purchases are counted per car first, so a fleet buyer's group holds at most one row for each
     car in the catalogue; repeats are spelled out only in the final text.
     """
-    known = lines.where(~any_null("person_name", "phone"))
-    car = F.concat_ws(" ", "brand", "model").alias("car")
-    counts = once_per_sale(known, "person_name", car).groupBy("person_name", "car").count()
     runs = F.sort_array(F.collect_list(F.struct("car", F.col("count").cast("int").alias("n"))))
     texts = F.transform(runs, lambda run: F.repeat(F.concat(F.lit(", "), run["car"]), run["n"]))
-    cars = F.substr(F.array_join(texts, ""), F.lit(3))
-    return counts.groupBy(F.col("person_name").alias("person")).agg(cars.alias("cars"))
+    cars = F.substr(F.array_join(texts, ""), F.lit(3)).alias("cars")
+
+    def listed(purchases: DataFrame) -> DataFrame:
+        return purchases.distinct().groupBy("person", "car").count().groupBy("person").agg(cars)
+
+    purchases = lines.where(~any_null("person_name", "phone")).select(
+        "id", F.col("person_name").alias("person"), F.concat_ws(" ", "brand", "model").alias("car")
+    )
+    return per_key(purchases, "person", listed)
 
 
 def origin_price_range(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.conditions import first_label
+from tallyhall.functions.conditions import first_label, none_met
 from tallyhall.functions.dates import strict_date
 from tallyhall.functions.money import two_places
 from tallyhall.operators.constraints import labelled_violations
@@ -21,7 +21,7 @@ def sale_lines(raw: DataFrame) -> DataFrame:
     `auto` reads `<brand> <model>, <colour>`. `color` is as written, not yet lower-cased.
     """
     car = F.substring_index("auto", ",", 1)
-    return raw.where(first_label(_defects()).isNull()).withColumns(
+    return raw.where(none_met(_defects())).withColumns(
         {
             "brand": F.substring_index("auto", " ", 1),
             "model": F.trim(F.substr(car, F.instr(car, " "))),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import covers_day
 from tallyhall.functions.money import MONEY_TOTAL, plain_mean
-from tallyhall.functions.spans import overlapping_pairs
+from tallyhall.functions.spans import covers, overlapping_pairs, prevailing
 
 # Each dish flag, and the label of its row in the category report.
 CATEGORY_LABELS = {
@@ -32,8 +32,8 @@ def cities(districts: DataFrame) -> DataFrame:
 def partners(dishes: DataFrame, city_names: DataFrame, partner_type: str) -> DataFrame:
     """The partners of one type, with the names of the cities that they cook in."""
     offers = dishes.where(F.isnotnull("rest_id") & (F.col("partner_type") == partner_type))
-    outlets = offers.selectExpr("trim(rest_id) AS partner_id", "chain_name AS partner_name", "city_id")
-    return outlets.join(city_names, "city_id").drop("city_id").distinct()
+    partner = ["trim(rest_id) AS partner_id", "chain_name AS partner_name"]
+    return offers.join(city_names, "city_id").selectExpr(*partner, "city_name").distinct()
 
 
 def by_prefix(dishes: DataFrame, prefix: str) -> DataFrame:
@@ -74,16 +74,7 @@ def category_avg_price(dishes: DataFrame) -> DataFrame:
 
 def price_overlaps(dishes: DataFrame) -> DataFrame:
     """Each pair of one dish's versions that are valid on the same day, and the days they share."""
-
-    def span(version: Column, index: Column) -> Column:
-        first, last = F.to_date(version["date_begin"]), F.to_date(version["date_end"])
-        days = F.struct(first.alias("first_day"), last.alias("last_day"), (index + 1).alias("no"))
-        return F.when(first <= F.coalesce(last, first), days)
-
-    spans = F.sort_array(F.array_compact(F.transform("prices", span)))
-    pairs = dishes.withColumn("spans", spans).select(
-        "object_id", F.inline(overlapping_pairs(F.col("spans")))
-    )
+    pairs = _with_spans(dishes).select("object_id", F.inline(overlapping_pairs(F.col("spans"))))
     return pairs.select(
         "object_id",
         F.least("earlier.no", "later.no").alias("version_1"),
@@ -93,26 +84,24 @@ def price_overlaps(dishes: DataFrame) -> DataFrame:
     )
 
 
-def priced_lines(orders: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Each order line at the price valid on the order's day; the newest valid version wins.
+def price_timeline(dishes: DataFrame) -> DataFrame:
+    """Each dish's price in periods that don't overlap; a null `last_day` is open.
 
-    The version is picked inside the dish's own list, so lines are never multiplied by versions.
+    Where versions overlap, the one that begins latest counts, then the later in the list.
     """
+    periods = _with_spans(dishes).select("object_id", F.inline(prevailing(F.col("spans"))))
+    return periods.select("object_id", "first_day", "last_day", "span.price")
+
+
+def priced_lines(orders: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Each order line at the price that its dish had on the day of the order."""
     lines = orders.select(
         "order_id", F.to_date("order_dt").alias("day"), F.posexplode("order_items")
     ).selectExpr("order_id", "day", "pos + 1 AS line_no", "col.item", "col.quantity")
-
-    def if_valid(version: Column, index: Column) -> Column:
-        begin = version["date_begin"]
-        candidate = F.struct(begin, index, version["price"].alias("price"))
-        return F.when(covers_day(begin, version["date_end"], F.col("day")), candidate)
-
-    return (
-        lines.join(dishes.selectExpr("object_id AS item", "prices"), "item", "left")
-        .withColumn("price", F.array_max(F.transform("prices", if_valid))["price"])
-        .withColumn("line_total", (F.col("price") * F.col("quantity")).cast(MONEY_TOTAL))
-        .select("order_id", "line_no", "item", "quantity", "price", "line_total")
-    )
+    in_force = F.expr("item = object_id AND day BETWEEN first_day AND coalesce(last_day, day)")
+    total = (F.col("price") * F.col("quantity")).cast(MONEY_TOTAL).alias("line_total")
+    priced = lines.join(price_timeline(dishes), in_force, "left")
+    return priced.select("order_id", "line_no", "item", "quantity", "price", total)
 
 
 def above_average_dishes(orders: DataFrame, dishes: DataFrame) -> DataFrame:
@@ -132,3 +121,19 @@ def above_average_dishes(orders: DataFrame, dishes: DataFrame) -> DataFrame:
 
 def _versions(dishes: DataFrame) -> DataFrame:
     return dishes.select("*", F.inline("prices"))
+
+
+def _with_spans(dishes: DataFrame) -> DataFrame:
+    """Add `spans`: the versions that cover any day, sorted by when they begin."""
+
+    def span(version: Column, index: Column) -> Column:
+        return F.struct(
+            version["date_begin"].cast("date").alias("first_day"),
+            version["date_begin"].alias("begins_at"),
+            (index + 1).alias("no"),
+            version["date_end"].cast("date").alias("last_day"),
+            version["price"].alias("price"),
+        )
+
+    spans = F.filter(F.transform("prices", span), lambda days: covers(days, days["first_day"]))
+    return dishes.withColumn("spans", F.sort_array(spans))

@@ -40,7 +40,8 @@ def with_birthday(users: DataFrame, day: Column) -> DataFrame:
     # A test on the text reaches the scan, so only the few matching rows are parsed.
     ending = F.format_string("-%02d-%02d", F.month(day), F.dayofmonth(day))
     born = users.where(F.col("birth_date").endswith(ending) & _birth_date().isNotNull())
-    return born.withColumn("user_id", to_uuid("user_id")).dropna(subset="user_id").drop("birth_date")
+    typed = born.withColumn("user_id", to_uuid("user_id"))
+    return typed.where("user_id IS NOT NULL").drop("birth_date")
 
 
 def born_around(users: DataFrame, today: date, days: int) -> DataFrame:
@@ -56,9 +57,10 @@ def birthdays_around(users: DataFrame, orders: DataFrame, today: date, days: int
     first, last = today - timedelta(days), today + timedelta(days)
     born = F.col("born")
     candidates = (anniversary(born, F.lit(year)) for year in range(first.year, last.year + 1))
+    birthday = F.coalesce(*(F.when(day.between(first, last), day) for day in candidates))
     celebrating = (
         users.select("user_id", normal_id("user_id").alias("buyer"), _birth_date().alias("born"))
-        .withColumn("birthday", F.coalesce(*(F.when(c.between(first, last), c) for c in candidates)))
+        .withColumn("birthday", birthday)
         .withColumn("new_age", F.year("birthday") - F.year(born))
         .where("new_age > 0")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.conditions import first_label
 from tallyhall.functions.dates import completed_years, midnight, strict_date
 from tallyhall.functions.ids import normal_id
-from tallyhall.settings import SHUFFLE_PARTITIONS
+from tallyhall.settings import shuffle_partitions
 from tallyhall.sources.warehouse import Warehouse
 
 FULL_REPORT = "delivery_reports.age_preferences"
@@ -33,7 +33,8 @@ def age_preferences(orders: DataFrame, dishes: DataFrame, users: DataFrame, on:
     one by one, and portions are added up per dish and day before they meet the dishes.
     """
     age = completed_years(strict_date(F.col("birth_date")), on)
-    group = first_label({label: F.col("age") <= top for label, top in AGE_GROUPS.items()}, OLDEST_GROUP)
+    is_within = {label: F.col("age") <= oldest for label, oldest in AGE_GROUPS.items()}
+    group = first_label(is_within, OLDEST_GROUP)
     customers = (
         users.withColumn("age", age)
         .groupBy(normal_id("user_id").alias("user_id"), group.alias("age_group"))
@@ -67,7 +68,7 @@ def refresh_report(spark: SparkSession, input_dir: str, output_dir: str, today:
             closed = orders.where((placed >= midnight(first_open_day)) & (placed < midnight(today)))
             days = age_preferences(closed, dishes, users, today)
             days = days.select("order_day", "age_group", F.lit(today).alias("refreshed_on"), *FLAGS)
-            one_file_per_day = days.repartition(SHUFFLE_PARTITIONS.of(spark), "order_day")
+            one_file_per_day = days.repartition(shuffle_partitions(spark), "order_day")
             change.append(DAILY_REPORT, one_file_per_day, partition_by=["order_day"])
             change.marks[_FIRST_OPEN_DAY] = str(today)
     return warehouse

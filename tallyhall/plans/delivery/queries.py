@@ -234,6 +234,11 @@ def dish_price_overlaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalogue.price_overlaps(read_table(spark, input_dir, DISHES))
 
 
+def dish_price_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every dish's price history with its overlaps resolved: at most one price for any day."""
+    return catalogue.price_timeline(read_table(spark, input_dir, DISHES))
+
+
 def order_lines_priced(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every order line at the dish price that was valid on the day of the order."""
     return catalogue.priced_lines(*read_tables(spark, input_dir, ORDERS, DISHES))

@@ -19,6 +19,8 @@ from tallyhall.plans.journal import (
     rejections,
     rejections_of,
 )
+from tallyhall.session import in_parallel
+from tallyhall.sources.scratch import materialize
 from tallyhall.sources.warehouse import Change, Warehouse
 
 ORDERS = "delivery_orders"
@@ -47,12 +49,9 @@ def place_orders(change: Change, journal: DataFrame) -> int:
     last_id = greatest_id(change.read(ORDERS), "order_id")
     calls = pending_calls(change, journal, "place_order")
     placed = number_rows(calls, CALL_ORDER, "order_id", last_id)
-    change.append_all(
-        {
-            receipts_of("place_order"): placed.withColumn("outcome", F.lit("placed")),
-            ORDERS: placed.selectExpr("order_id", "called_at AS order_dt", *ARGUMENTS["place_order"]),
-        }
-    )
+    receipts = placed.select("call_id", "called_at", "order_id", F.lit("placed").alias("outcome"))
+    orders = placed.selectExpr("order_id", "called_at AS order_dt", *ARGUMENTS["place_order"])
+    change.append_all({receipts_of("place_order"): receipts, ORDERS: orders})
     _validate_new_ids(change, ORDERS, "order_id", last_id)
     return last_id
 
@@ -84,7 +83,8 @@ def add_payments(change: Change, journal: DataFrame) -> None:
 def add_merged_payments(change: Change, journal: DataFrame) -> None:
     """Like `add_payments`, but with one merged sale in place of a payment and a sale."""
     calls = with_buyers(pending_calls(change, journal, "add_payment"), change.read(ORDERS))
-    calls = calls.withColumns({"outcome": _merged_outcome(), "payment_id": F.lit(None).cast("bigint")})
+    no_id = F.lit(None).cast("bigint")
+    calls = calls.withColumns({"outcome": _merged_outcome(), "payment_id": no_id})
     sold, receipts = _number_sales(calls, change.read_if_present(MERGED_SALES))
     receipts = change.append(receipts_of("add_payment"), receipts)
     change.append_all(
@@ -99,15 +99,19 @@ def add_merged_payments(change: Change, journal: DataFrame) -> None:
 def backfill_merged_sales(change: Change) -> None:
     """Give every payment in the status history that has no merged sale yet exactly one."""
     rows = change.read(STATUSES).where("payment_id IS NOT NULL").select(*PAYMENT, "status_dt")
-    rows = with_buyers(rows.distinct(), change.read(ORDERS)).withColumn("outcome", _merged_outcome())
+    rows = with_buyers(rows.distinct(), change.read(ORDERS))
+    rows = materialize(rows.withColumn("outcome", _merged_outcome()), "payments")
     earliest = [F.asc_nulls_last(name) for name in ("status_dt", "order_id", "payment_sum")]
     stored = change.read_if_present(MERGED_SALES)
     due = rows_to_insert(rows.where("outcome = 'sold'"), stored, ["payment_id"], earliest)
     order = [F.asc_nulls_last("status_dt"), "payment_id"]
     sold = number_rows(due, order, "sale_id", greatest_id(stored, "sale_id"))
-    change.append(MERGED_SALES, _merged_sales(sold, "status_dt"))
     left_out = rows.where("outcome != 'sold'").withColumnRenamed("outcome", "reason")
-    change.replace(UNMIGRATED_PAYMENTS, left_out)
+    in_parallel(
+        change.spark,
+        lambda: change.append(MERGED_SALES, _merged_sales(sold, "status_dt")),
+        lambda: change.replace(UNMIGRATED_PAYMENTS, left_out),
+    )
 
 
 def with_buyers(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -137,4 +141,5 @@ def _merged_sales(sold: DataFrame, time: str) -> DataFrame:
 
 def _validate_new_ids(change: Change, table: str, column: str, last_id: int) -> None:
     """Check the ids above `last_id`, where any clash with a new id lies. Old files are skipped."""
-    validate(lambda name: change.read(name).where(F.col(column) > last_id), {table: Rules([column])})
+    recent = {table: change.read(table).where(F.col(column) > last_id)}
+    validate(recent.get, {table: Rules([column])})

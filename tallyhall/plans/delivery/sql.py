@@ -83,7 +83,8 @@ FROM (
     FROM order_statuses JOIN delivery_orders USING (order_id)
     WHERE payment_id IS NOT NULL AND (abs(payment_sum) < 1000000000000) IS NOT FALSE
     QUALIFY row_number() OVER (
-        PARTITION BY payment_id ORDER BY status_dt NULLS LAST, order_id, payment_sum NULLS LAST) = 1)
+        PARTITION BY payment_id ORDER BY status_dt NULLS LAST, order_id, payment_sum NULLS LAST
+    ) = 1)
 """
 
 CITY_TAKINGS = f"""
@@ -232,6 +233,20 @@ WHERE a.version < b.version AND a.first_day IS NOT NULL AND b.first_day IS NOT N
     AND greatest(a.first_day, b.first_day) <= least(a.last_day, b.last_day, DATE 'infinity')
 """
 
+PRICE_TIMELINE = f"""
+WITH spans AS (
+    FROM {_VERSIONS} WHERE first_day <= coalesce(last_day, DATE 'infinity')
+), cuts AS (
+    SELECT *, lead(cut) OVER (PARTITION BY object_id ORDER BY cut) AS next_cut
+    FROM (SELECT DISTINCT object_id, unnest([first_day, last_day + 1]) AS cut FROM spans)
+    WHERE cut IS NOT NULL
+)
+SELECT object_id, cut AS first_day, next_cut - 1 AS last_day, price
+FROM cuts JOIN spans s USING (object_id)
+WHERE cut BETWEEN s.first_day AND coalesce(s.last_day, DATE 'infinity')
+QUALIFY row_number() OVER (PARTITION BY object_id, cut ORDER BY date_begin DESC, version DESC) = 1
+"""
+
 PRICED_LINES = f"""
 SELECT order_id, line_no, item, quantity, price,
     (price::DECIMAL(28, 2) * quantity)::DECIMAL(28, 2) AS line_total

@@ -18,7 +18,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def run_workload(
-    spark: SparkSession, input_dir: str, output_dir: str, queries: Mapping[str, Query], dbid: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    queries: Mapping[str, Query],
+    dbid: int = 0,
 ) -> Warehouse:
     """Store each query's result as `workload.<name>`, and log its milliseconds and rows.
 

@@ -36,7 +36,7 @@ def save_entries(saves: DataFrame) -> DataFrame:
 
 
 def with_old_rate(entries: DataFrame) -> DataFrame:
-    """Add the rate of the employee's preceding entry; null for a new employee's first."""
+    """The distinct entries, each with the rate of the employee's preceding one, if any."""
     return previous_within(entries, "employee_id", CALL_ORDER, "rate", "old_rate")
 
 

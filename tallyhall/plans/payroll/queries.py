@@ -92,9 +92,8 @@ def employee_rate_history(spark: SparkSession, input_dir: str) -> DataFrame:
     with Warehouse.temporary(spark, input_dir).change() as change:
         routines.save_employees(change, change.read(JOURNAL))
     entries = number_within(change.read(RATE_HISTORY), "employee_id", ["history_id"], "entry_no")
-    return entries.select(
-        "history_id", "employee_id", F.col("entry_no").cast("int"), F.col("rate").cast("int"), "from_date"
-    )
+    narrowed = [F.col(name).cast("int") for name in ("entry_no", "rate")]
+    return entries.select("history_id", "employee_id", *narrowed, "from_date")
 
 
 def log_work(spark: SparkSession, input_dir: str) -> DataFrame:

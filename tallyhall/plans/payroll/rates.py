@@ -91,7 +91,7 @@ def indexed_rate(employees: DataFrame, pct: int | None, *, exact: bool = False)
     # A whole number is below the exact mean just if it is below that mean's ceiling.
     total, count = F.sum(F.col("rate").cast("decimal(28,0)")), F.count("rate")
     mean_ceiling = F.call_function("div", total + F.pmod(-total, count), count)
-    is_below_mean = F.col("rate") < employees.agg(mean_ceiling).scalar()
+    is_below_mean = F.col("rate") < F.lit(employees.agg(mean_ceiling).first()[0])
     own_pct = F.lit(pct).cast("bigint") + F.when(is_below_mean, BELOW_MEAN_EXTRA_PCT).otherwise(0)
     if exact:
         return F.round((F.col("rate") * (own_pct + 100)).cast("decimal(20,0)") / 100).cast("bigint")
@@ -117,7 +117,8 @@ def replay(
     def apply(due: DataFrame) -> DataFrame:
         starts = rates.select("employee_id", _state(F.col("rate")).alias("state"))
         folded.append(fold.run(starts, due, most_steps))
-        return fold.finals(folded[-1]).where("state IS NOT NULL").select("employee_id", "state.rate")
+        hired = fold.finals(folded[-1]).where("state IS NOT NULL")
+        return hired.select("employee_id", "state.rate")
 
     for indexation in _in_order(indexations):
         call = {
@@ -138,8 +139,11 @@ def replay(
 
 def _steps(changes: DataFrame, saves: DataFrame | None) -> DataFrame:
     """One row per single step; its `operand` is the percentage, or the rate if it `is_save`."""
-    elements = _applied(changes).select(*CALL_ORDER, F.posexplode("elements").alias("position", "e"))
-    steps = elements.selectExpr(*STEP_ORDER, "e.employee_id", "false AS is_save", "e.pct AS operand")
+    steps = (
+        _applied(changes)
+        .select(*CALL_ORDER, F.posexplode("elements").alias("position", "step"))
+        .selectExpr(*STEP_ORDER, "step.employee_id", "false AS is_save", "step.pct AS operand")
+    )
     if saves is None:
         return steps
     saved = ["0 AS position", "employee_id", "true AS is_save", "rate AS operand"]

@@ -161,4 +161,5 @@ def _reject(change: Change, receipts: DataFrame, routine: str, reasons: Sequence
 
 
 def _append_logs(change: Change, logs: DataFrame) -> None:
-    change.append(WORK_LOGS, logs, defaults={"required_review": F.lit(False), "is_paid": F.lit(False)})
+    defaults = {"required_review": F.lit(False), "is_paid": F.lit(False)}
+    change.append(WORK_LOGS, logs, defaults=defaults)

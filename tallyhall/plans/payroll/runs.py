@@ -17,7 +17,13 @@ from tallyhall.sources.warehouse import Snapshot, Warehouse
 
 SALARIES = "payroll.salaries"
 
-ROUTINES = ("log_work", "close_project", "save_employee", "update_employees_rate", "indexing_salary")
+ROUTINES = (
+    "log_work",
+    "close_project",
+    "save_employee",
+    "update_employees_rate",
+    "indexing_salary",
+)
 
 
 def month_end(spark: SparkSession, input_dir: str, output_dir: str, month: date) -> Warehouse:

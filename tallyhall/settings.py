@@ -19,10 +19,14 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-
 # A group this small is never worth splitting, whatever share of the table it holds.
 HOT_GROUP_MIN_ROWS = Setting("spark.tallyhall.hotGroupMinRows", 10_000)
 
 # The most steps of one key that an ordered fold holds in memory at once.
 FOLD_CHUNK_STEPS = Setting("spark.tallyhall.foldChunkSteps", 2_048)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ _DIALECT = {
 }
 
 # A file with line breaks inside fields can't be split, so its size is the size of a read task.
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 100_000
 
 
 def write_csv(rows: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import money_total
-from tallyhall.operators.merge import upsert
+from tallyhall.operators.merge import same_partitions, upsert
+from tallyhall.operators.skew import join_summary
 from tallyhall.plans.activity.stores import append_by_quarter
 from tallyhall.plans.delivery.routines import ORDERS, STATUSES, with_buyers
 from tallyhall.plans.delivery.statuses import is_paid_status, paid_statuses
-from tallyhall.plans.journal import JOURNAL, distinct_calls, pending_calls, receipts_of
+from tallyhall.plans.journal import JOURNAL, pending_calls, receipts_of
 from tallyhall.plans.payroll import history, routines
 from tallyhall.sources.scratch import materialize
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
@@ -43,11 +44,12 @@ def track_order_statuses(change: Change, statuses: DataFrame) -> None:
         "order_id", part.alias("part"), latest.alias("latest"), is_paid_status().alias("is_paid")
     )
     if CURRENT_STATUSES in change.names:
-        states = states.unionByName(_touched(change.read(CURRENT_STATUSES), states, "part"))
+        stored = same_partitions(change.read(CURRENT_STATUSES), states, ["part"])
+        states = states.unionByName(stored)
     merged = states.groupBy("order_id", "part").agg(
         F.max("latest").alias("latest"), F.bool_or("is_paid").alias("is_paid")
     )
-    change.replace_partitions(CURRENT_STATUSES, merged, ["part"])
+    change.replace_partitions(CURRENT_STATUSES, merged.hint("rebalance", "part"), ["part"])
 
 
 def current_statuses(tables: Snapshot) -> DataFrame:
@@ -110,13 +112,14 @@ def track_rates(change: Change, journal: DataFrame) -> None:
         seeds = history.seed_entries(change.read(routines.EMPLOYEES))
         change.replace(RATE_LOG, seeds.select("*", F.lit(True).alias("is_entry"), month), ["month"])
     stored = change.read(RATE_LOG)
-    saves = history.save_entries(distinct_calls(journal, "save_employee")).select("*", month)
-    known = stored.join(saves.select("employee_id").distinct(), "employee_id", "left_semi")
-    entries = known.unionByName(saves.join(known, "call_id", "left_anti"), allowMissingColumns=True)
-    is_entry = F.expr("call_id IS NULL OR rate IS DISTINCT FROM old_rate")
-    revised = history.with_old_rate(entries).where(~is_entry.eqNullSafe(F.col("is_entry")))
-    revised = materialize(revised.withColumn("is_entry", is_entry).drop("old_rate"), "rate-log")
-    months = upsert(_touched(stored, revised, "month"), revised, ["call_id"])
+    saves = history.save_entries(journal.where("proc_name = 'save_employee'")).select("*", month)
+    known = join_summary(stored, saves.select("employee_id").distinct(), "employee_id", "left_semi")
+    entries = history.with_old_rate(known.drop("is_entry").unionByName(saves))
+    marked = entries.where("call_id IS NOT NULL").selectExpr(
+        *saves.columns, "rate IS DISTINCT FROM old_rate AS is_entry"
+    )
+    revised = materialize(marked.join(known, ["call_id", "is_entry"], "left_anti"), "rate-log")
+    months = upsert(same_partitions(stored, revised, ["month"]), revised, ["call_id"])
     change.replace_partitions(RATE_LOG, months, ["month"])
 
 
@@ -153,9 +156,3 @@ def run_stream(
     warehouse = Warehouse(spark, output_dir, input_dir)
     Feed(table, feed_dir, files_per_batch).start(warehouse, name, job, every).awaitTermination()
     return warehouse
-
-
-def _touched(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
-    """The stored rows of the partitions in which `rows` fall. Other partitions aren't read."""
-    values = [row[partition] for row in rows.select(partition).distinct().collect()]
-    return stored.where(F.col(partition).isin(values))

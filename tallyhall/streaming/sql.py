@@ -4,7 +4,8 @@ from tallyhall.plans.payroll.sql import ENTRY_OUTCOMES
 from tallyhall.plans.sql import calls
 
 ORDER_STATES = """
-SELECT order_id, latest.status_id, latest.status_dt, count(*) FILTER (s.status_id = 2) > 0 AS is_paid
+SELECT order_id, latest.status_id, latest.status_dt,
+    count(*) FILTER (s.status_id = 2) > 0 AS is_paid
 FROM order_statuses s LEFT JOIN (
     FROM order_statuses WHERE status_id IS NOT NULL AND status_dt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY status_dt DESC, status_id DESC) = 1

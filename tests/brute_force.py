@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tallyhall.functions.geodesy import geodesic_distance
 from tallyhall.sources.tables import table_path
-from tests.support import frame, rows_of
+from tests.support import evaluate
 
 # A name, a type, a longitude and a latitude.
 Place = tuple[str, str, float, float]
@@ -23,10 +23,10 @@ Place = tuple[str, str, float, float]
 
 def all_distances(spark: SparkSession, places: Sequence[Place]) -> list[tuple[Place, Place, float]]:
     """Every unordered pair of places and its distance."""
-    pairs = [(i, j, *a[2:], *b[2:]) for (i, a), (j, b) in itertools.combinations(enumerate(places), 2)]
-    rows = frame(spark, "i int, j int, a double, b double, c double, d double", pairs)
-    measured = rows.repartition(8).select("i", "j", geodesic_distance(rows.a, rows.b, rows.c, rows.d))
-    return [(places[i], places[j], distance) for i, j, distance in rows_of(measured)]
+    pairs = list(itertools.combinations(places, 2))
+    ends = [(*a[2:], *b[2:]) for a, b in pairs]
+    distances = evaluate(spark, geodesic_distance, "double; double; double; double", ends)
+    return [(*pair, distance) for pair, distance in zip(pairs, distances)]
 
 
 def nearest(spark: SparkSession, places: Sequence[Place]) -> list[tuple]:
@@ -119,7 +119,8 @@ class Payroll:
         known = {key: rate for key, rate in self.rates.items() if rate is not None}
         mean, pct = Fraction(sum(known.values()), len(known) or 1), call["index_pct"]
         for key, rate in sorted(known.items()):
-            self._set_rate(call, key, None if pct is None else _changed(rate, pct + 2 * (rate < mean)))
+            own_pct = None if pct is None else pct + 2 * (rate < mean)
+            self._set_rate(call, key, _changed(rate, own_pct))
         return "applied"
 
     def _log_work(self, call: dict) -> str:
@@ -144,7 +145,8 @@ class Payroll:
         spent, workers = sum(log[3] or 0 for log in logs), {log[0] for log in logs} - {None}
         if spent and budget is not None and spent <= budget:
             pool = math.floor(0.75 * (budget - spent) + 0.5)
-            self.logs += [(w, key, day, min(16, pool // len(workers)), False, False) for w in workers]
+            for worker in workers:
+                self.logs.append((worker, key, day, min(16, pool // len(workers)), False, False))
         return "closed"
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhall.operators import ordering
 from tallyhall.operators.folds import OrderedFold
 from tallyhall.operators.sessions import sessions
-from tallyhall.operators.skew import hot_key_filter
-from tests.support import frame, rows_of, sort_rows
+from tallyhall.operators.skew import hot_key_filter, per_key
+from tests.support import frame, physical_plan, rows_of, sort_rows
 
 STEPS = "key string, no bigint, value bigint"
 
@@ -39,6 +39,16 @@ def test_only_keys_above_a_partitions_share_are_hot(spark, as_if_large, steps):
     assert hot_key_filter(rows.where(~is_hot), "key") is None
 
 
+def test_per_key_shuffles_ordinary_keys_once_and_loses_no_key(spark, as_if_large, steps):
+    def distinct_values(rows):
+        return rows.select("key", "value").distinct().groupBy("key").count()
+
+    rows = frame(spark, STEPS, steps)
+    assert rows_of(per_key(rows, "key", distinct_values)) == rows_of(distinct_values(rows))
+    ordinary = per_key(rows.where("key != 'hot'"), "key", distinct_values)
+    assert physical_plan(ordinary).count("Exchange") == 1
+
+
 def test_number_rows_continues_a_sequence_without_gaps(spark, as_if_large, steps):
     numbered = ordering.number_rows(shuffled(spark, steps), [F.desc("no")], "id", after=2**40)
     assert rows_of(numbered) == [(*row, 2**40 + len(steps) - row[1]) for row in steps]
@@ -51,22 +61,28 @@ def test_numbering_nothing(spark):
 
 
 def test_number_within_hot_and_ordinary_keys(spark, as_if_large, steps):
-    numbered = ordering.number_within(shuffled(spark, steps), "key", ["no"], "step")
+    numbered = ordering.number_within(shuffled(spark, steps + steps[::3]), "key", ["no"], "step")
     expected = [(*row, step) for group in by_key(steps) for step, row in enumerate(group, 1)]
     assert rows_of(numbered) == expected
 
 
 def test_previous_within_hot_and_ordinary_keys(spark, as_if_large, steps):
-    found = ordering.previous_within(shuffled(spark, steps), "key", ["no"], "value", "before")
+    with_copies = shuffled(spark, steps + steps[::3])
+    found = ordering.previous_within(with_copies, "key", ["no"], "value", "before")
     expected = [
-        (*row, before[2]) for group in by_key(steps) for row, before in zip(group, [[None] * 3, *group])
+        (*row, before[2])
+        for group in by_key(steps)
+        for row, before in zip(group, [[None] * 3, *group])
     ]
     assert rows_of(found) == expected
 
 
 # Each rule is written once for Spark and once for Python.
 RULES = {
-    "forgets at a floor": (lambda s, v: F.greatest(s + v - 6, F.lit(0)), lambda s, v: max(s + v - 6, 0)),
+    "forgets at a floor": (
+        lambda s, v: F.greatest(s + v - 6, F.lit(0)),
+        lambda s, v: max(s + v - 6, 0),
+    ),
     "soon stays put": (F.greatest, max),
     "never forgets": (lambda s, v: (s * 31 + v) % 1_000_003,) * 2,
 }

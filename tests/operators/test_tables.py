@@ -55,7 +55,9 @@ def test_conform_casts_fills_and_refuses_unknown_columns(spark):
 def test_validate_counts_the_violations_of_every_rule(spark):
     tables = {"child": frame(spark, PAIRS, ROWS), "parent": frame(spark, PAIRS, [("a", 0)])}
     validate(tables.get, {"parent": Rules(["key"], not_null=["value"])})
-    rules = Rules(["value"], unique=[["key"]], foreign_keys={"key": "parent"}, labels={"key": ["a"]})
+    rules = Rules(
+        ["value"], unique=[["key"]], foreign_keys={"key": "parent"}, labels={"key": ["a"]}
+    )
     with pytest.raises(ConstraintViolation) as raised:
         validate(tables.get, {"child": rules})
     assert raised.value.counts == {

@@ -74,12 +74,15 @@ def test_the_load_sets_reports_aside_and_survives_a_stop(spark, tmp_path, stop_b
     folders = write_tables(tmp_path / "in", cafe_raw=raw), str(tmp_path / "out")
     warehouse = chain.load_chain(spark, *folders)
     tables = contents(warehouse)
-    reasons = {name: sorted(row[-1] for row in tables[f"{name}_rejected"]) for name in chain.RULES}
+    reasons = {
+        name: sorted(reason for *_, table, reason in tables[chain.REJECTED] if table == name)
+        for name in chain.RULES
+    }
     assert reasons == {
         chain.RESTAURANTS: ["bad_position", "bad_type", "no_menu"],
         chain.MANAGERS: ["null_manager"],
-        chain.WORK_PERIODS: ["no_restaurant", "null_date", "null_manager"],
-        chain.DAILY_CHECKS: [*["conflicting_checks"] * 2, "no_restaurant", "null_date"],
+        chain.WORK_PERIODS: ["no_menu", "null_date", "null_manager"],
+        chain.DAILY_CHECKS: [*["conflicting_checks"] * 2, "no_menu", "null_date"],
     }
     assert [row[2:] for row in tables[chain.WORK_PERIODS]] == [(date(2022, 1, 1), date(2022, 2, 1))]
     assert [row[0].day for row in tables[chain.DAILY_CHECKS]] == [1, 9]

@@ -79,8 +79,9 @@ def test_a_stopped_load_shows_nothing_and_reruns_give_the_same_tables(
     assert [(row[0], row[-1]) for row in tables[shop.REJECTED]] == [(5, "bad_date")]
     assert sorted(color for _, color in tables[shop.COLORS]) == ["blue", "red"]
     assert [row[3] for row in tables[shop.CLIENTS]] == [1, 3, 4]
-    sales = Warehouse(spark, output).read(shop.SALES).select("id", F.isnull("color_id"), "client_id")
-    assert rows_of(sales) == [(1, False, 1), (2, True, 1), (3, False, None), (4, False, None)]
+    sales = Warehouse(spark, output).read(shop.SALES)
+    keys = sales.select("id", F.isnull("color_id"), "client_id")
+    assert rows_of(keys) == [(1, False, 1), (2, True, 1), (3, False, None), (4, False, None)]
     assert contents(shop.load_shop(spark, export, output)) == tables
 
 
@@ -93,7 +94,10 @@ def test_two_different_sales_with_one_id_fail_the_load(spark, tmp_path):
 
 def test_later_and_repeated_loads_keep_client_ids(spark):
     warehouse = Warehouse.temporary(spark)
-    loads = {1: [sale(7), sale(8, phone=None)], 2: [sale(1), sale(2, phone=None), sale(3, phone="")]}
+    loads = {
+        1: [sale(7), sale(8, phone=None)],
+        2: [sale(1), sale(2, phone=None), sale(3, phone="")],
+    }
     for load_no in (1, 2, 2, 1):
         shop.merge_clients(warehouse, sale_lines(frame(spark, "car_raw", loads[load_no])), load_no)
     clients = warehouse.read(shop.CLIENTS).select("client_id", "first_sale_id", "load_no")
@@ -101,8 +105,8 @@ def test_later_and_repeated_loads_keep_client_ids(spark):
 
 
 def test_predictions_beat_the_mean_on_held_out_sales(spark, input_dir):
-    past = pricing.price_features(read_table(spark, input_dir, "car_raw")).where("sale_date < '2023'")
-    mean = past.agg(F.avg("price")).first()[0]
+    sales = pricing.price_features(read_table(spark, input_dir, "car_raw"))
+    mean = sales.where(sales.sale_date < NEW_YEAR).agg(F.avg("price")).first()[0]
     rows = rows_of(queries.car_price_model(spark, input_dir))
     assert all(0 <= predicted < math.inf for *_, predicted in rows)
     priced = [(price, predicted) for _, price, predicted in rows if price is not None]

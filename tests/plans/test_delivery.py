@@ -42,6 +42,7 @@ RESULTS = {
     queries.delivery_expensive_share: sql.EXPENSIVE_SHARE,
     queries.delivery_category_avg_price: sql.CATEGORY_AVG_PRICE,
     queries.dish_price_overlaps: sql.PRICE_OVERLAPS,
+    queries.dish_price_timeline: sql.PRICE_TIMELINE,
     queries.order_lines_priced: sql.PRICED_LINES,
     queries.delivery_above_average_dishes: sql.ABOVE_AVERAGE_DISHES,
 }
@@ -78,7 +79,8 @@ def test_requests_are_applied_once_and_later_ones_continue_the_ids(
     assert [(row[0], row[2]) for row in tables[ORDERS]] == [(5, "ann"), (6, "bob"), (7, None)]
     assert tables[routines.PAYMENTS] == [(5, 40, 1), (5, 43, 30), (6, 41, 10), (99, 42, 20)]
     assert [row[:2] for row in tables[STATUSES]] == [(5, 2), (5, 2), (5, 2), (6, 2), (99, 2)]
-    assert [(no, *rest) for no, _, *rest in tables[routines.SALES]] == [(1, "bob", 10), (2, "ann", 30)]
+    sales = [(no, user, amount) for no, _, user, amount in tables[routines.SALES]]
+    assert sales == [(1, "bob", 10), (2, "ann", 30)]
     assert tables[routines.UNMATCHED_PAYMENTS] == [(3, 99, 42, 20)]
 
 
@@ -179,14 +181,15 @@ def test_the_workload_stores_every_result_and_logs_every_run(spark, small_dir, t
     tables = contents(workload.run_workload(spark, small_dir, str(tmp_path), once_more))
     executions = tables.pop(workload.EXECUTIONS)
     assert (len(tables), len(executions)) == (15, 16)
-    assert all(ms > 0 and rows == len(tables[f"workload.{name}"]) for _, name, ms, rows in executions)
+    for _, name, milliseconds, rows in executions:
+        assert milliseconds > 0 and rows == len(tables[f"workload.{name}"])
 
 
 def test_statements_rank_by_their_exact_mean(spark):
     times = {"a": ["1.00"], "b": ["1.00", "1.00", "1.01"], "c": ["1.00"]}
     rows = [(0, name, Decimal(ms), 2) for name in times for ms in times[name]]
-    executions = frame(spark, "dbid int, query_text string, exec_time decimal(18,2), rows long", rows)
-    assert rows_of(workload.slowest_statements(executions, 2)) == [
+    schema = "dbid int, query_text string, exec_time decimal(18,2), rows bigint"
+    assert rows_of(workload.slowest_statements(frame(spark, schema, rows), 2)) == [
         (0, 1, "b", 1, Decimal("3.01"), 1, Decimal("1.01"), 3, 6),
         (0, 2, "a", 1, 1, 1, 1, 1, 2),
     ]

@@ -48,7 +48,8 @@ def assert_same_state(warehouse, expected):
     assert tables[RATE_HISTORY] == [(no, *entry) for no, entry in enumerate(expected.history, 1)]
     outcomes = runs.call_outcomes(warehouse.snapshot()).select("call_id", "outcome")
     assert rows_of(outcomes) == sorted(expected.outcomes.items())
-    rejected = [(r[0], r[-1]) for name in runs.ROUTINES for r in tables.get(rejections_of(name), [])]
+    rejections = [tables.get(rejections_of(routine), []) for routine in runs.ROUTINES]
+    rejected = [(call_id, reason) for rows in rejections for call_id, *_, reason in rows]
     harmless = ("applied", "logged", "closed", "unknown_project")
     assert sorted(rejected) == sorted(o for o in expected.outcomes.items() if o[1] not in harmless)
 
@@ -102,11 +103,12 @@ def test_changes_compound_and_bad_calls_are_rejected_whole(spark, tmp_path):
     rates = {"a": 1250, "floor": 520, "blank": 900, "low": 100, "soaring": 1000}
     # The malformed documents are made up for the test.
     texts = ['{"employee_id": "a", "rate_change": 9}', '[{"employee_id": "a"}, null]', "[", None]
+    bad_elements = [("a", "5"), ("a", 5.0), (7, 5)]
     calls = [
         changes(2, ("a", -5), ("floor", -5), ("blank", None), ("blank", 5), ("nobody", 5)),
         *[changes(1, ("A", 10))] * 2,
         changes(3, *[("soaring", 900)] * 20),
-        *(changes(no, ("a", 50), bad) for no, bad in enumerate([("a", "5"), ("a", 5.0), (7, 5)], 4)),
+        *(changes(no, ("a", 50), bad) for no, bad in enumerate(bad_elements, 4)),
         *(call(no, "update_employees_rate", rate_changes=text) for no, text in enumerate(texts, 7)),
     ]
     employees = [(key, "name", rate) for key, rate in rates.items()]
@@ -140,7 +142,8 @@ def test_bonus_hours(spark, tmp_path):
         calls.append(call(no, "close_project", project_id=str(no)))
         expected += [(no, bonus)] * (1 if bonus is None else workers)
     folder = write_tables(tmp_path, projects=projects, work_logs=logs, procedure_calls=calls)
-    assert rows_of(queries.close_project(spark, folder).select("call_id", "bonus_hours")) == expected
+    found = queries.close_project(spark, folder).select("call_id", "bonus_hours")
+    assert rows_of(found) == expected
 
 
 def test_limits_on_hours_and_dates(spark, tmp_path):

@@ -95,6 +95,7 @@ def test_a_late_status_replaces_no_newer_one_and_far_orders_are_not_rewritten(sp
     warehouse, job = Warehouse.temporary(spark), jobs.track_order_statuses
     first = apply_batches(warehouse, job, "order_statuses", [(1, 5, None, late), (10**7, 1)])
     second = apply_batches(warehouse, job, "order_statuses", [(1, 6, None, early), (1, 2)])
-    assert rows_of(jobs.current_statuses(second)) == [(1, 5, late, True), (10**7, None, None, False)]
+    current = rows_of(jobs.current_statuses(second))
+    assert current == [(1, 5, late, True), (10**7, None, None, False)]
     before, after = (set(jobs.current_statuses(tables).inputFiles()) for tables in (first, second))
     assert len(before & after) == 1

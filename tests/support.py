@@ -105,15 +105,13 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_close(actual: Sequence[tuple], expected: Sequence[tuple], abs_tol: float = 1e-9) -> None:
-    """Assert that rows are equal, floats nearly so."""
+def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
+    """Assert that rows are equal, floats to nine digits."""
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        same = (
-            a == b or (isinstance(a, float) and b is not None and math.isclose(a, b, abs_tol=abs_tol))
-            for a, b in zip(got, wanted, strict=True)
-        )
-        assert all(same), f"{got} != {wanted}"
+        for a, b in zip(got, wanted, strict=True):
+            are_floats = isinstance(a, float) and isinstance(b, float)
+            assert math.isclose(a, b, abs_tol=1e-9) if are_floats else a == b, f"{got} != {wanted}"
 
 
 def assert_matches_sql(
@@ -133,7 +131,7 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {name: rows_of(tables.read(name)) for name in tables.names}
 
 
-def call(call_id: int, routine: str, at: datetime = datetime(2023, 10, 10, 12), **arguments) -> dict:
+def call(call_id: int, routine: str, at: datetime = datetime(2023, 10, 10), **arguments) -> dict:
     """A row of the journal of calls."""
     return {"call_id": call_id, "called_at": at, "proc_name": routine, **arguments}
 
