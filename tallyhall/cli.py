@@ -1,4 +1,4 @@
-"""The command line: `tallyhall run <job>` and `tallyhall query <name>`.
+"""The command line: `tallyhall run <job>`, `tallyhall query <name>` and `tallyhall sql`.
 
 A command's options are the parameters of the function that it calls.
 """
@@ -11,6 +11,8 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhall.plans.activity import queries as activity
 from tallyhall.plans.activity import stores
 from tallyhall.plans.cafe import chain
@@ -23,7 +25,8 @@ from tallyhall.plans.payroll import queries as payroll
 from tallyhall.plans.payroll import runs
 from tallyhall.plans.quality import queries as quality
 from tallyhall.session import build_session
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.scratch import scratch_path
+from tallyhall.sources.warehouse import Warehouse, compact_tables
 from tallyhall.streaming import jobs
 from tallyhall.streaming import queries as streams
 
@@ -36,6 +39,7 @@ JOBS = {
     "refresh-age-report": preferences.refresh_report,
     "store-user-logs": stores.store_logs,
     "stream": jobs.run_stream,
+    "compact-tables": compact_tables,
 }
 
 QUERIES = {
@@ -46,6 +50,18 @@ QUERIES = {
 }
 
 
+def sql(
+    spark: SparkSession, statement: str, input_dir: str = "", warehouse_dir: str = ""
+) -> DataFrame:
+    """Show or store the result of a Spark SQL query.
+
+    It sees the input tables, and the tables that jobs have published in a warehouse folder.
+    """
+    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "empty"), input_dir)
+    warehouse.snapshot().create_views()
+    return spark.sql(statement)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
@@ -53,29 +69,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = function(spark, **{p.name: options[p.name] for p in _parameters(function)})
     if isinstance(result, Warehouse):
         print(f"Published in {result.location}:", *result.snapshot().names, sep="\n  ")
-        return
-    result = result.where(options["where"])
-    if options["output_dir"]:
-        Warehouse(spark, options["output_dir"]).replace(function.__name__, result)
+    elif options["save_to"]:
+        result.where(options["where"]).write.parquet(options["save_to"])
     else:
-        result.show(options["rows"], truncate=60)
+        result.where(options["where"]).show(options["rows"], truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each job and query."""
     parser = argparse.ArgumentParser("tallyhall")
     kinds = parser.add_subparsers(required=True)
-    run = kinds.add_parser("run", help="run a job that keeps its tables in an output folder")
-    commands = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        _add_command(commands, name, job)
-    query = kinds.add_parser("query", help="show or store the result of a query")
-    commands = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in QUERIES.items():
-        command = _add_command(commands, name, function)
-        command.add_argument("--where", default="true", help="a SQL condition on the result")
-        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-        command.add_argument("--output-dir", help="store the whole result here instead")
+    for kind, purpose, functions in (
+        ("run", "Run a job that keeps its tables in an output folder.", JOBS),
+        ("query", "Show or store the result of a named query.", QUERIES),
+    ):
+        group = kinds.add_parser(kind, help=purpose)
+        commands = group.add_subparsers(required=True, metavar="NAME")
+        for name, function in functions.items():
+            _add_command(commands, name, function)
+    _add_command(kinds, "sql", sql)
     return parser
 
 
@@ -84,7 +96,7 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function, eval_str=True).parameters.values())[1:]
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands: argparse.Action, name: str, function: Callable) -> None:
     text = inspect.getdoc(function)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     command.set_defaults(function=function)
@@ -98,6 +110,9 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             nargs="+" if item_types else None,
             required=is_required,
             default=parameter.default,
-            help=None if is_required else "default: %(default)s",
+            help="default: %(default)s" if parameter.default and not is_required else None,
         )
-    return command
+    if typing.get_type_hints(function)["return"] is DataFrame:
+        command.add_argument("--where", default="true", help="a SQL condition on the result")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        command.add_argument("--save-to", help="write all rows to this new Parquet folder instead")

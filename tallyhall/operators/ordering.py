@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhall.operators.ranking import Order
-from tallyhall.operators.skew import hot_key_filter
+from tallyhall.operators.skew import HotKeys
 from tallyhall.sources.scratch import materialize
 
 SLICE = "_slice"
+_CARRIED = "_carried"
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -50,47 +51,42 @@ def greatest_id(stored: DataFrame | None, column: str) -> int:
 def number_within(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
     """Number the distinct rows of each key from 1."""
 
-    def number(frame: DataFrame, *groups: str) -> DataFrame:
-        along = Window.partitionBy(*groups).orderBy(*order)
-        numbered = frame.withColumn(name, F.dense_rank().over(along).cast("bigint"))
+    def whole(part: DataFrame) -> DataFrame:
+        along = Window.partitionBy(key).orderBy(*order)
+        numbered = part.withColumn(name, F.dense_rank().over(along).cast("bigint"))
         return _without_copies(numbered, along)
 
-    whole, sliced = _split_hot_keys(rows, key, order)
-    if sliced is None:
-        return number(whole, key)
-    rows_so_far = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE))
-    sizes = sliced.groupBy(key, SLICE).count()
-    carried = sizes.withColumn("_carried", rows_so_far - F.col("count"))
-    hot = _with_carried(number(sliced, key, SLICE), carried, key)
-    hot = hot.withColumn(name, F.col(name) + F.col("_carried"))
-    return number(whole, key).unionByName(hot.drop(SLICE, "_carried"))
+    def slice_by_slice(part: DataFrame) -> DataFrame:
+        sliced = materialize(in_slices(part.distinct(), [key, *order]), "slices")
+        so_far = F.sum("count").over(Window.partitionBy(key).orderBy(SLICE))
+        earlier = sliced.groupBy(key, SLICE).count().withColumn(_CARRIED, so_far - F.col("count"))
+        number = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order))
+        carrying = _with_carried(sliced, earlier, key)
+        return carrying.select(*part.columns, (F.col(_CARRIED) + number).alias(name))
+
+    return HotKeys.find(rows, key).apply(rows, whole, slice_by_slice)
 
 
 def previous_within(
     rows: DataFrame, key: str, order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Give each distinct row the `column` of its key's preceding row; null for the first."""
-    whole, sliced = _split_hot_keys(rows, key, order)
-    along_key = Window.partitionBy(key).orderBy(*order)
-    whole = _without_copies(whole, along_key).withColumn(name, F.lag(column).over(along_key))
-    if sliced is None:
-        return whole
-    ends = sliced.groupBy(key, SLICE).agg(F.max_by(column, F.struct(*order)).alias("last"))
-    last_before = F.lag("last").over(Window.partitionBy(key).orderBy(SLICE))
-    along_slice = Window.partitionBy(key, SLICE).orderBy(*order)
-    opens_slice = F.row_number().over(along_slice) == 1
-    previous = F.when(opens_slice, F.col("_carried")).otherwise(F.lag(column).over(along_slice))
-    hot = _with_carried(sliced, ends.withColumn("_carried", last_before), key)
-    return whole.unionByName(hot.withColumn(name, previous).drop(SLICE, "_carried"))
-
-
-def _split_hot_keys(rows: DataFrame, key: str, order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and the distinct rows of hot keys in slices if there are any."""
-    is_hot = hot_key_filter(rows, key)
-    if is_hot is None:
-        return rows, None
-    sliced = in_slices(rows.where(is_hot).distinct(), [key, *order])
-    return rows.where(~is_hot), materialize(sliced, "slices")
+
+    def whole(part: DataFrame) -> DataFrame:
+        along = Window.partitionBy(key).orderBy(*order)
+        return _without_copies(part, along).withColumn(name, F.lag(column).over(along))
+
+    def slice_by_slice(part: DataFrame) -> DataFrame:
+        sliced = materialize(in_slices(part.distinct(), [key, *order]), "slices")
+        ends = sliced.groupBy(key, SLICE).agg(F.max_by(column, F.struct(*order)).alias("last"))
+        last_before = F.lag("last").over(Window.partitionBy(key).orderBy(SLICE))
+        along = Window.partitionBy(key, SLICE).orderBy(*order)
+        opens_slice = F.row_number().over(along) == 1
+        previous = F.when(opens_slice, F.col(_CARRIED)).otherwise(F.lag(column).over(along))
+        carrying = _with_carried(sliced, ends.withColumn(_CARRIED, last_before), key)
+        return carrying.select(*part.columns, previous.alias(name))
+
+    return HotKeys.find(rows, key).apply(rows, whole, slice_by_slice)
 
 
 def _without_copies(rows: DataFrame, along: WindowSpec) -> DataFrame:
@@ -100,11 +96,11 @@ def _without_copies(rows: DataFrame, along: WindowSpec) -> DataFrame:
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, key: str) -> DataFrame:
-    """Attach each slice's `_carried` value.
+    """Attach what each slice of a key carries over from the slices before it.
 
     Hot keys and slices are each at most as many as the shuffle partitions, so the broadcast has
     at most twice that many rows.
     """
     group = F.struct(key, SLICE).alias("_group")
-    values = F.broadcast(carried.select(group, "_carried"))
+    values = F.broadcast(carried.select(group, _CARRIED))
     return sliced.select("*", group).join(values, "_group").drop("_group")

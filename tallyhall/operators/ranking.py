@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.functions.conditions import any_null
+from tallyhall.operators.skew import HotKeys
+
 Order = Sequence[Column | str]
 
 
@@ -30,13 +33,21 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def latest_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: HotKeys, time: str) -> DataFrame:
     """All rows that carry their key's latest time. Null keys and null times never qualify.
 
-    Unlike a window, the join can be split when very many rows of one key tie.
+    Any number of a hot key's rows may tie, so those are tested where they lie.
     """
-    latest = rows.groupBy(key).agg(F.max(time).alias(time))
-    return rows.join(latest, [key, time], "left_semi")
+
+    def by_rank(part: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(keys.key).orderBy(F.desc(time)))
+        return part.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def in_place(part: DataFrame) -> DataFrame:
+        one_row_per_hot_key = part.groupBy(keys.key).agg(F.max(time).alias(time))
+        return part.join(F.broadcast(one_row_per_hot_key), [keys.key, time])
+
+    return keys.apply(rows.where(~any_null(keys.key, time)), by_rank, in_place)
 
 
 def at_extremes(rows: DataFrame, column: str, *extremes: Callable[[str], Column]) -> DataFrame:

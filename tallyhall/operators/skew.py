@@ -3,51 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.settings import HOT_GROUP_MIN_ROWS, shuffle_partitions
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Keys are counted in a draw just large enough that the smallest hot key shows up this often.
 _SIGHTINGS = 100
 
 
-def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
-    """A test for keys with more rows than a shuffle partition's share; None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a column that have more rows than a shuffle partition's share.
 
-    The counts are estimates. They decide only which of two exact ways a key's rows take. There
-    are fewer hot keys than shuffle partitions, so the test can list them.
-    """
-    spark = rows.sparkSession
-    min_rows = HOT_GROUP_MIN_ROWS.of(spark)
-    fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
-    hot = counts.where(F.col("count") > F.greatest(share, F.lit(min_rows * fraction)))
-    values = [row[key] for row in hot.collect()]
-    if not values:
-        return None
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
-
-
-def per_key(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a chain of groupings and windows that all include `key`, in few shuffles.
-
-    Ordinary keys are shuffled once, by the key, and need no further shuffle. Hot keys take the
-    chain as written, in which every grouping spreads and shrinks them before the next.
+    By that definition they are fewer than the shuffle partitions. Which keys count as hot only
+    decides which of two exact ways their rows take, so it is safe to estimate.
     """
-    is_hot = hot_key_filter(rows, key)
-    if is_hot is None:
-        return reduce(rows.repartition(key))
-    return reduce(rows.where(~is_hot).repartition(key)).unionByName(reduce(rows.where(is_hot)))
+
+    key: str
+    values: Sequence
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Look for hot keys, in one scan of the key column."""
+        spark = rows.sparkSession
+        min_rows = HOT_GROUP_MIN_ROWS.of(spark)
+        fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
+        counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+        share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+        hot = counts.where(F.col("count") > F.greatest(share, F.lit(min_rows * fraction)))
+        return cls(key, [row[key] for row in hot.collect()])
+
+    def apply(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Transform the rows of ordinary keys in one way and those of hot keys in another."""
+        if not self.values:
+            return ordinary(rows)
+        return ordinary(rows.where(~self._is_hot())).unionByName(hot(rows.where(self._is_hot())))
+
+    def reduce(self, rows: DataFrame, chain: Transform) -> DataFrame:
+        """Apply a chain of groupings and windows that all include the key, in few shuffles.
+
+        Ordinary keys are shuffled once, by the key, and need no further shuffle. Hot keys take
+        the chain as written, in which every grouping spreads and shrinks them before the next.
+        """
+        return self.apply(rows, lambda part: chain(part.repartition(self.key)), chain)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Inner- or left-join a lookup that has a bounded number of rows for each key.
+
+        The rows of hot keys aren't shuffled at all: their few lookup rows are broadcast. Use this
+        where a hot key may consist of copies, which compress too well for adaptive execution to
+        notice them.
+        """
+        return self.apply(
+            rows,
+            lambda part: part.join(lookup, list(on), how),
+            lambda part: part.join(F.broadcast(lookup.where(self._is_hot())), list(on), how),
+        )
+
+    def _is_hot(self) -> Column:
+        key = F.col(self.key)
+        listed = key.isin([value for value in self.values if value is not None])
+        return (key.isNull() | listed) if None in self.values else (key.isNotNull() & listed)
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, among which one key may be hot, to a frame that was grouped by that key.
+    """Join distinct rows, among which one key may be hot, to a frame grouped by that key.
 
     Adaptive execution splits a hot partition only where both sides of a join come straight
     from a shuffle. A grouped side would skip its shuffle, so it is rebalanced first.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import midnight, quarter_bounds
 from tallyhall.operators.ordering import number_within
 from tallyhall.operators.sessions import sessions
-from tallyhall.operators.skew import per_key
+from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.activity.stores import QUARTER
 
 
@@ -28,10 +28,9 @@ def timelines(logs: DataFrame) -> DataFrame:
 
 def visits(logs: DataFrame, max_gap: timedelta) -> DataFrame:
     """Every visitor's runs of actions without a pause longer than `max_gap`."""
-    found = per_key(
-        logs.select("log_id", "visitor_uuid", "event_dt").dropna(),
-        "visitor_uuid",
-        lambda actions: sessions(actions.distinct(), "visitor_uuid", "event_dt", max_gap),
+    actions = logs.select("log_id", "visitor_uuid", "event_dt").dropna()
+    found = HotKeys.find(logs, "visitor_uuid").reduce(
+        actions, lambda part: sessions(part.distinct(), "visitor_uuid", "event_dt", max_gap)
     )
     return found.withColumnRenamed("events", "actions")
 

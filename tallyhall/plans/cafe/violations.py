@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label
 from tallyhall.operators.constraints import labelled_violations, repeated_keys
-from tallyhall.operators.skew import join_summary
+from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.cafe import entities
 from tallyhall.plans.cafe.entities import CAFE_DAY
 
 
 def violating_reports(raw: DataFrame) -> DataFrame:
     """Every report, repeats included, once for each `violation` that it shows."""
-    marked = join_summary(_with_name_facts(raw), repeated_keys(raw, CAFE_DAY), CAFE_DAY, "left")
+    marked = _with_facts(raw, repeated_keys(raw, CAFE_DAY))
     conditions = _row_defects() | {
-        "no_menu": _name_defects()["no_menu"],
+        "no_menu": ~F.col("has_menu"),
         "repeated_key": F.isnotnull("row_count"),
     }
     return labelled_violations(marked, conditions, "violation").select(*raw.columns, "violation")
@@ -32,12 +32,15 @@ def rejected_reports(
     `reasons` lists what each table rejects. `days`, from `reported_days`, is needed only to find
     conflicting checks. One pass over the reports serves all tables.
     """
-    marked, defects = raw, _row_defects() | _name_defects()
-    if any(reason in _name_defects() for listed in reasons.values() for reason in listed):
-        marked = _with_name_facts(marked)
-    if days is not None:
-        marked = marked.join(days.where("conflict").drop("avg_check"), CAFE_DAY, "left")
-        defects["conflicting_checks"] = F.col("conflict")
+    marked, defects = raw, _row_defects()
+    if any(reason not in defects for listed in reasons.values() for reason in listed):
+        conflicts = None if days is None else days.where("conflict").drop("avg_check")
+        marked = _with_facts(raw, conflicts)
+        defects |= {
+            "no_menu": ~F.col("has_menu"),
+            "no_valid_place": ~F.col("has_place"),
+            "conflicting_checks": F.col("conflict"),
+        }
     verdicts = (
         F.struct(
             F.lit(table).alias("rejected_by"),
@@ -53,11 +56,9 @@ def _row_defects() -> dict[str, Column]:
     return entities.place_defects() | missing
 
 
-def _name_defects() -> dict[str, Column]:
-    return {"no_menu": F.expr("NOT has_menu"), "no_valid_place": F.expr("NOT has_place")}
-
-
-def _with_name_facts(raw: DataFrame) -> DataFrame:
-    """Add `has_menu` and `has_place` where the report's name has no restaurant."""
+def _with_facts(raw: DataFrame, day_facts: DataFrame | None) -> DataFrame:
+    """Add the `name_facts` of names without a restaurant, and any facts about names and days."""
+    names = HotKeys.find(raw, "cafe_name")
     unlisted = entities.name_facts(raw).where("NOT (has_menu AND has_place)")
-    return join_summary(raw, unlisted, "cafe_name", "left")
+    marked = names.join(raw, unlisted, ["cafe_name"], "left")
+    return marked if day_facts is None else names.join(marked, day_facts, CAFE_DAY, "left")

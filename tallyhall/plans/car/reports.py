@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import any_null
 from tallyhall.functions.money import rounded_mean
-from tallyhall.operators.skew import per_key
+from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.car.sales import first_sale_value, once_per_sale
 
 
@@ -58,7 +58,7 @@ def client_purchases(lines: DataFrame) -> DataFrame:
     purchases = lines.where(~any_null("person_name", "phone")).select(
         "id", F.col("person_name").alias("person"), F.concat_ws(" ", "brand", "model").alias("car")
     )
-    return per_key(purchases, "person", listed)
+    return HotKeys.find(purchases, "person").reduce(purchases, listed)
 
 
 def origin_price_range(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports on orders and their payment.
 
-The status history is reduced to one row per order before it meets the orders, so an order with
-a very long history costs no more in the join than any other.
+For counts and sums, the status history is reduced to one row per order before it meets the
+orders, so an order with a very long history costs no more in the join than any other.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tallyhall.functions.dates import midnight
 from tallyhall.functions.money import MONEY, MONEY_TOTAL, money_total
 from tallyhall.operators.ordering import number_rows
 from tallyhall.operators.ranking import latest_per_key
+from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.delivery.statuses import (
     is_paid_status,
     payment_totals,
@@ -40,8 +41,9 @@ def orders_since(orders: DataFrame, day: date) -> DataFrame:
 
 def current_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each order with every named status row that has its latest time."""
-    latest = latest_per_key(statuses, "order_id", "status_dt").where("status_name IS NOT NULL")
-    return orders.join(latest, "order_id").select(
+    order_ids = HotKeys.find(statuses, "order_id")
+    latest = latest_per_key(statuses, order_ids, "status_dt").where("status_name IS NOT NULL")
+    return order_ids.join(latest, orders, ["order_id"], "inner").select(
         "order_id", "user_id", "order_dt", "final_cost", "status_name"
     )
 

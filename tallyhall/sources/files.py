@@ -11,6 +11,8 @@ class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        if any(character in str(location) for character in "*?[]{}\\"):
+            raise ValueError(f"Spark would read this folder's name as a pattern: {location}")
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_of(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())

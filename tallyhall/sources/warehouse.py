@@ -22,12 +22,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhall.operators.merge import conform
+from tallyhall.operators.merge import conform, union_all
 from tallyhall.session import in_parallel
 from tallyhall.sources.files import Folder
 from tallyhall.sources.scratch import scratch_path
 from tallyhall.sources.tables import SCHEMAS, table_path
 
+_MANIFESTS = "_manifests/*.json"
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -45,7 +47,7 @@ class Snapshot:
         self.spark = spark
         self._root = root
         self._input_dir = input_dir
-        names = root.find("_manifests/*.json")
+        names = root.find(_MANIFESTS)
         manifest = json.loads(root.read_text(names[-1])) if names else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int | str] = manifest.get("marks", {})
@@ -68,13 +70,22 @@ class Snapshot:
         table = self._find(name)
         return table and self._scan(name, table)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table lists, left by replaced tables and stopped jobs.
+    def create_views(self) -> None:
+        """Offer every table to SQL as a temporary view, with `_` for the dot in its name."""
+        given = Folder(self.spark, self._input_dir).find("*.parquet") if self._input_dir else []
+        inputs = SCHEMAS.keys() & {name.removesuffix(".parquet") for name in given}
+        for name in inputs | self._tables.keys():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
+    def unused_paths(self) -> list[str]:
+        """Older manifests, and the folders that replaced tables and stopped jobs have left.
 
         They may be deleted while no job runs and nobody reads an older snapshot.
         """
         used = {_write_of(folder) for table in self._tables.values() for folder in table.folders}
-        return [f"{self._root.uri}/{f}" for f in self._root.find("*/write_id=*") if f not in used]
+        folders = [folder for folder in self._root.find("*/write_id=*") if folder not in used]
+        manifests = [name for name in self._root.find(_MANIFESTS) if name < _manifest(self.version)]
+        return [f"{self._root.uri}/{name}" for name in folders + manifests]
 
     def _find(self, name: str) -> _Table | None:
         if name in self._tables or self._input_dir is None or name not in SCHEMAS:
@@ -83,16 +94,14 @@ class Snapshot:
         return _Table(schema.jsonValue(), base=table_path(self._input_dir, name))
 
     def _scan(self, name: str, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        paths = [table.base] if table.base else []
-        paths += [f"{self._root.uri}/{folder}" for folder in table.folders]
-        if not paths:
-            return conform(self.spark.range(0).select(), schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        if not table.partition_by:
-            return reader.parquet(*paths)
-        reader = reader.option("basePath", f"{self._root.uri}/{name}")
-        return reader.parquet(*paths).select(*schema.names)
+        schema, parts = StructType.fromJson(table.schema), []
+        if table.base:
+            parts.append(self.spark.read.schema(schema).parquet(table.base))
+        if table.folders:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self._root.uri}/{name}")
+            paths = (f"{self._root.uri}/{folder}" for folder in table.folders)
+            parts.append(reader.parquet(*paths).select(*schema.names))
+        return union_all(parts) if parts else conform(self.spark.range(0).select(), schema).limit(0)
 
 
 class Change(Snapshot):
@@ -139,7 +148,7 @@ class Change(Snapshot):
         in_parallel(self.spark, *(partial(self.append, *table) for table in tables.items()))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files."""
+        """Rewrite a table, in its present layout, into files of an even size."""
         layout = self._tables[name].partition_by
         self.replace(name, self.read(name).hint("rebalance", *layout), layout)
 
@@ -203,7 +212,20 @@ class Warehouse:
         if (after := change._content()) != before:
             version = change.version + 1
             manifest = json.dumps({"version": version, **after})
-            self._root.create_text(f"_manifests/{version:012d}.json", manifest)
+            self._root.create_text(_manifest(version), manifest)
+
+
+def compact_tables(spark: SparkSession, output_dir: str, tables: Sequence[str]) -> Warehouse:
+    """Rewrite tables that many appends have left in small files."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.change() as change:
+        for name in tables:
+            change.compact(name)
+    return warehouse
+
+
+def _manifest(version: int) -> str:
+    return _MANIFESTS.replace("*", f"{version:012d}")
 
 
 def _write_of(folder: str) -> str:

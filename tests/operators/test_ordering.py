@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import ordering
 from tallyhall.operators.folds import OrderedFold
+from tallyhall.operators.ranking import latest_per_key
 from tallyhall.operators.sessions import sessions
-from tallyhall.operators.skew import hot_key_filter, per_key
-from tests.support import frame, physical_plan, rows_of, sort_rows
+from tallyhall.operators.skew import HotKeys
+from tests.support import frame, rows_of, sort_rows
 
 STEPS = "key string, no bigint, value bigint"
 
@@ -32,21 +33,29 @@ def by_key(rows):
     return [list(group) for _, group in itertools.groupby(rows, lambda row: row[0])]
 
 
-def test_only_keys_above_a_partitions_share_are_hot(spark, as_if_large, steps):
-    rows = shuffled(spark, steps)
-    is_hot = hot_key_filter(rows, "key")
-    assert rows_of(rows.where(is_hot).select("key").distinct()) == [("hot",), (None,)]
-    assert hot_key_filter(rows.where(~is_hot), "key") is None
+def test_only_keys_above_a_partitions_share_are_hot(spark):
+    rows = spark.range(200_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert set(HotKeys.find(rows, "key").values) == {-1, None}
+    assert HotKeys.find(rows.where("key > 0"), "key").values == []
 
 
-def test_per_key_shuffles_ordinary_keys_once_and_loses_no_key(spark, as_if_large, steps):
+@pytest.mark.parametrize("hot", [[], ["hot"], [None], ["hot", None, "k1", "absent"]])
+def test_no_choice_of_hot_keys_changes_a_result(spark, steps, hot):
     def distinct_values(rows):
         return rows.select("key", "value").distinct().groupBy("key").count()
 
-    rows = frame(spark, STEPS, steps)
-    assert rows_of(per_key(rows, "key", distinct_values)) == rows_of(distinct_values(rows))
-    ordinary = per_key(rows.where("key != 'hot'"), "key", distinct_values)
-    assert physical_plan(ordinary).count("Exchange") == 1
+    keys, rows = HotKeys("key", hot), frame(spark, STEPS, steps)
+    counts = distinct_values(rows)
+    assert rows_of(keys.reduce(rows, distinct_values)) == rows_of(counts)
+    joined = keys.join(rows, counts, ["key"], "left")
+    assert rows_of(joined) == rows_of(rows.join(counts, "key", "left"))
+    latest = [
+        row
+        for group in by_key(row for row in steps if None not in row)
+        for row in group
+        if row[2] == max(value for *_, value in group)
+    ]
+    assert rows_of(latest_per_key(rows, keys, "value")) == latest
 
 
 def test_number_rows_continues_a_sequence_without_gaps(spark, as_if_large, steps):

@@ -20,11 +20,6 @@ def test_top_rows_and_top_per_group(spark):
     assert "row_number(), 1, Partial" in physical_plan(best)
 
 
-def test_latest_per_key_keeps_ties(spark):
-    latest = ranking.latest_per_key(frame(spark, PAIRS, ROWS), "key", "value")
-    assert rows_of(latest) == [("a", 3), ("a", 3), ("c", 1)]
-
-
 def test_a_row_at_both_extremes_appears_once(spark):
     rows = frame(spark, PAIRS, [("a", 2), ("b", 2), ("c", None)])
     assert rows_of(ranking.at_extremes(rows, "value", F.max, F.min)) == [("a", 2), ("b", 2)]

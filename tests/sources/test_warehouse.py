@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhall.sources.scratch import materialize, shared_folder
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.warehouse import Warehouse, compact_tables
 from tests.support import frame, rows_of, write_tables
 
 PAIRS = "key string, value int"
@@ -61,6 +61,23 @@ def test_only_the_written_partitions_are_replaced(spark, warehouse):
     assert rows_of(warehouse.read("table")) == [("a/b", 1), ("b", 4), ("c", 5), (None, 3)]
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
+    for value in range(3):
+        with warehouse.change() as change:
+            change.append("table", frame(spark, PAIRS, [("a", value), ("b", value)]), ["key"])
+    before = warehouse.read("table")
+    after = compact_tables(spark, warehouse.location, ["table"]).read("table")
+    assert rows_of(after) == rows_of(before)
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (6, 2)
+    unused = [Path(path).name for path in warehouse.snapshot().unused_paths()]
+    assert len(unused) == 6 and not any(name in after.inputFiles()[0] for name in unused)
+
+
+def test_a_folder_name_that_is_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "out[1]"))
+
+
 def test_the_second_of_two_concurrent_jobs_fails(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.change() as slow:
         slow.replace("table", frame(spark, PAIRS, [("slow", 1)]))

@@ -3,7 +3,6 @@
 import pytest
 
 from tallyhall import cli
-from tallyhall.sources.warehouse import Warehouse
 from tests.support import rows_of
 
 
@@ -14,18 +13,23 @@ def test_a_query_is_shown_with_its_options_and_a_condition(spark, small_dir, cap
     assert [line[:8] for line in lines if "|2021|" in line] == ["|3|2021|"]
 
 
-def test_a_query_is_stored(spark, small_dir, tmp_path):
-    options = ["--input-dir", small_dir, "--order-id", "7", "--output-dir", str(tmp_path)]
+def test_a_query_is_saved(spark, small_dir, tmp_path):
+    options = ["--input-dir", small_dir, "--order-id", "7", "--save-to", str(tmp_path / "result")]
     cli.main(["query", "delivery_order_time", *options])
-    stored = Warehouse(spark, str(tmp_path)).read("delivery_order_time")
-    assert rows_of(stored.select("order_id")) == [(7,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")).select("order_id")) == [(7,)]
 
 
-def test_a_job_lists_what_it_published(spark, small_dir, tmp_path, capsys):
+def test_sql_sees_the_input_and_what_a_job_published(spark, small_dir, tmp_path, capsys):
     options = ["--input-dir", small_dir, "--output-dir", str(tmp_path), "--today", "2021-01-05"]
     cli.main(["run", "refresh-age-report", *options])
     assert "delivery_reports.age_preferences_by_day" in capsys.readouterr().out
 
+    statement = """SELECT max(refreshed_on) FROM delivery_reports_age_preferences_by_day
+        WHERE order_day IN (SELECT date(order_dt) FROM delivery_orders)"""
+    folders = ["--input-dir", small_dir, "--warehouse-dir", str(tmp_path)]
+    cli.main(["sql", "--statement", statement, *folders])
+    assert "2021-01-05" in capsys.readouterr().out
+
 
 @pytest.mark.parametrize("arguments", [[], ["query", "nothing"], ["run", "payroll-month-end"]])
 def test_bad_commands_are_refused_before_spark_starts(arguments, capsys):

@@ -37,6 +37,16 @@ PRUNED_COLUMNS = [
     ("car_brand_year_avg_price", "person_name"),
 ]
 
+# A query on a large table, and the shuffles that it takes when no key is hot.
+SHUFFLES = [
+    ("delivery_visitor_timeline", 1),
+    ("visitor_sessions", 1),
+    ("car_client_purchases", 1),
+    ("cafe_menu_entries", 1),
+    ("delivery_order_status", 2),
+    ("dish_price_overlaps", 0),
+]
+
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
@@ -52,3 +62,9 @@ def test_filters_reach_the_scan(spark, small_dir, name, condition, pushed):
 def test_unused_columns_are_not_read(spark, small_dir, name, column):
     schemas = re.findall("ReadSchema: .*", physical_plan(QUERIES[name](spark, small_dir)))
     assert schemas and not any(column in schema for schema in schemas)
+
+
+@pytest.mark.parametrize(("name", "shuffles"), SHUFFLES)
+def test_number_of_shuffles_without_broadcasts(spark, small_dir, configure, name, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert physical_plan(QUERIES[name](spark, small_dir)).count("Exchange ") == shuffles
