@@ -54,4 +54,7 @@ def number(value: Column, data_type: str) -> Column:
 
     A decimal type takes the nearest value. An integer type takes only whole-number literals.
     """
-    return F.when(value.endswith("|"), F.substring_index(value, "|", 1)).try_cast(data_type)
+    digits = F.when(value.endswith("|"), F.substring_index(value, "|", 1))
+    # Spark would spell out every zero of a number such as 1e-999999999 to make it a decimal.
+    vanishes = digits.rlike("[eE]") & (digits.cast("double") == 0)
+    return F.when(vanishes, "0.0").otherwise(digits).try_cast(data_type)

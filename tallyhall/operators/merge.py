@@ -22,13 +22,16 @@ def conform(
     rows: DataFrame, schema: StructType, defaults: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Rows in a table's columns and types. A column that they lack takes its default, or null."""
-    given = set(rows.columns)
-    if unknown := given - set(schema.names):
+    given = {field.name: field.dataType for field in rows.schema}
+    if unknown := given.keys() - schema.names:
         raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
-    values = {**(defaults or {}), **{name: F.col(name) for name in given}}
-    return rows.select(
-        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields)
-    )
+
+    def value_of(name: str) -> Column:
+        return F.col(name) if name in given else (defaults or {}).get(name, F.lit(None))
+
+    differing = (field for field in schema if given.get(field.name) != field.dataType)
+    adapted = {field.name: value_of(field.name).cast(field.dataType) for field in differing}
+    return rows.withColumns(adapted).select(*schema.names)
 
 
 def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -55,11 +58,11 @@ def rows_to_insert(
 ) -> DataFrame:
     """The rows that an insert keeps when it skips conflicts on a unique key.
 
-    These are the first row of each key that isn't stored yet, and every row with a null in its
-    key, because such a key conflicts with nothing.
+    These are the first row of each key that isn't stored yet, and every distinct row with a null
+    in its key, because such a key conflicts with nothing.
     """
-    first = first_per_group(rows.where(~any_null(*keys)), keys, order)
-    return rows.where(any_null(*keys)).unionByName(not_stored(first, stored, keys))
+    apart = rows.withColumn("_apart", F.when(any_null(*keys), F.struct(*rows.columns)))
+    return not_stored(first_per_group(apart, [*keys, "_apart"], order).drop("_apart"), stored, keys)
 
 
 def update_where(rows: DataFrame, condition: Column, **assignments: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.merge import not_stored, same_partitions
+from tallyhall.operators.skew import HotKeys
 from tallyhall.settings import shuffle_partitions
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -54,14 +55,14 @@ def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:
 def write_by_visitor(change: Change, logs: DataFrame) -> None:
     """Store all actions in folders by visitor hash, and sorted by visitor within those.
 
-    A lookup opens one folder and skips most of it by Parquet statistics. Files are cut by range
-    of visitor and time, so a hot visitor spreads over as many tasks as it needs.
+    A lookup opens one folder and skips most of it by Parquet statistics.
     """
-    buckets = min(shuffle_partitions(change.spark), _MAX_VISITOR_BUCKETS)
-    order = ["bucket", "visitor_uuid", "event_dt", "log_id"]
-    rows = logs.distinct().withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
-    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    change.replace(BY_VISITOR, laid_out, ["bucket"])
+    # A divisor of the number of tasks, so that each task's visitors all belong in one folder.
+    tasks = shuffle_partitions(change.spark)
+    buckets = max(n for n in range(1, _MAX_VISITOR_BUCKETS + 1) if tasks % n == 0)
+    rows = HotKeys.find(logs, "visitor_uuid").reduce(logs, lambda part: part.distinct())
+    rows = rows.withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
+    change.replace(BY_VISITOR, rows.sortWithinPartitions("bucket", "visitor_uuid"), ["bucket"])
     change.marks[_VISITOR_BUCKETS] = buckets
 
 
@@ -86,4 +87,4 @@ def daily_sketches(logs: DataFrame) -> DataFrame:
 
 
 def _bucket(visitor: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(visitor), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash(visitor), F.lit(buckets))

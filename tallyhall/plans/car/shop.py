@@ -20,7 +20,7 @@ from tallyhall.plans.car.sales import first_sale_value, once_per_sale, rejected_
 from tallyhall.session import in_parallel
 from tallyhall.sources.csv_files import read_csv
 from tallyhall.sources.tables import SCHEMAS
-from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
+from tallyhall.sources.warehouse import Snapshot, Warehouse
 
 STAGED = "car_staging.sales"
 REJECTED = "car_staging.rejected"
@@ -56,13 +56,14 @@ def load_shop(spark: SparkSession, csv_path: str, output_dir: str) -> Warehouse:
     with warehouse.change() as change:
         change.drop_namespace("car_staging")
         change.drop_namespace("car_shop")
-        raw = _stage(change, csv_path)
+        change.replace(STAGED, read_csv(spark, csv_path, SCHEMAS["car_raw"]))
+        raw = change.read(STAGED)
         lines = sale_lines(raw)
         others = {name: build(lines) for name, build in _LOOKUPS.items()}
 
         def write_clients_and_sales() -> None:
-            clients = change.replace(CLIENTS, new_clients(lines, None, load_no=1))
-            change.replace(SALES, sales(lines, clients))
+            change.replace(CLIENTS, new_clients(lines, None, load_no=1))
+            change.replace(SALES, sales(lines, change.read(CLIENTS)))
 
         in_parallel(
             spark,
@@ -76,8 +77,7 @@ def load_shop(spark: SparkSession, csv_path: str, output_dir: str) -> Warehouse:
 def stage_export(spark: SparkSession, csv_path: str, output_dir: str) -> Warehouse:
     """Replace the staging table by a CSV export. One line that doesn't fit stages nothing."""
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.change() as change:
-        _stage(change, csv_path)
+    warehouse.replace(STAGED, read_csv(spark, csv_path, SCHEMAS["car_raw"]))
     return warehouse
 
 
@@ -148,7 +148,7 @@ def new_clients(lines: DataFrame, stored: DataFrame | None, load_no: int) -> Dat
     A buyer without a name or a phone can't be recognised, so each such sale adds a client.
     """
     buyers = lines.select("person_name", "phone", F.col("id").alias("first_sale_id"))
-    added = rows_to_insert(buyers, stored, ["person_name", "phone"], ["first_sale_id"]).distinct()
+    added = rows_to_insert(buyers, stored, ["person_name", "phone"], ["first_sale_id"])
     added = not_stored(added, stored, ["first_sale_id"])
     numbered = number_rows(added, ["first_sale_id"], "client_id", greatest_id(stored, "client_id"))
     return numbered.select("client_id", *buyers.columns, F.lit(load_no).alias("load_no"))
@@ -167,8 +167,4 @@ def sales(lines: DataFrame, clients: DataFrame) -> DataFrame:
     return facts.join(clients.select(*buyer, "client_id"), buyer, "left").drop(*buyer)
 
 
-def _stage(change: Change, csv_path: str) -> DataFrame:
-    return change.replace(STAGED, read_csv(change.spark, csv_path, SCHEMAS["car_raw"]))
-
-
 _LOOKUPS = {COUNTRIES: countries, COLORS: colors, BRANDS: brands, MODELS: models}

@@ -22,6 +22,10 @@ _SMOOTHING_ORDERS = 20
 
 _HOURS_PER_PART_OF_DAY = 6
 
+# Size classes are narrow, and each also learns from the orders of the classes near it.
+_SIZE_CLASSES_PER_DOUBLING = 4
+_NEAR_SIZE_CLASSES = 3
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -44,18 +48,25 @@ class Scorecard:
 def fit_scorecard(orders: DataFrame) -> Scorecard:
     """Learn a scorecard from orders that have an `is_unpaid` column."""
     traits = _traits()
-    counts = (
-        orders.select("is_unpaid", *(value.alias(trait) for trait, value in traits.items()))
-        .unpivot("is_unpaid", list(traits), "trait", "value")
-        .groupBy("trait", "value")
-        .agg(F.count("*").alias("orders"), F.count_if("is_unpaid").alias("unpaid"))
+    counts = orders.groupBy(*(value.alias(trait) for trait, value in traits.items())).agg(
+        F.count_if("is_unpaid").alias("unpaid"), F.count("*").alias("orders")
     )
     counts = materialize(counts, "scorecard")
-    unpaid, total = counts.agg(F.sum("unpaid"), F.sum("orders")).fillna(0).first()
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("unpaid", "orders")]
+    unpaid, total = counts.agg(*sums).first()
     base_rate = (unpaid + 1) / (total + 2)
+
+    size = F.when(F.col("trait") == "size_class", F.col("value").try_cast("int"))
+    near = F.sequence(size - _NEAR_SIZE_CLASSES, size + _NEAR_SIZE_CLASSES).cast("array<string>")
     rate = (F.col("unpaid") + base_rate * _SMOOTHING_ORDERS) / (F.col("orders") + _SMOOTHING_ORDERS)
-    weight = _log_odds(rate) - _log_odds(F.lit(base_rate))
-    return Scorecard(base_rate, counts.select("trait", "value", weight.alias("weight")))
+    weights = (
+        counts.unpivot(["unpaid", "orders"], list(traits), "trait", "value")
+        .withColumn("value", F.explode(F.coalesce(near, F.array("value"))))
+        .groupBy("trait", "value")
+        .agg(*sums)
+        .select("trait", "value", (_log_odds(rate) - _log_odds(F.lit(base_rate))).alias("weight"))
+    )
+    return Scorecard(base_rate, weights)
 
 
 def score_orders_from(orders: DataFrame, statuses: DataFrame, first_day: date) -> DataFrame:
@@ -66,8 +77,9 @@ def score_orders_from(orders: DataFrame, statuses: DataFrame, first_day: date) -
 
 
 def _traits() -> dict[str, Column]:
+    cost = F.coalesce("final_cost", "total_cost")
     values = {
-        "size_class": F.floor(F.log2(F.coalesce("final_cost", "total_cost") + 1)),
+        "size_class": F.floor(F.log2(cost + 1) * _SIZE_CLASSES_PER_DOUBLING),
         "part_of_day": F.floor(F.hour("order_dt") / _HOURS_PER_PART_OF_DAY),
         "device": F.col("device_type"),
     }

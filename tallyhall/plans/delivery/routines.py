@@ -86,7 +86,7 @@ def add_merged_payments(change: Change, journal: DataFrame) -> None:
     no_id = F.lit(None).cast("bigint")
     calls = calls.withColumns({"outcome": _merged_outcome(), "payment_id": no_id})
     sold, receipts = _number_sales(calls, change.read_if_present(MERGED_SALES))
-    receipts = change.append(receipts_of("add_payment"), receipts)
+    receipts = change.record(receipts_of("add_payment"), receipts)
     change.append_all(
         {
             STATUSES: paid_statuses(receipts.where("outcome != 'amount_too_large'")),

@@ -36,7 +36,7 @@ def log_work(change: Change, journal: DataFrame, closures: DataFrame | None = No
     """Append the acceptable timesheet entries as unpaid logs, and return the new receipts."""
     calls = pending_calls(change, journal, "log_work")
     assessed = timesheets.assess_entries(calls, change.read(PROJECTS), closures)
-    receipts = change.append(receipts_of("log_work"), assessed)
+    receipts = change.record(receipts_of("log_work"), assessed)
     logged = receipts.where("outcome = 'logged'").select(*ARGUMENTS["log_work"], "required_review")
     in_parallel(
         change.spark,
@@ -53,12 +53,12 @@ def close_projects(change: Change, journal: DataFrame, *, with_entries: bool = F
     """
     projects = change.read(PROJECTS)
     assessed = timesheets.assess_closures(pending_calls(change, journal, "close_project"), projects)
-    closures = change.append(receipts_of("close_project"), assessed)
+    closures = change.record(receipts_of("close_project"), assessed)
     if with_entries:
         log_work(change, journal, closures)
 
     def pay_bonuses() -> None:
-        paid = change.append(BONUSES, timesheets.bonuses(closures, change.read(WORK_LOGS)))
+        paid = change.record(BONUSES, timesheets.bonuses(closures, change.read(WORK_LOGS)))
         _append_logs(change, paid.drop("call_id").withColumnRenamed("bonus_hours", "work_hours"))
 
     in_parallel(
@@ -150,7 +150,7 @@ def _take(
     reasons: Sequence[str] = (),
 ) -> DataFrame:
     """Assess a routine's pending calls, record them and return their receipts."""
-    receipts = change.append(receipts_of(routine), assess(pending_calls(change, journal, routine)))
+    receipts = change.record(receipts_of(routine), assess(pending_calls(change, journal, routine)))
     if reasons:
         _reject(change, receipts, routine, reasons)
     return receipts

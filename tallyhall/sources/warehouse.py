@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,9 @@ class _Table:
     # The input table that the folders add to. Appending therefore never copies stored rows.
     base: str | None = None
 
+    def with_folders(self, *folders: str) -> _Table:
+        return _Table(self.schema, self.partition_by, list(folders), self.base)
+
 
 class Snapshot:
     """The tables and progress marks of a warehouse as last published."""
@@ -107,10 +110,9 @@ class Snapshot:
 class Change(Snapshot):
     """Writes that only their own job can read until they are published."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make `rows` the whole table."""
         self._tables[name] = self._write(name, rows, partition_by)
-        return self.read(name)
 
     def append(
         self,
@@ -118,18 +120,24 @@ class Change(Snapshot):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         defaults: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return just those rows as stored.
+    ) -> None:
+        """Add rows to a table, creating it if need be.
 
         An existing table keeps its layout and its columns: see `conform`.
         """
-        table = self._find(name)
-        if table is None:
-            return self.replace(name, rows, partition_by)
+        table = self._find(name) or _Table(rows.schema.jsonValue(), list(partition_by))
         rows = conform(rows, StructType.fromJson(table.schema), defaults)
         added = self._write(name, rows, table.partition_by)
-        self._tables[name] = replace(table, folders=[*table.folders, *added.folders])
-        return self._scan(name, added)
+        self._tables[name] = table.with_folders(*table.folders, *added.folders)
+
+    def record(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append to an unpartitioned table, and return just the new rows as stored.
+
+        Other tables can then be derived from those rows without computing them again.
+        """
+        self.append(name, rows)
+        table = self._tables[name]
+        return self._scan(name, _Table(table.schema, folders=table.folders[-1:]))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in `rows` and keep all others as they are."""
@@ -137,7 +145,7 @@ class Change(Snapshot):
         renewed = {_partition(folder) for folder in written.folders}
         stored = self._tables[name].folders if name in self._tables else []
         kept = [folder for folder in stored if _partition(folder) not in renewed]
-        self._tables[name] = replace(written, folders=[*kept, *written.folders])
+        self._tables[name] = written.with_folders(*kept, *written.folders)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at once."""
@@ -198,7 +206,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows` as the whole of one table, and return them as stored."""
         with self.change() as change:
-            return change.replace(name, rows, partition_by)
+            change.replace(name, rows, partition_by)
+        return change.read(name)
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -66,7 +66,7 @@ def record_payments(change: Change, journal: DataFrame) -> None:
     calls = with_buyers(pending_calls(change, journal, "add_payment"), change.read(ORDERS))
     no_id = F.lit(None).cast("bigint")
     receipts = calls.withColumns({"payment_id": no_id, "sale_id": no_id})
-    receipts = change.append(receipts_of("add_payment"), receipts)
+    receipts = change.record(receipts_of("add_payment"), receipts)
     sales = receipts.where("outcome = 'sold'").selectExpr(
         "call_id", "order_id", "called_at AS sale_dt", "user_id", "payment_sum AS amount"
     )
@@ -75,7 +75,8 @@ def record_payments(change: Change, journal: DataFrame) -> None:
 
 def sales_per_user(tables: Snapshot) -> DataFrame:
     """The number, the total and the latest time of each user's sales from `record_payments`."""
-    return tables.read(STREAMED_SALES).groupBy("user_id").agg(
+    sales = tables.read(STREAMED_SALES)
+    return sales.groupBy("user_id").agg(
         F.count("*").alias("sale_count"),
         money_total("amount").alias("amount_total"),
         F.max("sale_dt").alias("last_sale_dt"),
@@ -84,8 +85,8 @@ def sales_per_user(tables: Snapshot) -> DataFrame:
 
 def record_work(change: Change, journal: DataFrame) -> None:
     """Log or reject new timesheet entries, and add them to their projects' counts."""
-    is_logged = F.col("outcome") == "logged"
-    added = routines.log_work(change, journal).groupBy("project_id").agg(
+    receipts, is_logged = routines.log_work(change, journal), F.col("outcome") == "logged"
+    added = receipts.groupBy("project_id").agg(
         F.count_if(is_logged).alias("logged"),
         F.count_if("required_review").alias("flagged"),
         F.count_if(~is_logged).alias("rejected"),

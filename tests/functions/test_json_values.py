@@ -43,7 +43,7 @@ def test_members_agree_with_a_json_parser(spark, objects, ascii_only):
 
 
 def test_numbers_keep_every_digit_and_must_fit(spark):
-    documents = ["12.345", "-1.5e2", "9999999999999999.99", "1e16", "1e400", "1e-400"]
+    documents = ["12.345", "-1.5e2", "9999999999999999.99", "1e16", "1e400", "1e-999999999"]
     documents += ['"5"', "true"]
     found = evaluate(spark, lambda d: number(parse(d), "decimal(18,2)"), "string", documents)
     assert found[:3] == [Decimal("12.35"), -150, Decimal("9999999999999999.99")]

@@ -26,9 +26,10 @@ def test_a_row_at_both_extremes_appears_once(spark):
 
 
 def test_an_insert_skips_conflicts_but_never_null_keys(spark):
-    rows, stored = frame(spark, PAIRS, ROWS), frame(spark, PAIRS, [("c", 9), (None, 9)])
+    rows = frame(spark, PAIRS, [*ROWS, (None, 5)])
+    stored = frame(spark, PAIRS, [("c", 9), (None, 9)])
     kept = merge.rows_to_insert(rows, stored, ["key"], ["value"])
-    assert rows_of(kept) == [("a", 1), ("b", None), (None, 2), (None, 2)]
+    assert rows_of(kept) == [("a", 1), ("b", None), (None, 2), (None, 5)]
 
 
 def test_an_update_sees_old_values_and_skips_unknown_conditions(spark):

@@ -35,7 +35,7 @@ def test_tables_appear_together_or_not_at_all(spark, warehouse):
 
 def test_appending_continues_an_input_table_without_copying_it(spark, warehouse, tmp_path):
     with warehouse.change() as change:
-        added = change.append("employees", frame(spark, "employee_id string", [("e2",)]))
+        added = change.record("employees", frame(spark, "employee_id string", [("e2",)]))
     assert rows_of(added) == [("e2", None, None)]
     reopened = Warehouse(spark, warehouse.location).read("employees")
     assert rows_of(reopened) == [("e1", "Ann", 700), ("e2", None, None)]
