@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but the geodesic distance are built from Spark's own functions."""

@@ -83,8 +83,9 @@ def _distances(lon1: pa.Array, lat1: pa.Array, lon2: pa.Array, lat2: pa.Array) -
     Its usual fixed-point iteration fails near antipodes, so far-apart meridians are bisected.
     """
     apart = np.abs(np.asarray(lon1) - np.asarray(lon2))
-    turn = np.radians(np.minimum(apart, 360 - apart))
     latitudes = np.sort([np.asarray(lat1), np.asarray(lat2)], axis=0)
+    off_the_poles = np.abs(latitudes).max(axis=0) < 90
+    turn = np.radians(np.minimum(apart, 360 - apart)) * off_the_poles
     reduced = np.arctan(np.tan(np.radians(latitudes)) * (1 - FLATTENING))
     ends = np.concatenate([np.sin(reduced), np.cos(reduced)])
 

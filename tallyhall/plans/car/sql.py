@@ -85,7 +85,7 @@ FROM sales WHERE person_name IS NOT NULL AND phone IS NOT NULL GROUP BY 1
 
 ORIGIN_PRICE_RANGE = f"""{_SALES}
 SELECT country AS brand_origin, max(list_price) AS price_max, min(list_price) AS price_min
-FROM (SELECT country, cents * 100 / nullif(100 - discount, 0)::DOUBLE AS list_price FROM resolved)
+FROM (SELECT country, cents::DOUBLE * 100 / nullif(100 - discount, 0) AS list_price FROM resolved)
 GROUP BY 1
 """
 

@@ -110,9 +110,10 @@ def above_average_dishes(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     totals = lines.groupBy("item").agg(F.sum("quantity").alias("total"))
     # A whole number is above the exact mean just if it is above that mean's floor.
     mean_floor = totals.agg(F.expr("(sum(total) - pmod(sum(total), count(*))) div count(*)"))
+    # A plain `=` would push a null filter into one use of `totals`, and the orders be read twice.
     return (
         totals.where(F.col("total") > mean_floor.scalar())
-        .join(dishes.withColumnRenamed("object_id", "item"), "item")
+        .join(dishes, F.expr("item <=> object_id"))
         .groupBy("dish_name")
         .agg(F.sum("total").alias("orders_quantity"))
         .orderBy(F.desc("orders_quantity"), F.asc_nulls_last("dish_name"))

@@ -33,7 +33,7 @@ _IN_CALL_ORDER = "OVER (ORDER BY called_at, call_id)"
 def _preferences(on: str, columns: str = "") -> str:
     age = f"(strftime({on}, '%Y%m%d')::INTEGER - strftime(born, '%Y%m%d')::INTEGER) // 10000"
     shares = ", ".join(
-        f"100 * sum(quantity * d.{flag}) / nullif(sum(quantity), 0) AS {flag}"
+        f"100 * sum(quantity::BIGINT * d.{flag}) / nullif(sum(quantity), 0) AS {flag}"
         for flag in ("spicy", "fish", "meat")
     )
     return f"""

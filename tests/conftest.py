@@ -13,7 +13,8 @@ import pytest
 
 from tallyhall.session import build_session
 from tallyhall.sources.files import Folder
-from tests.support import write_damaged_copy
+from tests.awkward_tables import awkward_tables
+from tests.support import write_damaged_copy, write_tables
 
 hypothesis.settings.register_profile(
     "spark",
@@ -63,9 +64,14 @@ def damaged_dir(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "damaged"])
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "damaged", "awkward"])
 def input_dir(request) -> str:
-    """The sample tables, then a copy with nulls, repeats and hot keys, run as if it were large."""
+    """The samples; a copy with nulls and hot keys, run as if it were large; and edge cases."""
     if request.param == "damaged":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

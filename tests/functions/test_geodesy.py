@@ -61,8 +61,8 @@ def test_known_distances(spark):
 
 
 def test_one_point_is_exactly_no_distance_and_null_gives_null(spark):
-    ends = [(37.6, 55.7, 37.6, 55.7), (180, 10, -180, 10), (0, None, 1, 1)]
-    assert evaluate(spark, geodesy.geodesic_distance, FOUR_DOUBLES, ends) == [0, 0, None]
+    ends = [(37.6, 55.7, 37.6, 55.7), (180, 10, -180, 10), (0, 90, 77, 90), (0, None, 1, 1)]
+    assert evaluate(spark, geodesy.geodesic_distance, FOUR_DOUBLES, ends) == [0, 0, 0, None]
 
 
 def test_distance_is_the_length_of_a_straight_walk_in_both_directions(spark, walks):

@@ -50,14 +50,15 @@ def test_result_matches_sql(spark, input_dir, query):
     assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
 
 
-def test_distance_reports_match_all_pairs(spark, sample_dir):
-    places = [row[:4] for row in rows_of(run_sql(sql.RESTAURANTS, sample_dir))]
-    nearest = queries.cafe_nearest_same_type(spark, sample_dir)
+@pytest.mark.parametrize("input_dir", ["sample", "awkward"], indirect=True)
+def test_distance_reports_match_all_pairs(spark, input_dir):
+    places = [row[:4] for row in rows_of(run_sql(sql.RESTAURANTS, input_dir))]
+    nearest = queries.cafe_nearest_same_type(spark, input_dir)
     assert_close(rows_of(nearest), brute_force.nearest(spark, places))
     distance, cafe_type, *names = brute_force.closest_pair(spark, places)
-    pair = queries.cafe_closest_pair(spark, sample_dir)
+    pair = queries.cafe_closest_pair(spark, input_dir)
     assert_close(rows_of(pair), [(*names, cafe_type, distance)])
-    strips = queries.cafe_proximity_clusters(spark, sample_dir)
+    strips = queries.cafe_proximity_clusters(spark, input_dir)
     assert rows_of(strips) == brute_force.strips(spark, places, 100)
 
 
@@ -89,9 +90,8 @@ def test_the_load_sets_reports_aside_and_survives_a_stop(spark, tmp_path, stop_b
 
     with stop_before_publishing():
         chain.load_chain(spark, *folders, [chain.MANAGERS])
-    # Compared as text, because the rejected NaN equals nothing.
-    assert repr(contents(Warehouse(spark, folders[1]))) == repr(tables)
-    assert repr(contents(chain.load_chain(spark, *folders))) == repr(tables)
+    assert contents(Warehouse(spark, folders[1])) == tables
+    assert contents(chain.load_chain(spark, *folders)) == tables
 
 
 def test_unknown_means_rank_first_and_exact_means_decide(spark, tmp_path):

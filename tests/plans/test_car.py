@@ -104,6 +104,7 @@ def test_later_and_repeated_loads_keep_client_ids(spark):
     assert rows_of(clients) == [(1, 7, 1), (2, 8, 1), (3, 2, 2), (4, 3, 2)]
 
 
+@pytest.mark.parametrize("input_dir", ["sample", "damaged"], indirect=True)
 def test_predictions_beat_the_mean_on_held_out_sales(spark, input_dir):
     sales = pricing.price_features(read_table(spark, input_dir, "car_raw"))
     mean = sales.where(sales.sale_date < NEW_YEAR).agg(F.avg("price")).first()[0]

@@ -73,9 +73,15 @@ def test_the_rate_replay_matches_one_call_at_a_time(spark, sample_dir):
     assert rows_of(queries.payroll_rate_replay(spark, sample_dir)) == sorted(expected)
 
 
-def test_the_whole_journal_matches_one_call_at_a_time(spark, damaged_dir, as_if_large, tmp_path):
-    warehouse = runs.replay_journal(spark, damaged_dir, str(tmp_path))
-    assert_same_state(warehouse, brute_force.Payroll(damaged_dir, runs.ROUTINES))
+def test_every_call_gets_the_outcome_that_it_would_get_alone(spark, sample_dir):
+    outcomes = queries.payroll_call_replay(spark, sample_dir).select("call_id", "outcome")
+    assert dict(rows_of(outcomes)) == brute_force.Payroll(sample_dir, runs.ROUTINES).outcomes
+
+
+@pytest.mark.parametrize("input_dir", ["damaged", "awkward"], indirect=True)
+def test_the_whole_journal_matches_one_call_at_a_time(spark, input_dir, tmp_path):
+    warehouse = runs.replay_journal(spark, input_dir, str(tmp_path))
+    assert_same_state(warehouse, brute_force.Payroll(input_dir, runs.ROUTINES))
 
 
 def test_a_growing_journal_is_applied_once_across_a_stop(

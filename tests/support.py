@@ -96,7 +96,9 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     """The rows as tuples, sorted with nulls last unless their order matters."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = list(zip(*(column.to_pylist() for column in table.columns)))
+    # Tuples take one and the same NaN object for equal, though a NaN equals nothing.
+    columns = ([math.nan if v != v else v for v in column.to_pylist()] for column in table.columns)
+    rows = list(zip(*columns))
     return rows if ordered else sort_rows(rows)
 
 
@@ -110,8 +112,8 @@ def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         for a, b in zip(got, wanted, strict=True):
-            are_floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, abs_tol=1e-9) if are_floats else a == b, f"{got} != {wanted}"
+            is_close = type(a) is type(b) is float and math.isclose(a, b, abs_tol=1e-9)
+            assert a is b or a == b or is_close, f"{got} != {wanted}"
 
 
 def assert_matches_sql(
