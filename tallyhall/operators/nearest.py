@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions import geodesy, grid
 from tallyhall.operators.ordering import SLICE, in_slices
-from tallyhall.operators.ranking import top_per_group
+from tallyhall.operators.ranking import first_per_group, top_per_group
 from tallyhall.operators.skew import join_summary
 from tallyhall.sources.scratch import materialize
 
 # Each grid's cells are this many times as wide as those of the next finer one.
 _GRID_RATIO = 4.0
 
+_SITE = ["lon", "lat", "group"]
+
 
 def nearest_neighbours(places: DataFrame, group: str, label: str) -> DataFrame:
     """Add the `nearest_label` and `dist_m` of the closest other place in the same group.
 
     Equal distances go to the smallest label. Both are null for a place alone in its group.
     """
-    sites = _sites(places, group, label)
-    answers = _with_nearest(sites, F.col("reach")).withColumnRenamed("group", group)
-    located = places.withColumn("position", _position())
+    located = _located(places, group)
+    answers = _with_nearest(_sites(located, label))
     is_first = F.col(label) == F.col("first_label")
-    return join_summary(located, answers, [group, "position"], "left").select(
+    return join_summary(located, answers, _SITE, "left").select(
         *places.columns,
         F.when(is_first, F.col("other")).otherwise(F.col("first_label")).alias("nearest_label"),
         "dist_m",
@@ -47,9 +48,9 @@ def closest_pair(places: DataFrame, group: str, label: str) -> DataFrame:
 
     Equal distances go to the smallest group, then labels. No row if there is no such pair.
     """
-    sites = _sites(places, group, label)
-    shortest_reach = sites.agg(F.min("reach")).first()[0] or 1.0
-    pairs = _with_nearest(sites, F.lit(shortest_reach)).select(
+    sites = _sites(_located(places, group), label)
+    shortest_reach = F.lit(sites.agg(F.min("reach")).first()[0]).cast("double")
+    pairs = _with_nearest(sites.withColumn("reach", shortest_reach)).select(
         F.col("group").alias(group),
         F.least("first_label", "other").alias("label_1"),
         F.greatest("first_label", "other").alias("label_2"),
@@ -58,24 +59,22 @@ def closest_pair(places: DataFrame, group: str, label: str) -> DataFrame:
     return pairs.orderBy("dist_m", group, "label_1", "label_2").limit(1)
 
 
-def _position() -> Column:
-    """A place's position, with one spelling for the 180th meridian and for each pole."""
+def _located(places: DataFrame, group: str) -> DataFrame:
+    """Add each place's site, in which the 180th meridian and each pole have one spelling."""
     lon = "CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END"
-    return F.struct(F.expr(lon).alias("lon"), F.col("latitude").alias("lat"))
+    return places.withColumns({"lon": F.expr(lon), "lat": F.col("latitude"), "group": F.col(group)})
 
 
-def _sites(places: DataFrame, group: str, label: str) -> DataFrame:
-    """One row per group and position, with its two smallest labels, its `point` and `reach`."""
-    ids = ["group", "position"]
-    located = places.select(group, _position(), label).toDF(*ids, "label")
+def _sites(located: DataFrame, label: str) -> DataFrame:
+    """One row per site, with its two smallest labels, its earth-centred `point` and `reach`."""
     sites = (
-        top_per_group(located, ids, ["label"], 2)
-        .groupBy(*ids)
+        top_per_group(located.select(*_SITE, label), _SITE, [label], 2)
+        .groupBy(*_SITE)
         .agg(
-            F.min("label").alias("first_label"),
-            F.when(F.count("*") > 1, F.max("label")).alias("second_label"),
+            F.min(label).alias("first_label"),
+            F.when(F.count("*") > 1, F.max(label)).alias("second_label"),
         )
-        .withColumn("point", geodesy.earth_centred(F.col("position.lon"), F.col("position.lat")))
+        .withColumn("point", geodesy.earth_centred(F.col("lon"), F.col("lat")))
     )
     point = F.col("point")
     curve = {
@@ -95,22 +94,17 @@ def _sites(places: DataFrame, group: str, label: str) -> DataFrame:
     return materialize(lined_up.select(*sites.columns, reach), "sites")
 
 
-def _with_nearest(sites: DataFrame, reach: Column) -> DataFrame:
+def _with_nearest(sites: DataFrame) -> DataFrame:
     """For each site's first place, the `other` label and `dist_m` of the nearest within reach."""
-    ids = ["group", "position", "first_label"]
-    distance = geodesy.geodesic_distance(
-        *map(F.col, ["position.lon", "position.lat", "found.position.lon", "found.position.lat"])
-    )
-    best = F.min(F.struct("dist_m", "other"))
-    alone = (
-        _within_reach(sites.where("second_label IS NULL").withColumn("reach", reach), sites)
-        .select(*ids, distance.alias("dist_m"), F.col("found.first_label").alias("other"))
-        .groupBy(*ids)
-        .agg(best.alias("best"))
-        .select(*ids, "best.*")
+    ids = [*_SITE, "first_label"]
+    distance = geodesy.geodesic_distance(*map(F.col, ["lon", "lat", "found.lon", "found.lat"]))
+    candidates = _within_reach(sites.where("second_label IS NULL"), sites).select(
+        *ids, distance.alias("dist_m"), F.col("found.first_label").alias("other")
     )
     shared = sites.where("second_label IS NOT NULL")
-    return alone.unionByName(shared.selectExpr(*ids, "0D AS dist_m", "second_label AS other"))
+    return first_per_group(candidates, _SITE, ["dist_m", "other"]).unionByName(
+        shared.select(*ids, F.lit(0.0).alias("dist_m"), F.col("second_label").alias("other"))
+    )
 
 
 def _within_reach(seekers: DataFrame, sites: DataFrame) -> DataFrame:
@@ -120,13 +114,15 @@ def _within_reach(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     # About two dozen levels lie between a micrometre and the size of the earth.
     levels = [row.level for row in seekers.select("level").distinct().collect()]
     around = grid.cells_between(grid.cell_of(point, side, -reach), grid.cell_of(point, side, reach))
+    # One number sorts much faster than five columns, and a collision only adds a candidate.
+    cell = F.xxhash64("group", "level", *around).alias("cell")
+    searched = seekers.withColumns(around).select(cell, *sites.columns)
     filed = (
         sites.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
         .withColumns(grid.cell_columns(grid.cell_of(point, side)))
-        .withColumn("found", F.struct("position", "point", "first_label"))
-        .select("group", "level", *around, "found")
+        .select(cell, "group", F.struct("lon", "lat", "point", "first_label").alias("found"))
     )
     # Size estimates ignore exploded rows, so neither side may be taken for a small one.
-    pairs = filed.join(seekers.withColumns(around).hint("merge"), ["group", "level", *around])
-    is_near = geodesy.chord(point, F.col("found.point")) <= reach
-    return pairs.where(is_near & (F.col("position") != F.col("found.position")))
+    pairs = filed.join(searched.hint("merge"), ["cell", "group"])
+    others = pairs.where("lon != found.lon OR lat != found.lat")
+    return others.where(geodesy.chord(point, F.col("found.point")) <= reach)
