@@ -1,6 +1,7 @@
 """Reports on checks and managers, from raw cafe reports.
 
 Checks belong to a name, so they are reduced per name before they meet the name's restaurants.
+Windows see at most one row per name and day, so the calendar bounds even the busiest name.
 """
 
 from __future__ import annotations

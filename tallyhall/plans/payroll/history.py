@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import midnight
 from tallyhall.operators.ordering import greatest_id, number_rows, previous_within
 from tallyhall.plans.journal import CALL_ORDER
-from tallyhall.plans.payroll.rates import STEP_ORDER
+from tallyhall.plans.payroll.rates import STEP_ORDER, applied
 
 # The day the company was founded, from which the rates of the first employees count.
 FOUNDED_ON = date(2020, 12, 26)
@@ -41,8 +41,8 @@ def with_old_rate(entries: DataFrame) -> DataFrame:
 
 
 def moves_of_saves(employees: DataFrame, saves: DataFrame) -> DataFrame:
-    """The rate moves that saves alone make. Each overrides the last, so no fold is needed."""
-    entries = with_old_rate(seed_entries(employees).unionByName(save_entries(saves)))
+    """The moves that assessed saves alone make. Each overrides the last, so no fold is needed."""
+    entries = with_old_rate(seed_entries(employees).unionByName(save_entries(applied(saves))))
     return entries.where("call_id IS NOT NULL").selectExpr(
         "employee_id", *CALL_ORDER, "0 AS position", "old_rate", "rate AS new_rate"
     )

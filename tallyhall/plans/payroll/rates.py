@@ -19,6 +19,7 @@ from tallyhall.functions.conditions import first_label
 from tallyhall.operators.folds import OrderedFold
 from tallyhall.operators.merge import union_all, upsert
 from tallyhall.operators.ranking import first_per_group
+from tallyhall.operators.skew import join_summary
 from tallyhall.plans.journal import CALL_ORDER, call_rank
 
 # A percentage change never leaves a rate below this.
@@ -28,7 +29,7 @@ MIN_RATE = 500
 BELOW_MEAN_EXTRA_PCT = 2
 
 CHANGE_REJECTIONS = ("not_a_json_array", "bad_element")
-SAVE_REJECTIONS = ("no_employee_id",)
+SAVE_REJECTIONS = ("no_employee_id", "superseded")
 
 STEP_ORDER = [*CALL_ORDER, "position"]
 
@@ -41,10 +42,17 @@ class Replay:
     moves: DataFrame
 
 
-def assess_saves(calls: DataFrame) -> DataFrame:
-    """Add each save's `outcome`."""
-    outcome = first_label({"no_employee_id": F.isnull("employee_id")}, "applied")
-    return calls.withColumn("outcome", outcome)
+def assess_saves(calls: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    """Add each save's `outcome`, given the `receipts` of earlier runs.
+
+    A save that turns up after a later save of the same employee was applied must not undo it.
+    """
+    marked, refusals = calls, {"no_employee_id": F.isnull("employee_id")}
+    if receipts is not None:
+        last = applied(receipts).groupBy("employee_id").agg(F.max(call_rank()).alias("last_save"))
+        marked = join_summary(calls, last, "employee_id", "left")
+        refusals["superseded"] = call_rank() < F.col("last_save")
+    return marked.select(*calls.columns, first_label(refusals, "applied").alias("outcome"))
 
 
 def assess_indexations(calls: DataFrame) -> DataFrame:
@@ -77,16 +85,22 @@ def assess_rate_changes(calls: DataFrame) -> DataFrame:
     return assessed.withColumn("outcome", first_label(refusals, "applied"))
 
 
+def applied(calls: DataFrame) -> DataFrame:
+    """The assessed calls that weren't rejected."""
+    return calls.where("outcome = 'applied'")
+
+
 def saved_employees(employees: DataFrame, saves: DataFrame) -> DataFrame:
     """The employee table after the assessed saves: an employee's last one wins, nulls included."""
-    last = first_per_group(_applied(saves), ["employee_id"], [F.desc(c) for c in CALL_ORDER])
+    last = first_per_group(applied(saves), ["employee_id"], [F.desc(c) for c in CALL_ORDER])
     return upsert(employees, last.select(*employees.columns), ["employee_id"])
 
 
 def indexed_rate(employees: DataFrame, pct: int | None, *, exact: bool = False) -> Column:
     """The `rate` of each of `employees` after a company-wide raise by `pct` percent.
 
-    `exact` raises the whole rate, to the nearest unit, and not just its whole hundreds.
+    `exact` raises the whole rate, to the nearest unit, and not just its whole hundreds. The mean
+    rate is computed at once, so the expression can be reused without computing it again.
     """
     # A whole number is below the exact mean just if it is below that mean's ceiling.
     total, count = F.sum(F.col("rate").cast("decimal(28,0)")), F.count("rate")
@@ -112,42 +126,32 @@ def replay(
     steps = _steps(changes, saves)
     fold = OrderedFold("employee_id", STEP_ORDER, _advance)
     most_steps = fold.most_steps(steps)
-    rates, folded, moves = employees, [], []
-
-    def apply(due: DataFrame) -> DataFrame:
+    rates, pending, folded, indexation_moves = employees, steps, [], []
+    for indexation in [*_in_order(indexations), None]:
+        is_due = call_rank() < _rank_of(indexation) if indexation else F.lit(True)
         starts = rates.select("employee_id", _state(F.col("rate")).alias("state"))
-        folded.append(fold.run(starts, due, most_steps))
+        folded.append(fold.run(starts, pending.where(is_due), most_steps))
         hired = fold.finals(folded[-1]).where("state IS NOT NULL")
-        return hired.select("employee_id", "state.rate")
-
-    for indexation in _in_order(indexations):
-        call = {
-            "called_at": F.lit(indexation.called_at.isoformat()).cast("timestamp_ntz"),
-            "call_id": F.lit(indexation.call_id).cast("bigint"),
-        }
-        is_earlier = call_rank() < F.struct(*(value.alias(name) for name, value in call.items()))
-        rates, steps = apply(steps.where(is_earlier)), steps.where(~is_earlier)
-        raised = rates.withColumn("new_rate", indexed_rate(rates, indexation.index_pct))
-        raised = raised.withColumnRenamed("rate", "old_rate")
-        moves.append(raised.withColumns(call | {"position": F.lit(0)}))
-        rates = raised.withColumnRenamed("new_rate", "rate")
-    rates = apply(steps)
+        rates, pending = hired.select("employee_id", "state.rate"), steps.where(~is_due)
+        if indexation:
+            indexation_moves.append(_indexation_moves(rates, indexation))
+            rates = indexation_moves[-1].withColumnRenamed("new_rate", "rate")
     trail = fold.trail(union_all(folded)).where("after IS NOT NULL")
     traced = ["employee_id", *STEP_ORDER, "before.rate AS old_rate", "after.rate AS new_rate"]
-    return Replay(rates, union_all([trail.selectExpr(*traced), *moves]))
+    return Replay(rates, union_all([trail.selectExpr(*traced), *indexation_moves]))
 
 
 def _steps(changes: DataFrame, saves: DataFrame | None) -> DataFrame:
     """One row per single step; its `operand` is the percentage, or the rate if it `is_save`."""
     steps = (
-        _applied(changes)
+        applied(changes)
         .select(*CALL_ORDER, F.posexplode("elements").alias("position", "step"))
         .selectExpr(*STEP_ORDER, "step.employee_id", "false AS is_save", "step.pct AS operand")
     )
     if saves is None:
         return steps
     saved = ["0 AS position", "employee_id", "true AS is_save", "rate AS operand"]
-    return steps.unionByName(_applied(saves).selectExpr(*CALL_ORDER, *saved))
+    return steps.unionByName(applied(saves).selectExpr(*CALL_ORDER, *saved))
 
 
 def _in_order(indexations: DataFrame | None) -> list[Row]:
@@ -157,6 +161,23 @@ def _in_order(indexations: DataFrame | None) -> list[Row]:
     return sorted(indexations.select(*CALL_ORDER, "index_pct").collect())
 
 
+def _rank_of(call: Row) -> Column:
+    """The `call_rank` of one call, as a constant."""
+    time = F.lit(call.called_at.isoformat()).cast("timestamp_ntz")
+    return F.struct(time.alias("called_at"), F.lit(call.call_id).cast("bigint").alias("call_id"))
+
+
+def _indexation_moves(rates: DataFrame, indexation: Row) -> DataFrame:
+    rank = _rank_of(indexation)
+    return rates.select(
+        "employee_id",
+        *(rank[name].alias(name) for name in CALL_ORDER),
+        F.lit(0).alias("position"),
+        F.col("rate").alias("old_rate"),
+        indexed_rate(rates, indexation.index_pct).alias("new_rate"),
+    )
+
+
 def _advance(state: Column, step: Column) -> Column:
     """An employee's state after one step. The state is null until the employee is hired."""
     changed = _changed_by(state["rate"], step["operand"])
@@ -171,7 +192,3 @@ def _state(rate: Column) -> Column:
 def _changed_by(rate: Column, pct: Column) -> Column:
     hundred = F.lit(100)
     return F.try_multiply(F.call_function("div", rate, hundred), F.try_add(hundred, pct))
-
-
-def _applied(calls: DataFrame) -> DataFrame:
-    return calls.where("outcome = 'applied'")

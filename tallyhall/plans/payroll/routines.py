@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +135,9 @@ def _store_employees(change: Change, employees: DataFrame, moves: DataFrame | No
 
 
 def _take_saves(change: Change, journal: DataFrame) -> DataFrame:
-    return _take(change, journal, "save_employee", rates.assess_saves, rates.SAVE_REJECTIONS)
+    routine = "save_employee"
+    assess = partial(rates.assess_saves, receipts=change.read_if_present(receipts_of(routine)))
+    return _take(change, journal, routine, assess, rates.SAVE_REJECTIONS)
 
 
 def _take_rate_changes(change: Change, journal: DataFrame) -> DataFrame:

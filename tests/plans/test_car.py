@@ -85,6 +85,19 @@ def test_a_stopped_load_shows_nothing_and_reruns_give_the_same_tables(
     assert contents(shop.load_shop(spark, export, output)) == tables
 
 
+def test_staging_replaces_the_table_unless_a_line_does_not_fit(spark, tmp_path):
+    def stage(name, *ids):
+        lines = ["header,,,,,,,,", *(f"{no},Abc,null,1.5,,Ann,,0,null" for no in ids)]
+        (tmp_path / name).write_text("\n".join(lines))
+        return shop.stage_export(spark, str(tmp_path / name), str(tmp_path / "out"))
+
+    stage("first.csv", 1)
+    warehouse = stage("second.csv", 2)
+    with pytest.raises(Exception, match="CSV column id is no bigint: four"):
+        stage("third.csv", 3, "four")
+    assert rows_of(warehouse.read(shop.STAGED)) == [(2, "Abc", None, 1.5, "", "Ann", "", 0, None)]
+
+
 def test_two_different_sales_with_one_id_fail_the_load(spark, tmp_path):
     write_csv(frame(spark, "car_raw", [sale(1), sale(1, price=5.0)]), str(tmp_path / "export"))
     with pytest.raises(ConstraintViolation, match=r"sales unique \(id\)"):

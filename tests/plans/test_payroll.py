@@ -13,7 +13,15 @@ from tallyhall.plans.payroll.routines import EMPLOYEES, PROJECTS, RATE_HISTORY,
 from tallyhall.sources.tables import table_path
 from tallyhall.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_matches_sql, call, contents, rows_of, sort_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    call,
+    contents,
+    frame,
+    rows_of,
+    sort_rows,
+    write_tables,
+)
 
 RESULTS = {
     queries.payroll_month_end: (sql.MONTH_END_SALARIES, {}),
@@ -137,6 +145,21 @@ def test_an_indexation_favours_rates_strictly_below_the_mean_and_happens_once(sp
     assert [rate for *_, rate in rows_of(warehouse.read(EMPLOYEES))] == [560, 1100, 1540, None]
 
 
+def test_a_save_that_arrives_a_run_late_undoes_nothing(spark, tmp_path):
+    def save(day, key, rate):
+        return call(day, "save_employee", datetime(2023, 10, day), employee_id=key, rate=rate)
+
+    warehouse = Warehouse.temporary(spark, write_tables(tmp_path))
+    on_time, late = [save(9, "a", 900)], [save(5, "a", 500), save(6, "b", 600)]
+    for journal in (on_time, on_time + late):
+        with warehouse.change() as change:
+            routines.save_employees(change, frame(spark, JOURNAL, journal))
+    tables = contents(warehouse)
+    assert tables[EMPLOYEES] == [("a", None, 900), ("b", None, 600)]
+    assert [row[:3] for row in tables[RATE_HISTORY]] == [(1, "a", 9), (2, "b", 6)]
+    assert [(r[0], r[-1]) for r in tables[rejections_of("save_employee")]] == [(5, "superseded")]
+
+
 def test_bonus_hours(spark, tmp_path):
     # The estimate, the hours spent and the workers of a project, and each worker's bonus.
     cases = [(100, 30, 3, 16), (100, 30, 4, 13), (40, 30, 4, 2), (30, 30, 2, 0)]

@@ -13,7 +13,7 @@ from tallyhall.plans.payroll import sql as payroll_sql
 from tallyhall.sources.tables import table_path
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming import jobs, queries, sql
-from tallyhall.streaming.feeds import table_as_feed
+from tallyhall.streaming.feeds import Feed, table_as_feed
 from tests.support import assert_matches_sql, call, frame, rows_of, write_tables
 
 # Each stream's query, how to read its result from a warehouse, and that result in SQL.
@@ -74,6 +74,23 @@ def test_a_stored_table_is_fed_whole_in_several_batches(spark, small_dir):
     assert sum(sizes) == pq.read_metadata(table_path(small_dir, "user_logs")).num_rows
 
 
+def test_a_running_stream_picks_up_new_files(spark, small_dir, tmp_path):
+    rows, sizes = pq.read_table(table_path(small_dir, "user_logs")), []
+    feed, warehouse = Feed("user_logs", str(tmp_path), 10), Warehouse.temporary(spark)
+    stream = feed.start(warehouse, "sizes", lambda _, b: sizes.append(b.count()), "0.1 seconds")
+    try:
+        for count in (3, 5):
+            # Spark passes over hidden files, so it never sees one that is half written.
+            pq.write_table(rows[:count], tmp_path / ".arriving")
+            (tmp_path / ".arriving").rename(tmp_path / f"{count}.parquet")
+            # The first wait may end on a listing that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sizes == [3, 5]
+
+
 def test_a_late_save_can_add_and_withdraw_later_entries(spark, tmp_path):
     def save(month, rate):
         return call(month, "save_employee", datetime(2023, month, 1), employee_id="a", rate=rate)
