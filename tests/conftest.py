@@ -11,10 +11,10 @@ from unittest.mock import patch
 import hypothesis
 import pytest
 
-from tallyhall.session import build_session
+from tallyhall.session import build_session, in_parallel
 from tallyhall.sources.files import Folder
 from tests.awkward_tables import awkward_tables
-from tests.support import write_damaged_copy, write_tables
+from tests.support import assert_matches_sql, write_damaged_copy, write_tables
 
 hypothesis.settings.register_profile(
     "spark",
@@ -25,6 +25,15 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+# Makes small data take the paths of large data: no broadcasts, many slices and tiny batches.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    "spark.tallyhall.hotGroupMinRows": "5",
+    "spark.tallyhall.foldChunkSteps": "16",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -77,6 +86,22 @@ def input_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def compare_with_sql(spark, sample_dir, damaged_dir, awkward_dir):
+    """Compare a query with its SQL on each kind of `input_dir`, in three sessions at once."""
+    sessions = {folder: spark.newSession() for folder in (sample_dir, damaged_dir, awkward_dir)}
+    for name, value in AS_IF_LARGE.items():
+        sessions[damaged_dir].conf.set(name, value)
+
+    def compare(query, statement: str, **options) -> None:
+        def on(folder: str) -> None:
+            assert_matches_sql(query(sessions[folder], folder), statement, folder, **options)
+
+        in_parallel(spark, *(partial(on, folder) for folder in sessions))
+
+    return compare
+
+
 @contextmanager
 def _stopping(*, published: bool):
     publish = Folder.create_text
@@ -122,13 +147,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: no broadcasts, many slices, tiny batches."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-            "spark.tallyhall.hotGroupMinRows": "5",
-            "spark.tallyhall.foldChunkSteps": "16",
-        }
-    )
+    """Apply `AS_IF_LARGE` for one test."""
+    configure(AS_IF_LARGE)

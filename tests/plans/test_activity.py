@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.plans.activity import queries, reports, sql, stores
-from tests.support import assert_matches_sql, contents, rows_of, run_sql
+from tests.support import contents, rows_of, run_sql
 
 RESULTS = {
     queries.user_logs_partition_by_quarter: (sql.QUARTER_SUMMARY, {}),
@@ -25,9 +25,9 @@ def rows_scanned(result):
 
 
 @pytest.mark.parametrize("query", RESULTS)
-def test_result_matches_sql(spark, input_dir, query):
+def test_result_matches_sql(compare_with_sql, query):
     statement, options = RESULTS[query]
-    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+    compare_with_sql(query, statement, **options)
 
 
 def test_visitor_estimates_are_close(spark, input_dir):

@@ -8,15 +8,7 @@ import pytest
 from tallyhall.plans.cafe import chain, queries, reports, sql
 from tallyhall.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import (
-    assert_close,
-    assert_matches_sql,
-    contents,
-    frame,
-    rows_of,
-    run_sql,
-    write_tables,
-)
+from tests.support import assert_close, contents, frame, rows_of, run_sql, write_tables
 
 RESULTS = {
     queries.cafe_chain_load: (sql.RESTAURANT_OVERVIEW, {"keys": ["restaurant_uuid"]}),
@@ -45,9 +37,9 @@ def report(name="A", day=date(2022, 1, 1), check="100", **others):
 
 
 @pytest.mark.parametrize("query", RESULTS)
-def test_result_matches_sql(spark, input_dir, query):
+def test_result_matches_sql(compare_with_sql, query):
     statement, options = RESULTS[query]
-    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+    compare_with_sql(query, statement, **options)
 
 
 @pytest.mark.parametrize("input_dir", ["sample", "awkward"], indirect=True)

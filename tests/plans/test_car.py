@@ -13,7 +13,7 @@ from tallyhall.plans.car.sales import sale_lines
 from tallyhall.sources.csv_files import write_csv
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, contents, frame, rows_of, write_tables
+from tests.support import contents, frame, rows_of, write_tables
 
 RESULTS = {
     queries.car_shop_load: (sql.RESOLVED_SALES, {}),
@@ -39,9 +39,9 @@ def sale(sale_id, auto="Abc Def, red", **others):
 
 
 @pytest.mark.parametrize("query", RESULTS)
-def test_result_matches_sql(spark, input_dir, query):
+def test_result_matches_sql(compare_with_sql, query):
     statement, options = RESULTS[query]
-    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+    compare_with_sql(query, statement, **options)
 
 
 def test_car_names_are_taken_apart(spark):

@@ -57,8 +57,8 @@ def payment(call_id, order_id, amount):
 
 
 @pytest.mark.parametrize("query", RESULTS)
-def test_result_matches_sql(spark, input_dir, query):
-    assert_matches_sql(query(spark, input_dir), RESULTS[query], input_dir, ordered=query in SORTED)
+def test_result_matches_sql(compare_with_sql, query):
+    compare_with_sql(query, RESULTS[query], ordered=query in SORTED)
 
 
 def test_requests_are_applied_once_and_later_ones_continue_the_ids(

@@ -13,15 +13,7 @@ from tallyhall.plans.payroll.routines import EMPLOYEES, PROJECTS, RATE_HISTORY,
 from tallyhall.sources.tables import table_path
 from tallyhall.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import (
-    assert_matches_sql,
-    call,
-    contents,
-    frame,
-    rows_of,
-    sort_rows,
-    write_tables,
-)
+from tests.support import call, contents, frame, rows_of, sort_rows, write_tables
 
 RESULTS = {
     queries.payroll_month_end: (sql.MONTH_END_SALARIES, {}),
@@ -63,9 +55,9 @@ def assert_same_state(warehouse, expected):
 
 
 @pytest.mark.parametrize("query", RESULTS)
-def test_result_matches_sql(spark, input_dir, query):
+def test_result_matches_sql(compare_with_sql, query):
     statement, options = RESULTS[query]
-    assert_matches_sql(query(spark, input_dir), statement, input_dir, **options)
+    compare_with_sql(query, statement, **options)
 
 
 def test_percentage_changes_match_one_call_at_a_time(spark, input_dir):

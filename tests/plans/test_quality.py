@@ -1,12 +1,11 @@
 """The data-quality audits."""
 
 from tallyhall.plans.quality import queries, sql
-from tests.support import assert_matches_sql
 
 
-def test_repeated_keys_match_sql(spark, input_dir):
-    assert_matches_sql(queries.check_unique_keys(spark, input_dir), sql.REPEATED_KEYS, input_dir)
+def test_repeated_keys_match_sql(compare_with_sql):
+    compare_with_sql(queries.check_unique_keys, sql.REPEATED_KEYS)
 
 
-def test_orphan_keys_match_sql(spark, input_dir):
-    assert_matches_sql(queries.check_foreign_keys(spark, input_dir), sql.ORPHAN_KEYS, input_dir)
+def test_orphan_keys_match_sql(compare_with_sql):
+    compare_with_sql(queries.check_foreign_keys, sql.ORPHAN_KEYS)
