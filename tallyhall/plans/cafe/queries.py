@@ -77,6 +77,11 @@ def cafe_manager_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.manager_performance(_raw(spark, input_dir))
 
 
+def cafe_manager_stints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every unbroken run of a manager at a cafe, which shows who left and came back."""
+    return reports.manager_stints(_raw(spark, input_dir))
+
+
 def cafe_menu_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every cafe's current menu as rows of section, dish and price."""
     return menus.menu_entries(_raw(spark, input_dir))

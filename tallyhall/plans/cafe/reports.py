@@ -85,3 +85,26 @@ def manager_performance(raw: DataFrame) -> DataFrame:
         count.alias("check_count"),
         rounded_quotient(total, count).alias("avg_check"),
     )
+
+
+def manager_stints(raw: DataFrame) -> DataFrame:
+    """Each unbroken run of a manager name at a cafe name; `tenures` merges these into one.
+
+    A stint ends when the cafe reports a day under other managers only. Days without a report,
+    or without a named manager, break nothing.
+    """
+    seen = raw.select(*CAFE_DAY, "manager").dropna().distinct()
+    day_no = F.row_number().over(Window.partitionBy("cafe_name").orderBy("report_date"))
+    days = seen.select(*CAFE_DAY).distinct().withColumn("day_no", day_no)
+    own_days = Window.partitionBy("cafe_name", "manager").orderBy("report_date")
+    return (
+        join_summary(seen, days, CAFE_DAY)
+        .withColumn("days_missed", F.col("day_no") - F.row_number().over(own_days))
+        .groupBy("cafe_name", "manager", "days_missed")
+        .agg(
+            F.min("report_date").alias("first_day"),
+            F.max("report_date").alias("last_day"),
+            F.count("*").alias("report_days"),
+        )
+        .drop("days_missed")
+    )

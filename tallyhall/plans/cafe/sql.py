@@ -138,6 +138,21 @@ LEFT JOIN checks c
 GROUP BY 1
 """
 
+MANAGER_STINTS = """
+WITH days AS (
+    SELECT cafe_name, report_date, list(DISTINCT manager) AS team,
+        lag(team) OVER (PARTITION BY cafe_name ORDER BY report_date) AS team_before
+    FROM cafe_raw WHERE cafe_name IS NOT NULL AND report_date IS NOT NULL AND manager IS NOT NULL
+    GROUP BY 1, 2
+), dated AS (
+    SELECT *, max(report_date) FILTER (list_contains(team_before, manager) IS NOT TRUE)
+        OVER (PARTITION BY cafe_name, manager ORDER BY report_date) AS first_day
+    FROM (SELECT *, unnest(team) AS manager FROM days)
+)
+SELECT cafe_name, manager, first_day, max(report_date) AS last_day, count(*) AS report_days
+FROM dated GROUP BY ALL
+"""
+
 MENU_ENTRIES = f"""{_DISHES}
 SELECT cafe_name, section, dish, try_cast(number AS DECIMAL(18, 2)) AS price, note AS price_note
 FROM dishes

@@ -21,6 +21,7 @@ RESULTS = {
     queries.cafe_year_over_year: (sql.YEAR_OVER_YEAR, {}),
     queries.cafe_manager_turnover: (sql.MANAGER_TURNOVER, {}),
     queries.cafe_manager_performance: (sql.MANAGER_PERFORMANCE, {}),
+    queries.cafe_manager_stints: (sql.MANAGER_STINTS, {}),
     queries.cafe_menu_entries: (sql.MENU_ENTRIES, {}),
     queries.cafe_most_pizzas: (sql.MOST_PIZZAS, {}),
     queries.cafe_priciest_pizza: (sql.PRICIEST_PIZZA, {}),
