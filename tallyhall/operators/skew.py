@@ -53,7 +53,7 @@ class HotKeys:
         return self.apply(rows, lambda part: chain(part.repartition(self.key)), chain)
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        """Inner- or left-join a lookup that has a bounded number of rows for each key.
+        """Inner- or left-join a lookup that has at most one row for each key.
 
         The rows of hot keys aren't shuffled at all: their few lookup rows are broadcast. Use this
         where a hot key may consist of copies, which compress too well for adaptive execution to

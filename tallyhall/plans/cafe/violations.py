@@ -61,4 +61,12 @@ def _with_facts(raw: DataFrame, day_facts: DataFrame | None) -> DataFrame:
     names = HotKeys.find(raw, "cafe_name")
     unlisted = entities.name_facts(raw).where("NOT (has_menu AND has_place)")
     marked = names.join(raw, unlisted, ["cafe_name"], "left")
-    return marked if day_facts is None else names.join(marked, day_facts, CAFE_DAY, "left")
+    if day_facts is None:
+        return marked
+    key = "name_and_day"
+    raw, marked, day_facts = (
+        rows.withColumn(key, F.xxhash64(*CAFE_DAY)) for rows in (raw, marked, day_facts)
+    )
+    # A name's day can be hot only if the name is.
+    days = HotKeys.find(raw, key) if names.values else HotKeys(key, [])
+    return days.join(marked, day_facts, [key, *CAFE_DAY], "left")

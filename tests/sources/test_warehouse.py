@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhall.sources.files import Folder
 from tallyhall.sources.scratch import materialize, shared_folder
 from tallyhall.sources.warehouse import Warehouse, compact_tables
 from tests.support import frame, rows_of, write_tables
@@ -93,12 +94,14 @@ def test_a_change_without_writes_publishes_nothing(warehouse):
 
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
+    folder = Folder(spark, shared_folder(spark)).uri.replace("file:", "file://")
     assert files and all(file.startswith(folder) for file in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
