@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,5 +51,15 @@ class Folder:
         self._system.deleteOnExit(path)
         return path.toString()
 
+    @contextmanager
+    def subfolder_for_now(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name, which is removed when the block ends."""
+        path = self._path(f"{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            self._system.delete(path, True)
+
     def _path(self, name: str):
         return self._path_of(f"{self.uri}/{name}")

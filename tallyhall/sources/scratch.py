@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # This process's own subfolder in each shared folder that it has used.
 _own_folders: dict[str, str] = {}
@@ -18,20 +21,40 @@ _own_folders: dict[str, str] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, valid until the application exits."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).create_temporary("tallyhall")
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a Parquet table and return a frame that reads it.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    The shuffle files that led to the table are released as soon as it is written.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+class Scratch:
+    """Intermediate tables that are needed only inside a `with` block, and removed after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> Scratch:
+        own = Folder(self._spark, _own_folder(self._spark))
+        self._folder = self._cleanup.enter_context(own.subfolder_for_now("step"))
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._cleanup.close()
+
+    def path(self, label: str) -> str:
+        """An unused path that every executor can reach."""
+        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """As the function `materialize`, but the frame can be read only inside the block."""
+        return _write_and_read(rows, self.path(label))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +65,32 @@ def shared_folder(spark: SparkSession) -> str:
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).create_temporary("tallyhall")
+    return _own_folders[shared]
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, unless the session says otherwise.
+
+    Left alone, they stay until a garbage collection happens to find them unused.
+    """
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES)
