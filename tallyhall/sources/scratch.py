@@ -7,20 +7,25 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.session import writing_settings
 from tallyhall.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # This process's own subfolder in each shared folder that it has used.
 _own_folders: dict[str, str] = {}
 
+_short_lived: ContextVar[Scratch | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, valid until the application exits."""
+    if scratch := _short_lived.get():
+        return scratch.path(label)
     return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
@@ -57,6 +62,17 @@ class Scratch:
         return _write_and_read(rows, self.path(label))
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make every scratch path that is taken inside the block last only until the block ends."""
+    with Scratch(spark) as scratch:
+        token = _short_lived.set(scratch)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -75,22 +91,6 @@ def _own_folder(spark: SparkSession) -> str:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with writing_settings(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, unless the session says otherwise.
-
-    Left alone, they stay until a garbage collection happens to find them unused.
-    """
-    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_RELEASE_SHUFFLES)
