@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,16 @@ MAX_PERIOD = 100_000
 Source = str | None
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """Whole-number `weights` by source, the rows in a block, and the most blocks in the mix."""
+
+    weights: Mapping[Source, int]
+    block_size: int = 1
+    max_blocks: int | None = None
+    seed: int = 0
+
+
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
     """The slots of one period that each positive weight gets. A tie goes to the earlier weight."""
     period, slots = sum(weights), [[] for _ in weights]
@@ -71,21 +82,25 @@ def even_weights(supply: Mapping[Source, int], share: float) -> dict[Source, int
     return weights
 
 
-def mix_sources(
-    docs: DataFrame, weights: Mapping[Source, int], block_size: int = 1, seed: int = 0
-) -> DataFrame:
-    """All rows and columns, with their place in a mix of the `source` values by `weights`.
+def even_recipe(docs: DataFrame, share: float = 0.8, block_size: int = 4) -> Recipe:
+    """The recipe for a mix of `share` of the corpus, with `even_weights` for its sources."""
+    supply = blocks_per_source(docs, block_size)
+    return Recipe(even_weights(supply, share), block_size, math.ceil(share * sum(supply.values())))
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """All rows and columns, with their place in a mix of the `source` values.
 
     Adds the source's `target_weight`, the row's `block`, that block's `release`, `deadline` and
-    `mix_slot`, the row's `position` in reading order, and `selected`. The mix ends at the first
-    slot whose source has run out. Rows beyond it, and those of sources without a weight, are not
-    selected and have no slot or position.
+    `mix_slot`, the row's `position` in reading order, and `selected`. The mix ends when it is full,
+    or at the first slot whose source has run out. Rows beyond its end, and those of sources without
+    a weight, are not selected and have no slot or position.
 
     Null is a source like any other. Every row counts once, whatever its text, even if it repeats
     another or has no id. Blocks that are due together go in the order of their sources' names.
     Columns with the names above are replaced. An empty table gives no rows.
     """
-    weights = _reduced(weights)
+    weights, block_size = _reduced(recipe.weights), recipe.block_size
     period, supply = sum(weights.values()), blocks_per_source(docs, block_size)
     slots = dict(zip(weights, pfair_period(list(weights.values()))))
 
@@ -94,8 +109,9 @@ def mix_sources(
         return periods * period + slots[source][turn]
 
     end = min(map(slot_of_missing_block, weights), default=0)
+    end = end if recipe.max_blocks is None else min(end, recipe.max_blocks)
     rank, turn = unused_name(docs, "_rank"), unused_name(docs, "_turn")
-    ranked = number_shuffled(docs, F.col("source"), rank, seed)
+    ranked = number_shuffled(docs, F.col("source"), rank, recipe.seed)
     block, weight = f"({rank} div {block_size:d})", f"{turn}.weight"
     turns = _turns(docs, slots)
     weighed = ranked.join(
@@ -123,10 +139,10 @@ def mix_sources(
     return placed.withColumns(added).drop(rank, turn, place)
 
 
-def mixed_documents(docs: DataFrame, weights: Mapping[Source, int], **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows that `mix_sources` selects, in reading order and with their own columns alone."""
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    mixed = mix_sources(wrapped, weights, **options)
+    mixed = mix_sources(wrapped, recipe)
     return mixed.where("selected").orderBy("position").select("row.*")
 
 

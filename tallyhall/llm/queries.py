@@ -18,9 +18,6 @@ from tallyhall.llm.substring_dedup import remove_repeats
 from tallyhall.llm.tables import read_table, text_or_empty
 from tallyhall.sources.scratch import materialize, scratch_path
 
-# A mix takes this share of the corpus, in blocks of this many documents.
-MIX_SHARE, MIX_BLOCK_SIZE = 0.8, 4
-
 SHARD_COUNT = 16
 
 # The page table doesn't say when its pages were fetched.
@@ -54,8 +51,7 @@ def repeated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's place in a mix that weighs sources as evenly as their sizes allow."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "source")
-    weights = mixing.even_weights(mixing.blocks_per_source(docs, MIX_BLOCK_SIZE), MIX_SHARE)
-    return mixing.mix_sources(docs, weights, MIX_BLOCK_SIZE)
+    return mixing.mix_sources(docs, mixing.even_recipe(docs))
 
 
 def archived_captures(spark: SparkSession, input_dir: str) -> DataFrame:
