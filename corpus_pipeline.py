@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.llm import decontamination, mixing, near_dedup, quality_rules, sharding
-from tallyhall.llm.queries import MIX_BLOCK_SIZE, MIX_SHARE, SHARD_COUNT
+from tallyhall.llm.queries import SHARD_COUNT
 from tallyhall.llm.tables import read_table
 from tallyhall.session import build_session
 from tallyhall.sources.scratch import materialize
@@ -37,8 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, null among them, to even weights, and drop each one's surplus."""
-    weights = mixing.even_weights(mixing.blocks_per_source(docs, MIX_BLOCK_SIZE), MIX_SHARE)
-    return mixing.mixed_documents(docs, weights, block_size=MIX_BLOCK_SIZE)
+    return mixing.mixed_documents(docs, mixing.even_recipe(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
