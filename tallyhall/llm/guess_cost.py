@@ -32,6 +32,9 @@ _KEYS = {
     if key != " "
 }
 
+# Signs that stand between or around words, and are tried before other signs.
+_SEPARATORS = "_-. <>"
+
 # Digits and signs that often stand in for letters.
 _LOOKALIKES = str.maketrans("4@3105$7!", "aaeiossti")
 
@@ -94,6 +97,8 @@ def cheapest_split(password: str, ranks: Mapping[str, int]) -> tuple[float, list
 
 def brute_force_cost(character: str) -> float:
     """The cost of trying every character of this one's kind."""
+    if character in _SEPARATORS:
+        return math.log10(len(_SEPARATORS))
     return math.log10(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
