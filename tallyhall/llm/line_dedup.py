@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,32 +46,34 @@ class LineMinHash:
     def buckets(self, lines: DataFrame) -> DataFrame:
         """Each line's `id` and its `buckets`, one for each band.
 
-        A shingle is hashed once. Each coordinate flips another pattern of the hash's leading bits
-        before taking the minimum, and so draws from another part of the line's shingles.
+        A shingle is hashed once. Each coordinate permutes the hashes by multiplying them with its
+        own odd number, modulo 2 ** 32, before taking the minimum.
         """
-        count = self.bands * self.rows
-        flips = [(k << 32) // count - (1 << 31) for k in range(count)]
-        placed = self._encoded(lines).select("*", F.explode(self._starts()).alias("start"))
-        hashed = placed.select("id", F.shiftright(self._shingle(F.col("start")), 32).alias("hash"))
-        least = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in flips]
-        # Neighbouring patterns may pick the same shingle of a short line, so a band takes far ones.
+        factors = random.Random(0).sample(range(1, 1 << 31, 2), self.bands * self.rows)
+        chars = F.col("chars")
+        placed = lines.select("id", _fixed_width("line").alias("chars"))
+        placed = placed.withColumn("start", F.explode(self._starts(chars)))
+        shingle = F.shiftright(self._shingle(chars, F.col("start")), 32)
+        least = [F.expr(f"min((hash * {factor}L) & 4294967295)") for factor in factors]
         bands = [F.xxhash64(F.lit(band), *least[band :: self.bands]) for band in range(self.bands)]
+        hashed = placed.select("id", shingle.alias("hash"))
         return hashed.groupBy("id").agg(F.array(*bands).alias("buckets"))
 
-    def sets(self, lines: DataFrame) -> DataFrame:
-        """Each line's `id` and its distinct `shingles` as 64-bit hashes."""
-        shingles = F.array_distinct(F.transform(self._starts(), self._shingle))
-        return self._encoded(lines).select("id", shingles.alias("shingles"))
+    def shingles(self, line: str) -> Column:
+        """The distinct shingles of a column of lines, as 64-bit hashes."""
 
-    def _encoded(self, lines: DataFrame) -> DataFrame:
-        return lines.select("id", F.encode(F.make_valid_utf8("line"), _ENCODING).alias("chars"))
+        def hashes(chars: Column) -> Column:
+            return F.transform(self._starts(chars), lambda start: self._shingle(chars, start))
 
-    def _starts(self) -> Column:
-        last = F.greatest(F.length("chars") - self.shingle_chars * _CHAR_BYTES, F.lit(0)) + 1
+        # Inside a lambda, a binary column is copied at every use. A lambda's argument is not.
+        return F.array_distinct(F.transform(F.array(_fixed_width(line)), hashes)[0])
+
+    def _starts(self, chars: Column) -> Column:
+        last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES, F.lit(0)) + 1
         return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
-    def _shingle(self, start: Column) -> Column:
-        return F.xxhash64(F.substring("chars", start, self.shingle_chars * _CHAR_BYTES))
+    def _shingle(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
 
 
 def remove_similar_lines(docs: DataFrame, minhash: LineMinHash = LineMinHash()) -> DataFrame:
@@ -105,6 +108,10 @@ def remove_similar_lines(docs: DataFrame, minhash: LineMinHash = LineMinHash())
     return marked.select("doc_id", n_lines, "removed_lines", text.alias("text"))
 
 
+def _fixed_width(line: str) -> Column:
+    return F.encode(F.make_valid_utf8(line), _ENCODING)
+
+
 def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> DataFrame:
     """The union-find forest of the distinct lines' ids."""
     signed = scratch.materialize(minhash.buckets(lines), "line-buckets")
@@ -136,10 +143,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataF
     pairs = pairs.toDF("a", "b").hint("rebalance")
     for side in ("a", "b"):
         pairs = pairs.join(lines.selectExpr(f"id AS {side}", f"line AS line_{side}"), side)
-    for side in ("a", "b"):
-        rest = F.struct(*(name for name in pairs.columns if name != f"line_{side}"))
-        one_side = pairs.select(rest.alias("id"), F.col(f"line_{side}").alias("line"))
-        pairs = minhash.sets(one_side).selectExpr("id.*", f"shingles AS set_{side}")
+    pairs = pairs.withColumns({f"set_{side}": minhash.shingles(f"line_{side}") for side in "ab"})
     sizes = "size(array_intersect(set_a, set_b)) AS common, size(set_a) + size(set_b) AS total"
     # Unlike a plain projection, a generator keeps the filter from working out the sets again.
     measured = pairs.selectExpr("a", "b", f"inline(array(struct({sizes})))")
@@ -154,8 +158,8 @@ def _rare_shingle_matches(lines: DataFrame, minhash: LineMinHash, scratch: Scrat
     of the largest tree are not matched with one another.
     """
     percent = minhash.percent
-    sets = minhash.sets(lines.select(F.struct("id", "tree").alias("id"), "line"))
-    shingles = sets.selectExpr("id.*", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+    sets = lines.select("id", "tree", minhash.shingles("line").alias("set"))
+    shingles = sets.selectExpr("id", "tree", "size(set) AS size", "explode_outer(set) AS shingle")
     counts = shingles.groupBy("shingle").count().where("count > 1")
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
     ranked = join_summary(shingles, counts, "shingle").withColumn("left", left).drop("count")
