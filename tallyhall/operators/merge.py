@@ -13,9 +13,9 @@ from tallyhall.functions.conditions import any_null
 from tallyhall.operators.ranking import Order, first_per_group
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name, and missing ones null if asked."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def conform(
@@ -42,10 +42,20 @@ def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -
     """
     if stored is None:
         return rows
-    matches = stored.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    matches = matching(stored.select(*keys), rows, keys)
     return rows.join(matches, list(keys), "left_anti").select(*rows.columns)
 
 
+def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among `rows`. If those are few, nothing stored is shuffled."""
+    return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(stored.columns)
+
+
+def excluding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that `matching` leaves out."""
+    return stored.join(rows.select(*keys), list(keys), "left_anti").select(stored.columns)
+
+
 def same_partitions(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The stored rows of the partitions in which `rows` fall. Other partitions aren't read."""
     partition = F.struct(*partition_by).cast("string")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -23,21 +23,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhall.operators.merge import conform, union_all
-from tallyhall.session import in_parallel
+from tallyhall.session import in_parallel, writing_settings
 from tallyhall.sources.files import Folder
+from tallyhall.sources.schemas import SCHEMAS, table_path
 from tallyhall.sources.scratch import scratch_path
-from tallyhall.sources.tables import SCHEMAS, table_path
 
 _MANIFESTS = "_manifests/*.json"
 
+# So many writes that have been merged equally often are merged into one.
+WRITES_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class _Table:
     schema: dict
     partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
-    # The input table that the folders add to. Appending therefore never copies stored rows.
-    base: str | None = None
+    # The paths of the input table that the folders add to, so that appending never copies it.
+    base: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, entry: dict) -> _Table:
+        base = entry["base"] or []
+        return cls(**entry | {"base": [base] if isinstance(base, str) else base})
+
+    def only(self, *folders: str) -> _Table:
+        return _Table(self.schema, self.partition_by, list(folders))
 
     def with_folders(self, *folders: str) -> _Table:
         return _Table(self.schema, self.partition_by, list(folders), self.base)
@@ -46,15 +57,14 @@ class _Table:
 class Snapshot:
     """The tables and progress marks of a warehouse as last published."""
 
-    def __init__(self, spark: SparkSession, root: Folder, input_dir: str | None):
+    def __init__(self, spark: SparkSession, root: Folder, input_dir: str | None, version: int):
         self.spark = spark
         self._root = root
-        self._input_dir = input_dir
-        names = root.find(_MANIFESTS)
-        manifest = json.loads(root.read_text(names[-1])) if names else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = version
+        manifest = json.loads(root.read_text(_manifest(version))) if version else {}
+        self.input_dir: str | None = input_dir or manifest.get("input_dir")
         self.marks: dict[str, int | str] = manifest.get("marks", {})
-        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self._tables = {name: _Table.of(entry) for name, entry in manifest.get("tables", {}).items()}
 
     @property
     def names(self) -> list[str]:
@@ -71,11 +81,16 @@ class Snapshot:
     def read_if_present(self, name: str) -> DataFrame | None:
         """A table's rows, or None if there is no such table yet."""
         table = self._find(name)
-        return table and self._scan(name, table)
+        return table and self._scan(table)
+
+    def read_added(self, name: str) -> DataFrame:
+        """The rows of a table that lie in this folder, without those still read from the input."""
+        table = self._find(name)
+        return self._scan(table.only(*table.folders))
 
     def create_views(self) -> None:
         """Offer every table to SQL as a temporary view, with `_` for the dot in its name."""
-        given = Folder(self.spark, self._input_dir).find("*.parquet") if self._input_dir else []
+        given = Folder(self.spark, self.input_dir).find("*.parquet") if self.input_dir else []
         inputs = SCHEMAS.keys() & {name.removesuffix(".parquet") for name in given}
         for name in inputs | self._tables.keys():
             self.read(name).createOrReplaceTempView(name.replace(".", "_"))
@@ -91,17 +106,23 @@ class Snapshot:
         return [f"{self._root.uri}/{name}" for name in folders + manifests]
 
     def _find(self, name: str) -> _Table | None:
-        if name in self._tables or self._input_dir is None or name not in SCHEMAS:
+        if name in self._tables or self.input_dir is None or name not in SCHEMAS:
             return self._tables.get(name)
+        # The input folder may itself be the output folder of another job.
+        origin = Warehouse(self.spark, self.input_dir).snapshot()
+        if self.input_dir != self._root.uri and (table := origin._find(name)):
+            folders = (f"{self.input_dir}/{folder}" for folder in table.folders)
+            return _Table(table.schema, base=[*table.base, *folders])
         schema = StructType.fromDDL(SCHEMAS[name])
-        return _Table(schema.jsonValue(), base=table_path(self._input_dir, name))
+        return _Table(schema.jsonValue(), base=[table_path(self.input_dir, name)])
 
-    def _scan(self, name: str, table: _Table) -> DataFrame:
+    def _scan(self, table: _Table) -> DataFrame:
         schema, parts = StructType.fromJson(table.schema), []
         if table.base:
-            parts.append(self.spark.read.schema(schema).parquet(table.base))
+            parts.append(self.spark.read.schema(schema).parquet(*table.base))
         if table.folders:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self._root.uri}/{name}")
+            home = f"{self._root.uri}/{table.folders[0].split('/')[0]}"
+            reader = self.spark.read.schema(schema).option("basePath", home)
             paths = (f"{self._root.uri}/{folder}" for folder in table.folders)
             parts.append(reader.parquet(*paths).select(*schema.names))
         return union_all(parts) if parts else conform(self.spark.range(0).select(), schema).limit(0)
@@ -130,14 +151,24 @@ class Change(Snapshot):
         added = self._write(name, rows, table.partition_by)
         self._tables[name] = table.with_folders(*table.folders, *added.folders)
 
-    def record(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to an unpartitioned table, and return just the new rows as stored.
+    def record(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append to a table, and return just the new rows as stored.
 
         Other tables can then be derived from those rows without computing them again.
         """
-        self.append(name, rows)
+        earlier = len(self._tables[name].folders) if name in self._tables else 0
+        self.append(name, rows, partition_by)
         table = self._tables[name]
-        return self._scan(name, _Table(table.schema, folders=table.folders[-1:]))
+        return self._scan(table.only(*table.folders[earlier:]))
+
+    def replace_added(self, name: str, rows: DataFrame) -> None:
+        """Replace what `read_added` gives, and go on reading the rest from the input."""
+        self._tables[name] = self._find(name).with_folders()
+        self.append(name, rows)
+
+    def keep_as(self, name: str, copy: str) -> None:
+        """Give the present rows of a table a second, read-only name, without copying them."""
+        self._tables[copy] = self._find(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in `rows` and keep all others as they are."""
@@ -160,15 +191,37 @@ class Change(Snapshot):
         layout = self._tables[name].partition_by
         self.replace(name, self.read(name).hint("rebalance", *layout), layout)
 
+    def merge_recent_writes(
+        self, name: str, shrink: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Merge a table's last writes whenever `WRITES_PER_MERGE` of them are of like size.
+
+        The number of folders, and the number of times that a row is rewritten, then grow only with
+        the logarithm of the number of appends. `shrink` may combine the merged rows.
+        """
+        while True:
+            table = self._tables[name]
+            writes = list(dict.fromkeys(map(_write_of, table.folders)))[-WRITES_PER_MERGE:]
+            if len(writes) < WRITES_PER_MERGE or len(set(map(_merges_of, writes))) > 1:
+                return
+            recent = [folder for folder in table.folders if _write_of(folder) in writes]
+            rows = self._scan(table.only(*recent))
+            rows = (shrink(rows) if shrink else rows).hint("rebalance", *table.partition_by)
+            merged = self._write(name, rows, table.partition_by, _merges_of(writes[0]) + 1)
+            self._tables[name] = table.with_folders(*table.folders[: -len(recent)], *merged.folders)
+
     def drop_namespace(self, namespace: str) -> None:
         """Stop listing every table named `<namespace>.<table>`."""
         for name in self.names:
             if name.startswith(f"{namespace}."):
                 del self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> _Table:
-        folder = f"{name}/write_id=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.uri}/{folder}", partitionBy=list(partition_by) or None)
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], merges: int = 0
+    ) -> _Table:
+        folder = f"{name}/write_id=w{uuid.uuid4().hex}{'m' * merges}"
+        with writing_settings(rows.sparkSession):
+            rows.write.parquet(f"{self._root.uri}/{folder}", partitionBy=list(partition_by) or None)
         folders = self._root.find(folder + "/*=*" * len(partition_by))
         return _Table(rows.schema.jsonValue(), list(partition_by), folders)
 
@@ -184,6 +237,7 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, output_dir)
         self._input_dir = Folder(spark, input_dir).uri if input_dir else None
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession, input_dir: str | None = None) -> Warehouse:
@@ -197,7 +251,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """All tables as of one moment, for reading several of them consistently."""
-        return Snapshot(self.spark, self._root, self._input_dir)
+        return Snapshot(self.spark, self._root, self._input_dir, self._version())
 
     def read(self, name: str) -> DataFrame:
         """The published rows of one table."""
@@ -215,14 +269,25 @@ class Warehouse:
 
         Raises FileExistsError, publishing nothing, if another job has published meanwhile.
         """
-        change = Change(self.spark, self._root, self._input_dir)
+        change = Change(self.spark, self._root, self._input_dir, self._version())
         before = change._content()
         yield change
         if (after := change._content()) != before:
             version = change.version + 1
-            manifest = json.dumps({"version": version, **after})
+            manifest = json.dumps({"version": version, "input_dir": change.input_dir, **after})
             self._root.create_text(_manifest(version), manifest)
 
+    def _version(self) -> int:
+        """The newest version. Manifests are listed once; after that, only newer ones are sought."""
+        version = self._last_seen
+        if not version or not self._root.find(_manifest(version)):
+            names = self._root.find(_MANIFESTS)
+            version = int(names[-1].split("/")[-1].removesuffix(".json")) if names else 0
+        while version and self._root.find(_manifest(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
+
 
 def compact_tables(spark: SparkSession, output_dir: str, tables: Sequence[str]) -> Warehouse:
     """Rewrite tables that many appends have left in small files."""
@@ -242,6 +307,11 @@ def _write_of(folder: str) -> str:
     return "/".join(folder.split("/")[:2])
 
 
+def _merges_of(write: str) -> int:
+    """How often a write's rows have been merged, which its id tells by as many letters `m`."""
+    return len(write) - len(write.rstrip("m"))
+
+
 def _partition(folder: str) -> str:
     """The part of a table folder that follows the table name and the write id."""
     return folder.split("/", 2)[2]

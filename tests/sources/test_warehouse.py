@@ -7,6 +7,7 @@ import pytest
 
 from tallyhall.sources.files import Folder
 from tallyhall.sources.scratch import materialize, shared_folder
+from tallyhall.sources.tables import read_tables
 from tallyhall.sources.warehouse import Warehouse, compact_tables
 from tests.support import frame, rows_of, write_tables
 
@@ -43,6 +44,15 @@ def test_appending_continues_an_input_table_without_copying_it(spark, warehouse,
     assert (tmp_path / "in/employees.parquet").as_uri() in reopened.inputFiles()
 
 
+def test_an_output_folder_can_be_the_input_of_reports_and_of_other_jobs(spark, warehouse):
+    with warehouse.change() as change:
+        change.append("employees", frame(spark, "employees", [("e2",)]))
+    with Warehouse.temporary(spark, warehouse.location).change() as change:
+        change.append("employees", frame(spark, "employees", [("e3",)]))
+    employees, projects = read_tables(spark, warehouse.location, "employees", "projects")
+    assert (employees.count(), projects.count(), change.read("employees").count()) == (2, 0, 3)
+
+
 def test_replacing_leaves_earlier_readers_undisturbed(spark, warehouse):
     old = warehouse.replace("shop.table", frame(spark, PAIRS, [("a", 1)]))
     warehouse.replace("shop.table", old.selectExpr("key", "value + 1 AS value"))
