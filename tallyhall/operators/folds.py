@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import Any
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhall.operators.merge import upsert
+from tallyhall.operators.merge import excluding, matching, upsert
 from tallyhall.operators.ordering import number_within
 from tallyhall.operators.ranking import first_per_group
 from tallyhall.settings import FOLD_CHUNK_STEPS
 from tallyhall.sources.scratch import materialize
 
+# Tasks carry their own copy of the code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How often the chunks of a hot key are folded again from better guesses.
+_GUESSES = 3
+
+# The rows that a walk turns into Python values at a time.
+_WALK_ROWS = 64
+
 
 @dataclass(frozen=True)
 class OrderedFold:
@@ -22,13 +38,15 @@ class OrderedFold:
 
     Steps are folded in chunks of bounded size, and an ordinary key has just one. The chunks of
     a hot key are folded side by side from guessed states, then again wherever a guess proves
-    wrong, until each starts where its predecessor ends. That is exact for any `advance`, and
-    takes few passes when the state forgets its distant past, as it does at a floor or a reset.
+    wrong. That soon ends if the state forgets its distant past, as it does at a floor or a reset.
+    A key whose guesses keep failing is finished in one walk over its chunks by `advance_value`,
+    which is the same rule for Python values.
     """
 
     key: str
     order: Sequence[str]
     advance: Callable[[Column, Column], Column]
+    advance_value: Callable[[Any, dict], Any]
 
     def most_steps(self, steps: DataFrame) -> int:
         """The number of steps of the busiest key."""
@@ -83,22 +101,65 @@ class OrderedFold:
         return chunks.withColumn("exit", F.aggregate("steps", "entry", self.advance))
 
     def _settle(self, chunks: DataFrame) -> DataFrame:
-        """Fold chunks again until each one's entry state is its predecessor's exit state."""
+        """Give each chunk the exit state of its predecessor as its entry state."""
+        ids, split = [self.key, "chunk"], chunks.where("chunk = 1")
+        hot = materialize(matching(chunks, split, [self.key]), "hot-chunks")
+        steps = hot.select(*ids, "steps")
+        states = self._agreeing(steps, hot.drop("steps"))
+        followed = states.selectExpr(self.key, "chunk - 1 AS chunk", "false AS is_last")
+        settled = steps.join(states.join(followed, ids, "left"), ids)
+        whole = excluding(chunks, split, [self.key])
+        return settled.unionByName(whole, allowMissingColumns=True).fillna(True, "is_last")
+
+    def _agreeing(self, steps: DataFrame, states: DataFrame) -> DataFrame:
         ids = [self.key, "chunk"]
-        steps, states = chunks.select(*ids, "steps"), chunks.drop("steps")
-        next_fresh_guess = 1
-        for attempt in itertools.count(1):
+        for attempt in range(_GUESSES + 1):
             handed = states.selectExpr(self.key, "chunk + 1 AS chunk", "exit AS handed")
             stale = states.join(handed, ids).where("entry IS DISTINCT FROM handed")
             if stale.isEmpty():
                 break
-            if attempt == next_fresh_guess:
+            if attempt == 0:
                 # A state that never changes again would otherwise spread by one chunk per pass.
-                next_fresh_guess *= 4
                 known = first_per_group(stale, [self.key], ["chunk"])
                 known = known.selectExpr(self.key, "chunk AS first_stale", "handed")
                 stale = states.join(known, self.key).where("chunk >= first_stale")
-            redone = self._with_exit(steps.join(stale.selectExpr(*ids, "handed AS entry"), ids))
+            if attempt < _GUESSES:
+                redone = self._with_exit(steps.join(stale.selectExpr(*ids, "handed AS entry"), ids))
+            else:
+                unsettled = steps.join(matching(states, stale, [self.key]), ids)
+                redone = self._walked(unsettled, states.schema)
             states = materialize(upsert(states, redone.drop("steps"), ids), "fold-states")
-        followed = states.selectExpr(self.key, "chunk - 1 AS chunk", "false AS is_last")
-        return steps.join(states.join(followed, ids, "left"), ids).fillna(True, "is_last")
+        return states
+
+    def _walked(self, chunks: DataFrame, schema: StructType) -> DataFrame:
+        advance = self.advance_value
+
+        def carry(own: Iterable[dict]) -> Iterator[dict]:
+            state = None
+            for chunk in own:
+                entry = state = state if chunk["chunk"] else chunk["entry"]
+                for step in chunk.pop("steps"):
+                    state = advance(state, step)
+                yield chunk | {"entry": entry, "exit": state}
+
+        return walk(chunks, self.key, ["chunk"], carry, schema)
+
+
+def walk(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    visit: Callable[[Iterable[dict]], Iterable[dict]],
+    schema: StructType,
+) -> DataFrame:
+    """The rows that `visit` gives for each key's rows, which it is fed in order, a few at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (b.slice(at, _WALK_ROWS) for b in batches for at in range(0, len(b), _WALK_ROWS))
+        values = (row for part in parts for row in part.to_pylist())
+        results = (row for _, own in groupby(values, itemgetter(key)) for row in visit(own))
+        while some := list(islice(results, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(walk_task, schema)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import midnight
 from tallyhall.operators.ordering import greatest_id, number_rows, previous_within
 from tallyhall.plans.journal import CALL_ORDER
-from tallyhall.plans.payroll.rates import STEP_ORDER, applied
+from tallyhall.plans.payroll.rate_steps import STEP_ORDER
+from tallyhall.plans.payroll.rates import applied
 
 # The day the company was founded, from which the rates of the first employees count.
 FOUNDED_ON = date(2020, 12, 26)

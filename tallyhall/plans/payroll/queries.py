@@ -11,7 +11,7 @@ from tallyhall.functions.conditions import first_label
 from tallyhall.functions.dates import month_bounds
 from tallyhall.operators.ordering import number_within
 from tallyhall.plans.journal import JOURNAL, receipts_of
-from tallyhall.plans.payroll import reports, routines, runs
+from tallyhall.plans.payroll import payouts, rates, reports, routines, runs
 from tallyhall.plans.payroll.routines import BONUSES, EMPLOYEES, PROJECTS, RATE_HISTORY, WORK_LOGS
 from tallyhall.sources.scratch import scratch_path
 from tallyhall.sources.tables import read_table, read_tables
@@ -34,6 +34,12 @@ def payroll_call_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     return runs.call_outcomes(warehouse.snapshot())
 
 
+def payroll_payout(spark: SparkSession, input_dir: str, *, month: date = PAY_MONTH) -> DataFrame:
+    """Apply the journal, then pay every open hour through a month, and list the payouts."""
+    published = runs.replay_journal(spark, input_dir, scratch_path(spark, "payroll"))
+    return payouts.stored_payouts(payouts.pay_out(spark, published.location, month).snapshot())
+
+
 def payroll_rate_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay hires, percentage changes and indexations: final rates and numbers of changes."""
     with Warehouse.temporary(spark, input_dir).change() as change:
@@ -47,8 +53,9 @@ def update_employees_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply the JSON batches of percentage changes; each employee's rate before and after."""
     with Warehouse.temporary(spark, input_dir).change() as change:
         before = change.read(EMPLOYEES)
-        moves = routines.update_rates(change, change.read(JOURNAL), keep_history=False)
-    counts = moves.groupBy("employee_id").agg(F.count("*").alias("changes_applied"))
+        routines.update_rates(change, change.read(JOURNAL), keep_history=False)
+    steps = rates.single_steps(change.read(receipts_of("update_employees_rate")))
+    counts = steps.groupBy("employee_id").agg(F.count("*").alias("changes_applied"))
     compared = _old_and_new_rates(before, change.read(EMPLOYEES))
     return compared.join(counts, "employee_id", "left").fillna(0, "changes_applied")
 

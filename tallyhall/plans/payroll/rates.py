@@ -1,7 +1,7 @@
 """The rules by which hourly rates change: saves, percentage changes and indexations.
 
 A percentage applies to the whole hundreds of a rate, so 1250 plus 10% is 1320. A null rate or
-percentage gives a null rate, and so does a result beyond 64 bits.
+percentage gives a null rate. A call that would take any rate beyond 64 bits is rejected whole.
 
 Functions that trace rates return *moves*: one row per applied step, with the call, the step's
 `position` in it, the `employee_id`, the `old_rate` and the `new_rate`.
@@ -17,42 +17,32 @@ from pyspark.sql import functions as F
 from tallyhall.functions import json_values
 from tallyhall.functions.conditions import first_label
 from tallyhall.operators.folds import OrderedFold
-from tallyhall.operators.merge import union_all, upsert
+from tallyhall.operators.merge import excluding, union_all, upsert
 from tallyhall.operators.ranking import first_per_group
-from tallyhall.operators.skew import join_summary
 from tallyhall.plans.journal import CALL_ORDER, call_rank
-
-# A percentage change never leaves a rate below this.
-MIN_RATE = 500
+from tallyhall.plans.payroll import rate_steps
+from tallyhall.plans.payroll.rate_steps import STEP_ORDER, changed_by, opening_state
 
 # The percentage points that an indexation adds for those who earn less than the mean.
 BELOW_MEAN_EXTRA_PCT = 2
 
-CHANGE_REJECTIONS = ("not_a_json_array", "bad_element")
-SAVE_REJECTIONS = ("no_employee_id", "superseded")
-
-STEP_ORDER = [*CALL_ORDER, "position"]
+OVERFLOW = "rate_overflow"
+REJECTIONS = ("not_a_json_array", "bad_element", "no_employee_id", OVERFLOW)
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Every employee's final `rate`, and the moves that led there."""
+    """Every employee's final `rate`, the moves that led there, and any calls that `overflowed`."""
 
     rates: DataFrame
     moves: DataFrame
+    overflowed: DataFrame | None = None
 
 
-def assess_saves(calls: DataFrame, receipts: DataFrame | None) -> DataFrame:
-    """Add each save's `outcome`, given the `receipts` of earlier runs.
-
-    A save that turns up after a later save of the same employee was applied must not undo it.
-    """
-    marked, refusals = calls, {"no_employee_id": F.isnull("employee_id")}
-    if receipts is not None:
-        last = applied(receipts).groupBy("employee_id").agg(F.max(call_rank()).alias("last_save"))
-        marked = join_summary(calls, last, "employee_id", "left")
-        refusals["superseded"] = call_rank() < F.col("last_save")
-    return marked.select(*calls.columns, first_label(refusals, "applied").alias("outcome"))
+def assess_saves(calls: DataFrame) -> DataFrame:
+    """Add each save's `outcome`."""
+    refusals = {"no_employee_id": F.isnull("employee_id")}
+    return calls.withColumn("outcome", first_label(refusals, "applied"))
 
 
 def assess_indexations(calls: DataFrame) -> DataFrame:
@@ -100,16 +90,14 @@ def indexed_rate(employees: DataFrame, pct: int | None, *, exact: bool = False)
     """The `rate` of each of `employees` after a company-wide raise by `pct` percent.
 
     `exact` raises the whole rate, to the nearest unit, and not just its whole hundreds. The mean
-    rate is computed at once, so the expression can be reused without computing it again.
+    rate is computed at once, so the expression can be reused without computing it again. A rate
+    beyond 64 bits fails the job.
     """
-    # A whole number is below the exact mean just if it is below that mean's ceiling.
-    total, count = F.sum(F.col("rate").cast("decimal(28,0)")), F.count("rate")
-    mean_ceiling = F.call_function("div", total + F.pmod(-total, count), count)
-    is_below_mean = F.col("rate") < F.lit(employees.agg(mean_ceiling).first()[0])
-    own_pct = F.lit(pct).cast("bigint") + F.when(is_below_mean, BELOW_MEAN_EXTRA_PCT).otherwise(0)
-    if exact:
-        return F.round((F.col("rate") * (own_pct + 100)).cast("decimal(20,0)") / 100).cast("bigint")
-    return _changed_by(F.col("rate"), own_pct)
+    rate, own_pct = F.col("rate"), _own_pct(employees, pct)
+    whole = F.round(rate.cast("decimal(19,0)") * (own_pct + 100).cast("decimal(11,0)") / 100)
+    raised = whole if exact else changed_by(rate, own_pct)
+    stored = F.coalesce(raised.try_cast("bigint"), F.raise_error(F.lit(OVERFLOW)))
+    return F.when(raised.isNotNull(), stored)
 
 
 def replay(
@@ -123,25 +111,36 @@ def replay(
     Employees are independent of each other except at an indexation, which needs the mean rate
     reached so far. So the calls between two indexations are folded for all employees at once.
     """
-    steps = _steps(changes, saves)
-    fold = OrderedFold("employee_id", STEP_ORDER, _advance)
+    steps = single_steps(changes, saves)
+    fold = OrderedFold("employee_id", STEP_ORDER, rate_steps.advance, rate_steps.advance_value)
     most_steps = fold.most_steps(steps)
-    rates, pending, folded, indexation_moves = employees, steps, [], []
+    rates, pending, folded, indexation_moves, overflowed = employees, steps, [], [], []
     for indexation in [*_in_order(indexations), None]:
         is_due = call_rank() < _rank_of(indexation) if indexation else F.lit(True)
-        starts = rates.select("employee_id", _state(F.col("rate")).alias("state"))
-        folded.append(fold.run(starts, pending.where(is_due), most_steps))
-        hired = fold.finals(folded[-1]).where("state IS NOT NULL")
-        rates, pending = hired.select("employee_id", "state.rate"), steps.where(~is_due)
-        if indexation:
-            indexation_moves.append(_indexation_moves(rates, indexation))
-            rates = indexation_moves[-1].withColumnRenamed("new_rate", "rate")
+        due, pending = pending.where(is_due), steps.where(~is_due)
+        starts = rates.select("employee_id", opening_state(F.col("rate")).alias("state"))
+        chunks = fold.run(starts, due, most_steps)
+        if not chunks.where("exit.overflowed").isEmpty():
+            overflowed.append(rate_steps.overflowing_calls(rates, due))
+            chunks = fold.run(starts, excluding(due, overflowed[-1], ["call_id"]), most_steps)
+        folded.append(chunks)
+        rates = fold.finals(chunks).where("state IS NOT NULL").select("employee_id", "state.rate")
+        if not indexation:
+            break
+        moves = _indexation_moves(rates, indexation)
+        if moves.where("overflows").isEmpty():
+            indexation_moves.append(moves.drop("overflows"))
+            rates = moves.withColumnRenamed("new_rate", "rate")
+        else:
+            own_row = indexations.where(F.col("call_id") == indexation.call_id)
+            overflowed.append(own_row.select("call_id"))
     trail = fold.trail(union_all(folded)).where("after IS NOT NULL")
     traced = ["employee_id", *STEP_ORDER, "before.rate AS old_rate", "after.rate AS new_rate"]
-    return Replay(rates, union_all([trail.selectExpr(*traced), *indexation_moves]))
+    moves = union_all([trail.selectExpr(*traced), *indexation_moves])
+    return Replay(rates, moves, union_all(overflowed) if overflowed else None)
 
 
-def _steps(changes: DataFrame, saves: DataFrame | None) -> DataFrame:
+def single_steps(changes: DataFrame, saves: DataFrame | None = None) -> DataFrame:
     """One row per single step; its `operand` is the percentage, or the rate if it `is_save`."""
     steps = (
         applied(changes)
@@ -167,28 +166,24 @@ def _rank_of(call: Row) -> Column:
     return F.struct(time.alias("called_at"), F.lit(call.call_id).cast("bigint").alias("call_id"))
 
 
+def _own_pct(employees: DataFrame, pct: int | None) -> Column:
+    """Each employee's percentage in an indexation."""
+    # A whole number is below the exact mean just if it is below that mean's ceiling.
+    total, count = F.sum(F.col("rate").cast("decimal(28,0)")), F.count("rate")
+    mean_ceiling = F.call_function("div", total + F.pmod(-total, count), count)
+    is_below_mean = F.col("rate") < F.lit(employees.agg(mean_ceiling).first()[0])
+    return F.lit(pct).cast("bigint") + F.when(is_below_mean, BELOW_MEAN_EXTRA_PCT).otherwise(0)
+
+
 def _indexation_moves(rates: DataFrame, indexation: Row) -> DataFrame:
+    """The moves of an indexation, each with whether it `overflows`."""
     rank = _rank_of(indexation)
+    raised = changed_by(F.col("rate"), _own_pct(rates, indexation.index_pct))
     return rates.select(
         "employee_id",
         *(rank[name].alias(name) for name in CALL_ORDER),
         F.lit(0).alias("position"),
         F.col("rate").alias("old_rate"),
-        indexed_rate(rates, indexation.index_pct).alias("new_rate"),
+        raised.try_cast("bigint").alias("new_rate"),
+        rate_steps.is_beyond_bigint(raised).alias("overflows"),
     )
-
-
-def _advance(state: Column, step: Column) -> Column:
-    """An employee's state after one step. The state is null until the employee is hired."""
-    changed = _changed_by(state["rate"], step["operand"])
-    floored = F.when(changed < MIN_RATE, MIN_RATE).otherwise(changed)
-    return F.when(step["is_save"], _state(step["operand"])).when(state.isNotNull(), _state(floored))
-
-
-def _state(rate: Column) -> Column:
-    return F.struct(rate.cast("bigint").alias("rate"))
-
-
-def _changed_by(rate: Column, pct: Column) -> Column:
-    hundred = F.lit(100)
-    return F.try_multiply(F.call_function("div", rate, hundred), F.try_add(hundred, pct))

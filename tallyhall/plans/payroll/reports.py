@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import any_null
@@ -20,11 +20,15 @@ REGULAR_HOURS = 160
 OVERTIME_FACTOR = Decimal("1.25")
 
 
+def weighted_hours(hours: Column) -> Column:
+    """A pay period's hours with overtime counted at its factor."""
+    return hours + F.greatest(hours - REGULAR_HOURS, F.lit(0)) * (OVERTIME_FACTOR - 1)
+
+
 def salaries(employees: DataFrame, logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each employee's payable hours in a period and the pay for them at the present rate."""
     hours = F.col("worked_hours")
-    overtime = F.greatest(hours - REGULAR_HOURS, F.lit(0))
-    salary = (hours + overtime * (OVERTIME_FACTOR - 1)) * F.col("rate")
+    salary = weighted_hours(hours) * F.col("rate")
     return (
         _payable(logs, first_day, last_day)
         .groupBy("employee_id")

@@ -1,8 +1,12 @@
-"""Payroll's write routines. Each applies its pending calls to the tables of one change."""
+"""Payroll's write routines. Each applies its pending calls to the tables of one change.
+
+The tables always end as if all calls so far had come in one run. Where a call arrives after a later
+one was applied, the calls that it affects are taken back and applied again from their receipts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.constraints import Rules, validate
+from tallyhall.operators.merge import excluding, matching, union_all, update_where, upsert
+from tallyhall.operators.ordering import greatest_id
 from tallyhall.plans.journal import (
     ARGUMENTS,
+    CALL_ORDER,
+    call_rank,
     pending_calls,
     receipts_of,
     rejections,
@@ -19,6 +27,7 @@ from tallyhall.plans.journal import (
 )
 from tallyhall.plans.payroll import history, rates, timesheets
 from tallyhall.session import in_parallel
+from tallyhall.sources.scratch import materialize
 from tallyhall.sources.warehouse import Change
 
 EMPLOYEES = "employees"
@@ -27,6 +36,19 @@ WORK_LOGS = "work_logs"
 BONUSES = "payroll.bonuses"
 RATE_HISTORY = "payroll.rate_history"
 
+# Rate calls are replayed from the employees as they were before the first call of a *period*. An
+# edit outside the journal can't be replayed, so it starts a new period.
+OPENING_EMPLOYEES = "payroll.opening_employees"
+_PERIOD, _OPENING_HISTORY = "rate period", "last history id before the rate period"
+
+_ASSESSORS = {
+    "update_employees_rate": rates.assess_rate_changes,
+    "save_employee": rates.assess_saves,
+    "indexing_salary": rates.assess_indexations,
+}
+
+_TIMESHEET_ROUTINES = ("log_work", "close_project")
+
 RULES = {
     EMPLOYEES: Rules(["employee_id"]),
     RATE_HISTORY: Rules(["history_id"], foreign_keys={"employee_id": EMPLOYEES}),
@@ -36,12 +58,12 @@ RULES = {
 def log_work(change: Change, journal: DataFrame, closures: DataFrame | None = None) -> DataFrame:
     """Append the acceptable timesheet entries as unpaid logs, and return the new receipts."""
     calls = pending_calls(change, journal, "log_work")
-    assessed = timesheets.assess_entries(calls, change.read(PROJECTS), closures)
+    projects = matching(change.read(PROJECTS), journal, ["project_id"])
+    assessed = timesheets.assess_entries(calls, projects, closures)
     receipts = change.record(receipts_of("log_work"), assessed)
-    logged = receipts.where("outcome = 'logged'").select(*ARGUMENTS["log_work"], "required_review")
     in_parallel(
         change.spark,
-        lambda: _append_logs(change, logged),
+        lambda: change.append(WORK_LOGS, timesheets.entry_logs(receipts)),
         lambda: _reject(change, receipts, "log_work", timesheets.ENTRY_REJECTIONS),
     )
     return receipts
@@ -52,6 +74,100 @@ def close_projects(change: Change, journal: DataFrame, *, with_entries: bool = F
 
     `with_entries` also applies the pending timesheet entries, in call order with the closures.
     """
+    continues = any(receipts_of(routine) in change.names for routine in _TIMESHEET_ROUTINES)
+    _close_projects(change, journal, with_entries)
+    if not continues:
+        return
+    receipts = map(change.read_if_present, map(receipts_of, _TIMESHEET_ROUTINES))
+    misordered = materialize(timesheets.misordered_projects(*receipts), "misordered")
+    if not misordered.isEmpty():
+        _redo_projects(change, misordered)
+
+
+def save_employees(change: Change, journal: DataFrame, *, keep_history: bool = True) -> None:
+    """Merge hires and edits into the employee table."""
+    replay_rates(change, journal, ["save_employee"], keep_history=keep_history)
+
+
+def update_rates(change: Change, journal: DataFrame, *, keep_history: bool = True) -> None:
+    """Apply batches of percentage changes."""
+    replay_rates(change, journal, ["update_employees_rate"], keep_history=keep_history)
+
+
+def index_rates(
+    change: Change, pct: int, day: date, *, request_id: str = "", keep_history: bool = True
+) -> None:
+    """Raise all rates outside the journal.
+
+    A request is applied once. Without an id of its own, it is known by its percentage and day.
+    """
+    mark = f"indexation {request_id or f'by {pct}% on {day}'}"
+    if mark not in change.marks:
+        before = change.read(EMPLOYEES)
+        after = before.withColumn("rate", rates.indexed_rate(before, pct))
+        replace_employees(change, after, day, keep_history=keep_history)
+        change.marks[mark] = pct
+    elif change.marks[mark] != pct:
+        raise ValueError(f"{mark} was already applied with {change.marks[mark]}%")
+
+
+def replace_employees(
+    change: Change, employees: DataFrame, day: date, *, keep_history: bool = True
+) -> None:
+    """Take over a whole new employee table, and record the rates that differ in the history.
+
+    Calls that arrive afterwards are applied to this table, however early they were made.
+    """
+    before = change.read(EMPLOYEES)
+    moves = history.moves_between(before, employees, day)
+    _store_employees(change, before, employees, moves if keep_history else None)
+    _open_period(change)
+
+
+def replay_rates(
+    change: Change,
+    journal: DataFrame,
+    routines: Sequence[str] = tuple(_ASSESSORS),
+    *,
+    keep_history: bool = True,
+) -> None:
+    """Apply saves, percentage changes and indexations, or some of these kinds, in call order."""
+    if _PERIOD not in change.marks:
+        _open_period(change)
+    period = F.lit(change.marks[_PERIOD])
+    earlier = _period_receipts(change)
+
+    def take(routine: str) -> DataFrame:
+        assessed = _ASSESSORS[routine](pending_calls(change, journal, routine))
+        return change.record(receipts_of(routine), assessed.withColumn("period", period))
+
+    calls = dict(zip(routines, in_parallel(change.spark, *(partial(take, r) for r in routines))))
+    before = change.read(EMPLOYEES)
+    if is_late := _any_precedes(calls, earlier):
+        before, calls = change.read(OPENING_EMPLOYEES), _period_receipts(change)
+        keep_history |= _rewind_history(change)
+
+    saves = calls.get("save_employee")
+    after = before if saves is None else rates.saved_employees(before, saves)
+    if calls.keys() == {"save_employee"}:
+        moves, overflowed = history.moves_of_saves(before, saves) if keep_history else None, None
+    else:
+        changes = calls.get("update_employees_rate") or rates.assess_rate_changes(journal.limit(0))
+        replay = rates.replay(before, changes, saves, calls.get("indexing_salary"))
+        after = after.drop("rate").join(replay.rates, "employee_id")
+        moves, overflowed = replay.moves if keep_history else None, replay.overflowed
+
+    def reject(routine: str) -> None:
+        if is_late or overflowed is not None:
+            _revise_overflows(change, routine, calls[routine], overflowed)
+        else:
+            _reject(change, calls[routine], routine, rates.REJECTIONS)
+
+    store = partial(_store_employees, change, before, after, moves)
+    in_parallel(change.spark, store, *(partial(reject, routine) for routine in calls))
+
+
+def _close_projects(change: Change, journal: DataFrame, with_entries: bool) -> None:
     projects = change.read(PROJECTS)
     assessed = timesheets.assess_closures(pending_calls(change, journal, "close_project"), projects)
     closures = change.record(receipts_of("close_project"), assessed)
@@ -60,7 +176,7 @@ def close_projects(change: Change, journal: DataFrame, *, with_entries: bool = F
 
     def pay_bonuses() -> None:
         paid = change.record(BONUSES, timesheets.bonuses(closures, change.read(WORK_LOGS)))
-        _append_logs(change, paid.drop("call_id").withColumnRenamed("bonus_hours", "work_hours"))
+        change.append(WORK_LOGS, timesheets.bonus_logs(paid))
 
     in_parallel(
         change.spark,
@@ -70,99 +186,102 @@ def close_projects(change: Change, journal: DataFrame, *, with_entries: bool = F
     )
 
 
-def save_employees(change: Change, journal: DataFrame, *, keep_history: bool = True) -> None:
-    """Merge hires and edits into the employee table."""
-    before, saves = change.read(EMPLOYEES), _take_saves(change, journal)
-    moves = history.moves_of_saves(before, saves) if keep_history else None
-    _store_employees(change, rates.saved_employees(before, saves), moves)
+def _redo_projects(change: Change, projects: DataFrame) -> None:
+    """Take back all that calls did to some closed projects, and apply those calls again in order.
 
+    A log that has been paid stays. If the calls no longer make it, an unpaid log with the opposite
+    hours sets it off in the next payout.
+    """
+    key = ["project_id"]
+    routines = [routine for routine in _TIMESHEET_ROUTINES if receipts_of(routine) in change.names]
+    calls = {r: matching(change.read(receipts_of(r)), projects, key) for r in routines}
+    made = timesheets.bonus_logs(matching(change.read(BONUSES), projects, key))
+    if "log_work" in calls:
+        made = made.unionByName(timesheets.entry_logs(calls["log_work"]))
+
+    added = change.read_added(WORK_LOGS)
+    others, own = excluding(added, projects, key), matching(added, projects, key)
+    since_paid = materialize(made.exceptAll(own), "paid-logs")
+    as_paid = since_paid.withColumn("is_paid", F.lit(True))
+    change.replace_added(WORK_LOGS, own.exceptAll(made.union(as_paid)))
+    traces = [BONUSES, *map(receipts_of, routines), *map(rejections_of, routines)]
+    rewound = {name: excluding(change.read(name), projects, key) for name in traces}
+    marked = change.read(PROJECTS).join(projects.withColumn("is_redone", F.lit(True)), key, "left")
+    reopened = update_where(marked, F.col("is_redone"), is_active=F.lit(True)).drop("is_redone")
+    change.replace_all(rewound | {PROJECTS: reopened})
+
+    named = (rows.withColumn("proc_name", F.lit(routine)) for routine, rows in calls.items())
+    _close_projects(change, union_all(named, fill_missing=True), with_entries="log_work" in calls)
+    own = change.read_added(WORK_LOGS)
+    overpaid = since_paid.exceptAll(own).withColumn("work_hours", -F.col("work_hours"))
+    change.replace_added(WORK_LOGS, union_all([others, own.exceptAll(since_paid), as_paid, overpaid]))
+
+
+def _open_period(change: Change) -> None:
+    change.keep_as(EMPLOYEES, OPENING_EMPLOYEES)
+    change.marks[_PERIOD] = change.marks.get(_PERIOD, 0) + 1
+    change.marks[_OPENING_HISTORY] = greatest_id(change.read_if_present(RATE_HISTORY), "history_id")
+
+
+def _period_receipts(change: Change) -> dict[str, DataFrame]:
+    """The rate calls of this period by routine, with those that overflowed to be tried again."""
+    in_period = F.col("period") == change.marks[_PERIOD]
+    tables = {routine: change.read_if_present(receipts_of(routine)) for routine in _ASSESSORS}
+    return {
+        routine: receipts.where(in_period).replace(rates.OVERFLOW, "applied", "outcome")
+        for routine, receipts in tables.items()
+        if receipts is not None
+    }
+
+
+def _any_precedes(new: Mapping[str, DataFrame], earlier: Mapping[str, DataFrame]) -> bool:
+    """Whether one of the new calls takes effect before one of the earlier ones."""
+    if not earlier:
+        return False
+    new_ranks, earlier_ranks = (
+        union_all(rates.applied(rows).select(*CALL_ORDER) for rows in calls.values())
+        for calls in (new, earlier)
+    )
+    return not new_ranks.where(call_rank() < earlier_ranks.agg(F.max(call_rank())).scalar()).isEmpty()
 
-def update_rates(change: Change, journal: DataFrame, *, keep_history: bool = True) -> DataFrame:
-    """Apply batches of percentage changes, and return the moves that they made."""
-    before = change.read(EMPLOYEES)
-    replay = rates.replay(before, _take_rate_changes(change, journal))
-    after = before.drop("rate").join(replay.rates, "employee_id")
-    _store_employees(change, after, replay.moves if keep_history else None)
-    return replay.moves
 
+def _rewind_history(change: Change) -> bool:
+    """Remove the entries that this period's calls made, and tell whether there is a history."""
+    if RATE_HISTORY not in change.names:
+        return False
+    stays = (F.col("history_id") <= change.marks[_OPENING_HISTORY]) | F.isnull("call_id")
+    change.replace(RATE_HISTORY, change.read(RATE_HISTORY).where(stays))
+    return True
 
-def index_rates(change: Change, pct: int, day: date, *, keep_history: bool = True) -> None:
-    """Raise all rates outside the journal. Asking again for the same day does nothing."""
-    mark = f"indexation of {day}"
-    if mark not in change.marks:
-        before = change.read(EMPLOYEES)
-        after = before.withColumn("rate", rates.indexed_rate(before, pct))
-        replace_employees(change, after, day, keep_history=keep_history)
-        change.marks[mark] = pct
 
-
-def replace_employees(
-    change: Change, employees: DataFrame, day: date, *, keep_history: bool = True
+def _revise_overflows(
+    change: Change, routine: str, replayed: DataFrame, overflowed: DataFrame | None
 ) -> None:
-    """Take over a whole new employee table, and record the rates that differ in the history."""
-    moves = history.moves_between(change.read(EMPLOYEES), employees, day)
-    _store_employees(change, employees, moves if keep_history else None)
-
+    """Make a routine's receipts and rejections say which of the replayed calls overflowed."""
+    if overflowed is not None:
+        lost = matching(replayed, overflowed, ["call_id"])
+        replayed = upsert(replayed, lost.withColumn("outcome", F.lit(rates.OVERFLOW)), ["call_id"])
+    name = receipts_of(routine)
+    change.replace(name, upsert(change.read(name), replayed, ["call_id"]))
+    change.replace(rejections_of(routine), rejections(change.read(name), routine, rates.REJECTIONS))
 
-def replay_rates(change: Change, journal: DataFrame) -> None:
-    """Apply saves, percentage changes and indexations in call order, keeping the history."""
-    changes, saves, indexations = in_parallel(
-        change.spark,
-        lambda: _take_rate_changes(change, journal),
-        lambda: _take_saves(change, journal),
-        lambda: _take(change, journal, "indexing_salary", rates.assess_indexations),
-    )
-    before = change.read(EMPLOYEES)
-    replay = rates.replay(before, changes, saves, indexations)
-    named = rates.saved_employees(before, saves).drop("rate")
-    _store_employees(change, named.join(replay.rates, "employee_id"), replay.moves)
 
-
-def _store_employees(change: Change, employees: DataFrame, moves: DataFrame | None) -> None:
+def _store_employees(
+    change: Change, before: DataFrame, after: DataFrame, moves: DataFrame | None
+) -> None:
     """Replace the employee table and, given the moves that led to it, extend the rate history."""
-    before = change.read(EMPLOYEES)
 
     def extend_history() -> None:
         if RATE_HISTORY not in change.names:
             change.replace(RATE_HISTORY, history.seed_history(before))
         change.append(RATE_HISTORY, history.new_history(change.read(RATE_HISTORY), moves))
 
-    writes = {EMPLOYEES: lambda: change.replace(EMPLOYEES, employees)}
+    writes = {EMPLOYEES: lambda: change.replace(EMPLOYEES, after)}
     if moves is not None:
         writes[RATE_HISTORY] = extend_history
     in_parallel(change.spark, *writes.values())
     validate(change.read, {name: RULES[name] for name in writes})
 
 
-def _take_saves(change: Change, journal: DataFrame) -> DataFrame:
-    routine = "save_employee"
-    assess = partial(rates.assess_saves, receipts=change.read_if_present(receipts_of(routine)))
-    return _take(change, journal, routine, assess, rates.SAVE_REJECTIONS)
-
-
-def _take_rate_changes(change: Change, journal: DataFrame) -> DataFrame:
-    routine = "update_employees_rate"
-    return _take(change, journal, routine, rates.assess_rate_changes, rates.CHANGE_REJECTIONS)
-
-
-def _take(
-    change: Change,
-    journal: DataFrame,
-    routine: str,
-    assess: Callable[[DataFrame], DataFrame],
-    reasons: Sequence[str] = (),
-) -> DataFrame:
-    """Assess a routine's pending calls, record them and return their receipts."""
-    receipts = change.record(receipts_of(routine), assess(pending_calls(change, journal, routine)))
-    if reasons:
-        _reject(change, receipts, routine, reasons)
-    return receipts
-
-
 def _reject(change: Change, receipts: DataFrame, routine: str, reasons: Sequence[str]) -> None:
     change.append(rejections_of(routine), rejections(receipts, routine, reasons))
-
-
-def _append_logs(change: Change, logs: DataFrame) -> None:
-    defaults = {"required_review": F.lit(False), "is_paid": F.lit(False)}
-    change.append(WORK_LOGS, logs, defaults=defaults)

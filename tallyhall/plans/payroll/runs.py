@@ -38,7 +38,7 @@ def month_end(spark: SparkSession, input_dir: str, output_dir: str, month: date)
 
 
 def replay_journal(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
-    """Apply all pending payroll calls in order; one that arrives after a run waits for the next.
+    """Apply all pending payroll calls, each in its proper place among those of earlier runs.
 
     Timesheets and rates share no table, so the two halves run side by side.
     """

@@ -13,7 +13,7 @@ from tallyhall.functions.conditions import first_label
 from tallyhall.operators.merge import update_where
 from tallyhall.operators.ranking import first_per_group
 from tallyhall.operators.skew import join_summary
-from tallyhall.plans.journal import CALL_ORDER, call_rank
+from tallyhall.plans.journal import ARGUMENTS, CALL_ORDER, call_rank
 from tallyhall.sources.scratch import materialize
 
 # Timesheet limits: the hours that an entry may have, and what sends it to review.
@@ -91,5 +91,29 @@ def bonuses(closures: DataFrame, logs: DataFrame) -> DataFrame:
     return paid.select("call_id", "project_id", "employee_id", day, "bonus_hours")
 
 
+def entry_logs(entries: DataFrame) -> DataFrame:
+    """The work logs that assessed entries make."""
+    logged = entries.where("outcome = 'logged'")
+    return logged.selectExpr(*ARGUMENTS["log_work"], "required_review", "false AS is_paid")
+
+
+def bonus_logs(paid: DataFrame) -> DataFrame:
+    """The work logs that bonuses make."""
+    flags = ["false AS required_review", "false AS is_paid"]
+    hours = "bonus_hours AS work_hours"
+    return paid.selectExpr("employee_id", "project_id", "work_date", hours, *flags)
+
+
+def misordered_projects(entries: DataFrame | None, closures: DataFrame) -> DataFrame:
+    """The projects with a receipt that took a call for being on the wrong side of the closure."""
+    calls = closures.select("project_id", *CALL_ORDER, "outcome")
+    if entries is not None:
+        calls = calls.unionByName(entries.select(calls.columns))
+    ends = _closed(closures).select("project_id", call_rank().alias("closed_by"))
+    was_shut_out = F.col("outcome").isin("project_closed", "already_closed")
+    wrong = calls.join(ends, "project_id").where(was_shut_out != (call_rank() > F.col("closed_by")))
+    return wrong.select("project_id").distinct()
+
+
 def _closed(closures: DataFrame) -> DataFrame:
     return closures.where("outcome = 'closed'")

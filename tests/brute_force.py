@@ -5,9 +5,10 @@ from __future__ import annotations
 import itertools
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
+from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -82,6 +83,23 @@ class Payroll:
             if call["proc_name"] in routines:
                 self.outcomes[call["call_id"]] = getattr(self, f"_{call['proc_name']}")(call)
 
+    def pay_out(self, before: date) -> list[tuple]:
+        """Mark the payable logs before a day as paid, and list each employee's months."""
+        months = defaultdict(list)
+        for place, (key, _, day, _, review, paid) in enumerate(self.logs):
+            if key in self.rates and day and day < before and review is paid is False:
+                months[key, day.replace(day=1)].append(place)
+        payouts = []
+        for (key, month), places in sorted(months.items()):
+            known = [self.logs[place][3] for place in places if self.logs[place][3] is not None]
+            hours, rate, salary = sum(known) if known else None, self.rates[key], None
+            if None not in (hours, rate):
+                salary = rate * (hours + Decimal(max(hours - 160, 0)) / 4)
+                for place in places:
+                    self.logs[place] = (*self.logs[place][:-1], True)
+            payouts.append((key, month, self.names[key], hours, salary, len(places) * (salary is not None)))
+        return payouts
+
     def _set_rate(self, call: dict, key: str, rate: int | None) -> None:
         self.steps[key] += 1
         if rate != self.rates.get(key):
@@ -109,19 +127,28 @@ class Payroll:
             for e in elements
         ):
             return "bad_element"
+        reached, steps = {}, []
         for element in elements:
             if (key := element["employee_id"].lower()) in self.rates:
-                rate = _changed(self.rates[key], element.get("rate_change"))
-                self._set_rate(call, key, None if rate is None else max(rate, 500))
+                rate = _changed(reached.get(key, self.rates[key]), element.get("rate_change"))
+                reached[key] = None if rate is None else max(rate, 500)
+                steps.append((key, reached[key]))
+        return self._set_rates(call, steps)
+
+    def _set_rates(self, call: dict, steps: list[tuple[str, int | None]]) -> str:
+        if not all(-(2**63) <= (rate or 0) < 2**63 for _, rate in steps):
+            return "rate_overflow"
+        for key, rate in steps:
+            self._set_rate(call, key, rate)
         return "applied"
 
     def _indexing_salary(self, call: dict) -> str:
         known = {key: rate for key, rate in self.rates.items() if rate is not None}
         mean, pct = Fraction(sum(known.values()), len(known) or 1), call["index_pct"]
+        steps = []
         for key, rate in sorted(known.items()):
-            own_pct = None if pct is None else pct + 2 * (rate < mean)
-            self._set_rate(call, key, _changed(rate, own_pct))
-        return "applied"
+            steps.append((key, _changed(rate, None if pct is None else pct + 2 * (rate < mean))))
+        return self._set_rates(call, steps)
 
     def _log_work(self, call: dict) -> str:
         hours, day = call["work_hours"], call["work_date"]
@@ -153,5 +180,4 @@ class Payroll:
 def _changed(rate: int | None, pct: int | None) -> int | None:
     if rate is None or pct is None:
         return None
-    changed = math.trunc(Fraction(rate, 100)) * (100 + pct)
-    return changed if abs(changed) < 2**63 else None
+    return math.trunc(Fraction(rate, 100)) * (100 + pct)

@@ -3,11 +3,12 @@
 import itertools
 import random
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.operators import ordering
+from tallyhall.operators import folds, ordering
 from tallyhall.operators.folds import OrderedFold
 from tallyhall.operators.ranking import latest_per_key
 from tallyhall.operators.sessions import sessions
@@ -98,7 +99,7 @@ RULES = {
 
 
 @pytest.mark.parametrize("rule", RULES)
-def test_a_fold_in_chunks_equals_one_step_at_a_time(spark, as_if_large, steps, rule):
+def test_a_fold_in_chunks_equals_one_step_at_a_time(spark, as_if_large, steps, rule, monkeypatch):
     in_spark, in_python = RULES[rule]
     steps = [(key, no, value or 0) for key, no, value in steps if key]
     states, trail = {"hot": 40, "k1": 7, "idle": 3}, []
@@ -107,8 +108,16 @@ def test_a_fold_in_chunks_equals_one_step_at_a_time(spark, as_if_large, steps, r
         before, states[key] = states.get(key), in_python(states.get(key, 0), value)
         trail.append((key, no, value, before, states[key]))
 
-    fold = OrderedFold("key", ["no"], lambda state, step: in_spark(F.zeroifnull(state), step.value))
+    fold = OrderedFold(
+        "key",
+        ["no"],
+        lambda state, step: in_spark(F.zeroifnull(state), step.value),
+        lambda state, step: in_python(state or 0, step["value"]),
+    )
+    monkeypatch.setattr(folds, "materialize", writes := Mock(wraps=folds.materialize))
     chunks = fold.run(starts, shuffled(spark, steps))
+    assert writes.call_count <= 6
+    assert ("idle",) not in rows_of(writes.call_args.args[0].select("key"))
     assert chunks.agg(F.max(F.size("steps"))).first()[0] == 16
     assert rows_of(fold.finals(chunks)) == sorted(states.items())
     assert rows_of(fold.trail(chunks)) == trail

@@ -1,6 +1,7 @@
 """The payroll jobs."""
 
 import json
+import random
 from collections import Counter
 from datetime import date, datetime
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.plans.journal import JOURNAL, rejections_of
-from tallyhall.plans.payroll import queries, routines, runs, sql
+from tallyhall.plans.payroll import history, payouts, queries, routines, runs, sql
 from tallyhall.plans.payroll.routines import EMPLOYEES, PROJECTS, RATE_HISTORY, WORK_LOGS
 from tallyhall.sources.tables import table_path
 from tallyhall.sources.warehouse import Warehouse
@@ -98,6 +99,79 @@ def test_a_growing_journal_is_applied_once_across_a_stop(
     assert_same_state(warehouse, brute_force.Payroll(small_dir, runs.ROUTINES))
 
 
+def test_runs_cut_in_any_arrival_order_give_the_tables_of_one_run(spark, awkward_dir, tmp_path):
+    names = (EMPLOYEES, PROJECTS, WORK_LOGS, JOURNAL)
+    tables = {name: pq.read_table(table_path(awkward_dir, name)).to_pylist() for name in names}
+    calls = random.Random(0).sample(tables[JOURNAL], len(tables[JOURNAL]))
+    for thirds in (1, 2, 3):
+        arrived = tables | {JOURNAL: calls[: len(calls) * thirds // 3]}
+        folder = write_tables(tmp_path / str(thirds), **arrived)
+        warehouse = runs.replay_journal(spark, folder, str(tmp_path / "out"))
+    assert_same_state(warehouse, brute_force.Payroll(awkward_dir, runs.ROUTINES))
+
+
+def test_calls_that_overflow_are_rejected_whole_and_in_order(spark, tmp_path):
+    calls = [
+        changes(1, ("a", 10**18), ("b", 10**17)),
+        # This would overflow if the first call stood, and the next does only because this stands.
+        changes(2, ("b", 10**17), ("c", 10**17)),
+        changes(3, ("a", 10), ("c", 900)),
+        changes(4, ("a", -(2**63)), ("nobody", 2**63 - 1)),
+        call(5, "indexing_salary", index_pct=900),
+        call(6, "indexing_salary", index_pct=10),
+    ]
+    employees = [(key, "name", 1000) for key in "abc"]
+    folder = write_tables(tmp_path / "in", employees=employees, procedure_calls=calls)
+    expected = brute_force.Payroll(folder, runs.ROUTINES)
+    assert [no for no, outcome in expected.outcomes.items() if outcome == "rate_overflow"] == [1, 3, 5]
+    assert_same_state(runs.replay_journal(spark, folder, str(tmp_path / "out")), expected)
+
+
+def test_hires_and_changed_rates_are_moves_and_leavers_are_not(spark):
+    before = frame(spark, EMPLOYEES, [("stays", "A", 600), ("rises", "B", 600), ("goes", "C", 600)])
+    after = frame(spark, EMPLOYEES, [("stays", "A", 600), ("rises", "B", 700), ("new", "D", 800)])
+    moves = history.moves_between(before, after, A_DAY)
+    assert rows_of(history.new_history(history.seed_history(before), moves)) == [
+        (4, "new", None, 800, A_DAY),
+        (5, "rises", None, 700, A_DAY),
+    ]
+
+
+def test_the_payout_matches_one_log_at_a_time(spark, damaged_dir):
+    expected = brute_force.Payroll(damaged_dir, runs.ROUTINES).pay_out(date(2023, 11, 1))
+    assert rows_of(queries.payroll_payout(spark, damaged_dir)) == expected
+    assert {row[-1] == 0 for row in expected} == {False, True}
+
+
+def test_no_log_is_paid_twice_and_a_late_call_is_set_off(spark, tmp_path, stop_before_publishing):
+    def entry(call_id, hours):
+        arguments = {"employee_id": "a", "project_id": "p", "work_date": A_DAY}
+        return call(call_id, "log_work", work_hours=hours, **arguments)
+
+    def replay(name, *calls):
+        logs = [("a", None, A_DAY, 150, False, False), ("unrated", None, A_DAY, 1, False, False)]
+        given = {EMPLOYEES: [("a", "A", 1000), ("unrated", "U")], PROJECTS: [("p", True, 20)]}
+        folder = write_tables(tmp_path / name, work_logs=logs, procedure_calls=calls, **given)
+        runs.replay_journal(spark, folder, output)
+
+    def pay():
+        stored = payouts.stored_payouts(payouts.pay_out(spark, output, A_DAY).snapshot())
+        return rows_of(stored.select("worked_hours", "salary", "logs_paid"))
+
+    output, closure = str(tmp_path / "out"), call(3, "close_project", project_id="p")
+    replay("first", entry(1, 4), closure)
+    assert rows_of(queries.calculate_month_salary(spark, output))[0] == ("a", "A", 166, 167_500)
+    with stop_before_publishing():
+        pay()
+    assert pay() == pay() == [(1, None, 0), (166, 167_500, 3)]
+    assert rows_of(queries.calculate_month_salary(spark, output)) == [("unrated", "U", 1, None)]
+
+    # Eight more hours before the closure shrink the bonus of 12, which has been paid, to 6.
+    replay("second", entry(2, 8))
+    assert pay() == [(1, None, 0), (2, 2_500, 3), (166, 167_500, 3)]
+    assert rows_of(queries.best_project_workers(spark, output)) == [("p", 1, "A", 18)]
+
+
 def test_running_a_month_again_changes_nothing_and_keeps_other_months(spark, small_dir, tmp_path):
     runs.month_end(spark, small_dir, str(tmp_path), date(2023, 10, 1))
     tables = contents(runs.month_end(spark, small_dir, str(tmp_path), date(2023, 11, 15)))
@@ -124,7 +198,7 @@ def test_changes_compound_and_bad_calls_are_rejected_whole(spark, tmp_path):
         ("blank", 900, None, 2),
         ("floor", 520, 500, 1),
         ("low", 100, 100, 0),
-        ("soaring", 1000, None, 20),
+        ("soaring", 1000, 1000, 0),
     ]
 
 
@@ -135,9 +209,15 @@ def test_an_indexation_favours_rates_strictly_below_the_mean_and_happens_once(sp
         with warehouse.change() as change:
             routines.index_rates(change, 10, A_DAY)
     assert [rate for *_, rate in rows_of(warehouse.read(EMPLOYEES))] == [560, 1100, 1540, None]
+    with warehouse.change() as change:
+        routines.index_rates(change, 50, A_DAY, request_id="second")
+        with pytest.raises(ValueError, match="already applied"):
+            routines.index_rates(change, 5, A_DAY, request_id="second")
+        routines.index_rates(change, 100, A_DAY, keep_history=False)
+    assert [rate for *_, rate in rows_of(warehouse.read(EMPLOYEES))] == [1414, 3200, 4400, None]
 
 
-def test_a_save_that_arrives_a_run_late_undoes_nothing(spark, tmp_path):
+def test_a_save_that_arrives_a_run_late_takes_its_place_and_undoes_nothing(spark, tmp_path):
     def save(day, key, rate):
         return call(day, "save_employee", datetime(2023, 10, day), employee_id=key, rate=rate)
 
@@ -148,8 +228,8 @@ def test_a_save_that_arrives_a_run_late_undoes_nothing(spark, tmp_path):
             routines.save_employees(change, frame(spark, JOURNAL, journal))
     tables = contents(warehouse)
     assert tables[EMPLOYEES] == [("a", None, 900), ("b", None, 600)]
-    assert [row[:3] for row in tables[RATE_HISTORY]] == [(1, "a", 9), (2, "b", 6)]
-    assert [(r[0], r[-1]) for r in tables[rejections_of("save_employee")]] == [(5, "superseded")]
+    assert [row[:3] for row in tables[RATE_HISTORY]] == [(1, "a", 5), (2, "b", 6), (3, "a", 9)]
+    assert tables[rejections_of("save_employee")] == []
 
 
 def test_bonus_hours(spark, tmp_path):
