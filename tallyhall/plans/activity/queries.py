@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions.dates import midnight
+from tallyhall.operators.merge import union_all
 from tallyhall.plans.activity import reports, stores
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Warehouse
@@ -16,6 +19,8 @@ TODAY = date(2021, 12, 31)
 
 EXAMPLE_VISITOR = "7a3c9e51-d2b8-1046-b9f7-58e0c6a4d213"
 
+ORDER_FUNNEL = ("main_page", "restaurant_page", "add_to_cart", "checkout", "pay")
+
 
 def user_logs_partition_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the action log by calendar quarter, and summarise each stored quarter."""
@@ -29,10 +34,40 @@ def user_logs_visitor_lookup(
 ) -> DataFrame:
     """Store the action log laid out by visitor, and fetch one visitor's actions from it."""
     with Warehouse.temporary(spark).change() as change:
-        stores.write_by_visitor(change, _logs(spark, input_dir))
+        stores.write_by_visitor(change, _logs(spark, input_dir).distinct())
     return stores.read_visitor(change, visitor)
 
 
+def user_logs_store_serving(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    first_load_before: date = date(2021, 11, 15),
+    visitor: str = EXAMPLE_VISITOR,
+    year: int = 2021,
+    quarter: int = 4,
+) -> DataFrame:
+    """Load one store twice, and look up a visitor and a quarter in it after each load."""
+    logs, store, answers = _logs(spark, input_dir), Warehouse.temporary(spark), []
+    loads = logs.where(F.col("event_dt") < midnight(first_load_before)), logs
+    for load_no, rows in enumerate(loads, 1):
+        stores.load(store, rows)
+        found = {
+            "visitor": stores.visitor_actions(spark, store.location, visitor),
+            "quarter": stores.quarter_actions(spark, store.location, year, quarter),
+        }
+        for lookup, actions in found.items():
+            answers.append(actions.selectExpr(f"{load_no} AS load_no", f"'{lookup}' AS lookup", "*"))
+    return union_all(answers, fill_missing=True)
+
+
+def quarter_order_funnel(
+    spark: SparkSession, input_dir: str, *, stages: Sequence[str] = ORDER_FUNNEL
+) -> DataFrame:
+    """For each quarter, how many visitors get from the main page to each step towards paying."""
+    return reports.quarter_funnel(_logs(spark, input_dir), stages)
+
+
 def approx_quarter_visitors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store daily visitor sketches, and estimate each quarter's visitors from them alone."""
     sketches = stores.daily_sketches(_logs(spark, input_dir))
@@ -40,9 +75,12 @@ def approx_quarter_visitors(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.quarter_visitor_estimates(stored)
 
 
-def delivery_visitor_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every visitor's actions in time order."""
-    return reports.timelines(_logs(spark, input_dir))
+def delivery_visitor_timeline(
+    spark: SparkSession, input_dir: str, *, visitor: str = ""
+) -> DataFrame:
+    """Every visitor's actions, or one visitor's, in time order."""
+    logs = _logs(spark, input_dir)
+    return reports.timelines(logs.where(F.col("visitor_uuid") == visitor) if visitor else logs)
 
 
 def delivery_logs_from_today(
@@ -73,4 +111,4 @@ def visitor_sessions(spark: SparkSession, input_dir: str, *, idle_minutes: int =
 
 
 def _logs(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "user_logs")
+    return read_table(spark, input_dir, stores.LOGS)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import midnight, quarter_bounds
+from tallyhall.operators.funnels import stages_reached
 from tallyhall.operators.ordering import number_within
 from tallyhall.operators.sessions import sessions
 from tallyhall.operators.skew import HotKeys
@@ -47,6 +49,34 @@ def quarter_activity(logs: DataFrame, day: date) -> DataFrame:
     )
 
 
+def quarter_funnel(logs: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """For each quarter and stage, the visitors who did its action after those of all before it."""
+    if len(set(stages)) < len(stages):
+        raise ValueError("each stage must have its own action")
+    names = F.lit(list(stages))
+    used = logs.dropna(subset=["visitor_uuid", "event_dt"]).withColumns(
+        {
+            "log_year": F.year("event_dt"),
+            "log_quarter": F.quarter("event_dt"),
+            "stage": F.array_position(names, F.col("event_name")).cast("int"),
+        }
+    )
+    events = used.where("stage > 0")
+    visitors = HotKeys.find(events, "visitor_uuid")
+    reached = stages_reached(events, visitors, QUARTER, ["event_dt", "log_id"], len(stages))
+    stage = F.explode(F.sequence(F.lit(1), F.lit(len(stages)))).alias("stage")
+    rows = used.select(*QUARTER).distinct().select("*", stage).unionByName(reached, True)
+    counts = rows.groupBy(*QUARTER, "stage").agg(F.count("visitor_uuid").alias("visitors"))
+    previous = F.lag("visitors").over(Window.partitionBy(*QUARTER).orderBy("stage"))
+    return counts.select(
+        *QUARTER,
+        F.col("stage").alias("stage_no"),
+        F.element_at(names, F.col("stage")).alias("event_name"),
+        "visitors",
+        F.try_divide("visitors", previous).alias("conversion"),
+    )
+
+
 def quarter_summary(stored: DataFrame) -> DataFrame:
     """The rows, visitors and time span of each quarter in the quarter-partitioned store."""
     return stored.groupBy(*QUARTER).agg(
@@ -61,6 +91,6 @@ def quarter_visitor_estimates(sketches: DataFrame) -> DataFrame:
     """Each quarter's active days and estimated visitors per kind of action, from daily sketches."""
     quarter = [F.year("log_day").alias("log_year"), F.quarter("log_day").alias("log_quarter")]
     return sketches.groupBy(*quarter, "event_name").agg(
-        F.count("*").cast("int").alias("active_days"),
+        F.count_distinct("log_day").cast("int").alias("active_days"),
         F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors_estimate"),
     )

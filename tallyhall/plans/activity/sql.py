@@ -55,3 +55,32 @@ FROM (
     FROM marked)
 GROUP BY ALL
 """
+
+LOOKUPS_AFTER_EACH_LOAD = """
+WITH stored AS (
+    SELECT DISTINCT 1 AS load_no, * FROM user_logs WHERE event_dt < DATE '2021-11-15'
+    UNION ALL SELECT DISTINCT 2, * FROM user_logs
+)
+SELECT load_no, 'visitor' AS lookup, * EXCLUDE (load_no),
+    row_number() OVER (PARTITION BY load_no ORDER BY event_dt NULLS LAST, log_id) AS step_no
+FROM stored WHERE visitor_uuid = '7a3c9e51-d2b8-1046-b9f7-58e0c6a4d213'
+UNION ALL SELECT load_no, 'quarter', * EXCLUDE (load_no), NULL
+FROM stored WHERE date_trunc('quarter', event_dt) = DATE '2021-10-01'
+"""
+
+ORDER_FUNNEL = f"""
+WITH stages AS (
+    SELECT unnest(['main_page', 'restaurant_page', 'add_to_cart', 'checkout', 'pay']) AS event_name,
+        unnest([1, 2, 3, 4, 5]) AS stage_no
+), paths AS (
+    SELECT log_year, log_quarter, string_agg(stage_no::TEXT, '' ORDER BY event_dt, log_id) AS path
+    FROM ({LOGS_WITH_QUARTER}) LEFT JOIN stages USING (event_name)
+    WHERE visitor_uuid IS NOT NULL AND event_dt IS NOT NULL GROUP BY 1, 2, visitor_uuid
+)
+SELECT *, visitors / nullif(lag(visitors) OVER (PARTITION BY log_year, log_quarter
+    ORDER BY stage_no), 0) AS conversion
+FROM (
+    SELECT log_year, log_quarter, stage_no, event_name,
+        count(*) FILTER (path LIKE left('%1%2%3%4%5%', 2 * stage_no + 1)) AS visitors
+    FROM paths, stages GROUP BY ALL)
+"""

@@ -2,39 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.merge import not_stored, same_partitions
-from tallyhall.operators.skew import HotKeys
-from tallyhall.settings import shuffle_partitions
+from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
+LOGS = "user_logs"
 BY_QUARTER = "activity.logs_by_quarter"
 BY_VISITOR = "activity.logs_by_visitor"
 DAILY_SKETCHES = "activity.daily_visitor_sketches"
 
+ACTION = ["log_id", "visitor_uuid", "event_name", "event_dt"]
 QUARTER = ["log_year", "log_quarter"]
 
 # A sketch has 2 to this power registers: at most 16 KB, and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-_VISITOR_BUCKETS = f"{BY_VISITOR} buckets"
-_MAX_VISITOR_BUCKETS = 1024
+# The number of folders that a new visitor store gets, unless it is given another.
+VISITOR_BUCKETS = 32
 
+_BUCKETS_MARK = f"{BY_VISITOR} buckets"
 
-def store_logs(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
-    """Add the input's actions to the quarter store, and rebuild the other two forms from it."""
-    warehouse = Warehouse(spark, output_dir, input_dir)
-    with warehouse.change() as change:
-        append_by_quarter(change, change.read("user_logs"))
-        write_by_visitor(change, change.read(BY_QUARTER).drop(*QUARTER))
-        change.replace(DAILY_SKETCHES, daily_sketches(change.read(BY_QUARTER)))
-    return warehouse
 
+def store_logs(
+    spark: SparkSession, input_dir: str, output_dir: str, visitor_buckets: int = VISITOR_BUCKETS
+) -> Warehouse:
+    """Add the input's actions that aren't stored yet to all three forms of a store.
+
+    A store keeps the number of visitor buckets that it was created with.
+    """
+    return load(Warehouse(spark, output_dir), read_table(spark, input_dir, LOGS), visitor_buckets)
+
+
+def load(store: Warehouse, logs: DataFrame, visitor_buckets: int = VISITOR_BUCKETS) -> Warehouse:
+    """Add actions to a store, and build any form that it lacks from its quarters."""
+    with store.change() as change:
+        add_actions(change, logs)
+        if BY_VISITOR not in change.names:
+            write_by_visitor(change, change.read(BY_QUARTER).drop(*QUARTER), visitor_buckets)
+        if DAILY_SKETCHES not in change.names:
+            change.replace(DAILY_SKETCHES, daily_sketches(change.read(BY_QUARTER)))
+    return store
+
+
+def add_actions(change: Change, logs: DataFrame) -> None:
+    """Add new actions to the quarter store, and to each other form that has been built."""
+    new = append_by_quarter(change, logs).drop(*QUARTER)
+    if BY_VISITOR in change.names:
+        change.append(BY_VISITOR, _by_visitor(new, change.marks[_BUCKETS_MARK]))
+    if DAILY_SKETCHES in change.names:
+        change.append(DAILY_SKETCHES, daily_sketches(new))
+
+
+def visitor_actions(spark: SparkSession, store_dir: str, visitor: str) -> DataFrame:
+    """One visitor's actions from an existing store, numbered in time order. Nothing is written.
+
+    Each hour's actions are numbered on their own, after the count of all earlier hours.
+    """
+    rows = _visitor_rows(Warehouse(spark, store_dir).snapshot(), visitor)
+    hour = F.expr("struct(event_dt IS NULL, date(event_dt), hour(event_dt))")
+    rows = rows.withColumn("hour", hour)
+    earlier = F.sum("count").over(Window.partitionBy("visitor_uuid").orderBy("hour")) - F.col("count")
+    hours = rows.groupBy("visitor_uuid", "hour").count().select("hour", earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("hour").orderBy("event_dt", "log_id"))
+    return rows.join(hours, "hour").select(*ACTION, (F.col("earlier") + within).alias("step_no"))
 
-def append_by_quarter(change: Change, logs: DataFrame) -> None:
-    """Store the actions that aren't stored yet, under the year and quarter of their time.
+
+def quarter_actions(spark: SparkSession, store_dir: str, year: int, quarter: int) -> DataFrame:
+    """One quarter's actions from an existing store. Nothing is written."""
+    return read_quarter(Warehouse(spark, store_dir).snapshot(), year, quarter).select(*ACTION)
+
+
+def append_by_quarter(change: Change, logs: DataFrame) -> DataFrame:
+    """Store the actions that aren't stored yet under their year and quarter, and return them.
 
     Copies of an action share its quarter, so only the ids of the arriving quarters are read.
     """
@@ -43,7 +85,7 @@ def append_by_quarter(change: Change, logs: DataFrame) -> None:
     if stored is not None:
         stored = same_partitions(stored, logs.withColumns(quarter), QUARTER)
     new = not_stored(logs.distinct(), stored, ["log_id"])
-    change.append(BY_QUARTER, new.withColumns(quarter), QUARTER)
+    return change.record(BY_QUARTER, new.withColumns(quarter), QUARTER)
 
 
 def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:
@@ -52,29 +94,19 @@ def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:
     return tables.read(BY_QUARTER).where(in_quarter)
 
 
-def write_by_visitor(change: Change, logs: DataFrame) -> None:
-    """Store all actions in folders by visitor hash, and sorted by visitor within those.
+def write_by_visitor(change: Change, actions: DataFrame, buckets: int = VISITOR_BUCKETS) -> None:
+    """Store distinct actions in folders by visitor hash, and sorted by visitor within those.
 
     A lookup opens one folder and skips most of it by Parquet statistics.
     """
-    # A divisor of the number of tasks, so that each task's visitors all belong in one folder.
-    tasks = shuffle_partitions(change.spark)
-    buckets = max(n for n in range(1, _MAX_VISITOR_BUCKETS + 1) if tasks % n == 0)
-    rows = HotKeys.find(logs, "visitor_uuid").reduce(logs, lambda part: part.distinct())
-    rows = rows.withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
-    change.replace(BY_VISITOR, rows.sortWithinPartitions("bucket", "visitor_uuid"), ["bucket"])
-    change.marks[_VISITOR_BUCKETS] = buckets
+    change.replace(BY_VISITOR, _by_visitor(actions, buckets), ["bucket"])
+    change.marks[_BUCKETS_MARK] = buckets
 
 
 def read_visitor(tables: Snapshot, visitor: str) -> DataFrame:
     """One visitor's stored actions in time order."""
-    in_bucket = F.col("bucket") == _bucket(F.lit(visitor), tables.marks[_VISITOR_BUCKETS])
-    return (
-        tables.read(BY_VISITOR)
-        .where(in_bucket & (F.col("visitor_uuid") == visitor))
-        .select("log_id", "event_name", "event_dt")
-        .orderBy(F.asc_nulls_last("event_dt"), "log_id")
-    )
+    actions = _visitor_rows(tables, visitor).select("log_id", "event_name", "event_dt")
+    return actions.orderBy(F.asc_nulls_last("event_dt"), "log_id")
 
 
 def daily_sketches(logs: DataFrame) -> DataFrame:
@@ -86,5 +118,17 @@ def daily_sketches(logs: DataFrame) -> DataFrame:
     )
 
 
+def _by_visitor(actions: DataFrame, buckets: int) -> DataFrame:
+    """Actions arranged for writing. Rebalancing cuts a large bucket into files of an even size."""
+    placed = actions.withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
+    return placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "visitor_uuid")
+
+
+def _visitor_rows(tables: Snapshot, visitor: str) -> DataFrame:
+    stored = tables.read(BY_VISITOR)
+    in_bucket = F.col("bucket") == _bucket(F.lit(visitor), tables.marks[_BUCKETS_MARK])
+    return stored.where(in_bucket & (F.col("visitor_uuid") == visitor))
+
+
 def _bucket(visitor: Column, buckets: int) -> Column:
     return F.pmod(F.hash(visitor), F.lit(buckets))

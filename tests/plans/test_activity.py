@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.plans.activity import queries, reports, sql, stores
-from tests.support import contents, rows_of, run_sql
+from tallyhall.sources.warehouse import Warehouse
+from tests.support import contents, frame, rows_of, run_sql
 
 RESULTS = {
     queries.user_logs_partition_by_quarter: (sql.QUARTER_SUMMARY, {}),
@@ -14,6 +15,8 @@ RESULTS = {
     queries.delivery_logs_after_today: (sql.ACTIONS_AFTER_TODAY, {}),
     queries.current_quarter_activity: (sql.QUARTER_ACTIVITY, {}),
     queries.visitor_sessions: (sql.VISITS, {}),
+    queries.user_logs_store_serving: (sql.LOOKUPS_AFTER_EACH_LOAD, {}),
+    queries.quarter_order_funnel: (sql.ORDER_FUNNEL, {}),
 }
 
 
@@ -52,10 +55,18 @@ def test_sketches_stay_small_and_count_a_returning_visitor_once(spark):
 def test_stores_double_no_row_and_let_lookups_skip_most(spark, sample_dir, tmp_path, configure):
     tables = contents(stores.store_logs(spark, sample_dir, str(tmp_path)))
     stored = stores.store_logs(spark, sample_dir, str(tmp_path)).snapshot()
-    assert rows_of(stored.read(stores.BY_QUARTER)) == tables[stores.BY_QUARTER]
+    for name in (stores.BY_QUARTER, stores.BY_VISITOR):
+        assert rows_of(stored.read(name)) == tables[name]
 
     configure({"spark.sql.adaptive.enabled": "false"})
     in_quarter = [row for row in tables[stores.BY_QUARTER] if row[-2:] == (2021, 2)]
     assert rows_scanned(stores.read_quarter(stored, 2021, 2)) == len(in_quarter) > 0
     lookup = stores.read_visitor(stored, queries.EXAMPLE_VISITOR).groupBy().count()
     assert 0 < rows_scanned(lookup) < len(tables[stores.BY_VISITOR]) / 4
+
+
+def test_visitor_folders_do_not_depend_on_the_number_of_shuffle_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2003"})
+    with Warehouse.temporary(spark).change() as change:
+        stores.write_by_visitor(change, frame(spark, "user_logs", [(n, str(n)) for n in range(99)]), 4)
+    assert len({path.split("/")[-2] for path in change.read(stores.BY_VISITOR).inputFiles()}) == 4
