@@ -6,8 +6,11 @@ end is open. A null version, or a null order line, counts as one whose fields ar
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +54,28 @@ def restaurant_avg_price(dishes: DataFrame, day: date) -> DataFrame:
     )
 
 
+def restaurant_search(dishes: DataFrame, fragments: Sequence[str], day: date) -> DataFrame:
+    """For each fragment, the restaurants whose id contains it and their prices valid on a day."""
+    searched = F.lit(list(dict.fromkeys(fragments))).cast("array<string>")
+    rest_id = F.col("rest_id")
+    # Spelled out like this, the test reaches the scan.
+    is_found = reduce(operator.or_, map(rest_id.contains, fragments), F.lit(False))
+    fragment = F.explode(F.filter(searched, lambda text: rest_id.contains(text))).alias("fragment")
+    found = dishes.where(is_found).select(rest_id, "prices", fragment)
+    unfound = dishes.sparkSession.tvf.explode(searched).toDF("fragment")
+    price = F.when(covers_day(F.col("date_begin"), F.col("date_end"), F.lit(day)), F.col("price"))
+    return (
+        found.unionByName(unfound, allowMissingColumns=True)
+        .select("fragment", "rest_id", F.inline_outer("prices"))
+        .groupBy("fragment")
+        .agg(
+            F.count_distinct(F.trim(rest_id)).alias("restaurants"),
+            F.count(price).alias("valid_prices"),
+            plain_mean(price).alias("avg_price"),
+        )
+    )
+
+
 def expensive_share(dishes: DataFrame, threshold: Decimal) -> DataFrame:
     """The fraction of open price versions that lie above a threshold."""
     share = F.try_divide(F.count_if(F.col("price") > threshold), F.count("*"))

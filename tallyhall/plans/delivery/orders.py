@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from tallyhall.functions.conditions import first_label
 from tallyhall.functions.dates import midnight
 from tallyhall.functions.money import MONEY, MONEY_TOTAL, money_total
+from tallyhall.operators.merge import union_all
 from tallyhall.operators.ordering import number_rows
 from tallyhall.operators.ranking import latest_per_key
 from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.delivery.statuses import (
+    dated_status,
     is_paid_status,
     payment_totals,
     payments,
     with_unpaid_flag,
 )
+from tallyhall.sources.scratch import materialize
 
 # The size of a KLL quantile sketch: about 50 KB, with ranks right to about 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 2_048
@@ -39,8 +42,15 @@ def orders_since(orders: DataFrame, day: date) -> DataFrame:
     return orders.where(F.col("order_dt") > midnight(day)).select("order_id")
 
 
-def current_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each order with every named status row that has its latest time."""
+def current_statuses(orders: DataFrame, statuses: DataFrame, user_id: str = "") -> DataFrame:
+    """Each order with every named status row that has its latest time.
+
+    Given a user, only that user's orders are listed, and only their statuses are ranked.
+    """
+    if user_id:
+        own = orders.where(F.col("user_id") == user_id).drop("order_items")
+        orders = materialize(own, "own-orders")
+        statuses = statuses.join(orders, "order_id", "left_semi")
     order_ids = HotKeys.find(statuses, "order_id")
     latest = latest_per_key(statuses, order_ids, "status_dt").where("status_name IS NOT NULL")
     return order_ids.join(latest, orders, ["order_id"], "inner").select(
@@ -152,3 +162,31 @@ def city_takings(orders: DataFrame, statuses: DataFrame, is_new: Column) -> Data
             money_total("paid_total").alias("paid_total"),
         )
     )
+
+
+def ledger(orders: DataFrame, statuses: DataFrame, paid: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every order with its current status and its numbers of statuses, payments and sales.
+
+    All four tables are reduced per order where they lie, and meet in a single shuffle.
+    """
+    order = F.struct("user_id", "order_dt", "final_cost").alias("order")
+    facts = [
+        orders.select("order_id", order),
+        statuses.select("order_id", dated_status().alias("status"), F.lit(True).alias("is_status")),
+        paid.selectExpr("order_id", "payment_sum", "true AS is_payment"),
+        sales.selectExpr("order_id", "true AS is_sale"),
+    ]
+    figures = {
+        "status_id": F.max("status")["status_id"],
+        "status_rows": F.count("is_status"),
+        "payment_count": F.count("is_payment"),
+        "sale_count": F.count("is_sale"),
+        "paid_total": money_total("payment_sum"),
+    }
+    return (
+        union_all(facts, fill_missing=True)
+        .groupBy("order_id")
+        .agg(F.max("order").alias("order"), *(value.alias(name) for name, value in figures.items()))
+        .where("order IS NOT NULL")
+        .select("order_id", "order.*", *figures)
+    )

@@ -35,6 +35,8 @@ DISHES = "dishes"
 LISTED_SURNAMES = ("ВЕЛЖУЗАНОВА", "ТОРФЕНУЛИНА", "ЩЕКЦАЛОВА", "КЁЛБРЕЗОВА", "ХОБЮНЭЛИНА")
 BAKERY = "Пекарня"
 
+ID_FRAGMENTS = ("14", "4c", "4C", "e5c", "4_", "08d2")
+
 REFRESH_DAYS = (date(2021, 2, 28), date(2021, 12, 30), TODAY)
 
 
@@ -112,9 +114,9 @@ def delivery_orders_today(spark: SparkSession, input_dir: str, *, today: date =
     return orders.orders_since(read_table(spark, input_dir, ORDERS), today)
 
 
-def delivery_order_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every user's orders with their time, cost and current status."""
-    return orders.current_statuses(*read_tables(spark, input_dir, ORDERS, STATUSES))
+def delivery_order_status(spark: SparkSession, input_dir: str, *, user_id: str = "") -> DataFrame:
+    """Every user's orders, or one user's, with their time, cost and current status."""
+    return orders.current_statuses(*read_tables(spark, input_dir, ORDERS, STATUSES), user_id)
 
 
 def delivery_unpaid_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -217,6 +219,17 @@ def delivery_restaurant_avg_price(
     return catalogue.restaurant_avg_price(read_table(spark, input_dir, DISHES), today)
 
 
+def delivery_restaurant_search(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    fragments: Sequence[str] = ID_FRAGMENTS,
+    today: date = TODAY,
+) -> DataFrame:
+    """For each fragment of an id, the restaurants that it finds and their mean price today."""
+    return catalogue.restaurant_search(read_table(spark, input_dir, DISHES), fragments, today)
+
+
 def delivery_expensive_share(
     spark: SparkSession, input_dir: str, *, threshold: Decimal = Decimal(1000)
 ) -> DataFrame:

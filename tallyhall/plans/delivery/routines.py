@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label
 from tallyhall.operators.constraints import Rules, validate
-from tallyhall.operators.merge import rows_to_insert
+from tallyhall.operators.merge import matching, rows_to_insert
 from tallyhall.operators.ordering import greatest_id, number_rows
+from tallyhall.plans.delivery.orders import ledger
 from tallyhall.plans.delivery.statuses import PAYMENT, paid_statuses
 from tallyhall.plans.journal import (
     ARGUMENTS,
@@ -44,9 +45,15 @@ def apply_requests(spark: SparkSession, input_dir: str, output_dir: str) -> Ware
     return warehouse
 
 
+def order_ledger(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every order's current status and payments, from the published tables alone."""
+    tables = Warehouse(spark, warehouse_dir).snapshot()
+    return ledger(*map(tables.read, (ORDERS, STATUSES, PAYMENTS, SALES)))
+
+
 def place_orders(change: Change, journal: DataFrame) -> int:
     """Append the requested orders, and return the order id that their ids follow."""
-    last_id = greatest_id(change.read(ORDERS), "order_id")
+    last_id = _last_id(change, ORDERS, "order_id")
     calls = pending_calls(change, journal, "place_order")
     placed = number_rows(calls, CALL_ORDER, "order_id", last_id)
     receipts = placed.select("call_id", "called_at", "order_id", F.lit("placed").alias("outcome"))
@@ -59,15 +66,14 @@ def place_orders(change: Change, journal: DataFrame) -> int:
 def add_payments(change: Change, journal: DataFrame) -> None:
     """Record a paid status and a payment for every call, and a sale if its order is known."""
     statuses = change.read(STATUSES)
-    last_id = greatest_id(statuses, "payment_id")
-    calls = with_buyers(pending_calls(change, journal, "add_payment"), change.read(ORDERS))
-    paid = number_rows(calls, CALL_ORDER, "payment_id", last_id)
-    sold, receipts = _number_sales(paid, change.read_if_present(SALES))
+    last_id = _last_id(change, STATUSES, "payment_id")
+    paid = number_rows(_pending_payments(change, journal), CALL_ORDER, "payment_id", last_id)
+    sold, receipts = _number_sales(paid, _last_id(change, SALES, "sale_id"))
     payments = paid.select(*PAYMENT)
     if PAYMENTS not in change.names:
         earlier = statuses.where("payment_id IS NOT NULL").select(*PAYMENT).distinct()
         payments = earlier.unionByName(payments)
-    sale = ["sale_id", "called_at AS sale_dt", "user_id", "payment_sum AS sale_sum"]
+    sale = ["sale_id", "order_id", "called_at AS sale_dt", "user_id", "payment_sum AS sale_sum"]
     change.append_all(
         {
             receipts_of("add_payment"): receipts,
@@ -82,14 +88,16 @@ def add_payments(change: Change, journal: DataFrame) -> None:
 
 def add_merged_payments(change: Change, journal: DataFrame) -> None:
     """Like `add_payments`, but with one merged sale in place of a payment and a sale."""
-    calls = with_buyers(pending_calls(change, journal, "add_payment"), change.read(ORDERS))
-    no_id = F.lit(None).cast("bigint")
-    calls = calls.withColumns({"outcome": _merged_outcome(), "payment_id": no_id})
-    sold, receipts = _number_sales(calls, change.read_if_present(MERGED_SALES))
+    calls = _pending_payments(change, journal).withColumn("outcome", _merged_outcome())
+    is_refused = F.col("outcome") == "amount_too_large"
+    last_id = _last_id(change, STATUSES, "payment_id")
+    paid = number_rows(calls.where(~is_refused), CALL_ORDER, "payment_id", last_id)
+    sold, receipts = _number_sales(paid, _last_id(change, MERGED_SALES, "sale_id"))
+    receipts = receipts.unionByName(calls.where(is_refused), allowMissingColumns=True)
     receipts = change.record(receipts_of("add_payment"), receipts)
     change.append_all(
         {
-            STATUSES: paid_statuses(receipts.where("outcome != 'amount_too_large'")),
+            STATUSES: paid_statuses(paid),
             MERGED_SALES: _merged_sales(sold, "called_at"),
             rejections_of("add_payment"): rejections(receipts, "add_payment", ["amount_too_large"]),
         }
@@ -120,10 +128,25 @@ def with_buyers(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return payments.join(buyers, "order_id", "left").fillna("unknown_order", "outcome")
 
 
-def _number_sales(calls: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _pending_payments(change: Change, journal: DataFrame) -> DataFrame:
+    """The pending payment calls `with_buyers`. A small journal shuffles only the orders it names."""
+    orders = matching(change.read(ORDERS), journal, ["order_id"])
+    return with_buyers(pending_calls(change, journal, "add_payment"), orders)
+
+
+def _last_id(change: Change, table: str, column: str) -> int:
+    """The greatest id in a table. The scan skips files whose ids are below the last one found."""
+    mark, rows = f"{table} {column} reached", change.read_if_present(table)
+    if rows is not None and change.marks.get(mark):
+        rows = rows.where(F.col(column) >= change.marks[mark])
+    change.marks[mark] = greatest_id(rows, column) or change.marks.get(mark, 0)
+    return change.marks[mark]
+
+
+def _number_sales(calls: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
     """The calls that make a sale, with its `sale_id`; and all calls, with that id or null."""
     is_sold = F.col("outcome") == "sold"
-    sold = number_rows(calls.where(is_sold), CALL_ORDER, "sale_id", greatest_id(stored, "sale_id"))
+    sold = number_rows(calls.where(is_sold), CALL_ORDER, "sale_id", last_id)
     return sold, sold.unionByName(calls.where(~is_sold), allowMissingColumns=True)
 
 

@@ -263,3 +263,37 @@ FROM dishes JOIN (
     QUALIFY total * count(*) OVER () > sum(total) OVER ()) USING (object_id)
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
 """
+
+RESTAURANT_SEARCH = f"""
+SELECT fragment,
+    (SELECT count(DISTINCT trim(rest_id, ' ')) FROM dishes WHERE contains(rest_id, fragment))
+        AS restaurants,
+    count(price) AS valid_prices, avg(price) AS avg_price
+FROM (SELECT unnest(['14', '4c', '4C', 'e5c', '4_', '08d2']) AS fragment)
+    LEFT JOIN {_VERSIONS} ON contains(rest_id, fragment)
+        AND DATE '2021-12-31' BETWEEN first_day AND coalesce(last_day, DATE 'infinity')
+GROUP BY fragment
+"""
+
+ORDER_LEDGER = f"""
+WITH all_orders AS (
+    SELECT order_id, user_id, order_dt, final_cost FROM delivery_orders
+    UNION ALL SELECT order_id, user_id, order_dt, final_cost FROM ({PLACED_ORDERS})
+), statuses AS (
+    SELECT order_id, count(*) AS status_rows,
+        first(status_id ORDER BY status_dt DESC, status_id DESC)
+            FILTER (status_dt IS NOT NULL AND status_id IS NOT NULL) AS status_id
+    FROM (SELECT order_id, status_id, status_dt FROM order_statuses
+        UNION ALL SELECT order_id, 2, called_at FROM {calls("add_payment")})
+    GROUP BY 1
+), paid AS (
+    SELECT order_id, count(*) AS payments, count(call_id) AS sales, sum(payment_sum) AS total
+    FROM (SELECT order_id, payment_sum, NULL AS call_id FROM {_PAYMENTS}
+        UNION ALL SELECT order_id, payment_sum, call_id FROM {calls("add_payment")})
+    GROUP BY 1
+)
+SELECT all_orders.*, status_id, coalesce(status_rows, 0) AS status_rows,
+    coalesce(payments, 0) AS payment_count, coalesce(sales, 0) AS sale_count,
+    coalesce(total, 0)::DECIMAL(28, 2) AS paid_total
+FROM all_orders LEFT JOIN statuses USING (order_id) LEFT JOIN paid USING (order_id)
+"""

@@ -20,6 +20,11 @@ def is_paid_status() -> Column:
     return F.col("status_id").eqNullSafe(PAID)
 
 
+def dated_status() -> Column:
+    """A status row's time and code, which sort as the rows do; null if it lacks either."""
+    return F.when(~any_null("status_dt", "status_id"), F.struct("status_dt", "status_id"))
+
+
 def payments(statuses: DataFrame) -> DataFrame:
     """The distinct payments in the status history that name an order."""
     return statuses.where(~any_null("order_id", "payment_id")).select(*PAYMENT).distinct()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.sources.scratch import scratch_path
+from tallyhall.sources.scratch import scratch_path, short_lived_scratch
 from tallyhall.sources.tables import SCHEMAS, read_table, table_path
 from tallyhall.sources.warehouse import Change, Warehouse
 
@@ -36,11 +36,15 @@ class Feed:
         interval such as `every="1 minute"`. Its progress is kept in the warehouse under its
         name, so starting it again resumes it. A batch that was under way then comes again, and
         the job must make that harmless, as it must for rows that the feed delivers twice.
+
+        A batch leaves no scratch tables, and the small writes of many batches are merged.
         """
 
         def apply(batch: DataFrame, _batch_id: int) -> None:
-            with warehouse.change() as change:
+            with short_lived_scratch(warehouse.spark), warehouse.change() as change:
                 job(change, batch)
+                for table in change.names:
+                    change.merge_recent_writes(table)
 
         reader = warehouse.spark.readStream.schema(SCHEMAS[self.table])
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)

@@ -1,8 +1,8 @@
 """What each stream does with a micro-batch.
 
 Rows may come late or twice, by any margin, and none may be dropped for it. So there are no
-watermarks: a job's memory is the tables that it has published. Every job gives the same tables
-whatever the order of rows and the batch borders, and applying a batch again changes nothing.
+watermarks: a job's memory is the tables that it has published. Serial ids aside, every job gives
+the same rows whatever their order and the batch borders, and applying a batch again changes none.
 """
 
 from __future__ import annotations
@@ -11,74 +11,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import money_total
-from tallyhall.operators.merge import same_partitions, upsert
-from tallyhall.operators.skew import join_summary
-from tallyhall.plans.activity.stores import append_by_quarter
-from tallyhall.plans.delivery.routines import ORDERS, STATUSES, with_buyers
-from tallyhall.plans.delivery.statuses import is_paid_status, paid_statuses
-from tallyhall.plans.journal import JOURNAL, pending_calls, receipts_of
+from tallyhall.operators.merge import excluding, matching
+from tallyhall.operators.ranking import first_per_group
+from tallyhall.plans.activity.stores import add_actions
+from tallyhall.plans.delivery.routines import SALES, STATUSES, add_payments
+from tallyhall.plans.delivery.statuses import dated_status, is_paid_status
+from tallyhall.plans.journal import JOURNAL
 from tallyhall.plans.payroll import history, routines
-from tallyhall.sources.scratch import materialize
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 from tallyhall.streaming.feeds import Feed
 
 CURRENT_STATUSES = "delivery.current_statuses"
-STREAMED_SALES = "delivery.streamed_sales"
 PROJECT_COUNTS = "payroll.project_entry_counts"
 RATE_LOG = "payroll.rate_log"
 
-# Runs of this many order ids share a partition, so recent orders touch few of the partitions.
-_ORDERS_PER_RUN = 2**20
-_ORDER_PARTITIONS = 1024
-
 _COUNTS = ["logged", "flagged", "rejected", "logged_hours"]
 
 
 def track_order_statuses(change: Change, statuses: DataFrame) -> None:
-    """Merge status events into each order's latest status and paid flag."""
-    latest = F.when(
-        F.isnotnull("status_dt") & F.isnotnull("status_id"), F.struct("status_dt", "status_id")
-    )
-    part = F.pmod(F.floor(F.col("order_id") / _ORDERS_PER_RUN), F.lit(_ORDER_PARTITIONS))
+    """Merge status events into each order's latest status and paid flag.
+
+    A batch writes one row for each of its own orders. Rows of one order are combined when they are
+    read, and whenever the table's recent writes are merged.
+    """
     states = statuses.where("order_id IS NOT NULL").select(
-        "order_id", part.alias("part"), latest.alias("latest"), is_paid_status().alias("is_paid")
+        "order_id", dated_status().alias("latest"), is_paid_status().alias("is_paid")
     )
-    if CURRENT_STATUSES in change.names:
-        stored = same_partitions(change.read(CURRENT_STATUSES), states, ["part"])
-        states = states.unionByName(stored)
-    merged = states.groupBy("order_id", "part").agg(
-        F.max("latest").alias("latest"), F.bool_or("is_paid").alias("is_paid")
-    )
-    change.replace_partitions(CURRENT_STATUSES, merged.hint("rebalance", "part"), ["part"])
+    change.append(CURRENT_STATUSES, _combined_states(states))
+    change.merge_recent_writes(CURRENT_STATUSES, _combined_states)
 
 
 def current_statuses(tables: Snapshot) -> DataFrame:
     """What `track_order_statuses` knows of each order."""
-    rows = tables.read(CURRENT_STATUSES)
+    rows = _combined_states(tables.read(CURRENT_STATUSES))
     return rows.select("order_id", "latest.status_id", "latest.status_dt", "is_paid")
 
 
-def record_payments(change: Change, journal: DataFrame) -> None:
-    """Write a paid status for every new payment call, and a sale if its order is known.
-
-    A sale is keyed by its call, since a serial id would depend on the order of arrival.
-    """
-    calls = with_buyers(pending_calls(change, journal, "add_payment"), change.read(ORDERS))
-    no_id = F.lit(None).cast("bigint")
-    receipts = calls.withColumns({"payment_id": no_id, "sale_id": no_id})
-    receipts = change.record(receipts_of("add_payment"), receipts)
-    sales = receipts.where("outcome = 'sold'").selectExpr(
-        "call_id", "order_id", "called_at AS sale_dt", "user_id", "payment_sum AS amount"
-    )
-    change.append_all({STATUSES: paid_statuses(receipts), STREAMED_SALES: sales})
-
-
 def sales_per_user(tables: Snapshot) -> DataFrame:
-    """The number, the total and the latest time of each user's sales from `record_payments`."""
-    sales = tables.read(STREAMED_SALES)
+    """The number, the total and the latest time of each user's sales."""
+    sales = tables.read(SALES)
     return sales.groupBy("user_id").agg(
         F.count("*").alias("sale_count"),
-        money_total("amount").alias("amount_total"),
+        money_total("sale_sum").alias("amount_total"),
         F.max("sale_dt").alias("last_sale_dt"),
     )
 
@@ -93,12 +67,12 @@ def record_work(change: Change, journal: DataFrame) -> None:
         F.zeroifnull(F.sum(F.when(is_logged, F.col("work_hours")))).alias("logged_hours"),
     )
     change.append(PROJECT_COUNTS, added)
+    change.merge_recent_writes(PROJECT_COUNTS, _combined_counts)
 
 
 def project_counts(tables: Snapshot) -> DataFrame:
     """Each project's entries so far, added up over the batches of `record_work`."""
-    totals = (F.sum(name).alias(name) for name in _COUNTS)
-    return tables.read(PROJECT_COUNTS).groupBy("project_id").agg(*totals)
+    return _combined_counts(tables.read(PROJECT_COUNTS))
 
 
 def track_rates(change: Change, journal: DataFrame) -> None:
@@ -106,34 +80,45 @@ def track_rates(change: Change, journal: DataFrame) -> None:
 
     Every save is kept, marked `is_entry` if it changed the rate, because a late save can make
     its successor a change or stop it being one. Only the employees in the batch are looked at
-    again, and only the months in which a mark changed are rewritten.
+    again, and only new saves and changed marks are written, as a later `revision`.
     """
-    month = F.trunc("from_date", "month").alias("month")
+    revision = F.lit(change.version).cast("bigint").alias("revision")
     if RATE_LOG not in change.names:
         seeds = history.seed_entries(change.read(routines.EMPLOYEES))
-        change.replace(RATE_LOG, seeds.select("*", F.lit(True).alias("is_entry"), month), ["month"])
-    stored = change.read(RATE_LOG)
-    saves = history.save_entries(journal.where("proc_name = 'save_employee'")).select("*", month)
-    known = join_summary(stored, saves.select("employee_id").distinct(), "employee_id", "left_semi")
-    entries = history.with_old_rate(known.drop("is_entry").unionByName(saves))
+        change.replace(RATE_LOG, seeds.select("*", F.lit(True).alias("is_entry"), revision))
+    saves = history.save_entries(journal.where("proc_name = 'save_employee'"))
+    known = _last_revisions(matching(change.read(RATE_LOG), saves, ["employee_id"]))
+    entries = history.with_old_rate(known.select(saves.columns).unionByName(saves))
     marked = entries.where("call_id IS NOT NULL").selectExpr(
         *saves.columns, "rate IS DISTINCT FROM old_rate AS is_entry"
     )
-    revised = materialize(marked.join(known, ["call_id", "is_entry"], "left_anti"), "rate-log")
-    months = upsert(same_partitions(stored, revised, ["month"]), revised, ["call_id"])
-    change.replace_partitions(RATE_LOG, months, ["month"])
+    change.append(RATE_LOG, excluding(marked, known, ["call_id", "is_entry"]).select("*", revision))
+    change.merge_recent_writes(RATE_LOG, _last_revisions)
 
 
 def rate_history(tables: Snapshot) -> DataFrame:
     """The entries that `track_rates` has found."""
-    return tables.read(RATE_LOG).where("is_entry").select(*history.ENTRY)
+    return _last_revisions(tables.read(RATE_LOG)).where("is_entry").select(*history.ENTRY)
+
+
+def _combined_states(states: DataFrame) -> DataFrame:
+    combined = F.max("latest").alias("latest"), F.bool_or("is_paid").alias("is_paid")
+    return states.groupBy("order_id").agg(*combined)
+
+
+def _combined_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _last_revisions(log: DataFrame) -> DataFrame:
+    return first_per_group(log, ["employee_id", "call_id"], [F.desc("revision")])
 
 
 # Each stream, with the table whose rows it reads and what it does with a batch of them.
 STREAMS = {
-    "user-logs": ("user_logs", append_by_quarter),
+    "user-logs": ("user_logs", add_actions),
     "order-statuses": (STATUSES, track_order_statuses),
-    "payments": (JOURNAL, record_payments),
+    "payments": (JOURNAL, add_payments),
     "timesheets": (JOURNAL, record_work),
     "rate-history": (JOURNAL, track_rates),
 }

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhall.functions.dates import midnight
 from tallyhall.plans.activity import stores
-from tallyhall.sources.warehouse import Snapshot, Warehouse
+from tallyhall.plans.delivery import routines
+from tallyhall.plans.journal import JOURNAL
+from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 from tallyhall.streaming import jobs
 from tallyhall.streaming.feeds import table_as_feed
 
@@ -37,6 +43,23 @@ def stream_log_work(spark: SparkSession, input_dir: str) -> DataFrame:
     return jobs.project_counts(_catch_up(spark, input_dir, "timesheets"))
 
 
+def delivery_order_ledger(
+    spark: SparkSession, input_dir: str, *, streamed_before: date = date(2022, 1, 16)
+) -> DataFrame:
+    """Keep one ledger of streamed and batch requests, and report every order's payments from it."""
+    warehouse = Warehouse.temporary(spark, input_dir)
+    with warehouse.change() as change:
+        routines.place_orders(change, change.read(JOURNAL))
+
+    def add_early_payments(change: Change, calls: DataFrame) -> None:
+        routines.add_payments(change, calls.where(F.col("called_at") < midnight(streamed_before)))
+
+    feed = table_as_feed(spark, input_dir, JOURNAL, CATCH_UP_BATCHES)
+    feed.start(warehouse, "payments", add_early_payments).awaitTermination()
+    routines.apply_requests(spark, input_dir, warehouse.location)
+    return routines.order_ledger(spark, warehouse.location)
+
+
 def _catch_up(spark: SparkSession, input_dir: str, name: str) -> Snapshot:
     table, job = jobs.STREAMS[name]
     warehouse = Warehouse.temporary(spark, input_dir)

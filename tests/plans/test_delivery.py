@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.plans.delivery import customers, preferences, queries, risk, routines, sql, workload
+from tallyhall.plans.delivery.orders import city_payment_quantiles
 from tallyhall.plans.delivery.routines import MERGED_SALES, ORDERS, STATUSES
 from tallyhall.plans.journal import JOURNAL, rejections_of
 from tallyhall.sources.tables import read_tables
@@ -39,6 +40,7 @@ RESULTS = {
     queries.delivery_partners: sql.BAKERY_PARTNERS,
     queries.delivery_dishes_by_prefix: sql.SALADS,
     queries.delivery_restaurant_avg_price: sql.RESTAURANT_AVG_PRICE,
+    queries.delivery_restaurant_search: sql.RESTAURANT_SEARCH,
     queries.delivery_expensive_share: sql.EXPENSIVE_SHARE,
     queries.delivery_category_avg_price: sql.CATEGORY_AVG_PRICE,
     queries.dish_price_overlaps: sql.PRICE_OVERLAPS,
@@ -79,7 +81,7 @@ def test_requests_are_applied_once_and_later_ones_continue_the_ids(
     assert [(row[0], row[2]) for row in tables[ORDERS]] == [(5, "ann"), (6, "bob"), (7, None)]
     assert tables[routines.PAYMENTS] == [(5, 40, 1), (5, 43, 30), (6, 41, 10), (99, 42, 20)]
     assert [row[:2] for row in tables[STATUSES]] == [(5, 2), (5, 2), (5, 2), (6, 2), (99, 2)]
-    sales = [(no, user, amount) for no, _, user, amount in tables[routines.SALES]]
+    sales = [(no, user, amount) for no, *_, user, amount in tables[routines.SALES]]
     assert sales == [(1, "bob", 10), (2, "ann", 30)]
     assert tables[routines.UNMATCHED_PAYMENTS] == [(3, 99, 42, 20)]
 
@@ -147,6 +149,13 @@ def test_quantiles_are_payments_near_the_right_rank(spark, input_dir):
             assert any(abs(no - quantile * count) <= 0.001 * count + 1 for no in places)
 
 
+def test_quantiles_stay_close_when_a_city_has_more_payments_than_its_sketch(spark):
+    numbers = spark.range(1, 100_001).selectExpr("id AS order_id", "1L AS city_id")
+    statuses = numbers.selectExpr("order_id", "order_id AS payment_id", "decimal(order_id) payment_sum")
+    (row,) = rows_of(city_payment_quantiles(numbers, statuses, {"p50": 0.5, "p99": 0.99}))
+    assert list(map(float, row)) == pytest.approx([1, 100_000, 50_000, 99_000], abs=500)
+
+
 def test_quantiles_of_huge_payments_keep_their_cents(spark, tmp_path):
     amounts = [Decimal("0.07"), Decimal("1234567890123456.78"), Decimal("9999999999999999.99")]
     statuses = [(5, 2, None, NOON, no, amount) for no, amount in enumerate(amounts)]
@@ -185,6 +194,14 @@ def test_the_workload_stores_every_result_and_logs_every_run(spark, small_dir, t
         assert milliseconds > 0 and rows == len(tables[f"workload.{name}"])
 
 
+def test_the_workload_report_lists_the_five_slowest_with_their_rows(spark, small_dir):
+    rows = queries.delivery_query_workload(spark, small_dir).orderBy("place").collect()
+    assert [row.place for row in rows] == [1, 2, 3, 4, 5]
+    assert [row.mean_time for row in rows] == sorted((row.mean_time for row in rows), reverse=True)
+    for row in rows:
+        assert row.total_rows == queries.STANDING_QUERIES[row.query_text](spark, small_dir).count()
+
+
 def test_statements_rank_by_their_exact_mean(spark):
     times = {"a": ["1.00"], "b": ["1.00", "1.00", "1.01"], "c": ["1.00"]}
     rows = [(0, name, Decimal(ms), 2) for name in times for ms in times[name]]

@@ -1,17 +1,23 @@
 """The streams: their results, late rows and restarts."""
 
 import os
+import random
 from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.plans.activity import sql as activity_sql
 from tallyhall.plans.activity.stores import BY_QUARTER
+from tallyhall.plans.delivery import queries as delivery
+from tallyhall.plans.delivery import sql as delivery_sql
+from tallyhall.plans.delivery.routines import ORDERS, apply_requests, order_ledger
 from tallyhall.plans.journal import JOURNAL
 from tallyhall.plans.payroll import sql as payroll_sql
-from tallyhall.sources.tables import table_path
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.scratch import materialize
+from tallyhall.sources.tables import read_table, table_path
+from tallyhall.sources.warehouse import WRITES_PER_MERGE, Warehouse
 from tallyhall.streaming import jobs, queries, sql
 from tallyhall.streaming.feeds import Feed, table_as_feed
 from tests.support import assert_matches_sql, call, frame, rows_of, write_tables
@@ -107,12 +113,68 @@ def test_a_late_save_can_add_and_withdraw_later_entries(spark, tmp_path):
     assert rows_of(entries) == [(1, None), (2, 600), (3, 700), (None, 600)]
 
 
-def test_a_late_status_replaces_no_newer_one_and_far_orders_are_not_rewritten(spark):
+def test_a_late_status_replaces_no_newer_one_and_other_orders_are_not_rewritten(spark):
     early, late = datetime(2021, 1, 1), datetime(2021, 1, 2)
     warehouse, job = Warehouse.temporary(spark), jobs.track_order_statuses
-    first = apply_batches(warehouse, job, "order_statuses", [(1, 5, None, late), (10**7, 1)])
+    first = apply_batches(warehouse, job, "order_statuses", [(1, 5, None, late), (2, 1)])
     second = apply_batches(warehouse, job, "order_statuses", [(1, 6, None, early), (1, 2)])
-    current = rows_of(jobs.current_statuses(second))
-    assert current == [(1, 5, late, True), (10**7, None, None, False)]
+    assert rows_of(jobs.current_statuses(second)) == [(1, 5, late, True), (2, None, None, False)]
     before, after = (set(jobs.current_statuses(tables).inputFiles()) for tables in (first, second))
-    assert len(before & after) == 1
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+
+def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, small_dir):
+    warehouse, scratch_files = Warehouse.temporary(spark), []
+
+    def job(change, batch):
+        stored = materialize(batch, "batch")
+        scratch_files.extend(stored.inputFiles())
+        change.append("copy", stored)
+        jobs.track_order_statuses(change, stored)
+
+    batches = WRITES_PER_MERGE + 1
+    feed = table_as_feed(spark, small_dir, "order_statuses", batches)
+    feed.start(warehouse, "statuses", job).awaitTermination()
+    tables = warehouse.snapshot()
+    assert tables.version == len(scratch_files) == batches
+    assert not any(os.path.exists(file.removeprefix("file://")) for file in scratch_files)
+    assert [len(tables.read(name).inputFiles()) for name in tables.names] == [2, 2]
+    assert_matches_sql(tables.read("copy"), "FROM order_statuses", small_dir)
+    assert_matches_sql(jobs.current_statuses(tables), sql.ORDER_STATES, small_dir)
+
+
+@pytest.mark.parametrize(("name", "table"), [("payments", ORDERS), ("timesheets", "projects")])
+def test_a_small_batch_shuffles_no_large_table(spark, tmp_path, configure, name, table):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    keys = random.Random(0).sample(range(10**12), 100_000)
+    folder = write_tables(tmp_path / "in", **{table: [(k if table == ORDERS else str(k),) for k in keys]})
+    calls = [call(1, "add_payment", order_id=keys[0]), call(2, "log_work", project_id=str(keys[0]))]
+    batch = read_table(spark, write_tables(tmp_path / "batch", procedure_calls=calls), JOURNAL)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    before = shuffled_bytes()
+    with Warehouse.temporary(spark, folder).change() as change:
+        jobs.STREAMS[name][1](change, batch)
+    assert 0 < shuffled_bytes() - before < 50_000
+
+
+def test_the_ledger_of_streamed_and_batch_requests(compare_with_sql):
+    compare_with_sql(queries.delivery_order_ledger, delivery_sql.ORDER_LEDGER)
+
+
+def test_a_streamed_payment_counts_once_in_every_report(spark, tmp_path):
+    amount = Decimal(10)
+    calls = [call(no, "add_payment", order_id=no, payment_sum=amount) for no in (1, 2)]
+    orders = [{"order_id": no, "user_id": f"u{no}", "final_cost": amount} for no in (1, 2, 3)]
+    folder = write_tables(tmp_path / "in", delivery_orders=orders, procedure_calls=calls)
+    warehouse = Warehouse(spark, output := str(tmp_path / "out"), folder)
+    apply_batches(warehouse, jobs.STREAMS["payments"][1], JOURNAL, calls[1:])
+    apply_requests(spark, folder, output)
+    counted = [row[4:] for row in rows_of(order_ledger(spark, output))]
+    assert counted == [(2, 1, 1, 1, amount)] * 2 + [(None, 0, 0, 0, 0)]
+    assert rows_of(delivery.payment_reconciliation(spark, output)) == [(3, "unpaid", amount, 0, 0)]
+    assert rows_of(delivery.delivery_unpaid_orders(spark, output)) == [(None, 1)]
+    assert [row[0] for row in rows_of(delivery.delivery_order_status(spark, output, user_id="u2"))] == [2]

@@ -14,6 +14,7 @@ PUSHED_FILTERS = [
     ("delivery_logs_from_today", "true", "GreaterThanOrEqual(event_dt,2021-12-31T00:00)"),
     ("current_quarter_activity", "true", "LessThan(event_dt,2022-01-01T00:00)"),
     ("delivery_dishes_by_prefix", "true", "StringStartsWith(dish_name,salat)"),
+    ("delivery_restaurant_search", "true", "StringContains(rest_id,08d2)"),
     ("delivery_birthday_users", "true", "StringEndsWith(birth_date,-12-31)"),
     ("car_monthly_avg_price", "true", "StringStartsWith(sale_date,2022)"),
     ("calculate_month_salary", "true", "LessThanOrEqual(work_date,2023-10-31)"),
@@ -68,3 +69,15 @@ def test_unused_columns_are_not_read(spark, small_dir, name, column):
 def test_number_of_shuffles_without_broadcasts(spark, small_dir, configure, name, shuffles):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert physical_plan(QUERIES[name](spark, small_dir)).count("Exchange ") == shuffles
+
+
+def test_one_visitor_is_picked_out_at_the_scan(spark, small_dir, as_if_large):
+    result = QUERIES["delivery_visitor_timeline"](spark, small_dir, visitor="x")
+    assert "EqualTo(visitor_uuid,x)" in physical_plan(result)
+    assert all(path.endswith("user_logs.parquet") for path in result.inputFiles())
+
+
+def test_one_users_statuses_are_picked_out_before_any_shuffle(spark, small_dir):
+    plan = physical_plan(QUERIES["delivery_order_status"](spark, small_dir, user_id="x"))
+    above_scan = plan[: plan.index("order_statuses.parquet")]
+    assert above_scan.rindex("Exchange ") < above_scan.rindex("LeftSemi")
