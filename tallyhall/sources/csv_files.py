@@ -1,50 +1,109 @@
-"""CSV exports: UTF-8, a header, doubled quotes inside quoted fields and a token for null."""
+"""CSV exports: UTF-8, a header, doubled quotes inside quoted fields and an unquoted token for null.
+
+Spark's CSV source reads a file with line breaks inside fields in one task, and can't tell a quoted
+token from an unquoted one. So files are read and written here as plain lines, which do split.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhall.sources.scratch import materialize
+
 NULL_TOKEN = "null"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# One field, quoted or not, that starts where the last one ended, and the comma after it.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
-# A file with line breaks inside fields can't be split, so its size is the size of a read task.
-_ROWS_PER_FILE = 100_000
+# `monotonically_increasing_id` counts a task's rows from a multiple of this.
+_IDS_PER_TASK = 2**33
 
 
 def write_csv(rows: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
-    """Export rows to a new folder of CSV files."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, nullValue=null_token, lineSep="\n")
+    """Export rows to a new folder of CSV files, each with the header."""
+
+    def line(values: list[Column]) -> Column:
+        return F.concat_ws(",", *(_formatted(value.cast("string"), null_token) for value in values))
+
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    header = F.when(opens_file, line(list(map(F.lit, rows.columns))))
+    # The generator makes Spark number the rows in each writing task, even those of a local table.
+    lines = rows.select(F.explode(F.array(line(list(map(F.col, rows.columns))))).alias("line"))
+    lines = lines.select(F.concat_ws("\n", header, "line"))
+    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, null_token: str = NULL_TOKEN, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: str, null_token: str = NULL_TOKEN
 ) -> DataFrame:
-    """Read CSV files by position into a declared schema; a line that doesn't fit fails the job.
+    """Read CSV files by position into a declared schema; a record that doesn't fit fails the job.
 
-    Fields are read as text and then converted, because Spark's typed reader would also take an
-    unquoted empty field for null. A quoted null token can't be told from an unquoted one.
+    Lines may end in LF or CRLF, and blank ones are skipped. An empty field is empty text.
     """
-    fields = StructType.fromDDL(schema).fields
-    as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    # Unless it is given another, the parser takes the NUL character for an escape and drops it.
-    reader = spark.read.schema(as_text).options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    lines = reader.csv(path, multiLine=True, lineSep=line_end, mode="FAILFAST")
-    return lines.select(*(_typed(field, null_token).alias(field.name) for field in fields))
+    fields, record = StructType.fromDDL(schema).fields, F.col("record")
+    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    split = _records(spark, path).select(record, found.alias("texts"))
+    fits = (F.size("texts") == len(fields)) & (F.array_join("texts", ",") == record)
+    complaint = F.concat(F.lit(f"not {len(fields)} CSV columns: "), F.left(record, F.lit(200)))
+    split = split.select(F.when(fits, F.col("texts")).otherwise(F.raise_error(complaint)).alias("texts"))
+    values = (_typed(F.get("texts", at), field, null_token) for at, field in enumerate(fields))
+    return split.select(*values)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each `record` after its file's header.
+
+    A line with an odd number of quotes opens or closes a field that runs over several lines. A first
+    scan counts such lines in each split of a file, which tells whether the next split starts inside
+    a field. If it does, its lines up to the closing one go to the split where the field was opened.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS line",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS id",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    )
+    summaries = lines.groupBy("file", "split").agg(
+        F.sum("flips").alias("flips"),
+        F.min("id").alias("first_id"),
+        F.expr("min(id) FILTER (WHERE flips = 1)").alias("first_flip"),
+    )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    last_flipping = F.max(F.when(F.col("flips") > 0, F.col("split"))).over(earlier)
+    opened_in = F.when(F.sum("flips").over(earlier) % 2 == 1, last_flipping)
+    splits = materialize(summaries.withColumn("opened_in", opened_in).drop("flips"), "csv-splits")
+
+    home = F.expr("IF(opened_in IS NULL OR id > first_flip, split, opened_in)")
+    along = Window.partitionBy("file", "home").orderBy("split", "id")
+    along = along.rowsBetween(Window.unboundedPreceding, 0)
+    is_header = F.expr("split = 0 AND id = first_id")
+    pieces = F.sort_array(F.collect_list(F.struct("split", "id", "line")))["line"]
+    return (
+        lines.join(splits, ["file", "split"])
+        .select("file", home.alias("home"), "split", "id", "flips", "line", is_header.alias("head"))
+        .withColumn("opens", 1 - (F.sum("flips").over(along) - F.col("flips")) % 2)
+        .withColumn("number", F.sum("opens").over(along))
+        .groupBy("file", "home", "number")
+        .agg(F.array_join(pieces, "\n").alias("record"), F.bool_or("head").alias("head"))
+        .where(~F.col("head") & ~F.col("record").isin("", "\r"))
+        .select(F.regexp_replace("record", r"\r\z", "").alias("record"))
+    )
+
+
+def _formatted(text: Column, null_token: str) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.isin("", null_token) | text.rlike('[",\r\n]')
+    return F.when(text.isNull(), null_token).when(needs_quotes, quoted).otherwise(text)
 
 
-def _typed(field: StructField, null_token: str) -> Column:
-    text = F.nullif(F.coalesce(field.name, F.lit("")), F.lit(null_token))
+def _typed(written: Column, field: StructField, null_token: str) -> Column:
+    inner = F.replace(F.substr(written, F.lit(2), F.length(written) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(written.startswith('"'), inner).when(written != null_token, written)
     if field.dataType == StringType():
-        return text
+        return text.alias(field.name)
     complaint = F.lit(f"CSV column {field.name} is no {field.dataType.simpleString()}: ")
     value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(complaint, text)))
-    return F.when(text.isNotNull(), value)
+    return F.when(text.isNotNull(), value).alias(field.name)

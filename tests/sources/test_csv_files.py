@@ -4,6 +4,7 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhall.sources.csv_files import read_csv, write_csv
 from tests.support import frame, rows_of
@@ -11,15 +12,15 @@ from tests.support import frame, rows_of
 SCHEMA = "id bigint, text string, number double"
 
 
-def read_lines(spark, tmp_path, content, **options):
+def read_lines(spark, tmp_path, content):
     (tmp_path / "export.csv").write_bytes(content.encode())
-    return rows_of(read_csv(spark, str(tmp_path / "export.csv"), SCHEMA, **options))
+    return rows_of(read_csv(spark, str(tmp_path / "export.csv"), SCHEMA))
 
 
 def test_every_short_text_of_awkward_characters_survives(spark, tmp_path):
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "é", "😀", "null"]
     texts = {"".join(parts) for n in range(4) for parts in itertools.product(alphabet, repeat=n)}
-    texts = [*sorted(texts - {"null"}), "x" * 100_000, None]
+    texts = [*sorted(texts), "x" * 100_000, None]
     rows = [(no, text, text) for no, text in enumerate(texts)]
     schema, path = "id bigint, middle string, last string", str(tmp_path / "export")
     write_csv(frame(spark, schema, rows).repartition(3), path)
@@ -35,11 +36,21 @@ def test_extreme_numbers_survive(spark, tmp_path):
 
 def test_columns_go_by_position_and_an_empty_field_is_empty_text(spark, tmp_path):
     content = "c,b,a\r\n1,,null\r\n2,null,3\r\n"
-    found = read_lines(spark, tmp_path, content, line_end="\r\n")
+    found = read_lines(spark, tmp_path, content)
     assert found == [(1, "", None), (2, None, 3.0)]
 
 
-@pytest.mark.parametrize("line", ["2,b", "2,b,3,4", "two,b,3", "2,b,", "2.5,b,3"])
+@pytest.mark.parametrize("line", ["2,b", "2,b,3,4", "two,b,3", "2,b,", "2.5,b,3", '2,"b,3', '2,"b"c,3'])
 def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, line):
-    with pytest.raises(Exception, match="MALFORMED_RECORD|CSV column"):
+    with pytest.raises(Exception, match="CSV column"):
         read_lines(spark, tmp_path, f"id,text,number\n1,a,2\n{line}\n")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    texts = ["plain", "null", "a\r\nb", '\n"\n"', "1,looks like a record,2\n" * 40] * 8
+    rows = [(no, text, None) for no, text in enumerate(texts)]
+    lines = ['id,"te\nxt",number', *('%d,"%s",null' % (n, t.replace('"', '""')) for n, t, _ in rows)]
+    assert read_lines(spark, tmp_path, line_end.join(lines)) == rows
+    assert spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 20
