@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,22 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
 
-def two_places(number: Column) -> Column:
-    """A number to the nearest hundredth; null if it isn't finite or is too large for money.
+def two_places(number: Column, kind: str = MONEY) -> Column:
+    """A number to the nearest hundredth; null if it isn't finite or `is_too_large` for the type.
 
     A float is taken as the decimal that it prints as, so 1.005 becomes 1.01.
     """
-    return number.cast("string").try_cast(MONEY)
+    return number.cast("string").try_cast(kind)
+
+
+def is_too_large(number: Column, kind: str = MONEY) -> Column:
+    """Whether a number is finite and yet has no value in a decimal type."""
+    return (F.abs(number) < math.inf) & two_places(number, kind).isNull()
+
+
+def nearest_cent(number: Column) -> Column:
+    """A finite number of any size to the nearest hundredth, as a double; otherwise null."""
+    return F.coalesce(two_places(number).cast("double"), F.when(F.abs(number) < math.inf, number))
 
 
 def money_total(amount: Column | str) -> Column:

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import two_places
+from tallyhall.functions.money import nearest_cent
 from tallyhall.plans.car.sales import once_per_sale, sale_lines
 from tallyhall.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def price_features(raw: DataFrame) -> DataFrame:
 
 def fit_prices(sales: DataFrame) -> PriceModel:
     """Fit the model to the rows of `price_features` that have a positive price before discount."""
-    log_price = F.log(F.try_divide(two_places(F.col("price")), _paid_share()))
+    log_price = F.log(F.try_divide(nearest_cent(F.col("price")), _paid_share()))
     points = sales.withColumn("y", F.floor(log_price * _LOG_UNITS)).where("y IS NOT NULL")
     terms = {"n": "1", "t": "day", "y": "y", "tt": "day * day", "ty": "day * y"}
     sums = points.rollup("brand", "model").agg(

@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import any_null
-from tallyhall.functions.money import rounded_mean
+from tallyhall.functions.money import is_too_large, nearest_cent, rounded_mean, two_places
 from tallyhall.operators.skew import HotKeys
 from tallyhall.plans.car.sales import first_sale_value, once_per_sale
 
+# Prices are added up in a type that holds far more than a mean price can.
+_SUMMAND = "decimal(26,2)"
+
 
 def null_consumption_pct(lines: DataFrame) -> DataFrame:
     """The percentage of models whose first sale gives no fuel consumption."""
@@ -27,7 +30,7 @@ def brand_year_avg_price(lines: DataFrame) -> DataFrame:
     return (
         once_per_sale(lines, *groups, "price")
         .groupBy("brand_name", "sale_year")
-        .agg(rounded_mean("price").alias("price_avg"))
+        .agg(_mean_price().alias("price_avg"))
         .orderBy("brand_name", F.asc_nulls_last("sale_year"))
     )
 
@@ -38,7 +41,7 @@ def monthly_avg_price(lines: DataFrame, year: int) -> DataFrame:
     return (
         once_per_sale(in_year, F.month("sale_date").alias("sale_month"), "price")
         .groupBy("sale_month")
-        .agg(F.lit(year).alias("sale_year"), rounded_mean("price").alias("avg_price"))
+        .agg(F.lit(year).alias("sale_year"), _mean_price().alias("avg_price"))
     )
 
 
@@ -63,8 +66,9 @@ def client_purchases(lines: DataFrame) -> DataFrame:
 
 def origin_price_range(lines: DataFrame) -> DataFrame:
     """The highest and lowest price before discount per country of the brand's first sale."""
-    cents, paid_pct = (F.col("price") * 100).cast("double"), 100.0 - F.col("discount")
-    list_price = F.try_divide(cents, paid_pct)
+    price = F.col("price")
+    cents = F.coalesce((two_places(price) * 100).cast("double"), nearest_cent(price) * 100)
+    list_price = F.try_divide(cents, 100.0 - F.col("discount"))
     price_range = [F.max("price_max").alias("price_max"), F.min("price_min").alias("price_min")]
     return (
         lines.withColumns({"price_max": list_price, "price_min": list_price})
@@ -82,3 +86,10 @@ def client_count(lines: DataFrame, phone_prefix: str) -> DataFrame:
     matching = lines.where(F.col("phone").startswith(phone_prefix))
     clients = matching.select("person_name", "phone", F.when(F.isnull("person_name"), F.col("id")))
     return clients.distinct().agg(F.count("*").alias("client_count"))
+
+
+def _mean_price() -> Column:
+    """Aggregate: the mean of all finite prices; null if there are none or it is too large."""
+    price = F.col("price")
+    all_counted = F.count_if(is_too_large(price, _SUMMAND)) == 0
+    return F.when(all_counted, rounded_mean(two_places(price, _SUMMAND)))

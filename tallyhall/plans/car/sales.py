@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import first_label, none_met
 from tallyhall.functions.dates import strict_date
-from tallyhall.functions.money import two_places
+from tallyhall.functions.money import is_too_large
 from tallyhall.operators.constraints import labelled_violations
 from tallyhall.operators.ranking import first_per_group
 
@@ -27,7 +27,6 @@ def sale_lines(raw: DataFrame) -> DataFrame:
             "model": F.trim(F.substr(car, F.instr(car, " "))),
             "color": F.trim(F.substring_index("auto", ",", -1)),
             "sale_date": F.col("sale_date").try_cast("date"),
-            "price": two_places(F.col("price")),
         }
     )
 
@@ -48,6 +47,20 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", first_label(_defects())).where("reason IS NOT NULL")
 
 
+def oversized_values(raw: DataFrame) -> DataFrame:
+    """Each sale with a figure that is too large for its column, where it is stored as null."""
+    figures = ["price", "gasoline_consumption"]
+    reasons = {f"{name}_too_large": is_too_large(F.col(name)) for name in figures}
+    found = labelled_violations(sale_lines(raw), reasons, "reason")
+    return found.select("id", *figures, "reason").distinct()
+
+
+def car_variants(lines: DataFrame) -> DataFrame:
+    """The lines reduced to what lookup tables need: each way to describe a car, at its first id."""
+    described = ["brand", "model", "color", "brand_origin", "gasoline_consumption"]
+    return lines.groupBy(*described).agg(F.min("id").alias("id"))
+
+
 def violations(raw: DataFrame) -> DataFrame:
     """Each id with every rule of the sales table that it breaks, and its number of lines."""
     defects = _defects()

@@ -6,7 +6,7 @@ wait for another or join it. Clients are too many for that and take serial ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +16,23 @@ from tallyhall.functions.money import two_places
 from tallyhall.operators.constraints import Rules, validate
 from tallyhall.operators.merge import not_stored, rows_to_insert
 from tallyhall.operators.ordering import greatest_id, number_rows
-from tallyhall.plans.car.sales import first_sale_value, once_per_sale, rejected_lines, sale_lines
+from tallyhall.plans.car.sales import (
+    car_variants,
+    first_sale_value,
+    once_per_sale,
+    oversized_values,
+    rejected_lines,
+    sale_lines,
+)
 from tallyhall.session import in_parallel
 from tallyhall.sources.csv_files import read_csv
+from tallyhall.sources.scratch import materialize
 from tallyhall.sources.tables import SCHEMAS
-from tallyhall.sources.warehouse import Snapshot, Warehouse
+from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
 STAGED = "car_staging.sales"
 REJECTED = "car_staging.rejected"
+OVERSIZED = "car_staging.oversized_values"
 COUNTRIES = "car_shop.countries"
 COLORS = "car_shop.colors"
 BRANDS = "car_shop.brands"
@@ -59,7 +68,7 @@ def load_shop(spark: SparkSession, csv_path: str, output_dir: str) -> Warehouse:
         change.replace(STAGED, read_csv(spark, csv_path, SCHEMAS["car_raw"]))
         raw = change.read(STAGED)
         lines = sale_lines(raw)
-        others = {name: build(lines) for name, build in _LOOKUPS.items()}
+        set_aside = {REJECTED: rejected_lines(raw), OVERSIZED: oversized_values(raw)}
 
         def write_clients_and_sales() -> None:
             change.replace(CLIENTS, new_clients(lines, None, load_no=1))
@@ -68,7 +77,8 @@ def load_shop(spark: SparkSession, csv_path: str, output_dir: str) -> Warehouse:
         in_parallel(
             spark,
             write_clients_and_sales,
-            lambda: change.replace_all(others | {REJECTED: rejected_lines(raw)}),
+            lambda: _write_lookups(change, lines, _LOOKUPS),
+            lambda: change.replace_all(set_aside),
         )
         validate(change.read, RULES)
     return warehouse
@@ -84,7 +94,7 @@ def stage_export(spark: SparkSession, csv_path: str, output_dir: str) -> Warehou
 def load_lookups(warehouse: Warehouse, lines: DataFrame, names: Sequence[str]) -> Snapshot:
     """Rebuild and validate some of the lookup tables."""
     with warehouse.change() as change:
-        change.replace_all({name: _LOOKUPS[name](lines) for name in names})
+        _write_lookups(change, lines, names)
         validate(change.read, {name: RULES[name] for name in names})
     return change
 
@@ -161,10 +171,16 @@ def sales(lines: DataFrame, clients: DataFrame) -> DataFrame:
         lines,
         hash_key("brand", "model").alias("model_id"),
         hash_key(known_color).alias("color_id"),
-        *["sale_date", "discount", "price", "person_name", "phone"],
+        *["sale_date", "discount", "person_name", "phone"],
+        two_places(F.col("price")).alias("price"),
     )
     buyer = ["person_name", "phone"]
     return facts.join(clients.select(*buyer, "client_id"), buyer, "left").drop(*buyer)
 
 
+def _write_lookups(change: Change, lines: DataFrame, names: Iterable[str]) -> None:
+    variants = materialize(car_variants(lines), "car-variants")
+    change.replace_all({name: _LOOKUPS[name](variants) for name in names})
+
+
 _LOOKUPS = {COUNTRIES: countries, COLORS: colors, BRANDS: brands, MODELS: models}

@@ -10,6 +10,7 @@ WITH sales AS (
         trim(string_split(auto, ',')[-1], ' ') AS color,
         {strict_date("sale_date")} AS sale_day,
         try_cast(CAST(price AS VARCHAR) AS DECIMAL(18, 2)) AS cents,
+        coalesce(cents::DOUBLE, CASE WHEN isfinite(price) THEN price END) AS any_price,
         try_cast(CAST(gasoline_consumption AS VARCHAR) AS DECIMAL(18, 2)) AS consumption
     FROM car_raw
     WHERE auto IS NOT NULL AND discount IS NOT NULL
@@ -22,6 +23,8 @@ WITH sales AS (
     FROM sales
 )"""
 
+_MEAN_PRICE = f"CASE WHEN count(cents) = count(any_price) THEN {mean('cents')} END"
+
 RESOLVED_SALES = f"""{_SALES}
 SELECT id, brand, model, CASE WHEN color = lower(color) THEN color END AS color, country,
     gasoline_consumption,
@@ -67,13 +70,13 @@ FROM (SELECT DISTINCT brand, model, gasoline_consumption FROM resolved)
 
 BRAND_YEAR_AVG_PRICE = f"""{_SALES}
 SELECT brand AS brand_name, CAST(year(sale_day) AS INTEGER) AS sale_year,
-    {mean("cents")} AS price_avg
+    {_MEAN_PRICE} AS price_avg
 FROM sales GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
 """
 
 MONTHLY_AVG_PRICE = f"""{_SALES}
 SELECT CAST(month(sale_day) AS INTEGER) AS sale_month, 2022 AS sale_year,
-    {mean("cents")} AS avg_price
+    {_MEAN_PRICE} AS avg_price
 FROM sales WHERE year(sale_day) = 2022 GROUP BY 1
 """
 
@@ -85,7 +88,7 @@ FROM sales WHERE person_name IS NOT NULL AND phone IS NOT NULL GROUP BY 1
 
 ORIGIN_PRICE_RANGE = f"""{_SALES}
 SELECT country AS brand_origin, max(list_price) AS price_max, min(list_price) AS price_min
-FROM (SELECT country, cents::DOUBLE * 100 / nullif(100 - discount, 0) AS list_price FROM resolved)
+FROM (SELECT country, any_price * 100 / nullif(100 - discount, 0) AS list_price FROM resolved)
 GROUP BY 1
 """
 

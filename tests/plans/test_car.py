@@ -64,6 +64,18 @@ def test_prices_that_give_no_number_are_skipped(spark, tmp_path):
     assert rows_of(queries.car_monthly_avg_price(spark, folder)) == [(3, 2022, Decimal("900.00"))]
 
 
+def test_huge_prices_count_where_they_fit_and_are_recorded_where_not(spark, tmp_path):
+    lines = [sale(no, "null", price=price, discount=0) for no, price in enumerate([1.0, 2e16, 0.0, 3.0])]
+    folder, export = write_tables(tmp_path / "in", car_raw=lines), str(tmp_path / "export")
+    assert rows_of(queries.car_origin_price_range(spark, folder)) == [(None, 2e16, 0)]
+    assert rows_of(queries.car_monthly_avg_price(spark, folder)) == [(3, 2022, 5 * 10**15 + 1)]
+    write_csv(frame(spark, "car_raw", lines), export)
+    stored = shop.load_shop(spark, export, str(tmp_path / "out")).snapshot()
+    assert rows_of(stored.read(shop.OVERSIZED)) == [(1, 2e16, None, "price_too_large")]
+    found = rows_of(shop.resolved_sales(stored).select("id", "brand", "price"))
+    assert found == [(0, "null", 1), (1, "null", None), (2, "null", 0), (3, "null", 3)]
+
+
 def test_a_stopped_load_shows_nothing_and_reruns_give_the_same_tables(
     spark, tmp_path, stop_before_publishing
 ):
