@@ -50,12 +50,15 @@ def load_chain(
 ) -> Warehouse:
     """Rebuild the cafe tables from raw reports, setting aside the reports that don't fit.
 
-    The namespace then holds just the named tables and those that their foreign keys point to.
+    Only the named tables, and those that their foreign keys point to, are rebuilt. Other stored
+    tables stay, and the load fails if it would leave one of their keys pointing to nothing.
     """
     raw, warehouse = read_table(spark, input_dir, "cafe_raw"), Warehouse(spark, output_dir)
     needed = {name for table in tables for name in (table, *RULES[table].foreign_keys.values())}
     with warehouse.change() as change:
-        change.drop_namespace("cafe")
+        kept = [name for name in RULES if name in change.names and name not in needed]
+        if not kept:
+            change.drop_namespace("cafe")
         first = {RESTAURANTS: keyed_restaurants, MANAGERS: keyed_managers}
         first = {name: build(raw) for name, build in first.items() if name in needed}
         if DAILY_CHECKS in needed:
@@ -64,12 +67,17 @@ def load_chain(
 
         days = change.read_if_present(REPORTED_DAYS)
         rest = {REJECTED: rejected_reports(raw, days, {name: REASONS[name] for name in needed})}
+        if kept:
+            earlier = change.read(REJECTED).where(F.col("rejected_by").isin(kept))
+            rest[REJECTED] = rest[REJECTED].unionByName(earlier)
         if WORK_PERIODS in needed:
             rest[WORK_PERIODS] = work_periods(raw, change.read(RESTAURANTS), change.read(MANAGERS))
         if DAILY_CHECKS in needed:
             rest[DAILY_CHECKS] = daily_checks(days, change.read(RESTAURANTS))
         change.replace_all(rest)
-        validate(change.read, {name: RULES[name] for name in needed})
+        references = {name: Rules(foreign_keys=RULES[name].foreign_keys) for name in kept}
+        references = {name: rules for name, rules in references.items() if rules.foreign_keys}
+        validate(change.read, references | {name: RULES[name] for name in needed})
     return warehouse
 
 

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.plans.cafe import chain, entities, locations, menus, reports, violations
+from tallyhall.plans.cafe import chain, entities, locations, menus, reports, views, violations
 from tallyhall.plans.cafe.entities import MANAGER, RESTAURANT
 from tallyhall.sources.scratch import scratch_path
-from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.sources.tables import given_path, read_table, read_tables
 from tallyhall.sources.warehouse import Snapshot, Warehouse
 
-TOP_CHECKS_VIEW = "cafe_top_avg_check_by_type"
-
 
 def cafe_chain_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load all four cafe tables and return each restaurant with its check and manager counts."""
@@ -56,9 +54,7 @@ def cafe_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cafe_top_avg_check_by_type(spark: SparkSession, input_dir: str, *, top: int = 3) -> DataFrame:
     """Publish a view of the restaurants with the highest mean check of each type."""
-    best = reports.top_avg_check_by_type(_raw(spark, input_dir), top)
-    best.createOrReplaceTempView(TOP_CHECKS_VIEW)
-    return spark.table(TOP_CHECKS_VIEW)
+    return views.publish_top_checks(spark, given_path(spark, input_dir, "cafe_raw"), top)
 
 
 def cafe_year_over_year(spark: SparkSession, input_dir: str, *, skip_year: int = 2023) -> DataFrame:

@@ -9,28 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import mean_sort_key, rounded_mean, rounded_quotient
-from tallyhall.operators.ranking import top_per_group, top_rows
+from tallyhall.functions.money import rounded_mean, rounded_quotient
+from tallyhall.operators.ranking import top_rows
 from tallyhall.operators.skew import join_summary
 from tallyhall.plans.cafe import entities
 from tallyhall.plans.cafe.entities import CAFE_DAY
 
 
-def top_avg_check_by_type(raw: DataFrame, n: int) -> DataFrame:
-    """The `n` names of each type with the highest mean check. An unknown mean ranks first."""
-    means = (
-        entities.checks(raw)
-        .groupBy("cafe_name")
-        .agg(F.sum("avg_check").alias("total"), F.count("avg_check").alias("count"))
-    )
-    candidates = entities.restaurants(raw).select("cafe_name", "cafe_type").distinct()
-    total, count = F.col("total"), F.col("count")
-    order = [mean_sort_key(total, count).desc_nulls_first(), "cafe_name"]
-    return top_per_group(candidates.join(means, "cafe_name"), ["cafe_type"], order, n).select(
-        "cafe_type", "place", "cafe_name", rounded_quotient(total, count).alias("avg_check")
-    )
-
-
 def year_over_year(raw: DataFrame, skip_year: int) -> DataFrame:
     """Each restaurant's mean check per year, and its change from the last year shown before."""
     previous = F.lag("avg_check").over(Window.partitionBy("cafe_name").orderBy("report_year"))

@@ -3,9 +3,11 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhall.plans.cafe import chain, queries, reports, sql
+from tallyhall.operators.constraints import ConstraintViolation
+from tallyhall.plans.cafe import chain, queries, reports, sql, views
 from tallyhall.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_close, contents, frame, rows_of, run_sql, write_tables
@@ -86,12 +88,28 @@ def test_the_load_sets_reports_aside_and_survives_a_stop(spark, tmp_path, stop_b
     assert contents(Warehouse(spark, folders[1])) == tables
     assert contents(chain.load_chain(spark, *folders)) == tables
 
+    assert contents(chain.load_chain(spark, *folders, [chain.MANAGERS])) == tables
+    renamed = write_tables(tmp_path / "renamed", cafe_raw=[report(manager="Bea")])
+    with pytest.raises(ConstraintViolation, match="work_periods manager_uuid"):
+        chain.load_chain(spark, renamed, folders[1], [chain.MANAGERS])
+
+
+def test_the_view_sees_files_that_arrive_later(spark, tmp_path):
+    def deliver(name, check):
+        rows = frame(spark, "cafe_raw", [report(name, check=check)]).toArrow()
+        pq.write_to_dataset(rows, tmp_path / "cafe_raw.parquet")
+
+    deliver("old", "100")
+    queries.cafe_top_avg_check_by_type(spark, str(tmp_path), top=1)
+    deliver("new", "200")
+    assert rows_of(spark.table(views.TOP_CHECKS_VIEW)) == [("bar", 1, "new", 200)]
+
 
 def test_unknown_means_rank_first_and_exact_means_decide(spark, tmp_path):
     checks = {"none": [None], "a": ["10"], "b": ["10", "10", "10.01"], "c": ["10"]}
     raw = [report(n, date(2022, 1, 1 + i), c) for n in checks for i, c in enumerate(checks[n])]
     queries.cafe_top_avg_check_by_type(spark, write_tables(tmp_path, cafe_raw=raw))
-    view = spark.table(queries.TOP_CHECKS_VIEW).drop("cafe_type")
+    view = spark.table(views.TOP_CHECKS_VIEW).drop("cafe_type")
     assert rows_of(view) == [(1, "none", None), (2, "b", 10), (3, "a", 10)]
 
 
