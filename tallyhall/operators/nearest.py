@@ -6,7 +6,8 @@
 3. Each site searches the at most eight cells around it in a grid that suits its reach.
 
 A site has a long reach only where its surroundings are empty, so few sites search any one cell
-and the work stays close to linear, in dense cities and across oceans alike.
+and the work stays close to linear, in dense cities and across oceans alike. A coarse cell that
+holds a whole city is spread over many tasks.
 
 Places are rows with a valid `longitude` and `latitude`, a non-null group and a non-null label.
 """
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from tallyhall.functions import geodesy, grid
 from tallyhall.operators.ordering import SLICE, in_slices
 from tallyhall.operators.ranking import first_per_group, top_per_group
-from tallyhall.operators.skew import join_summary
+from tallyhall.operators.skew import HotKeys, join_summary
 from tallyhall.sources.scratch import materialize
 
 # Each grid's cells are this many times as wide as those of the next finer one.
 _GRID_RATIO = 4.0
 
+# In a grid with so few seekers, the at most eight cells of each are broadcast, and only the sites
+# in those cells are shuffled.
+_FEW_SEEKERS = 5_000
+
 _SITE = ["lon", "lat", "group"]
 
 
@@ -109,20 +114,30 @@ def _with_nearest(sites: DataFrame) -> DataFrame:
 
 def _within_reach(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     """Each seeker with every other site of its group, as `found`, that its reach takes in."""
+    filed, searched = _by_cell(seekers, sites)
+    # Size estimates ignore exploded rows, so neither side may be taken for a small one.
+    pairs = filed.join(searched.hint("merge"), ["cell", "salt", "group"])
+    others = pairs.where("lon != found.lon OR lat != found.lat")
+    return others.where(geodesy.chord(F.col("point"), F.col("found.point")) <= F.col("reach"))
+
+
+def _by_cell(seekers: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sites in their cell of each grid that is used, and the seekers in the cells they search."""
     point, reach, side = F.col("point"), F.col("reach"), F.pow(_GRID_RATIO, "level")
     seekers = seekers.withColumn("level", F.ceil(F.log(_GRID_RATIO, reach * 2)))
     # About two dozen levels lie between a micrometre and the size of the earth.
-    levels = [row.level for row in seekers.select("level").distinct().collect()]
+    levels = dict(seekers.groupBy("level").count().collect())
     around = grid.cells_between(grid.cell_of(point, side, -reach), grid.cell_of(point, side, reach))
     # One number sorts much faster than five columns, and a collision only adds a candidate.
-    cell = F.xxhash64("group", "level", *around).alias("cell")
-    searched = seekers.withColumns(around).select(cell, *sites.columns)
+    cell = F.xxhash64("group", "level", *around)
+    searched = seekers.withColumns(around).withColumn("cell", cell)
     filed = (
-        sites.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+        sites.withColumn("level", F.explode(F.lit(list(levels)).cast("array<bigint>")))
         .withColumns(grid.cell_columns(grid.cell_of(point, side)))
-        .select(cell, "group", F.struct("lon", "lat", "point", "first_label").alias("found"))
+        .withColumns({"cell": cell, "found": F.struct("lon", "lat", "point", "first_label")})
     )
-    # Size estimates ignore exploded rows, so neither side may be taken for a small one.
-    pairs = filed.join(searched.hint("merge"), ["cell", "group"])
-    others = pairs.where("lon != found.lon OR lat != found.lat")
-    return others.where(geodesy.chord(point, F.col("found.point")) <= reach)
+    is_sparse = F.col("level").isin([level for level, n in levels.items() if n <= _FEW_SEEKERS])
+    wanted = searched.where(is_sparse).selectExpr("cell", "true AS is_wanted").distinct()
+    filed = filed.join(F.broadcast(wanted), "cell", "left").where(~is_sparse | F.col("is_wanted"))
+    filed, searched = filed.select("cell", "group", "found"), searched.select("cell", *sites.columns)
+    return HotKeys.find(filed, "cell").salted(filed, searched, F.col("found"))

@@ -65,6 +65,15 @@ class HotKeys:
             lambda part: part.join(F.broadcast(lookup.where(self._is_hot())), list(on), how),
         )
 
+    def salted(self, rows: DataFrame, others: DataFrame, by: Column) -> tuple[DataFrame, DataFrame]:
+        """Give both sides of a join a `salt` to join on as well, which spreads the hot keys.
+
+        The `rows` of a hot key are dealt out by a hash of `by`, and its `others` go to every share.
+        """
+        shares = F.when(self._is_hot(), shuffle_partitions(rows.sparkSession)).otherwise(1)
+        every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
+        return rows.withColumn("salt", F.pmod(F.hash(by), shares)), others.withColumn("salt", every_salt)
+
     def _is_hot(self) -> Column:
         key = F.col(self.key)
         listed = key.isin([value for value in self.values if value is not None])

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhall.operators import nearest
 from tallyhall.operators.clusters import cluster_places
 from tallyhall.operators.nearest import closest_pair, nearest_neighbours
 from tallyhall.plans.cafe.locations import dining_strips
@@ -103,3 +104,11 @@ def test_a_crowd_too_large_for_all_pairs(spark):
 def test_a_radius_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="radius"):
         cluster_places(frame(spark, PLACES, []), 1)
+
+
+def test_a_remote_place_does_not_put_a_whole_city_under_one_join_key(spark, as_if_large):
+    positions = [*scatter(random.Random(0), 37, 55, 0.01, 400), (-143.0, -55.0)]
+    places = frame(spark, PLACES, [(str(no), "a", *point) for no, point in enumerate(positions)])
+    sites = nearest._sites(nearest._located(places, "cafe_type"), "cafe_name")
+    filed, _ = nearest._by_cell(sites, sites)
+    assert filed.groupBy("cell", "salt").count().agg(F.max("count")).first()[0] < 200
