@@ -1,4 +1,4 @@
-"""The command line: `tallyhall run <job>`, `tallyhall query <name>` and `tallyhall sql`.
+"""The command line: `tallyhall run <job>`, `query <name>`, `read <name>` and `sql`.
 
 A command's options are the parameters of the function that it calls.
 """
@@ -21,8 +21,8 @@ from tallyhall.plans.car import queries as car
 from tallyhall.plans.car import shop
 from tallyhall.plans.delivery import preferences, routines
 from tallyhall.plans.delivery import queries as delivery
+from tallyhall.plans.payroll import payouts, runs
 from tallyhall.plans.payroll import queries as payroll
-from tallyhall.plans.payroll import runs
 from tallyhall.plans.quality import queries as quality
 from tallyhall.session import build_session
 from tallyhall.sources.scratch import scratch_path
@@ -35,6 +35,7 @@ JOBS = {
     "load-cafe-chain": chain.load_chain,
     "payroll-month-end": runs.month_end,
     "payroll-replay": runs.replay_journal,
+    "payroll-payout": payouts.pay_out,
     "apply-delivery-requests": routines.apply_requests,
     "refresh-age-report": preferences.refresh_report,
     "store-user-logs": stores.store_logs,
@@ -42,6 +43,12 @@ JOBS = {
     "compact-tables": compact_tables,
 }
 
+READERS = {
+    "order-ledger": routines.order_ledger,
+    "visitor-actions": stores.visitor_actions,
+    "quarter-actions": stores.quarter_actions,
+}
+
 QUERIES = {
     name: function
     for module in (car, cafe, payroll, delivery, activity, quality, streams)
@@ -82,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     for kind, purpose, functions in (
         ("run", "Run a job that keeps its tables in an output folder.", JOBS),
         ("query", "Show or store the result of a named query.", QUERIES),
+        ("read", "Look something up in a job's output folder.", READERS),
     ):
         group = kinds.add_parser(kind, help=purpose)
         commands = group.add_subparsers(required=True, metavar="NAME")
@@ -106,6 +114,7 @@ def _add_command(commands: argparse.Action, name: str, function: Callable) -> No
         is_required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
+            *["--warehouse-dir"] * (name in QUERIES and parameter.name == "input_dir"),
             type=date.fromisoformat if kind is date else kind,
             nargs="+" if item_types else None,
             required=is_required,

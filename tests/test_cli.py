@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhall import cli
-from tests.support import rows_of
+from tests.support import call, rows_of, write_tables
 
 
 def test_a_query_is_shown_with_its_options_and_a_condition(spark, small_dir, capsys):
@@ -36,3 +36,13 @@ def test_bad_commands_are_refused_before_spark_starts(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(arguments)
     assert "usage: tallyhall" in capsys.readouterr().err
+
+
+def test_queries_and_lookups_read_what_a_job_published(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path / "in", procedure_calls=[call(1, "place_order", user_id="ann")])
+    output = str(tmp_path / "out")
+    cli.main(["run", "apply-delivery-requests", "--input-dir", folder, "--output-dir", output])
+    cli.main(["query", "delivery_order_time", "--warehouse-dir", output, "--order-id", "1"])
+    assert "2023-10-10" in capsys.readouterr().out
+    cli.main(["read", "order-ledger", "--warehouse-dir", output])
+    assert "ann" in capsys.readouterr().out
