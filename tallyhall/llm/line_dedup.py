@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +30,7 @@ class LineMinHash:
 
     Lines are linked if their sets of `shingle_chars`-character shingles have a Jaccard similarity
     of at least `percent` percent; a shorter line is its own only shingle. With the default bands,
-    99.8% of pairs at 80% share a band, and 99.98% of those at 85%.
+    over 99% of pairs at 80% share a band, and about 99.9% of those at 85%.
     """
 
     shingle_chars: int = 8
@@ -46,18 +45,23 @@ class LineMinHash:
     def buckets(self, lines: DataFrame) -> DataFrame:
         """Each line's `id` and its `buckets`, one for each band.
 
-        A shingle is hashed once. Each coordinate permutes the hashes by multiplying them with its
-        own odd number, modulo 2 ** 32, before taking the minimum.
+        One permutation gives all coordinates (Li, Owen and Zhang, 2012): the hashes are cut into
+        bins, and a coordinate is the least hash in its bin.
         """
-        factors = random.Random(0).sample(range(1, 1 << 31, 2), self.bands * self.rows)
-        chars = F.col("chars")
+        bins, chars = self.bands * self.rows, F.col("chars")
         placed = lines.select("id", _fixed_width("line").alias("chars"))
         placed = placed.withColumn("start", F.explode(self._starts(chars)))
-        shingle = F.shiftright(self._shingle(chars, F.col("start")), 32)
-        least = [F.expr(f"min((hash * {factor}L) & 4294967295)") for factor in factors]
-        bands = [F.xxhash64(F.lit(band), *least[band :: self.bands]) for band in range(self.bands)]
+        shingle = F.shiftrightunsigned(self._shingle(chars, F.col("start")), 32)
         hashed = placed.select("id", shingle.alias("hash"))
-        return hashed.groupBy("id").agg(F.array(*bands).alias("buckets"))
+        binned = hashed.selectExpr("*", f"int(shiftright(hash * {bins}, 32)) AS bin")
+        least = (F.expr(f"min(hash) FILTER (WHERE bin = {number})") for number in range(bins))
+        signed = binned.groupBy("id").agg(F.array(*least).alias("least"))
+        signed = signed.select("id", _densified(F.col("least"), bins).alias("signature"))
+        bands = (
+            F.xxhash64(F.lit(band), *(F.get("signature", at) for at in range(band, bins, self.bands)))
+            for band in range(self.bands)
+        )
+        return signed.select("id", F.array(*bands).alias("buckets"))
 
     def shingles(self, line: str) -> Column:
         """The distinct shingles of a column of lines, as 64-bit hashes."""
@@ -112,6 +116,19 @@ def _fixed_width(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), _ENCODING)
 
 
+def _densified(least: Column, bins: int) -> Column:
+    """Fill each empty bin from the first full one in an order of its own (Shrivastava, 2017)."""
+
+    def filled(own: Column, number: Column) -> Column:
+        def ranked(other: Column, place: Column) -> Column:
+            return F.shiftleft(F.hash(place, number).cast("bigint"), 32) + other
+
+        tries = (F.get(least, F.pmod(F.hash(number, F.lit(n)), F.lit(bins))) for n in range(4))
+        return F.coalesce(own, *tries, F.array_min(F.transform(least, ranked)))
+
+    return F.transform(least, filled)
+
+
 def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> DataFrame:
     """The union-find forest of the distinct lines' ids."""
     signed = scratch.materialize(minhash.buckets(lines), "line-buckets")
