@@ -4,8 +4,9 @@
    character shingles, cut into bands.
 2. Each line is compared exactly with the first line of each of its buckets, and union-find joins
    what is similar. That settles most buckets, at a cost in proportion to their size.
-3. Lines of buckets that still hold several components are matched by their rarest shingles (prefix
-   filtering; Xiao et al., 2008), which misses no similar pair, and are compared exactly too.
+3. Where a bucket still holds several components, each line is compared with those outside its own.
+   In a crowded bucket, these are first narrowed to the lines that share one of its rarest shingles
+   (prefix filtering; Xiao et al., 2008), which misses no similar pair.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tallyhall.sources.scratch import Scratch, materialize
 # A fixed-width encoding lets a shingle be cut out without counting through the line.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 
+# Up to this size, comparing a line with its few bucket mates costs less than ranking its shingles.
+_SMALL_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -146,15 +150,27 @@ def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) ->
 
     labelled = relabel(followers.where("size > 2").withColumn("tree", F.col("id")), "tree", roots)
     trees = labelled.groupBy("bucket").agg((F.min("tree") != F.max("tree")).alias("is_mixed"))
-    apart = join_summary(labelled, trees.where("is_mixed"), "bucket").select("id", "tree")
-    apart = scratch.materialize(candidates.join(apart.distinct(), "id"), "unsettled-lines")
-    if apart.isEmpty():
-        return roots
-    links = _verified(_rare_shingle_matches(apart, minhash, scratch), apart, minhash)
+    apart = scratch.materialize(join_summary(labelled, trees.where("is_mixed"), "bucket"), "apart")
+    links = _verified(_pairs_across_trees(apart, candidates, minhash, scratch), candidates, minhash)
     links = scratch.materialize(relabel(relabel(links, "a", roots), "b", roots), "links")
     return roots if links.isEmpty() else regraft(roots, find_roots(links, scratch), scratch)
 
 
+def _pairs_across_trees(
+    members: DataFrame, lines: DataFrame, minhash: LineMinHash, scratch: Scratch
+) -> DataFrame:
+    """Pairs of ids that include all similar bucket mates which are in different trees."""
+    is_crowded = F.col("size") > _SMALL_BUCKET
+    few = members.where(~is_crowded)
+    mates = few.alias("a").join(few.alias("b"), "bucket").where("a.tree != b.tree AND a.id > b.id")
+    pairs = mates.selectExpr("a.id AS a", "b.id AS b")
+    crowd = lines.join(members.where(is_crowded).select("id", "tree").distinct(), "id")
+    if not members.where(is_crowded).isEmpty():
+        crowd = scratch.materialize(crowd, "crowded-lines")
+        pairs = pairs.union(_rare_shingle_matches(crowd, minhash, scratch))
+    return pairs.distinct()
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataFrame:
     """The pairs of ids, as `a` and `b`, whose whole shingle sets are similar enough."""
     pairs = pairs.toDF("a", "b").hint("rebalance")
