@@ -15,24 +15,19 @@ def covers(span: Column, day: Column) -> Column:
     return day.between(span["first_day"], F.coalesce(span["last_day"], day))
 
 
-def overlapping_pairs(spans: Column) -> Column:
-    """The pairs of spans that share a day, as an array of (`earlier`, `later`) structs.
+def later_overlapping(spans: Column, index: Column) -> Column:
+    """The spans after the one at `index` that share a day with it.
 
-    A span's partners directly follow it, so a binary search finds them all without looking at
-    the pairs that don't overlap.
+    They directly follow it, so a binary search finds them all without looking at the others.
     """
     halvings = F.sequence(F.floor(F.log2(F.size(spans))), F.lit(0))
 
-    def partners(span: Column, index: Column) -> Column:
-        def leap(reached: Column, halving: Column) -> Column:
-            further = reached + F.pow(2, halving).cast("int")
-            overlaps = covers(span, F.get(spans, further)["first_day"])
-            return F.when(overlaps, further).otherwise(reached)
+    def leap(reached: Column, halving: Column) -> Column:
+        further = reached + F.pow(2, halving).cast("int")
+        overlaps = covers(F.get(spans, index), F.get(spans, further)["first_day"])
+        return F.when(overlaps, further).otherwise(reached)
 
-        following = F.slice(spans, index + 2, F.aggregate(halvings, index, leap) - index)
-        return F.transform(following, lambda s: F.struct(span.alias("earlier"), s.alias("later")))
-
-    return F.flatten(F.transform(spans, partners))
+    return F.slice(spans, index + 2, F.aggregate(halvings, index, leap) - index)
 
 
 def prevailing(spans: Column) -> Column:

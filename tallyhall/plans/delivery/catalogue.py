@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import covers_day
 from tallyhall.functions.money import MONEY_TOTAL, plain_mean
-from tallyhall.functions.spans import covers, overlapping_pairs, prevailing
+from tallyhall.functions.spans import covers, later_overlapping, prevailing
 
 # Each dish flag, and the label of its row in the category report.
 CATEGORY_LABELS = {
@@ -99,7 +99,9 @@ def category_avg_price(dishes: DataFrame) -> DataFrame:
 
 def price_overlaps(dishes: DataFrame) -> DataFrame:
     """Each pair of one dish's versions that are valid on the same day, and the days they share."""
-    pairs = _with_spans(dishes).select("object_id", F.inline(overlapping_pairs(F.col("spans"))))
+    spans = _with_spans(dishes).select("object_id", "spans")
+    spans = spans.select("*", F.posexplode("spans").alias("index", "earlier"))
+    pairs = spans.withColumn("later", F.explode(later_overlapping(F.col("spans"), F.col("index"))))
     return pairs.select(
         "object_id",
         F.least("earlier.no", "later.no").alias("version_1"),

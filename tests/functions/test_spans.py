@@ -5,8 +5,9 @@ import math
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyhall.functions.spans import overlapping_pairs
+from tallyhall.functions.spans import later_overlapping
 from tests.support import evaluate
 
 SPANS = st.builds(
@@ -16,6 +17,14 @@ SPANS = st.builds(
 )
 
 
+def overlapping_pairs(spans):
+    def pairs(span, index):
+        later = later_overlapping(spans, index)
+        return F.transform(later, lambda s: F.struct(span.alias("earlier"), s.alias("later")))
+
+    return F.flatten(F.transform(spans, pairs))
+
+
 @given(st.lists(st.lists(SPANS, max_size=20), min_size=10))
 def test_pairs_are_those_that_comparing_all_would_find(spark, lists):
     lists = [sorted(spans, key=lambda span: span["first_day"]) for spans in lists]
