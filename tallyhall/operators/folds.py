@@ -152,7 +152,7 @@ def walk(
     visit: Callable[[Iterable[dict]], Iterable[dict]],
     schema: StructType,
 ) -> DataFrame:
-    """The rows that `visit` gives for each key's rows, which it is fed in order, a few at a time."""
+    """The rows that `visit` gives for each key's rows, which reach it as a stream in order."""
     arrow_schema = to_arrow_schema(schema)
 
     def walk_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

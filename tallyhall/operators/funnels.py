@@ -26,9 +26,9 @@ def stages_reached(
         return reached + (event["stage"] == reached + 1).cast("int")
 
     def walked(part: DataFrame) -> DataFrame:
-        last = F.aggregate(F.sort_array(F.collect_list(F.struct("rank", "stage"))), F.lit(0), advance)
-        furthest = part.groupBy(*group).agg(last.alias("last"))
-        return furthest.selectExpr(*group, "explode(IF(last > 0, sequence(1, last), NULL)) AS stage")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "stage")))
+        furthest = part.groupBy(*group).agg(F.aggregate(in_order, F.lit(0), advance).alias("last"))
+        return furthest.where("last > 0").selectExpr(*group, "explode(sequence(1, last)) AS stage")
 
     def stage_by_stage(part: DataFrame) -> DataFrame:
         part, reached = materialize(part, "hot-events"), None

@@ -48,7 +48,8 @@ def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -
 
 def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is among `rows`. If those are few, nothing stored is shuffled."""
-    return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(stored.columns)
+    wanted = rows.select(*keys).distinct()
+    return stored.join(wanted, list(keys), "left_semi").select(stored.columns)
 
 
 def excluding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -122,7 +122,7 @@ def _within_reach(seekers: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _by_cell(seekers: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sites in their cell of each grid that is used, and the seekers in the cells they search."""
+    """The sites in their cell of each grid in use, and the seekers in the cells they search."""
     point, reach, side = F.col("point"), F.col("reach"), F.pow(_GRID_RATIO, "level")
     seekers = seekers.withColumn("level", F.ceil(F.log(_GRID_RATIO, reach * 2)))
     # About two dozen levels lie between a micrometre and the size of the earth.
@@ -139,5 +139,6 @@ def _by_cell(seekers: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame
     is_sparse = F.col("level").isin([level for level, n in levels.items() if n <= _FEW_SEEKERS])
     wanted = searched.where(is_sparse).selectExpr("cell", "true AS is_wanted").distinct()
     filed = filed.join(F.broadcast(wanted), "cell", "left").where(~is_sparse | F.col("is_wanted"))
-    filed, searched = filed.select("cell", "group", "found"), searched.select("cell", *sites.columns)
+    filed = filed.select("cell", "group", "found")
+    searched = searched.select("cell", *sites.columns)
     return HotKeys.find(filed, "cell").salted(filed, searched, F.col("found"))

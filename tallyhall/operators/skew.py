@@ -71,8 +71,8 @@ class HotKeys:
         The `rows` of a hot key are dealt out by a hash of `by`, and its `others` go to every share.
         """
         shares = F.when(self._is_hot(), shuffle_partitions(rows.sparkSession)).otherwise(1)
-        every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
-        return rows.withColumn("salt", F.pmod(F.hash(by), shares)), others.withColumn("salt", every_salt)
+        one, every = F.pmod(F.hash(by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+        return rows.withColumn("salt", one), others.withColumn("salt", every)
 
     def _is_hot(self) -> Column:
         key = F.col(self.key)

@@ -57,7 +57,8 @@ def user_logs_store_serving(
             "quarter": stores.quarter_actions(spark, store.location, year, quarter),
         }
         for lookup, actions in found.items():
-            answers.append(actions.selectExpr(f"{load_no} AS load_no", f"'{lookup}' AS lookup", "*"))
+            labels = F.lit(load_no).alias("load_no"), F.lit(lookup).alias("lookup")
+            answers.append(actions.select(*labels, "*"))
     return union_all(answers, fill_missing=True)
 
 

@@ -64,7 +64,8 @@ def visitor_actions(spark: SparkSession, store_dir: str, visitor: str) -> DataFr
     rows = _visitor_rows(Warehouse(spark, store_dir).snapshot(), visitor)
     hour = F.expr("struct(event_dt IS NULL, date(event_dt), hour(event_dt))")
     rows = rows.withColumn("hour", hour)
-    earlier = F.sum("count").over(Window.partitionBy("visitor_uuid").orderBy("hour")) - F.col("count")
+    by_hour = Window.partitionBy("visitor_uuid").orderBy("hour")
+    earlier = F.sum("count").over(by_hour) - F.col("count")
     hours = rows.groupBy("visitor_uuid", "hour").count().select("hour", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("hour").orderBy("event_dt", "log_id"))
     return rows.join(hours, "hour").select(*ACTION, (F.col("earlier") + within).alias("step_no"))

@@ -26,8 +26,8 @@ from tallyhall.plans.car.sales import (
 )
 from tallyhall.session import in_parallel
 from tallyhall.sources.csv_files import read_csv
+from tallyhall.sources.schemas import SCHEMAS
 from tallyhall.sources.scratch import materialize
-from tallyhall.sources.tables import SCHEMAS
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
 STAGED = "car_staging.sales"

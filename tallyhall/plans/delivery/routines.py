@@ -129,7 +129,7 @@ def with_buyers(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _pending_payments(change: Change, journal: DataFrame) -> DataFrame:
-    """The pending payment calls `with_buyers`. A small journal shuffles only the orders it names."""
+    """The pending payment calls `with_buyers`. A small journal shuffles only its own orders."""
     orders = matching(change.read(ORDERS), journal, ["order_id"])
     return with_buyers(pending_calls(change, journal, "add_payment"), orders)
 

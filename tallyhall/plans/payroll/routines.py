@@ -17,7 +17,6 @@ from tallyhall.operators.constraints import Rules, validate
 from tallyhall.operators.merge import excluding, matching, union_all, update_where, upsert
 from tallyhall.operators.ordering import greatest_id
 from tallyhall.plans.journal import (
-    ARGUMENTS,
     CALL_ORDER,
     call_rank,
     pending_calls,
@@ -152,7 +151,7 @@ def replay_rates(
     if calls.keys() == {"save_employee"}:
         moves, overflowed = history.moves_of_saves(before, saves) if keep_history else None, None
     else:
-        changes = calls.get("update_employees_rate") or rates.assess_rate_changes(journal.limit(0))
+        changes = calls.get("update_employees_rate", rates.assess_rate_changes(journal.limit(0)))
         replay = rates.replay(before, changes, saves, calls.get("indexing_salary"))
         after = after.drop("rate").join(replay.rates, "employee_id")
         moves, overflowed = replay.moves if keep_history else None, replay.overflowed
@@ -214,7 +213,8 @@ def _redo_projects(change: Change, projects: DataFrame) -> None:
     _close_projects(change, union_all(named, fill_missing=True), with_entries="log_work" in calls)
     own = change.read_added(WORK_LOGS)
     overpaid = since_paid.exceptAll(own).withColumn("work_hours", -F.col("work_hours"))
-    change.replace_added(WORK_LOGS, union_all([others, own.exceptAll(since_paid), as_paid, overpaid]))
+    logs = union_all([others, own.exceptAll(since_paid), as_paid, overpaid])
+    change.replace_added(WORK_LOGS, logs)
 
 
 def _open_period(change: Change) -> None:
@@ -242,7 +242,8 @@ def _any_precedes(new: Mapping[str, DataFrame], earlier: Mapping[str, DataFrame]
         union_all(rates.applied(rows).select(*CALL_ORDER) for rows in calls.values())
         for calls in (new, earlier)
     )
-    return not new_ranks.where(call_rank() < earlier_ranks.agg(F.max(call_rank())).scalar()).isEmpty()
+    last_applied = earlier_ranks.agg(F.max(call_rank())).scalar()
+    return not new_ranks.where(call_rank() < last_applied).isEmpty()
 
 
 def _rewind_history(change: Change) -> bool:

@@ -1,4 +1,4 @@
-"""CSV exports: UTF-8, a header, doubled quotes inside quoted fields and an unquoted token for null.
+"""CSV exports: UTF-8, a header, doubled quotes in quoted fields and an unquoted token for null.
 
 Spark's CSV source reads a file with line breaks inside fields in one task, and can't tell a quoted
 token from an unquoted one. So files are read and written here as plain lines, which do split.
@@ -47,15 +47,15 @@ def read_csv(
     split = _records(spark, path).select(record, found.alias("texts"))
     fits = (F.size("texts") == len(fields)) & (F.array_join("texts", ",") == record)
     complaint = F.concat(F.lit(f"not {len(fields)} CSV columns: "), F.left(record, F.lit(200)))
-    split = split.select(F.when(fits, F.col("texts")).otherwise(F.raise_error(complaint)).alias("texts"))
+    checked = F.when(fits, F.col("texts")).otherwise(F.raise_error(complaint))
     values = (_typed(F.get("texts", at), field, null_token) for at, field in enumerate(fields))
-    return split.select(*values)
+    return split.select(checked.alias("texts")).select(*values)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """The text of each `record` after its file's header.
 
-    A line with an odd number of quotes opens or closes a field that runs over several lines. A first
+    A line with an odd number of quotes opens or closes a field of several lines. A first
     scan counts such lines in each split of a file, which tells whether the next split starts inside
     a field. If it does, its lines up to the closing one go to the split where the field was opened.
     """

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.sources.schemas import SCHEMAS, table_path
 from tallyhall.sources.warehouse import Warehouse
 
-__all__ = ["SCHEMAS", "given_path", "read_table", "read_tables", "table_path"]
-
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One table, as `read_tables` finds it."""

@@ -64,7 +64,7 @@ class Snapshot:
         manifest = json.loads(root.read_text(_manifest(version))) if version else {}
         self.input_dir: str | None = input_dir or manifest.get("input_dir")
         self.marks: dict[str, int | str] = manifest.get("marks", {})
-        self._tables = {name: _Table.of(entry) for name, entry in manifest.get("tables", {}).items()}
+        self._tables = {name: _Table.of(item) for name, item in manifest.get("tables", {}).items()}
 
     @property
     def names(self) -> list[str]:

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from tallyhall.functions.geodesy import geodesic_distance
-from tallyhall.sources.tables import table_path
+from tallyhall.sources.schemas import table_path
 from tests.support import evaluate
 
 # A name, a type, a longitude and a latitude.
@@ -97,7 +97,8 @@ class Payroll:
                 salary = rate * (hours + Decimal(max(hours - 160, 0)) / 4)
                 for place in places:
                     self.logs[place] = (*self.logs[place][:-1], True)
-            payouts.append((key, month, self.names[key], hours, salary, len(places) * (salary is not None)))
+            marked = 0 if salary is None else len(places)
+            payouts.append((key, month, self.names[key], hours, salary, marked))
         return payouts
 
     def _set_rate(self, call: dict, key: str, rate: int | None) -> None:

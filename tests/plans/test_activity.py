@@ -67,6 +67,7 @@ def test_stores_double_no_row_and_let_lookups_skip_most(spark, sample_dir, tmp_p
 
 def test_visitor_folders_do_not_depend_on_the_number_of_shuffle_partitions(spark, configure):
     configure({"spark.sql.shuffle.partitions": "2003"})
+    logs = frame(spark, "user_logs", [(no, str(no)) for no in range(99)])
     with Warehouse.temporary(spark).change() as change:
-        stores.write_by_visitor(change, frame(spark, "user_logs", [(n, str(n)) for n in range(99)]), 4)
+        stores.write_by_visitor(change, logs, buckets=4)
     assert len({path.split("/")[-2] for path in change.read(stores.BY_VISITOR).inputFiles()}) == 4

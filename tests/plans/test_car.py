@@ -65,7 +65,8 @@ def test_prices_that_give_no_number_are_skipped(spark, tmp_path):
 
 
 def test_huge_prices_count_where_they_fit_and_are_recorded_where_not(spark, tmp_path):
-    lines = [sale(no, "null", price=price, discount=0) for no, price in enumerate([1.0, 2e16, 0.0, 3.0])]
+    prices = [1.0, 2e16, 0.0, 3.0]
+    lines = [sale(no, "null", price=price, discount=0) for no, price in enumerate(prices)]
     folder, export = write_tables(tmp_path / "in", car_raw=lines), str(tmp_path / "export")
     assert rows_of(queries.car_origin_price_range(spark, folder)) == [(None, 2e16, 0)]
     assert rows_of(queries.car_monthly_avg_price(spark, folder)) == [(3, 2022, 5 * 10**15 + 1)]

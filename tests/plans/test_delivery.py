@@ -151,7 +151,7 @@ def test_quantiles_are_payments_near_the_right_rank(spark, input_dir):
 
 def test_quantiles_stay_close_when_a_city_has_more_payments_than_its_sketch(spark):
     numbers = spark.range(1, 100_001).selectExpr("id AS order_id", "1L AS city_id")
-    statuses = numbers.selectExpr("order_id", "order_id AS payment_id", "decimal(order_id) payment_sum")
+    statuses = numbers.selectExpr("order_id", "order_id AS payment_id", "order_id AS payment_sum")
     (row,) = rows_of(city_payment_quantiles(numbers, statuses, {"p50": 0.5, "p99": 0.99}))
     assert list(map(float, row)) == pytest.approx([1, 100_000, 50_000, 99_000], abs=500)
 

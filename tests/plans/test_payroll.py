@@ -11,7 +11,7 @@ import pytest
 from tallyhall.plans.journal import JOURNAL, rejections_of
 from tallyhall.plans.payroll import history, payouts, queries, routines, runs, sql
 from tallyhall.plans.payroll.routines import EMPLOYEES, PROJECTS, RATE_HISTORY, WORK_LOGS
-from tallyhall.sources.tables import table_path
+from tallyhall.sources.schemas import table_path
 from tallyhall.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import call, contents, frame, rows_of, sort_rows, write_tables
@@ -123,7 +123,7 @@ def test_calls_that_overflow_are_rejected_whole_and_in_order(spark, tmp_path):
     employees = [(key, "name", 1000) for key in "abc"]
     folder = write_tables(tmp_path / "in", employees=employees, procedure_calls=calls)
     expected = brute_force.Payroll(folder, runs.ROUTINES)
-    assert [no for no, outcome in expected.outcomes.items() if outcome == "rate_overflow"] == [1, 3, 5]
+    assert [no for no, what in expected.outcomes.items() if what == "rate_overflow"] == [1, 3, 5]
     assert_same_state(runs.replay_journal(spark, folder, str(tmp_path / "out")), expected)
 
 

@@ -40,17 +40,20 @@ def test_columns_go_by_position_and_an_empty_field_is_empty_text(spark, tmp_path
     assert found == [(1, "", None), (2, None, 3.0)]
 
 
-@pytest.mark.parametrize("line", ["2,b", "2,b,3,4", "two,b,3", "2,b,", "2.5,b,3", '2,"b,3', '2,"b"c,3'])
+@pytest.mark.parametrize(
+    "line", ["2,b", "2,b,3,4", "two,b,3", "2,b,", "2.5,b,3", '2,"b,3', '2,"b"c,3']
+)
 def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, line):
     with pytest.raises(Exception, match="CSV column"):
         read_lines(spark, tmp_path, f"id,text,number\n1,a,2\n{line}\n")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, tmp_path, configure, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     texts = ["plain", "null", "a\r\nb", '\n"\n"', "1,looks like a record,2\n" * 40] * 8
     rows = [(no, text, None) for no, text in enumerate(texts)]
-    lines = ['id,"te\nxt",number', *('%d,"%s",null' % (n, t.replace('"', '""')) for n, t, _ in rows)]
+    doubled = [text.replace('"', '""') for text in texts]
+    lines = ['id,"te\nxt",number', *(f'{no},"{text}",null' for no, text in enumerate(doubled))]
     assert read_lines(spark, tmp_path, line_end.join(lines)) == rows
     assert spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 20

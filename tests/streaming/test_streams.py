@@ -15,8 +15,9 @@ from tallyhall.plans.delivery import sql as delivery_sql
 from tallyhall.plans.delivery.routines import ORDERS, apply_requests, order_ledger
 from tallyhall.plans.journal import JOURNAL
 from tallyhall.plans.payroll import sql as payroll_sql
+from tallyhall.sources.schemas import table_path
 from tallyhall.sources.scratch import materialize
-from tallyhall.sources.tables import read_table, table_path
+from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import WRITES_PER_MERGE, Warehouse
 from tallyhall.streaming import jobs, queries, sql
 from tallyhall.streaming.feeds import Feed, table_as_feed
@@ -151,7 +152,8 @@ def test_a_small_batch_shuffles_no_large_table(spark, tmp_path, configure, name,
         return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
     keys = random.Random(0).sample(range(10**12), 100_000)
-    folder = write_tables(tmp_path / "in", **{table: [(k if table == ORDERS else str(k),) for k in keys]})
+    rows = [(key if table == ORDERS else str(key),) for key in keys]
+    folder = write_tables(tmp_path / "in", **{table: rows})
     calls = [call(1, "add_payment", order_id=keys[0]), call(2, "log_work", project_id=str(keys[0]))]
     batch = read_table(spark, write_tables(tmp_path / "batch", procedure_calls=calls), JOURNAL)
     configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
@@ -177,4 +179,5 @@ def test_a_streamed_payment_counts_once_in_every_report(spark, tmp_path):
     assert counted == [(2, 1, 1, 1, amount)] * 2 + [(None, 0, 0, 0, 0)]
     assert rows_of(delivery.payment_reconciliation(spark, output)) == [(3, "unpaid", amount, 0, 0)]
     assert rows_of(delivery.delivery_unpaid_orders(spark, output)) == [(None, 1)]
-    assert [row[0] for row in rows_of(delivery.delivery_order_status(spark, output, user_id="u2"))] == [2]
+    own_orders = delivery.delivery_order_status(spark, output, user_id="u2")
+    assert rows_of(own_orders.select("order_id")) == [(2,)]
