@@ -55,9 +55,9 @@ def read_csv(
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """The text of each `record` after its file's header.
 
-    A line with an odd number of quotes opens or closes a field of several lines. A first
-    scan counts such lines in each split of a file, which tells whether the next split starts inside
-    a field. If it does, its lines up to the closing one go to the split where the field was opened.
+    A line with an odd number of quotes opens or closes a field of several lines. Counting such
+    lines in each split of a file tells whether the next split starts inside a field. If it does,
+    its lines up to the closing one go to the split where the field was opened.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS line",
@@ -66,6 +66,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS id",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
     )
+    # A second scan might cut the files elsewhere, since splits depend on the number of executors.
+    lines = materialize(lines, "csv-lines")
     summaries = lines.groupBy("file", "split").agg(
         F.sum("flips").alias("flips"),
         F.min("id").alias("first_id"),
