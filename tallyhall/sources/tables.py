@@ -20,13 +20,19 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     all as of one moment, and its own input's for the rest.
     """
     published = Warehouse(spark, input_dir).snapshot()
-    if published.version:
-        return [published.read(name) for name in names]
-    return [spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name)) for name in names]
+
+    def read(name: str) -> DataFrame:
+        if (rows := published.read_if_present(name)) is not None:
+            return rows
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+
+    return [read(name) for name in names]
 
 
 def given_path(spark: SparkSession, input_dir: str, name: str) -> str:
     """Where a table that no job writes lies, even if the folder is a job's output folder."""
-    while origin := Warehouse(spark, input_dir).snapshot().input_dir:
-        input_dir = origin
-    return table_path(input_dir, name)
+    folder = Warehouse(spark, input_dir)
+    origin = folder.snapshot().input_dir
+    if origin in (None, folder.location):
+        return table_path(input_dir, name)
+    return given_path(spark, origin, name)
