@@ -43,6 +43,12 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
+        # These only cut the fixed cost of the thousands of tiny jobs and writes.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

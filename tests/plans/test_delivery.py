@@ -98,10 +98,14 @@ def test_merged_sales_take_old_and_new_payments_once(spark, tmp_path):
             routines.add_merged_payments(change, change.read(JOURNAL))
     tables = contents(warehouse)
     assert [(row[0], row[-1]) for row in tables[MERGED_SALES]] == [(1, 8), (2, TOO_LARGE - 1)]
-    assert [row[0] for row in tables[STATUSES] if row[2]] == [5, 99]
+    assert [(row[0], row[4]) for row in tables[STATUSES] if row[2]] == [(5, 5), (99, 4)]
     assert [row[0] for row in tables[rejections_of("add_payment")]] == [1]
     left_out = warehouse.read(routines.UNMIGRATED_PAYMENTS).select("payment_id", "reason")
-    assert rows_of(left_out) == [(2, "amount_too_large"), (3, "unknown_order")]
+    assert rows_of(left_out) == [
+        (2, "amount_too_large"),
+        (3, "unknown_order"),
+        (4, "unknown_order"),
+    ]
 
 
 def test_every_user_is_either_migrated_or_set_aside(spark, sample_dir):
