@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.tables import text_key, text_or_empty
-from tallyhall.llm.union_find import find_roots, regraft, relabel
+from tallyhall.llm.union_find import Forest
 from tallyhall.operators.skew import join_summary
 from tallyhall.sources.scratch import Scratch, materialize
 
@@ -102,8 +102,8 @@ def remove_similar_lines(docs: DataFrame, minhash: LineMinHash = LineMinHash())
             F.count("*").alias("copies"), F.min("key.doc_id").alias("keeper")
         )
         lines = scratch.materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
-        roots = _similar_lines(lines, minhash, scratch)
-        removed = materialize(_later_lines(places, lines, roots), "removed-lines")
+        forest = _similar_lines(lines, minhash, scratch)
+        removed = materialize(_later_lines(places, lines, forest), "removed-lines")
 
     marked = texts.join(removed, "key", "left").dropDuplicates(["key"]).select(
         "key.doc_id",
@@ -133,7 +133,7 @@ def _densified(least: Column, bins: int) -> Column:
     return F.transform(least, filled)
 
 
-def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> DataFrame:
+def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> Forest:
     """The union-find forest of the distinct lines' ids."""
     signed = scratch.materialize(minhash.buckets(lines), "line-buckets")
     entries = signed.select("id", F.explode("buckets").alias("bucket"))
@@ -146,14 +146,13 @@ def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) ->
 
     followers = members.where("id != first")
     links = _verified(followers.select("id", "first").distinct(), candidates, minhash)
-    roots = find_roots(scratch.materialize(links, "links"), scratch)
+    forest = Forest.of(links, scratch)
 
-    labelled = relabel(followers.where("size > 2").withColumn("tree", F.col("id")), "tree", roots)
+    labelled = forest.find(followers.where("size > 2").withColumn("tree", F.col("id")), "tree")
     trees = labelled.groupBy("bucket").agg((F.min("tree") != F.max("tree")).alias("is_mixed"))
     apart = scratch.materialize(join_summary(labelled, trees.where("is_mixed"), "bucket"), "apart")
     links = _verified(_pairs_across_trees(apart, candidates, minhash, scratch), candidates, minhash)
-    links = scratch.materialize(relabel(relabel(links, "a", roots), "b", roots), "links")
-    return roots if links.isEmpty() else regraft(roots, find_roots(links, scratch), scratch)
+    return forest.union(links)
 
 
 def _pairs_across_trees(
@@ -207,9 +206,9 @@ def _rare_shingle_matches(lines: DataFrame, minhash: LineMinHash, scratch: Scrat
     return matches.selectExpr("greatest(a.id, b.id) AS a", "least(a.id, b.id) AS b").distinct()
 
 
-def _later_lines(places: DataFrame, lines: DataFrame, roots: DataFrame) -> DataFrame:
+def _later_lines(places: DataFrame, lines: DataFrame, forest: Forest) -> DataFrame:
     """For each `key` that loses any, the numbers of its `removed_lines`."""
-    grouped = relabel(lines.select("digest", "copies", "keeper", "id"), "id", roots)
+    grouped = forest.find(lines.drop("line"), "id")
     totals = F.min("keeper").alias("keeper"), F.sum("copies").alias("copies")
     repeated = grouped.groupBy("id").agg(*totals).where("copies > 1").drop("copies")
     verdicts = join_summary(grouped.select("id", "digest"), repeated, "id")

@@ -2,42 +2,67 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.sources.scratch import Scratch
 
+# A task handles this many pairs of numbers. A forest that fits one task is broadcast.
+PAIRS_PER_TASK = 1_000_000
+
 
-def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """(`node`, `root`) for each node of two-column `links` that isn't the least of its component.
+@dataclass(frozen=True)
+class Forest:
+    """The `root` of each `node` that isn't the least of its component; at most `size` rows."""
 
-    Every node is hooked under its least smaller neighbour, and paths are halved until each node
-    points at its root. Links between different trees then form a graph of roots, which is solved
-    in the same way. The number of trees at least halves every second time.
-    """
-    ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    ordered = ordered.where("node != root")
-    roots = _compress(ordered.groupBy("node").agg(F.min("root").alias("root")), scratch)
-    between = relabel(relabel(links.toDF("a", "b"), "a", roots), "b", roots)
-    between = scratch.materialize(between.where("a != b").distinct(), "tree-links")
-    return roots if between.isEmpty() else regraft(roots, find_roots(between, scratch), scratch)
+    roots: DataFrame
+    size: int
+    scratch: Scratch
 
+    @classmethod
+    def of(cls, links: DataFrame, scratch: Scratch) -> Forest:
+        """The components of two-column `links`.
 
-def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots."""
-    found = rows.join(roots.select(F.col("node").alias(column), F.col("root").alias("_root")), column, "left")
-    return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+        Every node is hooked under its least smaller neighbour, and paths are halved until each node
+        points at its root. Links between different trees then form a graph of roots, which is
+        solved in the same way. The number of trees at least halves every second time.
+        """
+        ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        ordered = scratch.materialize(ordered.where("node != root"), "links")
+        if not (size := ordered.count()):
+            return cls(ordered, size, scratch)
+        hooks = ordered.groupBy("node").agg(F.min("root").alias("root"))
+        forest = cls._stored(hooks, size, scratch)._compressed()
+        return forest.union(ordered.coalesce(_tasks(size)))
 
+    def find(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in some columns by their roots."""
+        roots = F.broadcast(self.roots) if self.size <= PAIRS_PER_TASK else self.roots
+        for column in columns:
+            found = rows.join(roots.toDF(column, "_root"), column, "left")
+            rows = found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+        return rows
 
-def regraft(roots: DataFrame, higher: DataFrame, scratch: Scratch) -> DataFrame:
-    """The forest in which some of the roots have themselves been given the `higher` ones."""
-    return scratch.materialize(relabel(roots, "root", higher).unionByName(higher), "forest")
+    def union(self, links: DataFrame) -> Forest:
+        """The forest after further links."""
+        higher = Forest.of(self.find(links, *links.columns), self.scratch)
+        if not higher.size:
+            return self
+        grafted = higher.find(self.roots, "root").union(higher.roots)
+        return self._stored(grafted, self.size + higher.size, self.scratch)
 
+    @classmethod
+    def _stored(cls, roots: DataFrame, size: int, scratch: Scratch) -> Forest:
+        return cls(scratch.materialize(roots.coalesce(_tasks(size)), "forest"), size, scratch)
 
-def _compress(parents: DataFrame, scratch: Scratch) -> DataFrame:
-    while True:
-        jumped = relabel(parents.withColumn("parent", F.col("root")), "root", parents)
-        jumped = scratch.materialize(jumped, "forest")
-        parents = jumped.select("node", "root")
+    def _compressed(self) -> Forest:
+        jumped = self.find(self.roots.withColumn("parent", F.col("root")), "root")
         if jumped.where("root != parent").isEmpty():
-            return parents
+            return self
+        return self._stored(jumped.drop("parent"), self.size, self.scratch)._compressed()
+
+
+def _tasks(pairs: int) -> int:
+    return pairs // PAIRS_PER_TASK + 1

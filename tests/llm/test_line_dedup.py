@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from tallyhall.llm import queries
+from tallyhall.llm import queries, union_find
 from tallyhall.llm.line_dedup import LineMinHash, remove_similar_lines
-from tallyhall.llm.union_find import find_roots
+from tallyhall.llm.union_find import Forest
 from tallyhall.sources.scratch import Scratch
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -45,11 +45,13 @@ def cleaned_by_hand(texts):
         yield doc_id, len(lines), removed, text
 
 
-def test_union_find_on_a_shuffled_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("pairs_per_task", [10, union_find.PAIRS_PER_TASK])
+def test_union_find_on_a_shuffled_chain_a_star_and_loops(spark, monkeypatch, pairs_per_task):
+    monkeypatch.setattr(union_find, "PAIRS_PER_TASK", pairs_per_task)
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((200, n) for n in range(100, 130)), (300, 300), (100, 200)]
     with Scratch(spark) as scratch:
-        found = rows_of(find_roots(frame(spark, "x bigint, y bigint", links), scratch))
+        found = rows_of(Forest.of(frame(spark, "x bigint, y bigint", links), scratch).roots)
     expected = components({node for link in links for node in link}, links)
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
