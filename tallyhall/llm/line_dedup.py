@@ -27,6 +27,8 @@ _ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Up to this size, comparing a line with its few bucket mates costs less than ranking its shingles.
 _SMALL_BUCKET = 16
 
+_BITMAP_WORDS = 48
+
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -52,14 +54,8 @@ class LineMinHash:
         One permutation gives all coordinates (Li, Owen and Zhang, 2012): the hashes are cut into
         bins, and a coordinate is the least hash in its bin.
         """
-        bins, chars = self.bands * self.rows, F.col("chars")
-        placed = lines.select("id", _fixed_width("line").alias("chars"))
-        placed = placed.withColumn("start", F.explode(self._starts(chars)))
-        shingle = F.shiftrightunsigned(self._shingle(chars, F.col("start")), 32)
-        hashed = placed.select("id", shingle.alias("hash"))
-        binned = hashed.selectExpr("*", f"int(shiftright(hash * {bins}, 32)) AS bin")
-        least = (F.expr(f"min(hash) FILTER (WHERE bin = {number})") for number in range(bins))
-        signed = binned.groupBy("id").agg(F.array(*least).alias("least"))
+        bins = self.bands * self.rows
+        signed = self._by_bin(lines, bins, "min(hash)", "least")
         signed = signed.select("id", _densified(F.col("least"), bins).alias("signature"))
         bands = (
             F.xxhash64(F.lit(band), *(F.get("signature", at) for at in range(band, bins, self.bands)))
@@ -76,6 +72,21 @@ class LineMinHash:
         # Inside a lambda, a binary column is copied at every use. A lambda's argument is not.
         return F.array_distinct(F.transform(F.array(_fixed_width(line)), hashes)[0])
 
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """Each line's `id` and a `bitmap` in which each of its shingles sets one bit."""
+        return self._by_bin(lines, _BITMAP_WORDS, "bit_or(shiftleft(1L, int(hash & 63)))", "bitmap")
+
+    def _by_bin(self, lines: DataFrame, bins: int, aggregate: str, name: str) -> DataFrame:
+        """For each line, an array with an aggregate of the shingles' `hash` in each bin."""
+        chars = F.col("chars")
+        placed = lines.select("id", _fixed_width("line").alias("chars"))
+        placed = placed.withColumn("start", F.explode(self._starts(chars)))
+        shingle = F.shiftrightunsigned(self._shingle(chars, F.col("start")), 32)
+        hashed = placed.select("id", shingle.alias("hash"))
+        binned = hashed.selectExpr("*", f"int(shiftright(hash * {bins}, 32)) AS bin")
+        values = (F.expr(f"{aggregate} FILTER (WHERE bin = {number})") for number in range(bins))
+        return binned.groupBy("id").agg(F.array(*values).alias(name))
+
     def _starts(self, chars: Column) -> Column:
         last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES, F.lit(0)) + 1
         return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
@@ -143,6 +154,7 @@ def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) ->
     members = scratch.materialize(members, "members")
     candidates = lines.join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
     candidates = scratch.materialize(candidates.select("id", "line"), "candidate-lines")
+    candidates = scratch.materialize(candidates.join(minhash.bitmaps(candidates), "id"), "bitmaps")
 
     followers = members.where("id != first")
     links = _verified(followers.select("id", "first").distinct(), candidates, minhash)
@@ -171,15 +183,22 @@ def _pairs_across_trees(
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataFrame:
-    """The pairs of ids, as `a` and `b`, whose whole shingle sets are similar enough."""
-    pairs = pairs.toDF("a", "b").hint("rebalance")
-    for side in ("a", "b"):
-        pairs = pairs.join(lines.selectExpr(f"id AS {side}", f"line AS line_{side}"), side)
+    """The pairs of ids, as `a` and `b`, whose whole shingle sets are similar enough.
+
+    Each bit in which two bitmaps differ stands for a shingle that only one line has, which rules
+    out most pairs before their sets are built.
+    """
+    pairs, percent = pairs.toDF("a", "b").hint("rebalance"), minhash.percent
+    for side in "ab":
+        pairs = pairs.join(lines.toDF(side, f"line_{side}", f"bitmap_{side}"), side)
+    differences = "zip_with(bitmap_a, bitmap_b, (x, y) -> bit_count(nvl(x, 0L) ^ nvl(y, 0L)))"
+    unshared = F.expr(f"{100 + percent}L * aggregate({differences}, 0, (sum, n) -> sum + n)")
+    pairs = pairs.where(unshared <= F.expr(f"{100 - percent}L * (length(line_a) + length(line_b))"))
     pairs = pairs.withColumns({f"set_{side}": minhash.shingles(f"line_{side}") for side in "ab"})
     sizes = "size(array_intersect(set_a, set_b)) AS common, size(set_a) + size(set_b) AS total"
     # Unlike a plain projection, a generator keeps the filter from working out the sets again.
     measured = pairs.selectExpr("a", "b", f"inline(array(struct({sizes})))")
-    return measured.where(f"100L * common >= {minhash.percent}L * (total - common)").select("a", "b")
+    return measured.where(f"100L * common >= {percent}L * (total - common)").select("a", "b")
 
 
 def _rare_shingle_matches(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> DataFrame:
