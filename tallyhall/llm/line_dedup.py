@@ -29,6 +29,9 @@ _SMALL_BUCKET = 16
 
 _BITMAP_WORDS = 48
 
+# Two 64-bit hashes stand for a line wherever its text isn't needed.
+_DIGEST = ["digest_high", "digest_low"]
+
 
 @dataclass(frozen=True)
 class LineMinHash:
@@ -105,11 +108,10 @@ def remove_similar_lines(docs: DataFrame, minhash: LineMinHash = LineMinHash())
     """
     texts = docs.select(text_key().alias("key"), text_or_empty().alias("text"))
     places = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    places = places.where(F.col("line").rlike(r"\S")).withColumn(
-        "digest", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    )
+    digest = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
+    places = places.where(F.col("line").rlike(r"\S")).withColumns(digest)
     with Scratch(docs.sparkSession) as scratch:
-        lines = places.groupBy("digest", "line").agg(
+        lines = places.groupBy(*_DIGEST, "line").agg(
             F.count("*").alias("copies"), F.min("key.doc_id").alias("keeper")
         )
         lines = scratch.materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
@@ -230,8 +232,8 @@ def _later_lines(places: DataFrame, lines: DataFrame, forest: Forest) -> DataFra
     grouped = forest.find(lines.drop("line"), "id")
     totals = F.min("keeper").alias("keeper"), F.sum("copies").alias("copies")
     repeated = grouped.groupBy("id").agg(*totals).where("copies > 1").drop("copies")
-    verdicts = join_summary(grouped.select("id", "digest"), repeated, "id")
-    judged = join_summary(places.drop("line"), verdicts, "digest")
+    verdicts = join_summary(grouped.select("id", *_DIGEST), repeated, "id")
+    judged = join_summary(places.drop("line"), verdicts, _DIGEST)
     is_in_keeper = F.expr("key.doc_id <=> keeper")
     along = Window.partitionBy("id", "key.doc_id").orderBy("key.version", "number")
     later = judged.withColumn("stays", is_in_keeper & (F.rank().over(along) == 1)).where("NOT stays")

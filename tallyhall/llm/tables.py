@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.sources.tables import table_path
+from tallyhall.sources.schemas import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -37,7 +37,8 @@ def text_version() -> Column:
 
 def text_key() -> Column:
     """What identifies a row's text in a join, even where `doc_id` is null or used twice."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_version().alias("version"))
+    # With the very type that it has when read back from a table, a join keeps its partitioning.
+    return F.struct("doc_id", text_version()).cast("struct<doc_id: bigint, version: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
