@@ -6,7 +6,8 @@
    what is similar. That settles most buckets, at a cost in proportion to their size.
 3. Where a bucket still holds several components, each line is compared with those outside its own.
    In a crowded bucket, these are first narrowed to the lines that share one of its rarest shingles
-   (prefix filtering; Xiao et al., 2008), which misses no similar pair.
+   (prefix filtering; Xiao et al., 2008), which misses no similar pair. Each line first tries its
+   likeliest partner, so that a crowd of similar lines is one component before the rest are tried.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.tables import text_key, text_or_empty
 from tallyhall.llm.union_find import Forest
+from tallyhall.operators.ranking import first_per_group
 from tallyhall.operators.skew import join_summary
 from tallyhall.sources.scratch import Scratch, materialize
 
@@ -60,10 +62,8 @@ class LineMinHash:
         bins = self.bands * self.rows
         signed = self._by_bin(lines, bins, "min(hash)", "least")
         signed = signed.select("id", _densified(F.col("least"), bins).alias("signature"))
-        bands = (
-            F.xxhash64(F.lit(band), *(F.get("signature", at) for at in range(band, bins, self.bands)))
-            for band in range(self.bands)
-        )
+        values = [F.get("signature", number) for number in range(bins)]
+        bands = (F.xxhash64(F.lit(band), *values[band :: self.bands]) for band in range(self.bands))
         return signed.select("id", F.array(*bands).alias("buckets"))
 
     def shingles(self, line: str) -> Column:
@@ -114,11 +114,13 @@ def remove_similar_lines(docs: DataFrame, minhash: LineMinHash = LineMinHash())
         lines = places.groupBy(*_DIGEST, "line").agg(
             F.count("*").alias("copies"), F.min("key.doc_id").alias("keeper")
         )
-        lines = scratch.materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
+        lines = lines.withColumn("id", F.monotonically_increasing_id())
+        lines = scratch.materialize(lines, "lines")
         forest = _similar_lines(lines, minhash, scratch)
         removed = materialize(_later_lines(places, lines, forest), "removed-lines")
 
-    marked = texts.join(removed, "key", "left").dropDuplicates(["key"]).select(
+    marked = texts.join(removed, "key", "left").dropDuplicates(["key"])
+    marked = marked.select(
         "key.doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
@@ -159,29 +161,23 @@ def _similar_lines(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) ->
     candidates = scratch.materialize(candidates.join(minhash.bitmaps(candidates), "id"), "bitmaps")
 
     followers = members.where("id != first")
-    links = _verified(followers.select("id", "first").distinct(), candidates, minhash)
+    links = _verified(followers.select("id", "first"), candidates, minhash)
     forest = Forest.of(links, scratch)
 
     labelled = forest.find(followers.where("size > 2").withColumn("tree", F.col("id")), "tree")
     trees = labelled.groupBy("bucket").agg((F.min("tree") != F.max("tree")).alias("is_mixed"))
     apart = scratch.materialize(join_summary(labelled, trees.where("is_mixed"), "bucket"), "apart")
-    links = _verified(_pairs_across_trees(apart, candidates, minhash, scratch), candidates, minhash)
-    return forest.union(links)
-
-
-def _pairs_across_trees(
-    members: DataFrame, lines: DataFrame, minhash: LineMinHash, scratch: Scratch
-) -> DataFrame:
-    """Pairs of ids that include all similar bucket mates which are in different trees."""
-    is_crowded = F.col("size") > _SMALL_BUCKET
-    few = members.where(~is_crowded)
+    few, crowded = apart.where(f"size <= {_SMALL_BUCKET}"), apart.where(f"size > {_SMALL_BUCKET}")
     mates = few.alias("a").join(few.alias("b"), "bucket").where("a.tree != b.tree AND a.id > b.id")
-    pairs = mates.selectExpr("a.id AS a", "b.id AS b")
-    crowd = lines.join(members.where(is_crowded).select("id", "tree").distinct(), "id")
-    if not members.where(is_crowded).isEmpty():
-        crowd = scratch.materialize(crowd, "crowded-lines")
-        pairs = pairs.union(_rare_shingle_matches(crowd, minhash, scratch))
-    return pairs.distinct()
+    pairs = mates.select("a.id", "b.id").toDF("a", "b")
+    if crowded.isEmpty():
+        return forest.union(_verified(pairs, candidates, minhash))
+    crowd = scratch.materialize(candidates.join(crowded, "id", "left_semi"), "crowded-lines")
+    prefixes = scratch.materialize(_rarest_shingles(crowd, minhash), "prefixes")
+    pairs = pairs.union(_likeliest_matches(forest.find(prefixes, "tree"), minhash))
+    forest = forest.union(_verified(pairs, candidates, minhash))
+    pairs = _all_matches(forest.find(prefixes, "tree"), minhash)
+    return forest.union(_verified(pairs, candidates, minhash))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataFrame:
@@ -190,7 +186,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataF
     Each bit in which two bitmaps differ stands for a shingle that only one line has, which rules
     out most pairs before their sets are built.
     """
-    pairs, percent = pairs.toDF("a", "b").hint("rebalance"), minhash.percent
+    pairs, percent = pairs.toDF("a", "b").distinct().hint("rebalance"), minhash.percent
     for side in "ab":
         pairs = pairs.join(lines.toDF(side, f"line_{side}", f"bitmap_{side}"), side)
     differences = "zip_with(bitmap_a, bitmap_b, (x, y) -> bit_count(nvl(x, 0L) ^ nvl(y, 0L)))"
@@ -203,28 +199,52 @@ def _verified(pairs: DataFrame, lines: DataFrame, minhash: LineMinHash) -> DataF
     return measured.where(f"100L * common >= {percent}L * (total - common)").select("a", "b")
 
 
-def _rare_shingle_matches(lines: DataFrame, minhash: LineMinHash, scratch: Scratch) -> DataFrame:
-    """Pairs of ids from different trees, among them all that are similar enough.
+def _rarest_shingles(lines: DataFrame, minhash: LineMinHash) -> DataFrame:
+    """A row for each shingle that could be the first that a line shares with a similar one.
 
-    Each line's shingles go from rare to frequent. From the first shingle that two similar lines
-    share, both must have enough `left` for their whole intersection. Under each shingle, the lines
-    of the largest tree are not matched with one another.
+    A line's shingles go from rare to frequent. `left` counts this one and all after it.
     """
-    percent = minhash.percent
-    sets = lines.select("id", "tree", minhash.shingles("line").alias("set"))
-    shingles = sets.selectExpr("id", "tree", "size(set) AS size", "explode_outer(set) AS shingle")
+    sets = lines.select("id", minhash.shingles("line").alias("set"))
+    shingles = sets.selectExpr("id", "size(set) AS size", "explode_outer(set) AS shingle")
     counts = shingles.groupBy("shingle").count().where("count > 1")
-    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
-    ranked = join_summary(shingles, counts, "shingle").withColumn("left", left).drop("count")
-    prefixes = scratch.materialize(ranked.where(f"100L * left >= {percent}L * size"), "prefixes")
+    backwards = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
+    ranked = join_summary(shingles, counts, "shingle").withColumns(
+        {
+            "left": F.row_number().over(backwards),
+            "previous": F.coalesce(F.lead("shingle").over(backwards), "id"),
+            "tree": F.col("id"),
+        }
+    )
+    return ranked.where(f"100L * left >= {minhash.percent}L * size").drop("count")
+
 
+def _likeliest_matches(prefixes: DataFrame, minhash: LineMinHash) -> DataFrame:
+    """Under each shingle, every line paired with the one that has the fewest rarer shingles.
+
+    That line is the closest to what a crowd has in common, so few pairs join up most of the crowd.
+    """
+    core = first_per_group(prefixes, ["shingle"], [F.col("size") - F.col("left"), "id"])
+    return _matches(prefixes, core.hint("rebalance"), minhash, "true")
+
+
+def _all_matches(prefixes: DataFrame, minhash: LineMinHash) -> DataFrame:
+    """Pairs that include all similar lines of different trees.
+
+    Under each shingle, the lines of the largest tree are only looked up, and so never meet.
+    """
     by_tree = prefixes.groupBy("shingle", "tree").count().groupBy("shingle")
     largest = by_tree.agg(F.max_by("tree", F.struct("count", "tree")).alias("largest"))
     probes = join_summary(prefixes, largest, "shingle").where("tree != largest").hint("rebalance")
+    return _matches(probes, prefixes, minhash, "b.tree = a.largest OR a.id < b.id")
+
+
+def _matches(some: DataFrame, others: DataFrame, minhash: LineMinHash, condition: str) -> DataFrame:
+    """Lines of different trees that have enough shingles left from the first that they share."""
+    percent = minhash.percent
     enough = f"{100 + percent}L * least(a.left, b.left) >= {percent}L * (a.size + b.size)"
-    once = "a.tree != b.tree AND (b.tree = a.largest OR a.id < b.id)"
-    matches = probes.alias("a").join(prefixes.alias("b"), "shingle").where(f"{once} AND {enough}")
-    return matches.selectExpr("greatest(a.id, b.id) AS a", "least(a.id, b.id) AS b").distinct()
+    shared = some.alias("a").join(others.alias("b"), "shingle").where(condition)
+    matches = shared.where(f"a.tree != b.tree AND a.previous != b.previous AND {enough}")
+    return matches.selectExpr("greatest(a.id, b.id) AS a", "least(a.id, b.id) AS b")
 
 
 def _later_lines(places: DataFrame, lines: DataFrame, forest: Forest) -> DataFrame:
@@ -236,5 +256,6 @@ def _later_lines(places: DataFrame, lines: DataFrame, forest: Forest) -> DataFra
     judged = join_summary(places.drop("line"), verdicts, _DIGEST)
     is_in_keeper = F.expr("key.doc_id <=> keeper")
     along = Window.partitionBy("id", "key.doc_id").orderBy("key.version", "number")
-    later = judged.withColumn("stays", is_in_keeper & (F.rank().over(along) == 1)).where("NOT stays")
+    stays = is_in_keeper & (F.rank().over(along) == 1)
+    later = judged.withColumn("stays", stays).where("NOT stays")
     return later.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
