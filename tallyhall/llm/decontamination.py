@@ -71,7 +71,8 @@ def find_contamination(
     items = materialize(items, "items")
     alignments = materialize(_alignments(texts, items, family), "alignments")
     overlaps = materialize(_verified(alignments, texts, items, family), "overlaps")
-    return texts.select("key").join(overlaps, "key", "left").select(
+    marked = texts.select("key").join(overlaps, "key", "left")
+    return marked.select(
         "key.*",
         F.coalesce("overlaps", F.array()).alias("overlaps"),
         F.col("overlaps").isNotNull().alias("contaminated"),
@@ -118,7 +119,8 @@ def _verified(
 ) -> DataFrame:
     """The alignments that hold an overlap, listed by `key`. A text is tokenized once for all."""
     sized = alignments.join(items.selectExpr("item", "size(item_tokens) AS length"), "item")
-    ways = sized.groupBy("key").agg(F.collect_list(F.struct("item", "shift", "length")).alias("ways"))
+    way = F.struct("item", "shift", "length")
+    ways = sized.groupBy("key").agg(F.collect_list(way).alias("ways"))
     suspects = texts.join(ways, "key").select("key", "ways", _tokens().alias("tokens"))
     facing = suspects.select("key", "tokens", F.inline("ways")).selectExpr(
         "key",

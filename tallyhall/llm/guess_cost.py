@@ -149,7 +149,7 @@ def _walks(password: str, start: int) -> Iterator[tuple[int, float]]:
 
 
 class _Repeats:
-    """Units that occur several times in a row. They cost as much as one unit, times their number."""
+    """Units that occur several times in a row. They cost one unit times their number."""
 
     def __init__(self, password: str, ranks: Mapping[str, int]):
         self._password, self._ranks = password, ranks

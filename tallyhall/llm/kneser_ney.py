@@ -202,9 +202,9 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
 def _occurrences(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         keys, places = _ngram_keys(batch["text"], order)
-        predicted = np.flatnonzero(counting_up(places))
+        at = np.flatnonzero(counting_up(places))
         contexts = [np.zeros_like(keys[0]), *keys]
-        columns = [c for n in range(order) for c in (keys[n][predicted], contexts[n][predicted - 1])]
+        columns = [c for n in range(order) for c in (keys[n][at], contexts[n][at - 1])]
         yield pa.record_batch(columns, names=_key_columns(order))
 
 

@@ -80,12 +80,13 @@ class MinHash:
         for batch in text_slices(batches):
             sets = self.sets(batch["text"])
             owners = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
-            yield pa.record_batch({"doc_id": owners, "shingle": np.concatenate(sets).view(np.int64)})
+            shingles = np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"doc_id": owners, "shingle": shingles})
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For rows sorted by `tile`, each `doc_id` and the least `root` that its tile links it to."""
+        """For rows sorted by `tile`, each `doc_id` and the least `root` it is linked to there."""
         for batch in whole_groups(batches, "tile", "text", 1 << 19):
-            sets = [shingles for part in text_slices([batch]) for shingles in self.sets(part["text"])]
+            sets = [own for part in text_slices([batch]) for own in self.sets(part["text"])]
             ids, tiles = batch["doc_id"].to_numpy(), batch["tile"].to_numpy()
             roots = ids.copy()
             for first, stop in pairwise([*np.flatnonzero(opens_run(tiles)), len(batch)]):

@@ -49,12 +49,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, for each document that `near_duplicate_groups` keeps."""
+    """One row, with all its columns, for each document that `near_duplicate_groups` keeps.
+
+    Of rows with the same id and text, the one whose other columns sort first as JSON stays.
+    """
     key, number = unused_name(docs, "_key"), unused_name(docs, "_number")
     kept = near_duplicate_groups(docs, **options).where("kept")
     keys = kept.select(F.struct("doc_id", "version").alias(key))
     rows = docs.withColumn(key, text_key()).join(keys, key, "left_semi")
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    copies = Window.partitionBy(key).orderBy(number)
+    described = rows.withColumn(number, F.to_json(F.struct("*").dropFields("text")))
+    numbered = described.withColumn(number, F.row_number().over(copies))
     return numbered.where(F.col(number) == 1).drop(key, number)
 
 
@@ -128,7 +133,8 @@ class _Search:
         texts = self.texts.join(crowd, "doc_id", "left_semi")
         shingles = texts.mapInArrow(self.minhash.list_shingles, "doc_id long, shingle long")
         owners = shingles.groupBy("shingle").agg(F.min("doc_id"), F.count("*"))
-        own = owners.toDF("shingle", "doc_id", "owners").where("owners = 1").groupBy("doc_id").count()
+        owners = owners.toDF("shingle", "doc_id", "owners")
+        own = owners.where("owners = 1").groupBy("doc_id").count()
         is_hopeless = F.expr(f"100 * (n_shingles - count) < {self.minhash.percent} * n_shingles")
         counted = join_summary(members, own, "doc_id", "left").fillna(0, "count")
         return counted.where(~(is_crowded & is_hopeless))
@@ -143,7 +149,8 @@ class _Search:
         documents = members.groupBy("doc_id", "n_shingles", "component").agg(F.min("lowest"))
         documents = documents.toDF("doc_id", "n_shingles", "component", "lowest")
         is_large = 2 * F.count("*") > self.block_size
-        party = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.min("lowest")))
+        leader = F.when(is_large, F.col("component")).otherwise(F.min("lowest"))
+        party = F.xxhash64(is_large, leader)
         parties = self.keep(documents.groupBy("component").agg(party.alias("party")), "parties")
         blocks = self.keep(self._in_blocks(documents.join(parties, "component")), "blocks")
 
@@ -160,7 +167,8 @@ class _Search:
             .withColumn("other_block", F.explode(F.expr("sequence(0L, other_blocks - 1)")))
         )
         sides = F.xxhash64("party", "block"), F.xxhash64("other_party", "other_block")
-        return meetings.select(F.xxhash64(F.least(*sides), F.greatest(*sides)).alias("tile"), "doc_id")
+        tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
+        return meetings.select(tile.alias("tile"), "doc_id")
 
     def _in_blocks(self, documents: DataFrame) -> DataFrame:
         """Deal the documents of each `party` into as many `blocks` as it takes, by `block`."""
@@ -173,7 +181,8 @@ class _Search:
         """Links that connect whatever is similar enough within any `tile`."""
         tiles = join_summary(seats.distinct().hint("rebalance"), self.texts, "doc_id")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-        return self.keep(tiles.mapInArrow(self.minhash.link_tiles, "doc_id long, root long"), "links")
+        links = tiles.mapInArrow(self.minhash.link_tiles, "doc_id long, root long")
+        return self.keep(links, "links")
 
     def _components(self, links: DataFrame) -> DataFrame:
         return self.keep(connected_components(links), "components")

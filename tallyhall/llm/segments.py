@@ -81,7 +81,8 @@ def equal_windows(segments: pa.RecordBatch, window: int, folder: str) -> pa.Reco
     has_match = agrees | np.append(agrees[1:], False)
     classes, matched = np.cumsum(~agrees, dtype=np.int32)[has_match], suffixes["start"][has_match]
     at, owner, rim = offsets[matched], owners[matched], window - whole * width
-    sides = np.hstack([_bytes_at(data, at - width, width), _bytes_at(data, at + whole * width, rim)])
+    after = at + whole * width
+    sides = np.hstack([_bytes_at(data, at - width, width), _bytes_at(data, after, rim)])
     is_repeated = np.zeros(len(data) + 2, bool)
     for left in range(width):
         fits = (at - left >= borders[owner]) & (at - left + window <= borders[owner + 1])
@@ -106,7 +107,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs_within_texts(anchors: np.ndarray, borders: np.ndarray, window: int) -> list[np.ndarray]:
-    """The text, first byte and end of each run of windows with one anchor that crosses no border."""
+    """The text, first byte and end of each run of windows with one anchor in one text."""
     breaks = np.append(opens_run(anchors), True)
     for places in (borders, borders - window + 1):
         breaks[places.clip(0, len(anchors))] = True

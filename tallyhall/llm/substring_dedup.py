@@ -81,7 +81,8 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, max_per_anchor:
         crowded = rivals.where(is_crowded).select(F.struct("key", "start").alias("key"), "data")
         if not crowded.isEmpty():
             finer = _repeated_spans(crowded, window, max(choices // _NARROWING, 1), max_per_anchor)
-            spans = spans.union(finer.selectExpr("key.key", "key.start + start", "key.start + stop"))
+            in_texts = finer.selectExpr("key.key", "key.start + start", "key.start + stop")
+            spans = spans.union(in_texts)
         return materialize(spans.distinct(), "repeated-spans")
 
 

@@ -50,7 +50,7 @@ def write_archives(pages: DataFrame, output_dir: str, captured_at: datetime) ->
     Of pages with equal payloads, that with the largest id gets the response, and the others get
     revisit records that refer to it. `captured_at` is in UTC.
 
-    Null html is an empty payload, a null url is `about:blank`, and a null id is less than any other.
+    Null html is an empty payload, a null url is `about:blank`, and a null id is the least of all.
     Rows that agree in all three columns are written with the same record ids, and so are read back
     as one capture. An empty table gives an empty folder, and other columns are ignored. Each task
     writes one file, which appears whole, so a task may be retried.

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.tables import SCHEMAS
-from tallyhall.sources.tables import table_path
+from tallyhall.sources.schemas import table_path
 from tests.support import frame
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """key version count rank id line tokens seed digest size votes kept data start part
-    _part _before _rank _turn _place _key _number unwanted row weight turn language page""".split()
+CLASHING_NAMES = """key version count rank id line tokens seed digest size votes kept data start
+    part _part _before _rank _turn _place _key _number unwanted row weight turn language
+    page""".split()
 
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\0", "é😀 ü ß", "a\nb\n\na\n", "$" * 30]
 

@@ -39,7 +39,8 @@ def test_every_overlap_is_found_and_no_other(spark, as_if_large, monkeypatch, br
     for seed in range(120):
         item = rng.choice(items)
         size = len(item.split())
-        words = with_words_replaced(item, rng.sample(range(size), rng.randint(0, size // 3))).split()
+        places = rng.sample(range(size), rng.randint(0, size // 3))
+        words = with_words_replaced(item, places).split()
         part = words[rng.randint(0, 2) : size - rng.randint(0, 2)]
         texts.append(" ".join([prose(100 + seed, rng.randint(0, 9)), *part, prose(seed, seed % 3)]))
     items += [None, ""]
@@ -72,7 +73,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     items = [" ".join(tokens_of(row["text"])) for row in sample_rows(sample_dir, "benchmark")]
-    texts = {r["doc_id"]: " ".join(tokens_of(r["text"])) for r in sample_rows(sample_dir, "documents")}
+    docs = sample_rows(sample_dir, "documents")
+    texts = {doc["doc_id"]: " ".join(tokens_of(doc["text"])) for doc in docs}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = queries.benchmark_contamination(spark, sample_dir).collect()
     assert len(found) == len(texts)

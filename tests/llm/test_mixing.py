@@ -31,7 +31,8 @@ def test_no_source_is_ever_a_whole_block_off_its_share(weights):
     slots = mixing.pfair_period(weights)
     order = sorted((slot, source) for source, own in enumerate(slots) for slot in own)
     assert [slot for slot, _ in order] == list(range(sum(weights)))
-    assert_fair([source for _, source in order], {n: w / sum(weights) for n, w in enumerate(weights)})
+    shares = {source: weight / sum(weights) for source, weight in enumerate(weights)}
+    assert_fair([source for _, source in order], shares)
 
 
 def test_even_weights_take_all_of_small_sources_and_fit_the_period():

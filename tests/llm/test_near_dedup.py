@@ -31,7 +31,8 @@ def groups_by_hand(texts, width):
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if x and 180 * len(x & y) >= 80 * (len(x) + len(y))
     ]
-    return [(n, len(sets[n]), root, n == root) for n, root in sorted(components(sets, links).items())]
+    roots = sorted(components(sets, links).items())
+    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots]
 
 
 def test_every_coordinate_comes_from_one_shifted_permutation():

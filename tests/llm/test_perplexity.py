@@ -64,7 +64,8 @@ def test_scores_match_the_textbook_however_many_ngrams_are_broadcast(spark, mode
     found = rows_of(kneser_ney.log_probabilities(numbered(spark, texts), model, max_hot))
     for (_, n_tokens, total), grams in zip(found, map(textbook.grams, texts), strict=True):
         assert n_tokens == len(grams)
-        assert total == pytest.approx(sum(math.log(textbook.probability(g)) for g in grams), abs=1e-3)
+        expected = sum(math.log(textbook.probability(gram)) for gram in grams)
+        assert total == pytest.approx(expected, abs=1e-3)
 
 
 def test_each_language_has_its_own_threshold_and_odd_rows_are_defined(spark, model):
@@ -88,7 +89,7 @@ def test_empty_tables(spark, model):
 def test_only_good_and_harmless_documents_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, None), (4, 1, 0), (None, 1, 0)]
     docs, labels = numbered(spark, "abcdef"), frame(spark, SCHEMAS["labels"], labels)
-    assert rows_of(trusted_documents(docs, labels)) == [(0, "a"), (4, "e")]
+    assert rows_of(trusted_documents(docs, labels, None)) == [(0, "a"), (4, "e")]
     assert trusted_documents(docs, labels, max_documents=1).count() == 1
 
 

@@ -21,11 +21,13 @@ def test_each_stage_drops_what_it_is_for_and_keeps_all_columns(spark, tmp_path):
     sources = ["big"] * 80 + ["small"] * 8 + [None] * 7
     clean = [(n, prose(n, 100), None, source) for n, source in enumerate(sources)]
     clean.append((95, prose(95, 200_000)))
-    junk = [(200, None), (201, ""), *((202 + n, prose(n, 99).replace(" ", "### ")) for n in range(9))]
+    junk = [(200, None), (201, "")]
+    junk += [(202 + n, prose(n, 99).replace(" ", "### ")) for n in range(9)]
     copies = [clean[0], (300, clean[1][1]), (301, with_words_replaced(clean[2][1], [50]))]
     copies.append((None, prose(302, 100)))
     leak = (400, f"{prose(400, 100)} {with_words_replaced(ITEM, [7, 15, 23])}")
-    docs, folder = documents(spark, [*clean, *junk, *copies, leak]), input_folder(spark, tmp_path, [])
+    docs = documents(spark, [*clean, *junk, *copies, leak])
+    folder = input_folder(spark, tmp_path, [])
     columns, dropped = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         before = Counter(row.doc_id for row in docs.select("doc_id").collect())

@@ -39,9 +39,11 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_unseen_labels(spark,
         assert tuple(row[name] for name in BASE_COUNTS) == counts
         assert row.base_failed == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
         assert not (row.base_failed and row.kept)
-    labels = [row for row in sample_rows(sample_dir, "labels") if not found[row["doc_id"]].base_failed]
-    kept = {q: np.mean([found[r["doc_id"]].kept for r in labels if r["quality"] == q]) for q in (0, 1)}
-    assert kept[1] > 0.98 and kept[0] < 0.1
+    verdicts = {0: [], 1: []}
+    for label in sample_rows(sample_dir, "labels"):
+        if not (row := found[label["doc_id"]]).base_failed:
+            verdicts[label["quality"]].append(row.kept)
+    assert np.mean(verdicts[1]) > 0.98 and np.mean(verdicts[0]) < 0.1
 
 
 def test_accuracies_are_learnt_from_votes_alone():

@@ -15,12 +15,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows
 
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def shapes_by_hand(text):
     searches = [
-        ("assign", re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 6),
+        ("assign", re.compile(ASSIGN, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
@@ -79,7 +79,8 @@ def test_guess_cost_tells_secrets_from_placeholders(spark):
     masked = {
         "é pwd: x7#Kq!9zLw, ok": "é pwd: [SECRET], ok",
         "The passphrase is 'vY3 k$8 Tq1w'.": "The passphrase is '[SECRET]'.",
-        "db://me:Zk8qP2xw7T@host and --token R4nd0mXq9Lz": "db://me:[SECRET]@host and --token [SECRET]",
+        "db://me:Zk8qP2xw7T@host": "db://me:[SECRET]@host",
+        "run --token R4nd0mXq9Lz": "run --token [SECRET]",
         "password=abcdef#Zq81!kW": "password=[SECRET]",
         "pwd: changeme2024": None,
         "pwd = <your_password>": None,
@@ -96,9 +97,9 @@ def test_odd_rows_and_very_long_values(spark):
     value = random.Random(0).randbytes(10_000).hex()
     long = f"{prose(1, 200_000)} pwd: {value}"
     found = scan_secrets(documents(spark, [(None, long), (1, "token=abcdef"), (1, "token=abcdef")]))
-    spans = {(row.doc_id, n): [f[:3] for f in row.findings] for n, row in enumerate(found.collect())}
-    assert spans[None, 0] == [(k, len(long) - len(value), len(long)) for k in ("hex", HARD_TO_GUESS)]
-    assert spans[1, 1] == spans[1, 2] != []
+    nameless, first, second = ([f[:3] for f in row.findings] for row in found.collect())
+    assert nameless == [(k, len(long) - len(value), len(long)) for k in ("hex", HARD_TO_GUESS)]
+    assert first == second != []
     assert scan_secrets(numbered(spark, [])).isEmpty()
 
 

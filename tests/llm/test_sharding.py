@@ -33,7 +33,8 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {p: n for p, n in moves(spark, regular_tree(16), regular_tree(17)).items() if p[0] != p[1]}
+    counts = moves(spark, regular_tree(16), regular_tree(17))
+    moved = {(old, new): count for (old, new), count in counts.items() if old != new}
     assert {new for _, new in moved} == {16}
     assert sum(moved.values()) == pytest.approx(KEYS / 17, rel=0.05)
 

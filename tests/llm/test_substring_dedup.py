@@ -25,7 +25,7 @@ def removed_by_hand(texts, window):
         for at in range(len(text) - window + 1):
             if times[hash(text[at : at + window])] > 1:
                 gone[at : at + window] = b"\1" * window
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for flag, run in groupby(range(len(text)), gone.__getitem__) if flag]
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
         yield len(text), [(run[0], run[-1] + 1) for run in runs], kept
 

@@ -66,11 +66,12 @@ def test_payloads_survive_and_each_capture_has_its_request_and_metadata(spark, t
 
 
 def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path):
-    answers = [record("response", "a"), record("response", "b", "b-request"), record("warcinfo", "i")]
+    answers = [record("response", "a"), record("response", "b", "b-request")]
     answers += [record("revisit", "c", refers_to="a"), record("revisit", "d", refers_to="lost")]
     others = [record("request", "a-request", "a"), record("request", "b-request"), answers[0]]
     others += [record("metadata", "a2", "a", "a-request"), record("metadata", "a1", "a-request")]
     others += [record("request", "alone", "lost"), record("metadata", None, "a")]
+    others += [record("warcinfo", "about")]
     (tmp_path / "answers.warc").write_bytes(b"".join(answers))
     (tmp_path / "others.warc.gz").write_bytes(b"".join(map(gzip.compress, others)))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
@@ -91,7 +92,7 @@ def test_folded_fields_and_bare_line_feeds_are_read():
 
 
 @pytest.mark.parametrize(
-    "content", [b"junk\r\n", b"WARC/1.1\r\nA: b", b"WARC/1.1\r\n\r\n", record("response", "abc")[:-5]]
+    "content", [b"junk\r\n", b"WARC/1.1\r\nA: b", b"WARC/1.1\r\n\r\n", record("x", "abc")[:-5]]
 )
 def test_a_damaged_record_is_an_error(content):
     with pytest.raises(ValueError):
