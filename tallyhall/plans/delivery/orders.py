@@ -26,11 +26,13 @@ from tallyhall.plans.delivery.statuses import (
     payments,
     with_unpaid_flag,
 )
-from tallyhall.sources.scratch import materialize
 
 # The size of a KLL quantile sketch: about 50 KB, with ranks right to about 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 2_048
 
+# A shared account may have more orders than this; they are then joined by a shuffle.
+_MAX_BROADCAST_ORDERS = 500_000
+
 
 def order_time(orders: DataFrame, order_id: int) -> DataFrame:
     """The time of one order."""
@@ -48,8 +50,9 @@ def current_statuses(orders: DataFrame, statuses: DataFrame, user_id: str = "")
     Given a user, only that user's orders are listed, and only their statuses are ranked.
     """
     if user_id:
-        own = orders.where(F.col("user_id") == user_id).drop("order_items")
-        orders = materialize(own, "own-orders")
+        orders = orders.where(F.col("user_id") == user_id)
+        if orders.count() <= _MAX_BROADCAST_ORDERS:
+            orders = F.broadcast(orders)
         statuses = statuses.join(orders, "order_id", "left_semi")
     order_ids = HotKeys.find(statuses, "order_id")
     latest = latest_per_key(statuses, order_ids, "status_dt").where("status_name IS NOT NULL")
