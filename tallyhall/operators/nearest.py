@@ -21,6 +21,7 @@ from tallyhall.functions import geodesy, grid
 from tallyhall.operators.ordering import SLICE, in_slices
 from tallyhall.operators.ranking import first_per_group, top_per_group
 from tallyhall.operators.skew import HotKeys, join_summary
+from tallyhall.settings import HOT_GROUP_MIN_ROWS
 from tallyhall.sources.scratch import materialize
 
 # Each grid's cells are this many times as wide as those of the next finer one.
@@ -136,9 +137,11 @@ def _by_cell(seekers: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame
         .withColumns(grid.cell_columns(grid.cell_of(point, side)))
         .withColumns({"cell": cell, "found": F.struct("lon", "lat", "point", "first_label")})
     )
-    is_sparse = F.col("level").isin([level for level, n in levels.items() if n <= _FEW_SEEKERS])
-    wanted = searched.where(is_sparse).selectExpr("cell", "true AS is_wanted").distinct()
-    filed = filed.join(F.broadcast(wanted), "cell", "left").where(~is_sparse | F.col("is_wanted"))
+    hot_cells = HotKeys("cell", [])
+    if sites.count() > HOT_GROUP_MIN_ROWS.of(sites.sparkSession):
+        is_sparse = F.col("level").isin([level for level, n in levels.items() if n <= _FEW_SEEKERS])
+        wanted = searched.where(is_sparse).selectExpr("cell", "true AS wanted").distinct()
+        filed = filed.join(F.broadcast(wanted), "cell", "left").where(~is_sparse | F.col("wanted"))
+        hot_cells = HotKeys.find(filed, "cell")
     filed = filed.select("cell", "group", "found")
-    searched = searched.select("cell", *sites.columns)
-    return HotKeys.find(filed, "cell").salted(filed, searched, F.col("found"))
+    return hot_cells.salted(filed, searched.select("cell", *sites.columns), F.col("found"))
