@@ -127,6 +127,12 @@ def test_calls_that_overflow_are_rejected_whole_and_in_order(spark, tmp_path):
     assert_same_state(runs.replay_journal(spark, folder, str(tmp_path / "out")), expected)
 
 
+def test_a_long_cycle_of_changes_that_never_forgets_its_start(spark, tmp_path, as_if_large):
+    calls = [changes(no, ("a", 100), ("a", 100), ("a", -75)) for no in range(200)]
+    folder = write_tables(tmp_path, employees=[("a", "A", 7_000)], procedure_calls=calls)
+    assert rows_of(queries.update_employees_rate(spark, folder)) == [("a", 7_000, 7_000, 600)]
+
+
 def test_hires_and_changed_rates_are_moves_and_leavers_are_not(spark):
     before = frame(spark, EMPLOYEES, [("stays", "A", 600), ("rises", "B", 600), ("goes", "C", 600)])
     after = frame(spark, EMPLOYEES, [("stays", "A", 600), ("rises", "B", 700), ("new", "D", 800)])
