@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tallyhall.llm.arrays import text_slices
 from tallyhall.llm.guess_cost import COMMON_WORDS, MAX_WORD_CHARS, cheapest_split
 from tallyhall.llm.tables import id_and_text
+from tallyhall.sources.scratch import materialize
 
 # The kinds of secret that are known by their shape: a pattern whose last group is the secret, and
 # the secret's least length.
@@ -87,7 +88,12 @@ def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
     words = docs.select(F.explode(F.split(F.lower("text"), r"[\s.,;!?]+")).alias("word"))
     counts = words.groupBy("word").count().where("count >= 10")
     usable = counts.where(F.col("word").rlike(rf"^\p{{L}}{{3,{MAX_WORD_CHARS}}}$"))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").limit(count).collect()]
+    usable = materialize(usable.withColumn("magnitude", F.length(F.bin("count"))), "word-counts")
+    # Every task would send its own best words, so first find how frequent a word has to be.
+    sizes = dict(usable.groupBy("magnitude").count().collect())
+    enough = (m for m in sizes if sum(n for other, n in sizes.items() if other >= m) >= count)
+    frequent = usable.where(F.col("magnitude") >= max(enough, default=0))
+    return [row.word for row in frequent.orderBy(F.desc("count"), "word").limit(count).collect()]
 
 
 def _scan(

@@ -106,6 +106,11 @@ def test_odd_rows_and_very_long_values(spark):
 def test_the_dictionary_holds_frequent_words_only(spark):
     docs = numbered(spark, ["Pear, pear. Fig x9y once", None, *["pear fig x9y"] * 9])
     assert frequent_words(docs) == ["pear", "fig"]
+    assert frequent_words(numbered(spark, ["fig " * 10, "pear " * 20, "plum " * 40]), 2) == [
+        "plum",
+        "pear",
+    ]
+    assert frequent_words(numbered(spark, [])) == []
 
 
 def test_the_sample(spark, sample_dir):
