@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,9 @@ _SMALL_BUCKET = 16
 
 _BITMAP_WORDS = 48
 
+# Shingles reach an aggregation this many to a row, since most of its cost is per row.
+_BLOCK = range(4)
+
 # Two 64-bit hashes stand for a line wherever its text isn't needed.
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -60,7 +64,14 @@ class LineMinHash:
         bins, and a coordinate is the least hash in its bin.
         """
         bins = self.bands * self.rows
-        signed = self._by_bin(lines, bins, "min(hash)", "least")
+
+        def least(number: int) -> str:
+            # Counted round from the bin's first value, its own hashes come before all others.
+            first = -(-(number << 32) // bins)
+            offsets = ", ".join(f"(hash{n} - {first}L) & 4294967295L" for n in _BLOCK)
+            return f"min(least({offsets}))"
+
+        signed = self._by_bin(lines, bins, least, "least")
         signed = signed.select("id", _densified(F.col("least"), bins).alias("signature"))
         values = [F.get("signature", number) for number in range(bins)]
         bands = (F.xxhash64(F.lit(band), *values[band :: self.bands]) for band in range(self.bands))
@@ -70,29 +81,54 @@ class LineMinHash:
         """The distinct shingles of a column of lines, as 64-bit hashes."""
 
         def hashes(chars: Column) -> Column:
-            return F.transform(self._starts(chars), lambda start: self._shingle(chars, start))
+            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
+            return F.transform(starts, lambda start: self._shingle(chars, start))
 
         # Inside a lambda, a binary column is copied at every use. A lambda's argument is not.
         return F.array_distinct(F.transform(F.array(_fixed_width(line)), hashes)[0])
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """Each line's `id` and a `bitmap` in which each of its shingles sets one bit."""
-        return self._by_bin(lines, _BITMAP_WORDS, "bit_or(shiftleft(1L, int(hash & 63)))", "bitmap")
 
-    def _by_bin(self, lines: DataFrame, bins: int, aggregate: str, name: str) -> DataFrame:
-        """For each line, an array with an aggregate of the shingles' `hash` in each bin."""
+        def word(number: int) -> str:
+            bits = (f"shiftleft(bigint(bin{n} = {number}), int(hash{n} & 63))" for n in _BLOCK)
+            return f"bit_or({' | '.join(bits)})"
+
+        return self._by_bin(lines, _BITMAP_WORDS, word, "bitmap")
+
+    def _by_bin(
+        self, lines: DataFrame, bins: int, aggregate: Callable[[int], str], name: str
+    ) -> DataFrame:
+        """For each line, an array with each bin's aggregate over the blocks that fall into it.
+
+        A block has the 32-bit `hash0`, `hash1`, ... of its shingles and their `bin0`, `bin1`, ...
+        The last block is filled up with the line's last shingle. Masks say which bins a block has.
+        """
         chars = F.col("chars")
-        placed = lines.select("id", _fixed_width("line").alias("chars"))
-        placed = placed.withColumn("start", F.explode(self._starts(chars)))
-        shingle = F.shiftrightunsigned(self._shingle(chars, F.col("start")), 32)
-        hashed = placed.select("id", shingle.alias("hash"))
-        binned = hashed.selectExpr("*", f"int(shiftright(hash * {bins}, 32)) AS bin")
-        values = (F.expr(f"{aggregate} FILTER (WHERE bin = {number})") for number in range(bins))
-        return binned.groupBy("id").agg(F.array(*values).alias(name))
-
-    def _starts(self, chars: Column) -> Column:
-        last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES, F.lit(0)) + 1
-        return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+        blocks = lines.select("id", _fixed_width("line").alias("chars"))
+        blocks = blocks.withColumn("last", self._last_start(chars))
+        starts = F.expr(f"sequence(1, last, {len(_BLOCK) * _CHAR_BYTES})")
+        shingles = (
+            self._shingle(chars, F.expr(f"least(start + {n * _CHAR_BYTES}, last)")) for n in _BLOCK
+        )
+        blocks = blocks.withColumn("start", F.explode(starts)).withColumns(
+            {f"hash{n}": F.shiftrightunsigned(shingle, 32) for n, shingle in enumerate(shingles)}
+        )
+        blocks = blocks.selectExpr("*", *(f"int(hash{n} * {bins} >> 32) AS bin{n}" for n in _BLOCK))
+        masks = {
+            f"mask{word}": F.expr(
+                " | ".join(f"shiftleft(bigint(bin{n} >> 6 = {word}), bin{n})" for n in _BLOCK)
+            )
+            for word in range(bins // 64 + 1)
+        }
+        values = ", ".join(
+            f"{aggregate(n)} FILTER (WHERE bit_get(mask{n // 64}, {n % 64}) = 1)"
+            for n in range(bins)
+        )
+        return blocks.withColumns(masks).groupBy("id").agg(F.expr(f"array({values}) AS {name}"))
+
+    def _last_start(self, chars: Column) -> Column:
+        return F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES, F.lit(0)) + 1
 
     def _shingle(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))

@@ -65,6 +65,27 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, shingles):
     assert sum(bool(a & b) for a, b in zip(buckets, buckets[500:])) >= 493
 
 
+def test_every_shingle_sets_its_bit_wherever_the_line_ends(spark):
+    minhash, text = LineMinHash(), f"é😀 {prose(0, 80)}"
+    cuts = [(length, text[:length]) for length in [*range(1, 20), *range(200, 205)]]
+    lines = frame(spark, "id bigint, line string", cuts)
+    bitmaps = dict(minhash.bitmaps(lines).collect())
+    for line, shingles in lines.select("id", minhash.shingles("line")).collect():
+        expected = [0] * len(bitmaps[line])
+        for high in (shingle % 2**64 >> 32 for shingle in shingles):
+            expected[high * len(expected) >> 32] |= 1 << high % 64
+        assert [(word or 0) % 2**64 for word in bitmaps[line]] == expected
+
+
+@pytest.mark.parametrize("minhash", [LineMinHash(), LineMinHash(bands=22, rows=3)])
+def test_buckets_depend_on_the_set_of_shingles_and_not_on_their_order(spark, minhash):
+    cycle = prose(0, 60)
+    turned = [(shift, (cycle * 3)[shift:]) for shift in range(9)]
+    signed = minhash.buckets(frame(spark, "id bigint, line string", [*turned, (9, prose(1, 60))]))
+    *alike, other = (frozenset(buckets) for _, buckets in rows_of(signed))
+    assert len(set(alike)) == 1 and other.isdisjoint(alike[0])
+
+
 def test_crowds_of_variants_and_odd_lines(spark, as_if_large):
     rng, bases = random.Random(0), [prose(seed, size) for seed, size in enumerate([12, 25, 40])]
 
