@@ -1,30 +1,24 @@
 """Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
 
-A source's documents are shuffled and cut into blocks. With weight `w`, its block `j`, counted from
-0, is released at slot `floor(j / w)` and is due before slot `ceil((j + 1) / w)`. Each slot goes to
-the released block that is due first. After any `t` slots, every source is then less than one block
-away from `w * t`.
-
-With whole-number weights the order repeats after as many slots as they add up to. Only that one
-period is worked out in sequence; every block finds its slot from it by a join and arithmetic.
+A source's documents are shuffled and cut into blocks, and `pfair.schedule` gives each block a slot.
+After any `t` slots, a source with a share `w` of all weight is less than one block away from
+`w * t`. Weights are used exactly, however large, and only a few numbers a source are collected.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm import pfair
 from tallyhall.llm.numbering import number_shuffled
 from tallyhall.llm.tables import unused_name
-
-# The longest period, which also bounds the number of sources and the size of the broadcast.
-MAX_PERIOD = 100_000
+from tallyhall.sources.scratch import materialize
 
 Source = str | None
 
@@ -39,28 +33,11 @@ class Recipe:
     seed: int = 0
 
 
-def pfair_period(weights: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that each positive weight gets. A tie goes to the earlier weight."""
-    period, slots = sum(weights), [[] for _ in weights]
-    waiting, released = [(0, source) for source in range(len(weights))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        source = heapq.heappop(released)[1]
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // weights[source], source))
-    return slots
-
-
 def blocks_per_source(docs: DataFrame, block_size: int) -> dict[Source, int]:
     """How many blocks of `block_size` rows each source has; its last block may be smaller."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    counts = docs.groupBy("source").count().limit(MAX_PERIOD + 1).collect()
-    if len(counts) > MAX_PERIOD:
-        raise ValueError(f"more than {MAX_PERIOD} sources; group them before mixing")
+    counts = docs.groupBy("source").count().collect()
     return {source: -(-count // block_size) for source, count in counts}
 
 
@@ -68,17 +45,15 @@ def even_weights(supply: Mapping[Source, int], share: float) -> dict[Source, int
     """The most even weights that fill a mix with `share` of all blocks and repeat none.
 
     Small sources give all that they have, and the others split the rest equally (Chung et al.,
-    2023). Weights are rounded down to fit `MAX_PERIOD`, so a source too small for one slot in
-    a period gets weight 0.
+    2023). A source's weight is the number of blocks that it gives.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    budget = left = math.ceil(share * sum(supply.values()))
+    left = math.ceil(share * sum(supply.values()))
     weights = {}
     for source in sorted(supply, key=lambda source: (supply[source], _by_name(source))):
-        quota = min(supply[source], -(-left // (len(supply) - len(weights))))
-        weights[source] = quota * min(budget, MAX_PERIOD) // budget
-        left -= quota
+        weights[source] = min(supply[source], -(-left // (len(supply) - len(weights))))
+        left -= weights[source]
     return weights
 
 
@@ -101,42 +76,41 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Columns with the names above are replaced. An empty table gives no rows.
     """
     weights, block_size = _reduced(recipe.weights), recipe.block_size
-    period, supply = sum(weights.values()), blocks_per_source(docs, block_size)
-    slots = dict(zip(weights, pfair_period(list(weights.values()))))
-
-    def slot_of_missing_block(source: Source) -> int:
-        periods, turn = divmod(supply.get(source, 0), weights[source])
-        return periods * period + slots[source][turn]
-
-    end = min(map(slot_of_missing_block, weights), default=0)
-    end = end if recipe.max_blocks is None else min(end, recipe.max_blocks)
-    rank, turn = unused_name(docs, "_rank"), unused_name(docs, "_turn")
+    total, supply = sum(weights.values()), blocks_per_source(docs, block_size)
+    # By the deadline of the first block that a source lacks, the mix has ended.
+    ends = [pfair.deadline(supply.get(source, 0), weights[source], total) for source in weights]
+    if max([total, *ends]) >= 1 << 63:
+        raise ValueError("weights in lowest terms, and the deadlines they give, must fit 64 bits")
+    slots = min(ends, default=0)
+    slots = slots if recipe.max_blocks is None else min(slots, recipe.max_blocks)
+    sources = _sources(docs, weights, supply)
+    scheduled = pfair.schedule(docs.sparkSession, list(weights.values()), slots)
+    scheduled = _until_one_runs_out(materialize(scheduled, "mix-slots"), sources)
+
+    rank, own, place = (unused_name(docs, name) for name in ("_rank", "_source", "_place"))
     ranked = number_shuffled(docs, F.col("source"), rank, recipe.seed)
-    block, weight = f"({rank} div {block_size:d})", f"{turn}.weight"
-    turns = _turns(docs, slots)
+    block, weight = f"({rank} div {block_size:d})", f"{own}.weight"
     weighed = ranked.join(
-        F.broadcast(turns.where("turn = 0").select(F.struct("source", "weight").alias(turn))),
-        F.expr(f"source <=> {turn}.source"),
+        F.broadcast(sources.select(F.struct("source", "index", "weight").alias(own))),
+        F.expr(f"source <=> {own}.source"),
         "left",
     )
-    place = unused_name(weighed, "_place")
     placed = weighed.join(
-        F.broadcast(turns.select(F.struct("source", "turn", "slot").alias(place))),
-        F.expr(f"source <=> {place}.source AND {block} % {weight} = {place}.turn"),
+        scheduled.select(F.struct("source", "block", "slot").alias(place)),
+        F.expr(f"{own}.index = {place}.source AND {block} = {place}.block"),
         "left",
     )
-    slot = F.expr(f"({block} div {weight}) * {period} + {place}.slot")
-    slot = F.when(slot < end, slot)
+    slot, scaled = F.col(f"{place}.slot"), f"CAST({block} AS decimal(38, 0)) * {total}"
     added = {
-        "target_weight": F.coalesce(F.try_divide(weight, F.lit(period)), F.lit(0.0)),
+        "target_weight": F.coalesce(F.try_divide(weight, F.lit(total)), F.lit(0.0)),
         "block": F.expr(block),
-        "release": F.expr(f"{block} * {period} div {weight}"),
-        "deadline": F.expr(f"(({block} + 1) * {period} + {weight} - 1) div {weight}"),
+        "release": F.expr(f"{scaled} div {weight}"),
+        "deadline": F.expr(f"({scaled} + {total} + {weight} - 1) div {weight}"),
         "mix_slot": slot,
         "position": slot * block_size + F.col(rank) % block_size,
         "selected": slot.isNotNull(),
     }
-    return placed.withColumns(added).drop(rank, turn, place)
+    return placed.withColumns(added).drop(rank, own, place)
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -155,19 +129,24 @@ def _reduced(weights: Mapping[Source, int]) -> dict[Source, int]:
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("weights must be whole numbers and not negative")
     divisor = math.gcd(*weights.values())
-    reduced = {s: weights[s] // divisor for s in sorted(weights, key=_by_name) if weights[s]}
-    if sum(reduced.values()) > MAX_PERIOD:
-        raise ValueError(f"weights in lowest terms may add up to {MAX_PERIOD} at most")
-    return reduced
+    return {s: weights[s] // divisor for s in sorted(weights, key=_by_name) if weights[s]}
 
 
-def _turns(docs: DataFrame, slots: Mapping[Source, list[int]]) -> DataFrame:
-    """One period as a table: the `slot` of each source's first, second and further `turn`."""
+def _sources(
+    docs: DataFrame, weights: Mapping[Source, int], supply: Mapping[Source, int]
+) -> DataFrame:
+    """Each weighted `source` with its `index` in the schedule, its `weight` and its `supply`."""
     rows = [
-        {"source": source, "weight": len(own), "turn": turn, "slot": slot}
-        for source, own in slots.items()
-        for turn, slot in enumerate(own)
+        {"source": source, "index": index, "weight": weight, "supply": supply.get(source, 0)}
+        for index, (source, weight) in enumerate(weights.items())
     ]
-    numbers = [(name, pa.int64()) for name in ("weight", "turn", "slot")]
+    numbers = [(name, pa.int64()) for name in ("index", "weight", "supply")]
     table = pa.Table.from_pylist(rows, pa.schema([("source", pa.string()), *numbers]))
     return docs.sparkSession.createDataFrame(table)
+
+
+def _until_one_runs_out(scheduled: DataFrame, sources: DataFrame) -> DataFrame:
+    """The schedule before the first slot that goes to a block which its source doesn't have."""
+    supplies = F.broadcast(sources.selectExpr("index AS source", "supply"))
+    end = scheduled.join(supplies, "source").where("block >= supply").agg(F.min("slot")).first()[0]
+    return scheduled if end is None else scheduled.where(F.col("slot") < end)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhall.llm import mixing, queries
+from tallyhall.llm import mixing, pfair, queries
 from tallyhall.llm.mixing import Recipe
 from tests.llm.corpus import documents, numbered
 
@@ -25,19 +25,68 @@ def sources_by_slot(rows):
     return [source for _, source in slots]
 
 
+def schedule_by_hand(weights, slots):
+    total, taken, order = sum(weights), [0] * len(weights), []
+    for slot in range(slots):
+        released = [s for s, weight in enumerate(weights) if taken[s] * total // weight <= slot]
+        source = min(released, key=lambda s: -(-(taken[s] + 1) * total // weights[s]))
+        order.append((slot, source, taken[source]))
+        taken[source] += 1
+    return order
+
+
 @settings(max_examples=200)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_off_its_share(weights):
-    slots = mixing.pfair_period(weights)
-    order = sorted((slot, source) for source, own in enumerate(slots) for slot in own)
+    placed, _ = pfair.fill_range(weights, 0, sum(weights))
+    order = [(slot, source) for slot, (_, source, _) in enumerate(placed)]
     assert [slot for slot, _ in order] == list(range(sum(weights)))
     shares = {source: weight / sum(weights) for source, weight in enumerate(weights)}
     assert_fair([source for _, source in order], shares)
 
 
-def test_even_weights_take_all_of_small_sources_and_fit_the_period():
+@settings(max_examples=500)
+@given(
+    st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 60)
+)
+def test_ranges_add_up_to_the_schedule_of_a_single_pass(weights, length):
+    backlog, blocks = [], []
+    for start in range(0, 2 * sum(weights), length):
+        bounds = (weights, start, start + length)
+        placed, left = pfair.fill_range(*bounds, backlog)
+        backlog = pfair.backlog_after(*bounds, backlog, pfair.fill_range(*bounds)[1])
+        assert backlog == left and len(placed) == length
+        blocks += placed
+    order = [(slot, source, block) for slot, (_, source, block) in enumerate(blocks)]
+    assert order == schedule_by_hand(weights, len(order))
+
+
+def test_tasks_together_give_the_schedule_of_a_single_pass(spark, as_if_large):
+    weights = [70_001, 1, 39, 40_000, 2, 19, 1_234]
+    found = sorted(map(tuple, pfair.schedule(spark, weights, 125_000).collect()))
+    assert found == schedule_by_hand(weights, 125_000)
+
+
+def test_small_sources_stay_whole_in_a_large_corpus(spark):
+    source = "CASE WHEN id < 1 THEN NULL WHEN id < 40 THEN 'rare' ELSE 'big' END AS source"
+    docs = spark.range(300_000).selectExpr("id AS doc_id", source)
+    mixed = mixing.mix_sources(docs, mixing.even_recipe(docs, share=0.8, block_size=1))
+    kept = dict(mixed.where("selected").groupBy("source").count().collect())
+    assert kept == {None: 1, "rare": 39, "big": 239_960}
+
+
+def test_huge_weights_are_used_exactly(spark):
+    weights = {"a": 10**18 + 1, "b": 10**18}
+    docs = documents(spark, [(n, None, None, "ab"[n % 2]) for n in range(40)])
+    rows = mixing.mix_sources(docs, Recipe(weights)).collect()
+    assert sources_by_slot(rows) == ["a", "b"] * 20
+    assert all(r.release == r.block * sum(weights.values()) // weights[r.source] for r in rows)
+
+
+def test_even_weights_take_all_of_small_sources_at_any_size():
     assert mixing.even_weights({"a": 80, "b": 15, None: 5}, 0.5) == {"a": 30, "b": 15, None: 5}
-    assert mixing.even_weights({"a": 10**12, "b": 10**12}, 0.5) == {"a": 50_000, "b": 50_000}
+    weights = mixing.even_weights({"a": 10**12, "b": 10**12 + 1, None: 1}, 0.5)
+    assert weights == {"a": 10**12 // 2, "b": 10**12 // 2, None: 1}
     assert mixing.even_weights({}, 0.5) == {}
 
 
@@ -62,7 +111,7 @@ def test_the_mix_is_fair_and_ends_when_a_source_runs_out(spark, as_if_large):
 def test_empty_tables_and_bad_weights(spark):
     assert mixing.mix_sources(numbered(spark, []), Recipe({})).isEmpty()
     assert mixing.mixed_documents(numbered(spark, ["a"]), Recipe({"absent": 1})).isEmpty()
-    for weights in ({"a": -1}, {"a": 0.5}, {"a": 1, "b": mixing.MAX_PERIOD}):
+    for weights in ({"a": -1}, {"a": 0.5}, {"a": 1, "b": 1 << 63}):
         with pytest.raises(ValueError, match="weights"):
             mixing.mix_sources(numbered(spark, []), Recipe(weights))
 
