@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null among them, to even weights, and drop each one's surplus."""
+    """Interleave the sources, null among them, and drop what each has beyond the typical size."""
     return mixing.mixed_documents(docs, mixing.even_recipe(docs))
 
 

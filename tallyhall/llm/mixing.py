@@ -57,10 +57,25 @@ def even_weights(supply: Mapping[Source, int], share: float) -> dict[Source, int
     return weights
 
 
-def even_recipe(docs: DataFrame, share: float = 0.8, block_size: int = 4) -> Recipe:
-    """The recipe for a mix of `share` of the corpus, with `even_weights` for its sources."""
+def levelled_weights(supply: Mapping[Source, int]) -> dict[Source, int]:
+    """Each source's blocks, up to the size of a typical source. Equal sources give all theirs.
+
+    The typical size is the mean, over all blocks, of the size of the block's source. A mean over
+    the sources would let a long tail of rare ones cut away most of the corpus.
+    """
+    typical = -(-sum(blocks**2 for blocks in supply.values()) // max(sum(supply.values()), 1))
+    return {source: min(blocks, typical) for source, blocks in supply.items()}
+
+
+def even_recipe(docs: DataFrame, share: float | None = None, block_size: int = 4) -> Recipe:
+    """The recipe for a mix to which each source gives exactly as many blocks as it weighs.
+
+    The weights are `levelled_weights`, so only the surplus of oversized sources is left out.
+    With a `share`, the mix is cut to that part of all blocks instead, and has `even_weights`.
+    """
     supply = blocks_per_source(docs, block_size)
-    return Recipe(even_weights(supply, share), block_size, math.ceil(share * sum(supply.values())))
+    weights = levelled_weights(supply) if share is None else even_weights(supply, share)
+    return Recipe(weights, block_size, sum(weights.values()))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:

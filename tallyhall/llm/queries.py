@@ -49,7 +49,7 @@ def repeated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's place in a mix that weighs sources as evenly as their sizes allow."""
+    """Each document's place in a mix that takes from no source more than a typical one has."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs, mixing.even_recipe(docs))
 

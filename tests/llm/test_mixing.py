@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tallyhall.llm import mixing, pfair, queries
 from tallyhall.llm.mixing import Recipe
+from tallyhall.llm.tables import read_table
 from tests.llm.corpus import documents, numbered
 
 
@@ -116,7 +117,29 @@ def test_empty_tables_and_bad_weights(spark):
             mixing.mix_sources(numbered(spark, []), Recipe(weights))
 
 
-def test_the_sample(spark, sample_dir):
-    rows = queries.source_mix(spark, sample_dir).collect()
+def test_only_the_surplus_of_an_oversized_source_is_dropped(spark):
+    sources = ["big"] * 80 + ["small"] * 40 + [None] * 39
+    docs = documents(spark, [(n, None, None, source) for n, source in enumerate(sources)])
+    kept = mixing.mixed_documents(docs, mixing.even_recipe(docs)).collect()
+    # Of 20, 10 and 10 blocks the typical size is 600 / 40 = 15.
+    assert Counter(row.source for row in kept) == {"big": 60, "small": 40, None: 39}
+
+
+def test_rare_sources_take_little_from_the_others():
+    rare = {f"rare-{n}": 1 for n in range(100)}
+    weights = mixing.levelled_weights({"a": 10**6, "b": 10**6, **rare})
+    assert weights == {"a": 999_951, "b": 999_951, **rare}
+    assert mixing.levelled_weights({}) == {}
+
+
+def test_the_sample_with_a_budget(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "source")
+    rows = mixing.mix_sources(docs, mixing.even_recipe(docs, share=0.8)).collect()
     assert_fair(sources_by_slot(rows), {row.source: row.target_weight for row in rows})
     assert sum(row.selected for row in rows) / len(rows) == pytest.approx(0.8, abs=0.05)
+
+
+def test_the_sample_is_already_even_and_stays_whole(spark, sample_dir):
+    rows = queries.source_mix(spark, sample_dir).collect()
+    assert_fair(sources_by_slot(rows), {row.source: row.target_weight for row in rows})
+    assert rows and all(row.selected for row in rows)
