@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.llm import decontamination, mixing, near_dedup, quality_rules, sharding
 from tallyhall.llm.queries import SHARD_COUNT
-from tallyhall.llm.tables import read_table
+from tallyhall.llm.tables import read_table, unused_name
 from tallyhall.session import build_session
 from tallyhall.sources.scratch import materialize
 
@@ -41,8 +41,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its `shard` and `slot`, in place of any columns of those names."""
-    return sharding.assign_shards(docs, sharding.regular_tree(SHARD_COUNT))
+    """Give every row its `shard` and `slot`, in place of any columns of those names.
+
+    Each shard's slots follow the mix. What the mix kept of a source is as many blocks as it
+    weighed, so mixing all of that again drops nothing and finds the same positions.
+    """
+    position = unused_name(docs, "_position")
+    mixed = mixing.with_positions(docs, mixing.even_recipe(docs, share=1), position)
+    tree = sharding.regular_tree(SHARD_COUNT)
+    return sharding.assign_shards(mixed, tree, position=position).drop(position)
 
 
 STAGES = [

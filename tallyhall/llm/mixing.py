@@ -128,11 +128,17 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return placed.withColumns(added).drop(rank, own, place)
 
 
-def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows that `mix_sources` selects, in reading order and with their own columns alone."""
+def with_positions(docs: DataFrame, recipe: Recipe, name: str) -> DataFrame:
+    """The rows that `mix_sources` selects, with their own columns and their position as `name`."""
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("row"))
     mixed = mix_sources(wrapped, recipe)
-    return mixed.where("selected").orderBy("position").select("row.*")
+    return mixed.where("selected").select("row.*", F.col("position").alias(name))
+
+
+def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows that `mix_sources` selects, in reading order and with their own columns alone."""
+    position = unused_name(docs, "_position")
+    return with_positions(docs, recipe, position).orderBy(position).drop(position)
 
 
 def _by_name(source: Source) -> tuple[bool, str]:

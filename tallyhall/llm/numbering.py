@@ -1,4 +1,4 @@
-"""Numbering the rows of each group in a shuffled but repeatable order."""
+"""Numbering the rows of each group in a given order, or a shuffled but repeatable one."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhall.llm.tables import unused_name
 from tallyhall.settings import shuffle_partitions
 
+_RANGE_BITS = 12
+
 
 def number_shuffled(docs: DataFrame, group: Column, name: str, seed: int) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of a seeded hash of `doc_id`.
@@ -18,11 +20,23 @@ def number_shuffled(docs: DataFrame, group: Column, name: str, seed: int) -> Dat
     """
     bits = shuffle_partitions(docs.sparkSession).bit_length() + 2
     draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"))
+    return _number_in_ranges(docs, group, F.shiftright(draw, 64 - bits), draw, name)
+
+
+def number_along(docs: DataFrame, group: Column, name: str, position: Column) -> DataFrame:
+    """Number each group's rows from 0 without gaps, by their whole-number `position` in a sequence.
+
+    Ranges of 4,096 positions are numbered side by side, so no task sees a whole group.
+    """
+    return _number_in_ranges(docs, group, F.shiftright(position, _RANGE_BITS), position, name)
+
+
+def _number_in_ranges(
+    docs: DataFrame, group: Column, key_range: Column, key: Column, name: str
+) -> DataFrame:
     part, before = unused_name(docs, "_part"), unused_name(docs, "_before")
-    ranged = docs.withColumn(
-        part, F.struct(group.alias("group"), F.shiftright(draw, 64 - bits).alias("range"))
-    )
+    ranged = docs.withColumn(part, F.struct(group.alias("group"), key_range.alias("range")))
     so_far = F.sum("count").over(Window.partitionBy(f"{part}.group").orderBy(f"{part}.range"))
     earlier = ranged.groupBy(part).count().select(part, (so_far - F.col("count")).alias(before))
-    number = F.col(before) + F.row_number().over(Window.partitionBy(part).orderBy(draw, "doc_id"))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id"))
     return ranged.join(earlier, part).withColumn(name, number - 1).drop(part, before)

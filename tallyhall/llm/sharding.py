@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.numbering import number_shuffled
+from tallyhall.llm.numbering import number_along, number_shuffled
 
 _LEVEL = "array<array<struct<name: string, weight: double, target: int>>>"
 
@@ -59,14 +59,20 @@ def shard_of(key: Column, shards: Sequence[Shard], seed: int = 0) -> Column:
     return node
 
 
-def assign_shards(docs: DataFrame, shards: Sequence[Shard], seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: Sequence[Shard], seed: int = 0, position: str | None = None
+) -> DataFrame:
     """All rows and columns, with each row's `shard` and its `slot` there, gapless from 0.
 
     Only `doc_id` decides the shard, so texts may be null or of any length. Rows that share an id,
     or have none, share a shard and take consecutive slots. Columns that are already named `shard`
     or `slot` are replaced. An empty table gives no rows.
+
+    Slots are shuffled, unless `position` names a column of places in a reading order to follow.
     """
     placed = docs.withColumn("shard", shard_of(F.col("doc_id").cast("bigint"), shards, seed))
+    if position is not None:
+        return number_along(placed, F.col("shard"), "slot", F.col(position))
     return number_shuffled(placed, F.col("shard"), "slot", seed)
 
 

@@ -41,6 +41,19 @@ def test_each_stage_drops_what_it_is_for_and_keeps_all_columns(spark, tmp_path):
     assert not dropped["sharding"]
 
 
+def test_every_shard_is_in_the_order_of_the_mix(spark, as_if_large):
+    sources = ["big"] * 6_000 + ["small"] * 2_001 + [None] * 7
+    docs = documents(spark, [(n, None, None, source) for n, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    order = [row.doc_id for row in mixed.collect()]
+    placed = {r.doc_id: r for r in corpus_pipeline.shard(spark, mixed.repartition(3), "").collect()}
+    assert len(placed) == len(order) < len(sources)
+    filled = Counter()
+    for row in map(placed.get, order):
+        assert row.slot == filled[row.shard]
+        filled[row.shard] += 1
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, input_folder(spark, tmp_path, []))
     assert result.isEmpty() and result.columns[-2:] == ["shard", "slot"]
