@@ -8,6 +8,7 @@ while placeholders and ordinary words such as `changeme` or `required` are left
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -49,6 +50,8 @@ _CONTEXTS = (
     r"://[^\s/:@]*:([^\s/@]+)@",
 )
 
+_WORD_BREAK = r"[\s.,;!?]+"
+
 _SCHEMA = """
     doc_id bigint,
     findings array<struct<
@@ -83,9 +86,11 @@ def scan_secrets(
 def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
     """The whole corpus's `count` most frequent lower-case words, as a guesser's dictionary.
 
-    A word must occur at least ten times, so that a secret doesn't become its own entry.
+    So that a secret doesn't become its own entry, a word must occur at least ten times in texts
+    that don't have it where a credential would stand. Copies of a leak then add nothing.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[\s.,;!?]+")).alias("word"))
+    texts = id_and_text(docs).mapInArrow(_without_credentials, "text string")
+    words = texts.select(F.explode(F.split(F.lower("text"), _WORD_BREAK)).alias("word"))
     counts = words.groupBy("word").count().where("count >= 10")
     usable = counts.where(F.col("word").rlike(rf"^\p{{L}}{{3,{MAX_WORD_CHARS}}}$"))
     usable = materialize(usable.withColumn("magnitude", F.length(F.bin("count"))), "word-counts")
@@ -110,7 +115,7 @@ def _scan(
             for row, start, value in _values(texts, pattern):
                 if len(value) >= min_chars:
                     findings[row].append((kind, start, start + len(value), None, None))
-        for row, start, value in sorted({v for place in _CONTEXTS for v in _values(texts, place)}):
+        for row, start, value in _candidates(texts):
             cost, parts = cheapest_split(value, ranks)
             if cost >= min_cost:
                 patterns = "+".join(part.pattern for part in parts)
@@ -123,6 +128,24 @@ def _scan(
         yield pa.record_batch([batch["doc_id"], findings, masked], schema=schema)
 
 
+def _without_credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without any occurrence of the words that it has where a credential would stand."""
+    split = re.compile(_WORD_BREAK, re.ASCII).split
+    for batch in text_slices(batches):
+        suspects = defaultdict(set)
+        for row, _, value in _candidates(batch["text"]):
+            suspects[row].update(map(str.lower, split(value)))
+        texts = batch["text"].to_pylist()
+        for row, words in suspects.items():
+            texts[row] = " ".join(word for word in split(texts[row]) if word.lower() not in words)
+        yield pa.record_batch({"text": pa.array(texts, pa.string())})
+
+
+def _candidates(texts: pa.Array) -> list[tuple[int, int, str]]:
+    """The row, start and text of each value that stands where a credential would, in order."""
+    return sorted({value for place in _CONTEXTS for value in _values(texts, place)})
+
+
 def _values(texts: pa.Array, pattern: str) -> Iterator[tuple[int, int, str]]:
     """The row, start and text of the last group of each match. Arrow finds the rows to look at."""
     compiled = re.compile(pattern, re.ASCII)

@@ -113,6 +113,18 @@ def test_the_dictionary_holds_frequent_words_only(spark):
     assert frequent_words(numbered(spark, [])) == []
 
 
+def test_copies_of_a_leak_do_not_make_it_a_word(spark):
+    leak = "The password is xkqjzmwpvb"
+    near_copies = [f"{leak}. Note {n}: type Xkqjzmwpvb again" for n in range(12)]
+    harmless = ["The token is extraordinary.", "An extraordinary day"] * 10
+    docs = numbered(spark, [leak] * 12 + near_copies + harmless)
+    words = frequent_words(docs)
+    found = sorted(scan_secrets(docs, words).collect())
+    spans = [[finding[:3] for finding in row.findings] for row in found]
+    assert spans.count([(HARD_TO_GUESS, 16, 26)]) == 24 and not any(spans[24:])
+    assert "xkqjzmwpvb" not in words and {"password", "extraordinary"} <= set(words)
+
+
 def test_the_sample(spark, sample_dir):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc in sample_rows(sample_dir, "documents"):
