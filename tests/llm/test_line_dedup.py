@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhall.llm import queries, union_find
 from tallyhall.llm.line_dedup import LineMinHash, remove_similar_lines
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     with_words_replaced,
     words_of,
 )
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 def shingles_of(line):
@@ -56,6 +57,17 @@ def test_union_find_on_a_shuffled_chain_a_star_and_loops(spark, monkeypatch, pai
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+@pytest.mark.parametrize("pairs_per_task", [10_000, union_find.PAIRS_PER_TASK])
+def test_a_sizeable_forest_does_not_pass_through_a_broadcast(spark, monkeypatch, pairs_per_task):
+    monkeypatch.setattr(union_find, "PAIRS_PER_TASK", pairs_per_task)
+    nodes = spark.range(40_000)
+    with Scratch(spark) as scratch:
+        forest = Forest.of(nodes.selectExpr("id", "id - id % 4"), scratch)
+        found = forest.find(nodes.selectExpr("id", "id AS tree"), "tree")
+        assert rows_of(found) == [(node, node - node % 4) for node in range(40_000)]
+        assert "Broadcast" not in physical_plan(found)
+
+
 @pytest.mark.parametrize("shingles", [20, 100, 500])
 def test_bands_find_nearly_all_pairs_at_the_threshold(spark, shingles):
     lines = [prose(seed, shingles)[: shingles + 7] for seed in range(500)]
@@ -99,6 +111,23 @@ def test_crowds_of_variants_and_odd_lines(spark, as_if_large):
     assert found == list(cleaned_by_hand(dict(enumerate(texts))))
 
 
+def test_lines_and_shingles_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(union_find, "PAIRS_PER_TASK", 100)
+    variants = [with_words_replaced(prose(0, 30), [n % 30, n // 3], f"q{n}") for n in range(90)]
+    texts = [f"{line}\n{line}!" for line in variants]
+    cleaned = remove_similar_lines(numbered(spark, texts))
+    assert rows_of(cleaned) == list(cleaned_by_hand(dict(enumerate(texts))))
+    assert any("shingle#" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(cleaned)])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(None, "a\nb"), (5, "b\nc"), (5, "b\nc"), (7, "d"), (7, "d\nd")]
     found = rows_of(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"))
