@@ -18,14 +18,14 @@ RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def shapes_by_hand(text):
+def shapes_by_hand(text, whole=False):
     searches = [
         ("assign", re.compile(ASSIGN, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in searches
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -125,10 +125,26 @@ def test_copies_of_a_leak_do_not_make_it_a_word(spark):
     assert "xkqjzmwpvb" not in words and {"password", "extraordinary"} <= set(words)
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    base_spans = {
+        "😀 Token = 'aaaaaa' token=short": "assign:2:17",
+        f"secret={'a' * 24}": "assign:0:31,hex:7:31",
+        f"{'0' * 24}apikey:AKIA{'A' * 16}": "hex:0:25,assign:24:51,access:31:51",
+        "pwd: token=x7Kq9zLw": "assign:5:19",
+        None: "",
+    }
+    numbered(spark, base_spans).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base_spans.values()]
+    assert [row.base_sha256 for row in found] == digests
+    assert found[3].spans == f"assign:5:19,{HARD_TO_GUESS}:5:19"
+
+
 def test_the_sample(spark, sample_dir):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc in sample_rows(sample_dir, "documents"):
-        row, spans = found[doc["doc_id"]], ["%s:%d:%d" % s for s in shapes_by_hand(doc["text"])]
+        row = found[doc["doc_id"]]
+        spans = ["%s:%d:%d" % s for s in shapes_by_hand(doc["text"], whole=True)]
         counts = [sum(s.startswith(kind) for s in spans) for kind in ("assign", "access", "hex")]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
