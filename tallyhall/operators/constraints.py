@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.conditions import all_labels, any_null, none_met
 from tallyhall.operators.merge import union_all
+from tallyhall.operators.skew import HotKeys
 from tallyhall.session import in_parallel
+from tallyhall.settings import KEY_COUNT_TASK_ROWS
 
 
 class ConstraintViolation(Exception):
@@ -46,8 +48,25 @@ def unlisted_rows(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFr
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key without a null in it, and the `row_count` of the rows that hold it."""
-    return rows.where(~any_null(*key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    """Each key without a null in it, and the `row_count` of the rows that hold it.
+
+    Keys compress so well that one file split can hold tens of millions, and a plain grouping puts
+    them all in one task's hash table. So a large table's keys are first dealt out, to more tasks
+    the more rows it has. Only hot keys, which are few, are counted where they lie.
+    """
+    keys = rows.where(~any_null(*key)).select(*key)
+    tasks = -(-rows.count() // KEY_COUNT_TASK_ROWS.of(rows.sparkSession))
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).agg(F.count("*").alias("row_count"))
+
+    def dealt_out(part: DataFrame) -> DataFrame:
+        return counted(part.select(*key).repartition(tasks, *key))
+
+    if tasks <= 1:
+        return counted(keys)
+    keys = keys.withColumn("_key_hash", F.xxhash64(*key))
+    return HotKeys.find(keys, "_key_hash").apply(keys, dealt_out, counted)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

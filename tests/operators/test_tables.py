@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall.operators import merge, ranking
-from tallyhall.operators.constraints import ConstraintViolation, Rules, validate
+from tallyhall.operators.constraints import ConstraintViolation, Rules, key_counts, validate
 from tests.support import frame, physical_plan, rows_of
 
 PAIRS = "key string, value int"
@@ -48,6 +48,24 @@ def test_conform_casts_fills_and_refuses_unknown_columns(spark):
         merge.conform(rows, schema)
 
 
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_a_task_counts_no_more_keys_in_a_larger_table(spark, configure, size):
+    configure({"spark.tallyhall.keyCountTaskRows": "500"})
+    counts = key_counts(spark.range(size, numPartitions=1), ["id"])
+    plan = physical_plan(counts)
+    assert plan.rindex("HashAggregate") < plan.index("Exchange ")
+    per_task = dict(counts.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == size and max(per_task) < 600
+
+
+def test_hot_and_null_keys_are_counted_alike_in_a_large_table(spark, configure, as_if_large):
+    configure({"spark.tallyhall.keyCountTaskRows": "50"})
+    rows = frame(spark, PAIRS, [*ROWS, *[("hot", 0)] * 200, *(("z", n) for n in range(100))])
+    expected = [("a", 1, 1), ("a", 3, 2), ("c", 1, 1), ("hot", 0, 200)]
+    found = rows_of(key_counts(rows, ["key", "value"]))
+    assert found == expected + [("z", n, 1) for n in range(100)]
+
+
 def test_validate_counts_the_violations_of_every_rule(spark):
     tables = {"child": frame(spark, PAIRS, ROWS), "parent": frame(spark, PAIRS, [("a", 0)])}
     validate(tables.get, {"parent": Rules(["key"], not_null=["value"])})
