@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhall.llm import queries
@@ -65,6 +66,15 @@ def test_crowds_chains_and_boilerplate(spark, as_if_large, minhash):
     assert rows_of(found) == groups_by_hand(dict(enumerate(texts)), 5)
 
 
+def test_what_near_copies_share_is_listed_once():
+    texts = [f"{prose(1, 104)} own{n}" for n in range(300)]
+    batch = pa.record_batch({"doc_id": list(range(300)), "text": texts})
+    listed = pa.Table.from_batches(MinHash().list_shingles([batch])).to_pylist()
+    assert len(listed) == 100 + 300
+    assert sum(row["owners"] == 300 for row in listed) == 100
+    assert sorted(row["doc_id"] for row in listed if row["owners"] == 1) == list(range(300))
+
+
 def test_one_row_of_each_group_stays_whatever_repeats(spark):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (3, text), (None, text), (4, None), (4, None), (5, ""), (5, "x")]
