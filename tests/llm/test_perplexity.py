@@ -93,6 +93,19 @@ def test_only_good_and_harmless_documents_are_trusted(spark):
     assert trusted_documents(docs, labels, max_documents=1).count() == 1
 
 
+def test_the_model_learns_from_every_trusted_document(spark, tmp_path):
+    texts = [f"{prose(n, 3, 50)} own{n}" for n in range(4_500)]
+    labels = frame(spark, SCHEMAS["labels"], [(n, 1, 0) for n in range(len(texts))])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    scored = queries.perplexity_quality(spark, str(tmp_path))
+    found, textbook = dict(scored.select("doc_id", "perplexity").collect()), TextbookModel(texts, 3)
+    assert len(found) == len(texts)
+    for doc_id in range(0, len(texts), 50):
+        logs = [math.log(textbook.probability(gram)) for gram in textbook.grams(texts[doc_id])]
+        assert found[doc_id] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
+
+
 def test_on_the_sample_mostly_junk_is_dropped(spark, sample_dir):
     kept = dict(queries.perplexity_quality(spark, sample_dir).select("doc_id", "kept").collect())
     is_good = dict(queries.rule_quality(spark, sample_dir).select("doc_id", "kept").collect())
