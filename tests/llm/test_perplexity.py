@@ -4,10 +4,12 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhall.llm import kneser_ney, queries
+from tallyhall.llm import kneser_ney, ngram_counts, queries
 from tallyhall.llm.perplexity import classify_by_perplexity, trusted_documents
 from tallyhall.llm.tables import SCHEMAS
+from tallyhall.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows, words_of
 from tests.support import frame, rows_of
 
@@ -68,6 +70,37 @@ def test_scores_match_the_textbook_however_many_ngrams_are_broadcast(spark, mode
         assert total == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize(("order", "part_bytes"), [(1, 9_000), (2, 9_000), (3, 1_400), (4, 9_000)])
+def test_scores_match_the_textbook_across_shards_and_passes(spark, monkeypatch, order, part_bytes):
+    monkeypatch.setattr(ngram_counts, "PART_BYTES", part_bytes)
+    texts = [*ODD_TEXTS, *TRUSTED[::2], *(prose(seed, 150, 300) for seed in range(50, 75))]
+    sharded = kneser_ney.train(numbered(spark, TRUSTED), order)
+    assert sharded.layout.shards > 1
+    textbook = TextbookModel(TRUSTED, order)
+    found = rows_of(kneser_ney.log_probabilities(numbered(spark, texts), sharded, max_hot=100))
+    for (_, n_tokens, total), grams in zip(found, map(textbook.grams, texts), strict=True):
+        assert n_tokens == len(grams)
+        expected = sum(math.log(textbook.probability(gram)) for gram in grams)
+        assert total == pytest.approx(expected, abs=1e-3)
+
+
+def test_training_keeps_few_bytes_for_each_word_on_disk(spark, monkeypatch, tmp_path):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure():
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+
+    def measuring(writer, path):
+        write(writer, path)
+        measure()
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    kneser_ney.train(numbered(spark, [prose(seed, 500) for seed in range(100)]))
+    measure()
+    assert 0 < max(sizes) < 30 * 500 * 100
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_are_defined(spark, model):
     easy = [(n, prose(n, 50, 10 + 10 * n), "en") for n in range(10)]
     hard = [(10 + n, prose(n, 50, 200 + 200 * n), None) for n in range(10)]
