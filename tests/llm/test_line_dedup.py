@@ -128,6 +128,22 @@ def test_lines_and_shingles_are_not_broadcast_however_small_their_files(spark, m
     assert not any("Broadcast" in plan for plan in [*plans, physical_plan(cleaned)])
 
 
+def test_lines_without_copies_or_bucket_mates_are_not_stored_on_the_way(spark, monkeypatch):
+    stored, write = set(), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        if "line" in writer._df.columns:
+            stored.update(row.line for row in spark.read.parquet(path).collect())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    alike = [prose(0, 40), f"{prose(0, 40)}!"]
+    texts = [f"{prose(n + 1, 40)}\n{alike[n % 2]}\nall the same" for n in range(30)]
+    cleaned = remove_similar_lines(numbered(spark, texts))
+    assert rows_of(cleaned) == list(cleaned_by_hand(dict(enumerate(texts))))
+    assert stored - {None} == set(alike)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(None, "a\nb"), (5, "b\nc"), (5, "b\nc"), (7, "d"), (7, "d\nd")]
     found = rows_of(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"))
