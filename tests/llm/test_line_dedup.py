@@ -144,6 +144,23 @@ def test_lines_without_copies_or_bucket_mates_are_not_stored_on_the_way(spark, m
     assert stored - {None} == set(alike)
 
 
+def test_close_pairs_are_compared_in_full_without_bitmaps(spark, monkeypatch):
+    mapped, bitmaps = set(), LineMinHash.bitmaps
+
+    def recording(minhash, lines):
+        mapped.update(row.line for row in lines.collect())
+        return bitmaps(minhash, lines)
+
+    monkeypatch.setattr(LineMinHash, "bitmaps", recording)
+    close = [prose(seed, 60) + end for seed in range(10) for end in ("", "!")]
+    just_apart = [prose(seed, 99)[:size] for seed in range(10, 20) for size in (307, 244)]
+    crowd = [f"{prose(20, 60)} {n}" for n in range(6)]
+    texts = close + just_apart + crowd
+    cleaned = remove_similar_lines(numbered(spark, texts))
+    assert rows_of(cleaned) == list(cleaned_by_hand(dict(enumerate(texts))))
+    assert mapped.isdisjoint(close) and mapped >= set(crowd) and not mapped >= set(just_apart)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(None, "a\nb"), (5, "b\nc"), (5, "b\nc"), (7, "d"), (7, "d\nd")]
     found = rows_of(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"))
