@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -101,6 +103,39 @@ def test_training_keeps_few_bytes_for_each_word_on_disk(spark, monkeypatch, tmp_
     assert 0 < max(sizes) < 30 * 500 * 100
 
 
+def test_training_never_holds_the_whole_model_twice(spark, monkeypatch, tmp_path):
+    sizes, save = [], DataFrameWriter.saveAsTable
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    def measuring(writer, name):
+        save(writer, name)
+        sizes.append(stored_bytes())
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", measuring)
+    monkeypatch.setattr(ngram_counts, "PART_BYTES", 80_000)
+    kneser_ney.train(numbered(spark, [prose(seed, 2_500, 500) for seed in range(100)]))
+    assert 0 < max(sizes) < 1.75 * stored_bytes()
+
+
+def test_training_passes_take_every_shard_once_and_the_last_is_short():
+    for shards in [*range(1, 200), 5_000]:
+        passes = ngram_counts._shrinking_passes(shards)
+        assert all(passes) and [n for due in passes for n in due] == list(range(shards))
+    assert len(passes[-1]) < len(passes[0]) / 2
+
+
+def test_keys_travel_in_under_seven_bytes_and_arrive_whole_in_any_order():
+    keys = np.sort(np.random.default_rng(0).integers(0, 1 << 64, 400_000, np.uint64))
+    sent = kneser_ney._as_gaps(keys, np.array([0, 1, 150_000]))
+    found, firsts = kneser_ney._from_gaps(pa.table(sent).take([2, 0, 1]))
+    assert np.array_equal(found, np.roll(keys, -150_000))
+    assert firsts.tolist() == [0, 250_000, 250_001]
+    assert sum(len(pa.compress(part.buffers()[2], "lz4")) for part in sent.values()) < 7 * len(keys)
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_are_defined(spark, model):
     easy = [(n, prose(n, 50, 10 + 10 * n), "en") for n in range(10)]
     hard = [(10 + n, prose(n, 50, 200 + 200 * n), None) for n in range(10)]
