@@ -144,6 +144,22 @@ def test_lines_without_copies_or_bucket_mates_are_not_stored_on_the_way(spark, m
     assert stored - {None} == set(alike)
 
 
+def test_unrelated_lines_are_not_shuffled_once_for_each_band(spark):
+    context, count = spark.sparkContext, 20_000
+    docs = spark.range(count).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    context.setLocalProperty("spark.jobGroup.id", "unrelated-lines")
+    try:
+        assert remove_similar_lines(docs).where("size(removed_lines) = 0").count() == count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("unrelated-lines"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert count <= shuffled < count * LineMinHash().bands / 2
+
+
 def test_close_pairs_are_compared_in_full_without_bitmaps(spark, monkeypatch):
     mapped, bitmaps = set(), LineMinHash.bitmaps
 
