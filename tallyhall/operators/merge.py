@@ -34,15 +34,21 @@ def conform(
     return rows.withColumns(adapted).select(*schema.names)
 
 
-def not_stored(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def not_stored(
+    rows: DataFrame,
+    stored: DataFrame | None,
+    keys: Sequence[str],
+    row_keys: DataFrame | None = None,
+) -> DataFrame:
     """The rows whose key isn't stored. `stored` is None for a table that doesn't exist yet.
 
     An anti join can broadcast only its stored side. Finding the matches first lets Spark
     broadcast a small batch of rows instead, so that a large table is scanned but not shuffled.
+    That reads `rows` a second time, unless all their keys are at hand in `row_keys`.
     """
     if stored is None:
         return rows
-    matches = matching(stored.select(*keys), rows, keys)
+    matches = matching(stored.select(*keys), rows if row_keys is None else row_keys, keys)
     return rows.join(matches, list(keys), "left_anti").select(*rows.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +60,19 @@ def add_actions(change: Change, logs: DataFrame) -> None:
 def visitor_actions(spark: SparkSession, store_dir: str, visitor: str) -> DataFrame:
     """One visitor's actions from an existing store, numbered in time order. Nothing is written.
 
-    Each hour's actions are numbered on their own, after the count of all earlier hours.
+    Each hour's actions are numbered on their own, after the count of all earlier hours. The
+    counts come from the numbered rows, with all their columns, so the store is scanned once.
     """
     rows = _visitor_rows(Warehouse(spark, store_dir).snapshot(), visitor)
     hour = F.expr("struct(event_dt IS NULL, date(event_dt), hour(event_dt))")
-    rows = rows.withColumn("hour", hour)
+    in_hour = Window.partitionBy("hour").orderBy("event_dt", "log_id", "event_name")
+    rows = rows.withColumn("hour", hour).withColumn("within", F.row_number().over(in_hour))
+    counts = rows.groupBy("visitor_uuid", "hour").agg(F.max("within").alias("count"))
     by_hour = Window.partitionBy("visitor_uuid").orderBy("hour")
     earlier = F.sum("count").over(by_hour) - F.col("count")
-    hours = rows.groupBy("visitor_uuid", "hour").count().select("hour", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("hour").orderBy("event_dt", "log_id"))
-    return rows.join(hours, "hour").select(*ACTION, (F.col("earlier") + within).alias("step_no"))
+    hours = counts.select("hour", earlier.alias("earlier"))
+    step_no = F.col("earlier") + F.col("within")
+    return rows.join(hours, "hour").select(*ACTION, step_no.alias("step_no"))
 
 
 def quarter_actions(spark: SparkSession, store_dir: str, year: int, quarter: int) -> DataFrame:
@@ -80,13 +84,18 @@ def append_by_quarter(change: Change, logs: DataFrame) -> DataFrame:
     """Store the actions that aren't stored yet under their year and quarter, and return them.
 
     Copies of an action share its quarter, so only the ids of the arriving quarters are read.
+    One pass over `logs` gives both those quarters and the ids to look for in them.
     """
     quarter = {"log_year": F.year("event_dt"), "log_quarter": F.quarter("event_dt")}
     stored = change.read_if_present(BY_QUARTER)
-    if stored is not None:
-        stored = same_partitions(stored, logs.withColumns(quarter), QUARTER)
-    new = not_stored(logs.distinct(), stored, ["log_id"])
-    return change.record(BY_QUARTER, new.withColumns(quarter), QUARTER)
+    arriving = logs.withColumns(quarter).select("log_id", *QUARTER)
+    try:
+        if stored is not None:
+            stored = same_partitions(stored, arriving.persist(StorageLevel.DISK_ONLY), QUARTER)
+        new = not_stored(logs.distinct(), stored, ["log_id"], arriving)
+        return change.record(BY_QUARTER, new.withColumns(quarter), QUARTER)
+    finally:
+        arriving.unpersist()
 
 
 def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:

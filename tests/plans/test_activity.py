@@ -1,11 +1,14 @@
 """The action-log jobs."""
 
+from datetime import datetime
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.plans.activity import queries, reports, sql, stores
-from tallyhall.sources.warehouse import Warehouse
-from tests.support import contents, frame, rows_of, run_sql
+from tallyhall.sources.warehouse import Change, Warehouse
+from tests.support import contents, frame, physical_plan, rows_of, run_sql, sort_rows
 
 RESULTS = {
     queries.user_logs_partition_by_quarter: (sql.QUARTER_SUMMARY, {}),
@@ -19,6 +22,18 @@ RESULTS = {
     queries.quarter_order_funnel: (sql.ORDER_FUNNEL, {}),
 }
 
+# Made up for the tests: copies, nulls in every column, and an id that two different rows have.
+ODD_ACTIONS = [
+    *[(1, "a", "pay", datetime(2021, 3, 31, 23, 59))] * 2,
+    (2, "a", None, datetime(2021, 3, 31, 23, 59)),
+    *[(3, "a", "search", None)] * 2,
+    *[(4, None, None, None)] * 2,
+    (5, "b", "pay", datetime(2021, 4, 1)),
+    (5, "c", "pay", datetime(2021, 4, 1)),
+    (6, "a", "", datetime(2021, 1, 1)),
+    (None, "", "pay", datetime(2021, 4, 1)),
+]
+
 
 def rows_scanned(result):
     """How many rows the one scan of a plan reads from files."""
@@ -71,3 +86,45 @@ def test_visitor_folders_do_not_depend_on_the_number_of_shuffle_partitions(spark
     with Warehouse.temporary(spark).change() as change:
         stores.write_by_visitor(change, logs, buckets=4)
     assert len({path.split("/")[-2] for path in change.read(stores.BY_VISITOR).inputFiles()}) == 4
+
+
+def test_a_later_load_reads_its_input_once_for_the_keys_and_once_for_the_rows(spark):
+    store, reads = Warehouse.temporary(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    logs = frame(spark, "user_logs", [(no, "a") for no in range(50)])
+    stores.load(store, logs.where("log_id < 20"))
+    stores.load(store, logs.mapInArrow(counted, logs.schema))
+    assert reads.value == 2 * 50
+    assert store.read(stores.BY_QUARTER).count() == 50
+
+
+def test_a_load_that_fails_keeps_nothing_on_the_executors(spark):
+    logs = frame(spark, "user_logs", ODD_ACTIONS)
+    store, kept = stores.load(Warehouse.temporary(spark), logs), spark._jsc.getPersistentRDDs
+    before = set(kept())
+    with patch.object(Change, "record", side_effect=OSError), pytest.raises(OSError):
+        stores.load(store, logs)
+    assert set(kept()) <= before
+
+
+def test_later_loads_of_odd_actions_add_only_the_new_ones(spark, as_if_large):
+    store = Warehouse.temporary(spark)
+    for actions in ([], ODD_ACTIONS[:4], [], ODD_ACTIONS):
+        stores.load(store, frame(spark, "user_logs", actions))
+    for name in (stores.BY_QUARTER, stores.BY_VISITOR):
+        assert rows_of(store.read(name).select(*stores.ACTION)) == sort_rows(set(ODD_ACTIONS))
+    steps = stores.visitor_actions(spark, store.location, "a").select("step_no", "log_id")
+    assert rows_of(steps) == [(1, 6), (2, 1), (3, 2), (4, 3)]
+    assert stores.visitor_actions(spark, store.location, "nobody").isEmpty()
+
+
+def test_a_visitor_lookup_scans_the_store_once(spark):
+    store = stores.load(Warehouse.temporary(spark), frame(spark, "user_logs", ODD_ACTIONS))
+    found = stores.visitor_actions(spark, store.location, "a")
+    found.collect()
+    assert physical_plan(found).split("== Initial Plan ==")[0].count("FileScan") == 1
