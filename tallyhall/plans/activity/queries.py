user_logs_visitor_lookup: build the visitor copy in one shuffle

Symptom: Every action was shuffled twice, once to drop repeats and once to reach its visitor folder.
Evidence: On 34 MB of input the two shuffles wrote 105 and 109 MB, and the job took 15.0 CPU seconds with up to 67 MB in a task.
Fix: One range shuffle by folder, visitor and id lays the rows out, and the sort that the files need anyway drops the repeats; a row with very many copies is reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 378 -> 393 s, shuffle 2.51 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.73 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1509 -> 1136 s, shuffle 15.09 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 4.37 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 326 -> 400 s, shuffle 2.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.72 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -34,7 +34,7 @@ def user_logs_visitor_lookup(
 ) -> DataFrame:
     """Store the action log laid out by visitor, and fetch one visitor's actions from it."""
     with Warehouse.temporary(spark).change() as change:
-        stores.write_by_visitor(change, _logs(spark, input_dir).distinct())
+        stores.write_by_visitor(change, _logs(spark, input_dir), drop_copies=True)
     return stores.read_visitor(change, visitor)
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.merge import not_stored, same_partitions
+from tallyhall.operators.ranking import first_per_group
+from tallyhall.operators.skew import HotKeys
+from tallyhall.settings import shuffle_partitions
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -104,12 +107,15 @@ def read_quarter(tables: Snapshot, year: int, quarter: int) -> DataFrame:
     return tables.read(BY_QUARTER).where(in_quarter)
 
 
-def write_by_visitor(change: Change, actions: DataFrame, buckets: int = VISITOR_BUCKETS) -> None:
+def write_by_visitor(
+    change: Change, actions: DataFrame, buckets: int = VISITOR_BUCKETS, *, drop_copies: bool = False
+) -> None:
     """Store distinct actions in folders by visitor hash, and sorted by visitor within those.
 
-    A lookup opens one folder and skips most of it by Parquet statistics.
+    A lookup opens one folder and skips most of it by Parquet statistics. Where actions may repeat,
+    `drop_copies` removes the repeats in the one shuffle that lays the rows out.
     """
-    change.replace(BY_VISITOR, _by_visitor(actions, buckets), ["bucket"])
+    change.replace(BY_VISITOR, _by_visitor(actions, buckets, drop_copies), ["bucket"])
     change.marks[_BUCKETS_MARK] = buckets
 
 
@@ -128,10 +134,25 @@ def daily_sketches(logs: DataFrame) -> DataFrame:
     )
 
 
-def _by_visitor(actions: DataFrame, buckets: int) -> DataFrame:
+def _by_visitor(actions: DataFrame, buckets: int, drop_copies: bool = False) -> DataFrame:
     """Actions arranged for writing. Rebalancing cuts a large bucket into files of an even size."""
     placed = actions.withColumn("bucket", _bucket(F.col("visitor_uuid"), buckets))
-    return placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "visitor_uuid")
+    spread = _distinct_ranges(placed) if drop_copies else placed.hint("rebalance", "bucket")
+    return spread.sortWithinPartitions("bucket", "visitor_uuid")
+
+
+def _distinct_ranges(placed: DataFrame) -> DataFrame:
+    """Each action once, in even ranges of the stored order. The id splits a busy visitor.
+
+    Copies fall in one range, and the sort that the files need anyway puts them side by side. An
+    action with enough copies to flood its range is reduced beforehand.
+    """
+    order = ["bucket", "visitor_uuid", "log_id"]
+    whole_row = [*order, *(name for name in placed.columns if name not in order)]
+    rows = HotKeys.find(placed, "log_id").apply(placed, lambda part: part, DataFrame.distinct)
+    # Sampled ranges are only roughly even. Twice as many keep the largest below a usual task.
+    ranges = 2 * shuffle_partitions(placed.sparkSession)
+    return first_per_group(rows.repartitionByRange(ranges, *order), whole_row, order)
 
 
 def _visitor_rows(tables: Snapshot, visitor: str) -> DataFrame:

@@ -128,3 +128,26 @@ def test_a_visitor_lookup_scans_the_store_once(spark):
     found = stores.visitor_actions(spark, store.location, "a")
     found.collect()
     assert physical_plan(found).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_the_visitor_copy_is_shuffled_once(spark, small_dir):
+    with patch.object(Change, "replace", autospec=True, side_effect=Change.replace) as replace:
+        queries.user_logs_visitor_lookup(spark, small_dir)
+    plan = physical_plan(replace.call_args.args[2])
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+@pytest.mark.parametrize("actions", [[], ODD_ACTIONS, ODD_ACTIONS + ODD_ACTIONS[-1:] * 50])
+def test_the_visitor_copy_holds_each_distinct_action_once(spark, as_if_large, actions):
+    with Warehouse.temporary(spark).change() as change:
+        stores.write_by_visitor(change, frame(spark, "user_logs", actions), drop_copies=True)
+    assert rows_of(change.read(stores.BY_VISITOR).drop("bucket")) == sort_rows(set(actions))
+
+
+def test_neither_a_busy_visitor_nor_copies_fill_one_task(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    actions = [(no, "busy" if no % 2 else str(no)) for no in range(2000)] + [(0, "0")] * 2000
+    with patch.object(stores, "first_per_group", wraps=stores.first_per_group) as reduce:
+        stores._by_visitor(frame(spark, "user_logs", actions), 4, drop_copies=True)
+    sizes = reduce.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 500
