@@ -1,7 +1,7 @@
 """Reports on checks and managers, from raw cafe reports.
 
 Checks belong to a name, so they are reduced per name before they meet the name's restaurants.
-Windows see at most one row per name and day, so the calendar bounds even the busiest name.
+Windows see at most two rows per name and day, so the calendar bounds even the busiest name.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.money import rounded_mean, rounded_quotient
 from tallyhall.operators.ranking import top_rows
-from tallyhall.operators.skew import join_summary
+from tallyhall.operators.skew import HotKeys, join_summary
 from tallyhall.plans.cafe import entities
 from tallyhall.plans.cafe.entities import CAFE_DAY
+from tallyhall.settings import shuffle_partitions
 
 
 def year_over_year(raw: DataFrame, skip_year: int) -> DataFrame:
@@ -46,29 +47,26 @@ def manager_turnover(raw: DataFrame, n: int) -> DataFrame:
 def manager_performance(raw: DataFrame) -> DataFrame:
     """Each manager name's mean check over all days of their tenures, whoever reported them.
 
-    A tenure's checks are the difference between its cafe's running totals at its two ends, so
-    no check is ever paired with every tenure that covers it.
+    A tenure's checks are the difference between its cafe's running totals on its eve and on its
+    last day, so no check is ever paired with every tenure that covers it.
     """
-    so_far = Window.partitionBy("cafe_name").orderBy("report_date")
-    running = entities.reported_days(raw).select(
-        *CAFE_DAY,
-        "avg_check",
-        F.sum("avg_check").over(so_far).alias("total"),
-        F.count("avg_check").over(so_far).alias("count"),
-    )
     ends = (
         entities.tenures(raw)
-        .unpivot(["cafe_name", "manager"], ["first_day", "last_day"], "end", "report_date")
-        .join(running.join(entities.restaurant_names(raw), "cafe_name"), CAFE_DAY)
+        .withColumn("eve", F.date_sub("first_day", 1))
+        .unpivot(["cafe_name", "manager"], ["eve", "last_day"], "end", "report_date")
     )
-    opens = F.col("end") == "first_day"
-    own_total, own_count = F.zeroifnull("avg_check"), F.isnotnull("avg_check").cast("int")
-    total = F.sum(F.when(opens, own_total - F.col("total")).otherwise(F.col("total")))
-    count = F.sum(F.when(opens, own_count - F.col("count")).otherwise(F.col("count")))
-    return ends.groupBy("manager").agg(
-        F.count_if(opens).alias("cafe_count"),
-        count.alias("check_count"),
-        rounded_quotient(total, count).alias("avg_check"),
+    end_days = ends.select(*CAFE_DAY).distinct().join(entities.restaurant_names(raw), "cafe_name")
+    opens = F.col("end") == "eve"
+    total = F.sum(F.when(opens, -F.col("total")).otherwise(F.col("total")))
+    count = F.sum(F.when(opens, -F.col("count")).otherwise(F.col("count")))
+    return (
+        ends.join(_running_totals(raw, end_days), CAFE_DAY)
+        .groupBy("manager")
+        .agg(
+            F.count_if(opens).alias("cafe_count"),
+            count.alias("check_count"),
+            rounded_quotient(total, count).alias("avg_check"),
+        )
     )
 
 
@@ -93,3 +91,35 @@ def manager_stints(raw: DataFrame) -> DataFrame:
         )
         .drop("days_missed")
     )
+
+
+def _running_totals(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each distinct `wanted` name and date, the `total` and `count` of its checks up to then.
+
+    Reports are shuffled once, by name, and only the wanted days go on. A hot name is reduced to
+    its days first. All parts of the union are partitioned alike, so the window needs no shuffle.
+    """
+    # A task holds its rows three times, twice to group them and once to sort, so it gets a third.
+    partitions = 3 * shuffle_partitions(raw.sparkSession)
+
+    def by_name(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "cafe_name")
+
+    days = HotKeys.find(raw, "cafe_name").apply(
+        raw,
+        lambda part: entities.reported_days(by_name(part)),
+        lambda part: by_name(entities.reported_days(part)),
+    )
+    marks = by_name(wanted).withColumn("is_wanted", F.lit(True))
+    so_far = Window.partitionBy("cafe_name").orderBy("report_date")
+    return (
+        days.unionByName(marks, allowMissingColumns=True)
+        .select(
+            *CAFE_DAY,
+            "is_wanted",
+            F.sum("avg_check").over(so_far).alias("total"),
+            F.count("avg_check").over(so_far).alias("count"),
+        )
+        .where("is_wanted")
+        .drop("is_wanted")
+    )

@@ -1,6 +1,6 @@
 """The cafe chain's jobs."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -39,6 +39,13 @@ def report(name="A", day=date(2022, 1, 1), check="100", **others):
     return {"cafe_name": name, "report_date": day, "avg_check": check, **usual, **others}
 
 
+def rows_shuffled(plan):
+    """How many rows all the shuffles of a finished, non-adaptive plan have written."""
+    own = plan.metrics().apply("shuffleRecordsWritten") if plan.nodeName() == "Exchange" else None
+    children = (plan.children().apply(index) for index in range(plan.children().size()))
+    return (own.value() if own else 0) + sum(map(rows_shuffled, children))
+
+
 @pytest.mark.parametrize("query", RESULTS)
 def test_result_matches_sql(compare_with_sql, query):
     statement, options = RESULTS[query]
@@ -135,3 +142,36 @@ def test_awkward_menus(spark, tmp_path):
     ]
     assert rows_of(queries.cafe_most_pizzas(spark, folder)) == [("A", 10)]
     assert rows_of(queries.cafe_priciest_pizza(spark, folder)) == [("A", "a", 13)]
+
+
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_manager_performance_shuffles_a_report_once(spark, as_if_large, configure, copies):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(100)]
+    raw = [report(str(no), day) for no in range(40) for day in days]
+    found = reports.manager_performance(frame(spark, "cafe_raw", raw + [report("hot")] * copies))
+    assert rows_of(found) == [("Ann", 40 + bool(copies), 4000 + bool(copies), 100)]
+    assert len(raw) <= rows_shuffled(found._jdf.queryExecution().executedPlan()) < 1.5 * len(raw)
+
+
+@pytest.mark.parametrize("hot_group_min_rows", ["1", "10000"])
+def test_manager_performance_on_odd_reports(spark, configure, hot_group_min_rows):
+    configure({"spark.tallyhall.hotGroupMinRows": hot_group_min_rows})
+    # The nulls, copies and conflicting checks are made up for the test.
+    raw = [
+        *[report(day=date(2022, 1, 1), check="10")] * 2,
+        report(day=date(2022, 1, 2), check="20", manager="Bea"),
+        report(day=date(2022, 1, 3), check="30.01", manager=None),
+        report(day=date(2022, 1, 4), check="40"),
+        report(day=date(2022, 1, 4), check=None, manager=""),
+        report(day=None, manager="undated"),
+        report("", check=None),
+        report("no menu", menu=None, manager="unlisted"),
+        *[report(None, manager="nameless")] * 3,
+    ]
+    assert rows_of(reports.manager_performance(frame(spark, "cafe_raw", raw))) == [
+        ("", 1, 0, None),
+        ("Ann", 2, 3, 20),
+        ("Bea", 1, 1, 20),
+    ]
+    assert reports.manager_performance(frame(spark, "cafe_raw", [])).isEmpty()
